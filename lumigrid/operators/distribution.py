@@ -1,0 +1,41 @@
+"""Deciding where rows go: size-checked broadcasts, and spreading work that is heavy per row."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Broadcast sides hold a few numbers or short labels per row, so this is about 100 MB in memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark one side of a join for broadcast if it is small; a larger one is left to be shuffled.
+
+    ``at_most`` is a known bound on its rows. Without one, the rows are counted.
+    """
+    rows = table.count() if at_most is None else at_most
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by ``keys``, ahead of a step that costs much more than its bytes.
+
+    Adaptive execution sizes partitions by bytes and would give such a step too few tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def split_by_id(rows: DataFrame, name: str, parts: int) -> list[DataFrame]:
+    """All rows in up to ``parts`` ascending ranges of an id, with similar numbers of rows."""
+    if parts <= 1:
+        return [rows]
+    shares = [number / parts for number in range(1, parts)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(name, shares)).first()[0] or []))
+    if not cuts:
+        return [rows]
+    key = F.col(name)
+    inner = [(key > low) & (key <= high) for low, high in pairwise(cuts)]
+    return [rows.where(inside) for inside in (key <= cuts[0], *inner, key > cuts[-1])]
