@@ -1,31 +1,44 @@
-"""Aggregates over rows that each stand for several equal values."""
+"""Aggregates over rows that each stand for several equal values.
+
+Values and weights are given as column names.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def total_charge() -> Column:
-    """The sum of ``charge``, in which a reading without a value adds 0."""
-    return F.expr("sum(coalesce(charge, 0))")
+    """The sum of ``charge``, under that name. A reading without a value adds 0."""
+    return F.expr("sum(coalesce(charge, 0)) AS charge")
+
+
+def vector_sum(element: str, size: int) -> Column:
+    """An array of sums, one for each index ``{i}`` in the SQL expression ``element``."""
+    return F.expr(f"array({', '.join(f'sum({element.format(i=i)})' for i in range(size))})")
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
+def weighted_mean(value: str, weight: str) -> Column:
     """The mean of the values, each taken ``weight`` times."""
-    return F.try_divide(F.sum(value * weight), F.sum(weight))
+    return F.expr(_mean(value, weight))
 
 
-def squared_deviations(value: Column, weight: Column) -> Column:
+def squared_deviations(value: str, weight: str) -> Column:
     """``sum(weight * (value - mean)^2)`` in one pass; exactly 0 if all values are equal.
 
     It is written with covariances, which Spark updates around running means. A difference of raw
     sums of squares would lose most of its digits where the spread is small.
     """
-    mean = weighted_mean(value, weight)
-    per_row = F.covar_pop(weight * value, value) - mean * F.covar_pop(weight, value)
-    varies = F.min(value) < F.max(value)
-    return F.when(varies, F.greatest(F.count(value) * per_row, F.lit(0.0))).otherwise(0.0)
+    per_row = (
+        f"covar_pop({weight} * {value}, {value})"
+        f" - {_mean(value, weight)} * covar_pop({weight}, {value})"
+    )
+    return F.expr(f"if(min({value}) < max({value}), greatest(count(*) * ({per_row}), 0d), 0d)")
 
 
-def weighted_stddev(value: Column, weight: Column) -> Column:
+def weighted_stddev(value: str, weight: str) -> Column:
     """The standard deviation with divisor n - 1; null for a single value."""
-    return F.sqrt(F.try_divide(squared_deviations(value, weight), F.sum(weight) - 1))
+    return F.sqrt(F.try_divide(squared_deviations(value, weight), F.expr(f"sum({weight}) - 1")))
+
+
+def _mean(value: str, weight: str) -> str:
+    return f"try_divide(sum({weight} * {value}), sum({weight}))"

@@ -2,6 +2,8 @@
 
 Bins are right-closed, ``(a, b]``. Edges are computed from the decimal text of an axis's settings,
 so a value written as 326.625 is on the edge -522.665 + 13 * 65.33 and not a rounding error away.
+
+Values and indexes are given as column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -40,43 +42,64 @@ class Axis:
     @property
     def high(self) -> float:
         """The last edge."""
-        return self._position(2 * self.bins)
+        return self.edge(self.bins)
 
     @property
     def edges(self) -> list[float]:
         """All ``bins + 1`` edges, ascending."""
-        return [self._position(2 * index) for index in range(self.bins + 1)]
-
-    def low_edge(self, index: Column) -> Column:
-        """The left edge of the bin with this index."""
-        return self._position(2 * index)
+        return [self.edge(index) for index in range(self.bins + 1)]
 
-    def centre(self, index: Column) -> Column:
-        """The centre of the bin with this index."""
-        return self._position(2 * index + 1)
+    def edge(self, index: int) -> float:
+        """One edge, counted from 0."""
+        return float(_as_written(self.low) + index * _as_written(self.width))
 
-    def contains(self, value: Column) -> Column:
+    def contains(self, value: str) -> Column:
         """Whether a value has a bin. NaN has none, and Parquet can evaluate the test."""
-        above = value >= self.low if self.include_low else value > self.low
-        return above & (value <= self.high)
+        return F.expr(_contains(self, value))
 
-    def index(self, value: Column) -> Column:
+    def index(self, value: str) -> Column:
         """The bin of a value, counted from 0; null if the value is null, NaN or outside."""
-        nearest_edge = F.rint((value - self.low) / self.width)
-        beyond_it = (value > self.low_edge(nearest_edge)).cast("int")
-        index = F.greatest(nearest_edge + beyond_it - 1, F.lit(0.0))
-        return F.when(self.contains(value), index.cast("int"))
+        return F.expr(_index(self, value))
+
+    def bin_centre(self, value: str) -> Column:
+        """The centre of a value's bin; null if it has none."""
+        return F.expr(_centre(self, _index(self, value)))
+
+    def low_edge(self, index: str) -> Column:
+        """The left edge of the bin with this index."""
+        return F.expr(_position(self, index))
+
+
+def _position(axis: Axis, steps: str) -> str:
+    """``low + steps * width`` for whole or half steps: exact up to one division at the end."""
+    low, width = _as_written(axis.low), _as_written(axis.width)
+    scale = math.lcm(low.denominator, width.denominator)
+    return f"((({steps}) * {width * scale}d + {low * scale}d) / {scale}d)"
+
+
+def _centre(axis: Axis, index: str) -> str:
+    return _position(axis, f"{index} + 0.5d")
 
-    def is_centre(self, value: Column) -> Column:
-        """Whether a value is exactly the centre of some bin."""
-        index = F.rint((value - self.low) / self.width - 0.5)
-        return (value > self.low) & (value < self.high) & (value == self.centre(index))
 
-    def _position(self, half_steps):
-        """``low + half_steps * width / 2`` for a number or a Column, rounded only once."""
-        low, step = _as_written(self.low), _as_written(self.width) / 2
-        scale = math.lcm(low.denominator, step.denominator)
-        return (half_steps * float(step * scale) + float(low * scale)) / float(scale)
+def _steps(axis: Axis, value: str) -> str:
+    return f"(({value}) - {axis.low}d) / {axis.width}d"
+
+
+def _contains(axis: Axis, value: str) -> str:
+    above = ">=" if axis.include_low else ">"
+    return f"({value}) {above} {axis.low}d AND ({value}) <= {axis.high}d"
+
+
+def _index(axis: Axis, value: str) -> str:
+    """Division only finds the nearest edge. Comparing with that edge decides the side."""
+    nearest = f"rint({_steps(axis, value)})"
+    index = f"{nearest} - int(({value}) <= {_position(axis, nearest)})"
+    return f"if({_contains(axis, value)}, int(greatest({index}, 0d)), NULL)"
+
+
+def _is_centre(axis: Axis, value: str) -> str:
+    nearest = _centre(axis, f"rint({_steps(axis, value)} - 0.5d)")
+    return f"{_contains(axis, value)} AND ({value}) = {nearest}"
 
 
 @dataclass(frozen=True)
@@ -118,24 +141,20 @@ class Grid:
 
     def contains(self, prefix: str = "") -> Column:
         """Whether the point in the columns ``<prefix>x``, ``<prefix>y``, ... has a cell."""
-        inside = F.lit(True)
-        for name, axis in self.axes.items():
-            inside &= axis.contains(F.col(prefix + name))
-        return inside
+        tests = (_contains(axis, prefix + name) for name, axis in self.axes.items())
+        return F.expr(" AND ".join(tests))
 
     def is_centre(self) -> Column:
         """Whether the point in the columns ``x``, ``y``, ... is exactly the centre of a cell."""
-        centred = F.lit(True)
-        for name, axis in self.axes.items():
-            centred &= axis.is_centre(F.col(name))
-        return centred
+        return F.expr(" AND ".join(_is_centre(axis, name) for name, axis in self.axes.items()))
 
     def cell(self, prefix: str = "") -> Column:
         """The number of the cell that holds the point in ``<prefix>x``, ``<prefix>y``, ..."""
-        number = F.lit(0).cast("long")
-        for name, axis in self.axes.items():
-            number = number * axis.bins + axis.index(F.col(prefix + name))
-        return number.alias("cell")
+        terms = (
+            f"{_index(axis, prefix + name)} * {self.stride(name)}L"
+            for name, axis in self.axes.items()
+        )
+        return F.expr(f"{' + '.join(terms)} AS cell")
 
     def stride(self, name: str) -> int:
         """The difference between the numbers of two cells that are neighbours along an axis."""
@@ -143,17 +162,19 @@ class Grid:
 
     def index(self, name: str) -> Column:
         """The bin along one axis of the cell in the ``cell`` column."""
-        return F.expr(f"(cell div {self.stride(name)}) % {self.axes[name].bins}")
-
-    def centre(self, name: str) -> Column:
-        """One coordinate of the centre of the cell in the ``cell`` column."""
-        return self.axes[name].centre(self.index(name))
+        return F.expr(self._bin_of_cell(name))
 
-    def centres(self) -> list[Column]:
-        """The columns ``x``, ``y``, ... that label the cell in the ``cell`` column."""
-        return [self.centre(name).alias(name) for name in self.axes]
+    def centres(self, prefix: str = "") -> list[Column]:
+        """The columns ``<prefix>x``, ``<prefix>y``, ... for the cell in the ``cell`` column."""
+        return [F.expr(f"{self._centre_of_cell(name)} AS {prefix}{name}") for name in self.axes]
 
     def within(self, radius: float) -> Column:
         """Whether the centre of the cell in the ``cell`` column is this close to the z axis."""
-        x, y = self.centre("x"), self.centre("y")
-        return x * x + y * y <= radius * radius
+        x, y = self._centre_of_cell("x"), self._centre_of_cell("y")
+        return F.expr(f"{x} * {x} + {y} * {y} <= {radius * radius}d")
+
+    def _bin_of_cell(self, name: str) -> str:
+        return f"(cell div {self.stride(name)}) % {self.axes[name].bins}"
+
+    def _centre_of_cell(self, name: str) -> str:
+        return _centre(self.axes[name], self._bin_of_cell(name))

@@ -1,20 +1,22 @@
 """Arithmetic that gives null where a result is undefined, with or without ANSI mode."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The distance of a row's emission point from the z axis, in the form that an axis can bin.
+EMISSION_RADIUS = "sqrt(initial_x * initial_x + initial_y * initial_y)"
+
 
 def is_finite(name: str) -> Column:
     """Whether a column holds a number: false for null, NaN and the infinities."""
-    return F.coalesce(F.abs(name) < math.inf, F.lit(False))
+    return F.expr(f"coalesce(abs({name}) < double('Infinity'), false)")
 
 
 def finite_or_zero(name: str) -> Column:
     """The column's value if it is finite, otherwise 0."""
-    return F.when(is_finite(name), F.col(name)).otherwise(0.0)
+    return F.expr(f"if(abs({name}) < double('Infinity'), {name}, 0d)")
 
 
 def per_photon(charge: Column | str, nphotons: Column | str = "nphotons") -> Column:
@@ -38,13 +40,8 @@ def planar_distance(x1: str, y1: str, x2: str, y2: str) -> Column:
     ``hypot`` is avoided because its last digit can differ from NumPy's result for this formula,
     and the point-spread function counts distances that are exactly equal.
     """
-    dx, dy = F.col(x1) - F.col(x2), F.col(y1) - F.col(y2)
-    return F.sqrt(dx * dx + dy * dy)
-
-
-def emission_radius() -> Column:
-    """The distance of a row's emission point from the z axis."""
-    return F.expr("sqrt(initial_x * initial_x + initial_y * initial_y)")
+    dx, dy = f"({x1} - {x2})", f"({y1} - {y2})"
+    return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
 
 def array_total(values: Column | str) -> Column:

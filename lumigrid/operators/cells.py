@@ -22,11 +22,10 @@ SENSOR_CELL = ["sensor_id", "cell"]
 
 def cell_statistics(samples: DataFrame, keys: Sequence[str] = SENSOR_CELL) -> DataFrame:
     """``n``, ``mean_light``, ``std_light`` (divisor n - 1) and percent ``spread`` per key."""
-    light, copies = F.col("light"), F.col("copies")
     statistics = samples.groupBy(*keys).agg(
-        F.sum(copies).alias("n"),
-        weighted_mean(light, copies).alias("mean_light"),
-        weighted_stddev(light, copies).alias("std_light"),
+        F.sum("copies").alias("n"),
+        weighted_mean("light", "copies").alias("mean_light"),
+        weighted_stddev("light", "copies").alias("std_light"),
     )
     return statistics.withColumn("spread", relative_spread(F.col("std_light"), F.col("mean_light")))
 

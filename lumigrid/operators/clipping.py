@@ -73,8 +73,8 @@ def _clip_lists(
 def _clip_by_steps(values: DataFrame, keys: list[str], limit: float) -> DataFrame:
     """Narrow each group's window of kept values step by step; only the windows are stored."""
     light, copies = F.col("light"), F.col("copies")
-    mean = weighted_mean(light, copies)
-    reach = limit * F.nullif(weighted_stddev(light, copies), F.lit(0.0))
+    mean = weighted_mean("light", "copies")
+    reach = limit * F.nullif(weighted_stddev("light", "copies"), F.lit(0.0))
     low, high = F.greatest(F.min(light), mean - reach), F.least(F.max(light), mean + reach)
     next_window = [
         F.sum(copies).alias("kept_n"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import broadcast_if_small, spread
+from lumigrid.operators.distribution import broadcast_if_small, task_count
 from lumigrid.operators.sensors import SensorSet, event_sensor_pairs
 from lumigrid.sources.schemas import EVENT
 
@@ -42,8 +42,13 @@ def deconvolve(
     )
     hits = F.collect_list(F.struct("charge", "sensor_id")).alias("hits")
     brightest = F.min(F.struct(-F.col("charge"), "sensor_id"))["sensor_id"].alias("brightest")
-    events = spread(charges.where(F.col("charge") > 0), *EVENT).groupBy(EVENT).agg(hits, brightest)
-    events = events.join(broadcast_if_small(surroundings, nearby.count()), "brightest")
+    events = (
+        charges.where(F.col("charge") > 0)
+        .repartition(task_count(charges.sparkSession), *EVENT)
+        .groupBy(EVENT)
+        .agg(hits, brightest)
+        .join(broadcast_if_small(surroundings, nearby.count()), "brightest")
+    )
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,30 +2,39 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Broadcast sides hold a few numbers or short labels per row, so this is about 100 MB in memory.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def is_small(row_count: int) -> bool:
+    """Whether a table of this many rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark one side of a join for broadcast if it is small; a larger one is left to be shuffled.
+    """Mark one side of a join for broadcast if it is small, and for a shuffled join if not.
 
     ``at_most`` is a known bound on its rows. Without one, the rows are counted.
     """
-    rows = table.count() if at_most is None else at_most
-    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+    row_count = table.count() if at_most is None else at_most
+    return table.hint("broadcast" if is_small(row_count) else "merge")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores by ``keys``, ahead of a step that costs much more than its bytes.
+def task_count(spark: SparkSession) -> int:
+    """The partitions to use ahead of a step that costs much more than its bytes suggest.
 
     Adaptive execution sizes partitions by bytes and would give such a step too few tasks.
     """
-    spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by ``keys``, even if they are already grouped by them."""
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
 def split_by_id(rows: DataFrame, name: str, parts: int) -> list[DataFrame]:

@@ -1,15 +1,20 @@
 """From readings and particles to events: summing over time and finding emission points."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.binning import Grid
+from lumigrid.operators.runs import FileSet
+from lumigrid.operators.sensors import SensorSet, keep_sensors
 from lumigrid.settings import Box
 from lumigrid.sources.schemas import EVENT, POINT
 
+EventJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def emission_points(particles: DataFrame) -> DataFrame:
     """The event and the start coordinates of every particle."""
@@ -38,6 +43,11 @@ def event_presence(particles: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def events_per_file(rows: DataFrame) -> DataFrame:
+    """The number of different ``events`` in each file."""
+    return rows.groupBy("file_id").agg(F.count_distinct("event_id").alias("events"))
+
+
 def in_grid(points: DataFrame, grid: Grid) -> DataFrame:
     """The points that lie in the grid, each with its ``cell``."""
     return points.where(grid.contains("initial_")).withColumn("cell", grid.cell("initial_"))
@@ -50,12 +60,12 @@ def in_box(box: Box) -> Column:
 
 def integrate_charge(readings: DataFrame) -> DataFrame:
     """The ``charge`` of each event and sensor, summed over time bins."""
-    return readings.groupBy(*EVENT, "sensor_id").agg(total_charge().alias("charge"))
+    return readings.groupBy(*EVENT, "sensor_id").agg(total_charge())
 
 
 def event_charge(readings: DataFrame) -> DataFrame:
     """The ``charge`` of each event, summed over sensors and time bins."""
-    return readings.groupBy(EVENT).agg(total_charge().alias("charge"))
+    return readings.groupBy(EVENT).agg(total_charge())
 
 
 def charge_vectors(readings: DataFrame, sensor_ids: Sequence[int]) -> DataFrame:
@@ -65,17 +75,18 @@ def charge_vectors(readings: DataFrame, sensor_ids: Sequence[int]) -> DataFrame:
     partitioned by event for the join that usually follows.
     """
     sums = (f"sum(coalesce(charge, 0)) FILTER (WHERE sensor_id = {i:d})" for i in sensor_ids)
-    return readings.groupBy(EVENT).agg(F.expr(f"array({', '.join(sums)})").alias("charges"))
+    charges = F.expr(f"CAST(array({', '.join(sums)}) AS array<bigint>) AS charges")
+    return readings.groupBy(EVENT).agg(charges)
 
 
 def explode_charges(vectors: DataFrame, sensor_ids: Sequence[int]) -> DataFrame:
-    """Turn ``charges`` into one row of ``sensor_id`` and ``charge`` per responding sensor."""
-    ids = F.expr(f"array({', '.join(f'{i:d}L' for i in sensor_ids)})")
+    """Turn ``charges`` into a row of ``place``, ``charge`` and ``sensor_id`` per response."""
+    ids = f"CAST(array({', '.join(map(str, sensor_ids))}) AS array<bigint>)"
     return (
         vectors.select("*", F.posexplode("charges").alias("place", "charge"))
         .where(F.col("charge").isNotNull())
-        .withColumn("sensor_id", ids[F.col("place")])
-        .drop("charges", "place")
+        .withColumn("sensor_id", F.expr(f"{ids}[place]"))
+        .drop("charges")
     )
 
 
@@ -88,6 +99,32 @@ def attach_position(charges: DataFrame, points: DataFrame, how: str = "inner") -
     return charges.join(points.hint("merge"), EVENT, how)
 
 
+def repeat_for_points(per_event: DataFrame, points: DataFrame) -> DataFrame:
+    """Like ``attach_position``, where one event may have any number of points.
+
+    The extra key gives both sides a shuffle of their own, which is what adaptive execution needs to
+    split the points of a crowded event over several tasks.
+    """
+    key = {"event_hash": F.xxhash64(*EVENT)}
+    joined = per_event.withColumns(key).join(points.withColumns(key).hint("merge"), [*key, *EVENT])
+    return joined.drop(*key)
+
+
+def charges_at_points(
+    readings: DataFrame,
+    files: FileSet,
+    sensors: SensorSet,
+    points: DataFrame,
+    join: EventJoin = attach_position,
+) -> DataFrame:
+    """Repeat points for each of the sensors that responded in their event, with its ``charge``."""
+    readings = keep_sensors(readings, sensors)
+    if not sensors.is_few:
+        return join(files.reduce(readings, integrate_charge), points)
+    vectors = files.reduce(readings, partial(charge_vectors, sensor_ids=sensors.ids))
+    return explode_charges(join(vectors, points), sensors.ids).drop("place")
+
+
 def zero_fill(pairs: DataFrame, charges: DataFrame) -> DataFrame:
     """Give each event-sensor pair its ``charge``, which is 0 where the sensor was silent."""
     return pairs.join(charges.hint("merge"), [*EVENT, "sensor_id"], "left").fillna(0, ["charge"])

@@ -66,15 +66,14 @@ def weighted_histogram2d(
 
     As in any histogram, and unlike in a light table, bins are left-closed and the last is closed.
     """
-
-    def left_closed(name: str) -> Column:
-        axis, value = plane.axes[name], F.col(name)
-        index = axis.index(value)
-        return index + ((value == axis.low_edge(index + 1)) & (value < axis.high)).cast("long")
-
-    cell = (left_closed("x") * plane.y.bins + left_closed("y")).alias("cell")
-    sums = [F.sum(name).alias(name) for name in weights]
-    return table.where(plane.contains()).groupBy(*keys, cell).agg(*sums)
+    binned = table.where(plane.contains())
+    for name, axis in plane.axes.items():
+        index = f"{name}_bin"
+        on_next_edge = (F.col(name) == axis.low_edge(f"{index} + 1")) & (F.col(name) < axis.high)
+        binned = binned.withColumn(index, axis.index(name))
+        binned = binned.withColumn(index, F.col(index) + on_next_edge.cast("long"))
+    cell = F.expr(f"x_bin * {plane.y.bins} + y_bin AS cell")
+    return binned.groupBy(*keys, cell).agg(*(F.sum(name).alias(name) for name in weights))
 
 
 def shared_histograms(old: DataFrame, new: DataFrame, key: str, bins: int) -> DataFrame:

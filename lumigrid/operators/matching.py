@@ -1,119 +1,133 @@
-"""Locating events by the table cell whose light pattern makes their PMT charges most likely."""
+"""Locating events by the table cell whose light pattern makes their PMT charges most likely.
+
+*Events* have an array ``charges`` without nulls or negative values. *Patterns* have ``x``, ``y``
+and an array ``pattern`` of positive light for the same sensors. The score of a pattern is the
+multinomial log-likelihood ``sum(charge * ln(share))``, and ties go to the smallest x, then y.
+Tasks score a block of events with one matrix product, so no event-cell pair ever becomes a row.
+"""
 
 import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.operators.distribution import spread
+from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 
-# Patterns sent to the tasks at a time (about 30 MB). A longer table is searched in several parts.
-MAX_PATTERNS_PER_PART = 100_000
+# The patterns, or the events, that one task holds at a time: about 30 MB.
+MAX_ROWS_PER_PART = 100_000
 
-_BLOCK_SCORES = 250_000
+_BLOCK_SCORES = 100_000
 # Scores this close, relative to their size, differ only by the order of summation.
 _TIE = 1e-14
-_MATCH = "struct<score: double, x: double, y: double, pattern: array<double>>"
+_MATCH = "struct<score: double, x: double, y: double>"
 
 # A sensor is distrusted in an event if it is this many times brighter or dimmer than the rest say.
 _OUTLIER_FACTOR = 1.5
+_REFINEMENTS = 2
 
+# Takes charges and shares, one row per event or pattern; gives each event's best row and score.
+_Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-class PatternTable:
-    """Rows of ``x``, ``y`` and a ``pattern`` of positive light per sensor, ready to be searched.
 
-    The score of a pattern is the multinomial log-likelihood ``sum(charge * ln(share))``; ties go to
-    the smallest x, then y. With ``ignore_dark``, sensors without charge are taken as broken and are
-    left out of the shares. Tasks score a block of events with one matrix product, so no pair of an
-    event and a cell ever becomes a row.
-    """
+def best_match(events: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Add each event's ``match``: its ``score``, ``x`` and ``y``. No patterns, no rows."""
+    pattern_count = patterns.count()
+    if 0 < pattern_count <= MAX_ROWS_PER_PART:
+        return _match_broadcast(events, patterns.toArrow(), _most_likely)
+    return _match_in_parts(materialize(events), patterns, pattern_count)
 
-    def __init__(self, patterns: DataFrame, ignore_dark: bool = False) -> None:
-        self.size = patterns.count()
-        part_count = math.ceil(self.size / MAX_PATTERNS_PER_PART)
-        self._searches = []
-        for number in range(part_count):
-            part = patterns.where(F.pmod(F.xxhash64("x", "y"), part_count) == number).toArrow()
-            if part.num_rows:
-                self._searches.append(_search(patterns.sparkSession, part, ignore_dark))
-
-    def best_match(self, events: DataFrame, refinements: int = 0) -> DataFrame:
-        """Add each event's ``match``: its ``score``, ``x`` and ``y``; null if there is no pattern.
-
-        ``events`` has an array ``charges`` without nulls or negative values. Each refinement
-        darkens the sensors that disagree with the match, and searches again.
-        """
-        matched = spread(events, *EVENT).withColumn("match", self._match(F.col("charges")))
-        for _ in range(refinements):
-            matched = _with_trusted_charges(matched)
-            matched = matched.withColumn("match", self._match(F.col("trusted")))
-        return matched.select(*events.columns, F.col("match").dropFields("pattern").alias("match"))
-
-    def _match(self, charges: Column) -> Column:
-        if not self._searches:
-            return F.lit(None).cast(_MATCH)
-        found = F.array(*(search(charges) for search in self._searches))
-        ranked = F.transform(found, lambda m: F.struct(-m.score, m.x, m.y, m.alias("match")))
-        return F.array_min(ranked)["match"]
-
-
-def _with_trusted_charges(matched: DataFrame) -> DataFrame:
-    """Add ``trusted``: the charges, with 0 where the ratio to the pattern is far from its median."""
-    ratios = F.zip_with("charges", "match.pattern", lambda charge, light: charge / light)
-    lit = F.sort_array(F.filter("ratios", lambda ratio: ratio > 0))
-    usual = F.col("usual")
-
-    def if_usual(charge: Column, ratio: Column) -> Column:
-        agrees = ratio.between(usual / _OUTLIER_FACTOR, usual * _OUTLIER_FACTOR)
-        return F.when(agrees, charge).otherwise(0)
-
-    return (
-        matched.withColumn("ratios", ratios)
-        .withColumn("usual", F.get(lit, F.shiftright(F.size(lit), 1)))
-        .withColumn("trusted", F.zip_with("charges", "ratios", if_usual))
-    )
 
+def robust_match(events: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Like ``best_match``, leaving out the sensors that are dark or disagree with the others.
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
+    The patterns must fit one task. If there are none, every ``match`` is null.
+    """
+    local = patterns.limit(MAX_ROWS_PER_PART + 1).toArrow()
+    if local.num_rows > MAX_ROWS_PER_PART:
+        raise ValueError(f"a robust match takes at most {MAX_ROWS_PER_PART} patterns")
+    if local.num_rows == 0:
+        return events.withColumn("match", F.lit(None).cast(_MATCH))
+    return _match_broadcast(events, local, _most_likely_without_outliers)
 
 
-def _search(spark: SparkSession, part: pa.Table, ignore_dark: bool) -> Callable[[Column], Column]:
-    part = part.sort_by([("x", "ascending"), ("y", "ascending")])
-    columns = part["x"].to_numpy(), part["y"].to_numpy(), _matrix(part["pattern"].combine_chunks())
-    shared = spark.sparkContext.broadcast(columns)
+def _match_broadcast(events: DataFrame, patterns: pa.Table, search: _Search) -> DataFrame:
+    shared = events.sparkSession.sparkContext.broadcast(patterns)
 
     @F.arrow_udf(_MATCH)
-    def search(charges: pa.Array) -> pa.Array:
-        x, y, light = shared.value
-        best, score = _most_likely(_matrix(charges), light, ignore_dark)
-        offsets = np.arange(len(best) + 1, dtype=np.int32) * light.shape[1]
-        pattern = pa.ListArray.from_arrays(offsets, light[best].ravel())
-        fields = {"score": score, "x": x[best], "y": y[best], "pattern": pattern}
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    def match(charges: pa.Array) -> pa.Array:
+        return _matches(charges, shared.value, search)
+
+    return spread(events, *EVENT).withColumn("match", match("charges"))
+
+
+def _match_in_parts(events: DataFrame, patterns: DataFrame, pattern_count: int) -> DataFrame:
+    """Search a table that is too long to broadcast one part at a time, and keep the best result."""
+
+    def in_parts(rows: DataFrame, own: str, keys: list[str], other: str):
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)))
+        numbered = rows.withColumn(own, F.pmod(F.hash(*keys), parts[own]))
+        return numbered.withColumn(other, every_other).groupBy(*parts)
 
-    return search
+    def search(some_events: pa.Table, some_patterns: pa.Table) -> pa.Table:
+        searched = some_events if some_patterns.num_rows else some_events.slice(0, 0)
+        found = _matches(searched["charges"].combine_chunks(), some_patterns, _most_likely)
+        return searched.select(EVENT).append_column("match", found)
+
+    sizes = {"event_part": events.count(), "pattern_part": pattern_count}
+    parts = {name: max(1, math.ceil(size / MAX_ROWS_PER_PART)) for name, size in sizes.items()}
+    best = (
+        in_parts(events.select(*EVENT, "charges"), "event_part", EVENT, "pattern_part")
+        .cogroup(in_parts(patterns, "pattern_part", ["x", "y"], "event_part"))
+        .applyInArrow(search, f"file_id long, event_id long, match {_MATCH}")
+        .groupBy(EVENT)
+        .agg(F.expr("min_by(match, struct(-match.score, match.x, match.y)) AS match"))
+    )
+    return events.join(best, EVENT)
+
+
+def _matches(charges: pa.Array, patterns: pa.Table, search: _Search) -> pa.Array:
+    def matrix(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().astype(float).reshape(len(lists), -1)
+
+    found = [np.empty(0)] * 3
+    if len(charges):
+        patterns = patterns.sort_by([("x", "ascending"), ("y", "ascending")])
+        light = matrix(patterns["pattern"].combine_chunks())
+        best, score = search(matrix(charges), light / light.sum(axis=1, keepdims=True))
+        found = [score, patterns["x"].to_numpy()[best], patterns["y"].to_numpy()[best]]
+    return pa.StructArray.from_arrays(found, ["score", "x", "y"])
 
 
 def _most_likely(
-    charges: np.ndarray, light: np.ndarray, ignore_dark: bool
+    charges: np.ndarray, shares: np.ndarray, ignore_dark: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``charges``, the first of the best rows of ``light``, and its score."""
-    shares = (light / light.sum(axis=1, keepdims=True)).T
-    log_shares = np.log(shares)
+    log_shares = np.log(shares.T)
     best, best_score = [], []
-    step = max(1, _BLOCK_SCORES // len(light))
+    step = max(1, _BLOCK_SCORES // len(shares))
     for start in range(0, len(charges), step):
         block = charges[start : start + step]
         scores = block @ log_shares
         if ignore_dark:
-            lit_share = np.maximum(np.sign(block) @ shares, np.finfo(float).tiny)
+            lit_share = np.maximum(np.sign(block) @ shares.T, np.finfo(float).tiny)
             scores -= block.sum(axis=1, keepdims=True) * np.log(lit_share)
         top = scores.max(axis=1, keepdims=True)
         best.append(np.argmax(scores >= top - _TIE * np.abs(top), axis=1))
         best_score.append(top[:, 0])
     return np.concatenate(best), np.concatenate(best_score)
+
+
+def _most_likely_without_outliers(
+    charges: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    best, score = _most_likely(charges, shares, ignore_dark=True)
+    for _ in range(_REFINEMENTS):
+        excess = np.ma.log(charges / shares[best])
+        usual = np.ma.median(excess, axis=1, keepdims=True)
+        agrees = (abs(excess - usual) <= math.log(_OUTLIER_FACTOR)).filled(False)
+        best, score = _most_likely(charges * agrees, shares, ignore_dark=True)
+    return best, score

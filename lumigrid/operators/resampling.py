@@ -44,7 +44,7 @@ def bootstrap_mean(
         .withColumn("uniform", F.shiftrightunsigned(F.xxhash64("seed", "resample"), 11) / 2**53)
         .withColumn("weight", copies + (_poisson_draw("uniform") - 1) * F.sqrt(copies))
         .groupBy(*keys, "resample")
-        .agg(weighted_mean(F.col("light"), F.col("weight")).alias("mean"))
+        .agg(weighted_mean("light", "weight").alias("mean"))
         .groupBy(keys)
         .agg(F.stddev_samp("mean").alias("boot_error"))
     )

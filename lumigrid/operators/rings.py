@@ -5,7 +5,7 @@ number of entries needs every sensor but no reading, so tasks count it from geom
 emit histograms. Event-sensor pairs, thousands per event, are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.distribution import spread
-from lumigrid.operators.events import attach_position
 from lumigrid.operators.runs import union_tables
 from lumigrid.operators.sensors import (
     SensorSet,
@@ -30,12 +29,13 @@ _COUNTS = ["entries", "pair_count", "event_count"]
 
 # Distances held at a time by one task; about what fits a processor's cache.
 _BLOCK_DISTANCES = 60_000
+_PATCHES_PER_REACH = 10
 
 
 def in_depth_slices(events: DataFrame, depth: Axis) -> DataFrame:
     """The events inside the gap, each with the ``slice_no`` of its depth -z, counted from 1."""
-    inside = events.where(depth.contains(-F.col("initial_z")))
-    return inside.withColumn("slice_no", depth.index(-F.col("initial_z")) + 1)
+    inside = events.where(depth.contains("-initial_z"))
+    return inside.withColumn("slice_no", depth.index("-initial_z") + 1)
 
 
 def slice_columns(depth: Axis) -> dict[int, str]:
@@ -46,40 +46,42 @@ def slice_columns(depth: Axis) -> dict[int, str]:
     return names
 
 
-def radial_charge(
-    events: DataFrame, charges: DataFrame, sensors: SensorSet, distance: Axis
-) -> DataFrame:
-    """``slice_no``, ``ring``, ``charge`` and a ``responses`` count of 1 per responding sensor."""
-    located = locate_sensors(attach_position(charges, events), sensors)
+def radial_charge(charges: DataFrame, sensors: SensorSet, distance: Axis) -> DataFrame:
+    """``slice_no``, ``ring`` and ``charge`` of charges that carry their event's point and slice."""
     return (
-        located.withColumn("distance", sensor_distance())
-        .where(distance.contains(F.col("distance")))
-        .withColumns({"ring": distance.index(F.col("distance")), "responses": F.lit(1)})
-        .select(*SLICE_RING, "charge", "responses")
+        locate_sensors(charges, sensors)
+        .withColumn("distance", sensor_distance())
+        .where(distance.contains("distance"))
+        .select("slice_no", distance.index("distance").alias("ring"), "charge")
     )
 
 
-def radial_entries(events: DataFrame, sensors: SensorSet, distance: Axis) -> DataFrame:
+def radial_entries(
+    events: DataFrame, sensors: SensorSet, distance: Axis, only: Sequence[int] | None = None
+) -> DataFrame:
     """Partial counts per ``slice_no`` and ``ring``, whether or not the sensors responded.
 
     ``pair_count`` counts event-sensor pairs, ``entries`` each event's distinct distances, and
     ``event_count`` the events with a sensor in the ring. Two equidistant sensors are one entry.
+    Naming the rings in ``only`` spares the distances to all sensors that cannot fall in them.
     """
     placed = events.where(is_finite("initial_x") & is_finite("initial_y"))
     placed = spread(placed.select(*EVENT, "slice_no", "initial_x", "initial_y"), *EVENT)
     if sensors.positions is None:
-        return _count_by_join(placed, sensors, distance)
+        counts = _count_by_join(placed, sensors, distance)
+        return counts if only is None else counts.where(F.col("ring").isin(list(only)))
 
     positions = events.sparkSession.sparkContext.broadcast(sensors.positions)
     edges = np.array(distance.edges)
     if distance.include_low:
         edges[0] = np.nextafter(edges[0], -np.inf)
+    wanted = np.isin(np.arange(distance.bins), range(distance.bins) if only is None else only)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for slice_no, counts in _count_slices(batches, positions.value, edges).items():
+        for slice_no, counts in _count_slices(batches, positions.value, edges, wanted).items():
             rings = pd.DataFrame(counts.T, columns=_COUNTS)
             rings = rings.assign(slice_no=slice_no, ring=rings.index)
-            yield rings[rings.pair_count > 0]
+            yield rings[wanted & (rings.pair_count > 0)]
 
     schema = "entries long, pair_count long, event_count long, slice_no int, ring int"
     return placed.drop(*EVENT).mapInPandas(count, schema)
@@ -96,30 +98,39 @@ def _count_by_join(events: DataFrame, sensors: SensorSet, distance: Axis) -> Dat
     """The counts of ``radial_entries`` for a catalogue that is too large to send to tasks."""
     pairs = event_sensor_pairs(events, sensors, distance.high)
     return (
-        pairs.where(distance.contains(F.col("distance")))
-        .groupBy(*EVENT, "slice_no", distance.index(F.col("distance")).alias("ring"))
+        pairs.where(distance.contains("distance"))
+        .groupBy(*EVENT, "slice_no", distance.index("distance").alias("ring"))
         .agg(F.count_distinct("distance").alias("entries"), F.count("*").alias("pair_count"))
         .select(*SLICE_RING, "entries", "pair_count", F.lit(1).cast("long").alias("event_count"))
     )
 
 
 def _count_slices(
-    batches: Iterator[pd.DataFrame], sensors: np.ndarray, edges: np.ndarray
+    batches: Iterator[pd.DataFrame], sensors: np.ndarray, edges: np.ndarray, wanted: np.ndarray
 ) -> dict[int, np.ndarray]:
-    """Ring counts per slice. Points are taken patch by patch, each with the sensors in reach."""
-    reach = edges[-1] * 1.001
+    """Ring counts per slice. Points are taken patch by patch, each with the sensors that matter."""
+    side = edges[-1] / _PATCHES_PER_REACH
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         points = batch[["initial_x", "initial_y"]].to_numpy()
-        patches = batch.groupby([batch.slice_no, *np.rint(points / reach).T]).indices
-        for (slice_no, _, _), members in patches.items():
-            patch = points[members]
-            near = (sensors >= patch.min(0) - reach) & (sensors <= patch.max(0) + reach)
-            counts = _count_rings(patch, sensors[near.all(axis=1)], edges)
-            totals[slice_no] = totals.get(slice_no, 0) + counts
+        patches = batch.groupby([batch.slice_no, *np.rint(points / side).T]).indices
+        for (slice_no, *centre), members in patches.items():
+            # Every point of a patch is less than one side away from its centre.
+            away = np.hypot(*(sensors - np.multiply(centre, side)).T)
+            near = sensors[_touch_a_ring(away - side, away + side, edges, wanted)]
+            totals[slice_no] = totals.get(slice_no, 0) + _count_rings(points[members], near, edges)
     return totals
 
 
+def _touch_a_ring(
+    least: np.ndarray, most: np.ndarray, edges: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Whether each range of distances overlaps one of the wanted rings."""
+    begun = edges[:-1][wanted].searchsorted(most, side="right")
+    ended = edges[1:][wanted].searchsorted(least, side="left")
+    return begun > ended
+
+
 def _count_rings(points: np.ndarray, sensors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Entries, pairs and events in each ring, as three rows."""
     sensor_x, sensor_y = np.ascontiguousarray(sensors.T)

@@ -1,13 +1,13 @@
 """Run files: their settings, and selecting the rows that belong to some of them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lumigrid.functions.text import whole_number
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import broadcast_if_small, is_small
 
 # The keys under which the simulator records a run's settings.
 PHOTONS_KEY = "/Generator/ScintGenerator/nphotons"
@@ -45,12 +45,18 @@ class FileSet:
         return f"{self._extent.size}:{self._extent.digest}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to these files.
+        """The rows that belong to these files."""
+        return self._join(rows, self.files.select("file_id"), "left_semi")
+
+    def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation that keeps ``file_id`` to these files' part of a large table.
 
-        Apply it after aggregating a large table. Catalyst moves a broadcast semi-join down to the
-        scan, and leaves a shuffled one above the aggregate, where there is less to shuffle.
+        A set that can be broadcast filters the scan. A larger one needs a shuffle, and is joined
+        after the aggregation, when there is less to move.
         """
-        return self._join(rows, self.files.select("file_id"), "left_semi")
+        if is_small(self.size):
+            return aggregate(self.keep(rows))
+        return self.keep(aggregate(rows))
 
     def attach(self, rows: DataFrame, per_file: DataFrame) -> DataFrame:
         """Join rows to ``per_file``, which has at most one row for each of these files."""

@@ -16,7 +16,7 @@ MAX_INLINE_SENSORS = 96
 
 
 class SensorSet:
-    """Some sensors of one detector, given as rows of ``sensor_id``, ``sensor_x``, ``sensor_y``."""
+    """Some sensors, given as rows of ``sensor_id``, ``sensor_x``, ``sensor_y``."""
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table.select("sensor_id", "sensor_x", "sensor_y")
@@ -32,11 +32,16 @@ class SensorSet:
         return self.table.count() if self._local is None else len(self._local)
 
     @property
-    def inline_ids(self) -> list[int] | None:
-        """The ids in ascending order, if there are some and they are few enough for a plan."""
-        if not self._local or len(self._local) > MAX_INLINE_SENSORS:
-            return None
-        return [row.sensor_id for row in self._local]
+    def is_few(self) -> bool:
+        """Whether there are sensors, and few enough to give each its own term in a plan."""
+        return 0 < self.size <= MAX_INLINE_SENSORS
+
+    @property
+    def ids(self) -> list[int]:
+        """The distinct ids in ascending order."""
+        if self._local is None:
+            raise ValueError(f"{self.size} sensors are too many to list")
+        return sorted({row.sensor_id for row in self._local})
 
     @property
     def positions(self) -> np.ndarray | None:
@@ -53,8 +58,8 @@ def load_sensors(catalogue: DataFrame, detector: str, kind: str) -> SensorSet:
 
 def keep_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
     """The rows of these sensors. For a small set this is a filter that reaches the scan."""
-    if sensors.inline_ids:
-        return readings.where(f"sensor_id IN ({', '.join(map(str, sensors.inline_ids))})")
+    if sensors.is_few:
+        return readings.where(f"sensor_id IN ({', '.join(map(str, sensors.ids))})")
     ids = broadcast_if_small(sensors.table.select("sensor_id"), sensors.size)
     return readings.join(ids, "sensor_id", "left_semi")
 

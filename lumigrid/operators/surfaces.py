@@ -35,7 +35,7 @@ class Surface:
         return scaled
 
     def fit(self, rows: DataFrame, key: str, target: str) -> DataFrame:
-        """One fitted ``model`` per value of the integer column ``key``.
+        """One fitted ``model`` per value of the integer column ``key``, and under null one for all.
 
         Rows are first averaged in the bins of the axes, which bounds what any one fit has to hold.
         """
@@ -48,17 +48,19 @@ class Surface:
         means = [F.avg(name).alias(name) for name in [*names, target]]
         binned = rows.withColumns(scaled).groupBy(key, *bins).agg(F.count("*").alias("n"), *means)
 
-        def solve(group: pd.DataFrame) -> pd.DataFrame:
+        def solve(keys: tuple, group: pd.DataFrame) -> pd.DataFrame:
             terms = np.prod(group[names].to_numpy()[:, None, :] ** powers, axis=2)
             weighted = terms.T * group.n.to_numpy()
             penalty = np.diag(_RIDGE * powers.any(axis=1))
             values = group[target].to_numpy()
             coefficients = np.linalg.solve(weighted @ terms + penalty, weighted @ values)
             model = {"coefficients": coefficients, "low": values.min(), "high": values.max()}
-            return pd.DataFrame({key: group[key].iloc[:1], "model": [model]})
+            return pd.DataFrame({key: pd.array(keys, "Int64"), "model": [model]})
 
         schema = f"{key} long, model struct<coefficients: array<double>, low: double, high: double>"
-        return binned.select(key, "n", *names, target).groupBy(key).applyInPandas(solve, schema)
+        own_and_pooled = F.explode(F.array(key, F.lit(None))).alias(key)
+        groups = binned.select(own_and_pooled, "n", *names, target).groupBy(key)
+        return groups.applyInPandas(solve, schema)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace the ``model`` column by its value, held within the range it was fitted to."""

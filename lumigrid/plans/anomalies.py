@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis
-from lumigrid.functions.numeric import emission_radius, per_photon
+from lumigrid.functions.numeric import EMISSION_RADIUS
 from lumigrid.operators.distribution import broadcast_if_small
 from lumigrid.operators.events import attach_position, single_points
 from lumigrid.operators.ordered import running_total
@@ -13,8 +13,24 @@ from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
 
-# What is measured in each event. All are logarithms or shares, so they have no unit.
-FEATURES = ("light", "timing", "pmt_share", "multiplicity", "concentration")
+
+def _charge_mean(value: str) -> str:
+    return f"sum(charge * ({value})) / sum(if(({value}) IS NULL, NULL, charge))"
+
+
+_POSITION_VARIANCE = " + ".join(
+    f"{_charge_mean(f'{name} * {name}')} - pow({_charge_mean(name)}, 2)"
+    for name in ("sensor_x", "sensor_y")
+)
+# What is measured in each event. All are logarithms or shares, so differences have no unit.
+_MEASURES = {
+    "light": "ln(sum(charge))",
+    "timing": f"asinh({_charge_mean('time_bin')})",
+    "pmt_share": "sum(if(is_pmt, charge, 0d)) / sum(charge)",
+    "readings": "ln(count(*))",
+    "width": f"log1p(sqrt(greatest({_POSITION_VARIANCE}, 0d)))",
+}
+FEATURES = tuple(_MEASURES)
 
 # Events are compared with those emitted in the same zone, since light depends on the position.
 _ZONE_RADIUS = Axis.covering(0, 600, 100)
@@ -36,8 +52,8 @@ def anomalous_runs(spark: SparkSession, data_dir: str, threshold: float = 5.0) -
     - ``light``: charge per emitted photon;
     - ``timing``: mean arrival time of the charge;
     - ``pmt_share``: the part of the charge that PMTs see;
-    - ``multiplicity``: the number of responding sensors;
-    - ``concentration``: the part of the charge in the brightest sensor.
+    - ``readings``: the number of readings with charge;
+    - ``width``: how widely the charge is spread over the sensors' positions.
 
     ``score`` is the largest departure and ``main_feature`` names it. A run without any charge has
     no score, is ranked last, and counts as anomalous.
@@ -68,36 +84,24 @@ def _event_features(tables: Tables) -> DataFrame:
     """The ``zone`` and the features of each event with charge; light needs a photon count."""
     files = tables["run_files"].join(photon_counts(tables["run_config"]), "file_id", "left")
     listing = FileSet(materialize(files.select("file_id", "detector", "production", "nphotons")))
-    charge = F.col("charge").cast("double")
-    timed = F.when(F.col("time_bin") >= 0, charge)
-    waveforms = (
-        tables["sns_response"]
-        .where(F.col("charge") > 0)
-        .groupBy(*EVENT, "sensor_id")
-        .agg(
-            F.sum(charge).alias("charge"),
-            F.sum(timed).alias("timed"),
-            F.sum(timed * F.col("time_bin")).alias("time"),
-        )
+    catalogue = tables["sensors"].selectExpr(
+        "detector", "sensor_id", "kind = 'PMT' AS is_pmt", "sensor_x", "sensor_y"
     )
-    kinds = broadcast_if_small(tables["sensors"].select("detector", "sensor_id", "kind"))
-    in_pmts = F.when(F.col("kind") == "PMT", charge).otherwise(0.0)
+    readings = tables["sns_response"].where(F.col("charge") > 0)
     events = (
-        listing.label(waveforms, "detector", "production", "nphotons")
-        .join(kinds, ["detector", "sensor_id"], "left")
-        .groupBy(*EVENT, "production", "nphotons")
-        .agg(
-            F.log(per_photon(F.sum(charge))).alias("light"),
-            F.log1p(F.sum("time") / F.sum("timed")).alias("timing"),
-            (F.sum(in_pmts) / F.sum(charge)).alias("pmt_share"),
-            F.log(F.count("*")).alias("multiplicity"),
-            F.log(F.max(charge) / F.sum(charge)).alias("concentration"),
-        )
+        listing.label(readings.withColumn("charge", F.col("charge").cast("double")), "detector")
+        .join(broadcast_if_small(catalogue), ["detector", "sensor_id"], "left")
+        .groupBy(EVENT)
+        .agg(*(F.expr(measure).alias(name) for name, measure in _MEASURES.items()))
     )
-    ring, layer = _ZONE_RADIUS.index(emission_radius()), _ZONE_HEIGHT.index(F.col("initial_z"))
+    ring, layer = _ZONE_RADIUS.index(EMISSION_RADIUS), _ZONE_HEIGHT.index("initial_z")
     zone = F.coalesce(ring * _ZONE_HEIGHT.bins + layer, F.lit(-1)).alias("zone")
     placed = attach_position(events, single_points(tables["particles"]), "left")
-    return placed.select("production", "file_id", zone, *FEATURES)
+    return (
+        listing.label(placed, "production", "nphotons")
+        .withColumn("light", F.col("light") - F.log("nphotons"))
+        .select("production", "file_id", zone, *FEATURES)
+    )
 
 
 def _median(name: str) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.operators.distribution import broadcast_if_small
-from lumigrid.operators.events import attach_position, emission_points, integrate_charge
+from lumigrid.operators.events import charges_at_points, emission_points, repeat_for_points
 from lumigrid.operators.runs import FileSet, parse_run_params, union_tables
+from lumigrid.operators.sensors import SensorSet
 from lumigrid.session import materialize, new_folder
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.schemas import EVENT, POINT, RUN_TABLES
@@ -46,12 +47,13 @@ def write_slim(tables: Tables, store: KeyedStore) -> None:
     files = materialize(tables["run_files"].join(params, "file_id", "left"))
     usable = FileSet(files.where(F.col("nphotons").isNotNull()))
 
-    pmts = tables["sensors"].where(F.col("kind") == "PMT").select("detector", "sensor_id")
-    pmts = broadcast_if_small(pmts)
-    readings = tables["sns_response"].join(pmts, "sensor_id", "left_semi")
-    charges = usable.label(integrate_charge(readings), "detector")
-    charges = charges.join(pmts, ["detector", "sensor_id"], "left_semi")
-    response = attach_position(charges, usable.keep(emission_points(tables["particles"])))
+    # Ids that are a PMT in any detector are summed; a run's own detector then decides.
+    catalogue = tables["sensors"].where(F.col("kind") == "PMT")
+    pmts = SensorSet(catalogue)
+    points = usable.label(emission_points(tables["particles"]), "detector")
+    response = charges_at_points(tables["sns_response"], usable, pmts, points, repeat_for_points)
+    known = broadcast_if_small(catalogue, pmts.size)
+    response = response.join(known, ["detector", "sensor_id"], "left_semi")
     store.put(
         entries=files.select("file_id", "nphotons", "num_events"),
         rows=response.select(*EVENT, "sensor_id", "charge", *POINT),

@@ -4,10 +4,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.functions.numeric import array_total
+from lumigrid.functions.aggregates import vector_sum
+from lumigrid.functions.numeric import array_total, finite_or_zero
 from lumigrid.operators import inspection
-from lumigrid.operators.cells import SENSOR_CELL, sensor_columns, unpivot, with_centres
+from lumigrid.operators.cells import sensor_columns, unpivot, with_centres
 from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.events import attach_position
 from lumigrid.operators.runs import union_tables
 from lumigrid.operators.spatial import interpolate
 from lumigrid.plans.light_tables import table_statistics
@@ -103,24 +105,25 @@ def gain_fit(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFr
 
 def _light_by_run(tables: Tables) -> DataFrame:
     """Per run, arrays with each PMT's ``observed`` light and the ``released`` table's for it."""
-    samples = Production.of(tables, LARGE_S2).samples(LARGE_S2_GRID).where(F.col("light") > 0)
-    old = released_entries(tables).where(LARGE_S2_GRID.is_centre() & (F.col("old_light") > 0))
-    old = old.select("sensor_id", LARGE_S2_GRID.cell(), "old_light")
-    old = broadcast_if_small(old, LARGE_S2_GRID.size * len(LARGE.pmt_ids))
-    sums = (
-        samples.join(old, SENSOR_CELL)
-        .groupBy("file_id", "sensor_id")
-        .agg(
-            F.sum(F.col("copies") * F.col("light")).alias("observed"),
-            F.sum(F.col("copies") * F.col("old_light")).alias("released"),
-        )
+    production, grid = Production.of(tables, LARGE_S2), LARGE_S2_GRID
+    values = F.array(*map(finite_or_zero, sensor_columns(LARGE).values())).alias("old")
+    old = tables["old_light_table"].where(grid.is_centre()).select(grid.cell(), values)
+    events = attach_position(
+        production.vectors(production.pmts, LARGE.pmt_ids), production.event_cells(grid)
     )
 
-    def per_pmt(name: str) -> Column:
-        picks = (f"sum(if(sensor_id = {i}, {name}, 0d))" for i in LARGE.pmt_ids)
-        return F.expr(f"array({', '.join(picks)})").alias(name)
+    def per_pmt(light: str) -> Column:
+        element = "if(charges[{i}] > 0 AND old[{i}] > 0, copies * (" + light + "), 0d)"
+        return vector_sum(element, len(LARGE.pmt_ids))
 
-    return sums.groupBy("file_id").agg(per_pmt("observed"), per_pmt("released"))
+    return (
+        events.join(broadcast_if_small(old, grid.size), "cell")
+        .groupBy("file_id")
+        .agg(
+            per_pmt("charges[{i}] / nphotons").alias("observed"),
+            per_pmt("old[{i}]").alias("released"),
+        )
+    )
 
 
 def _scale(gains: np.ndarray) -> Column:

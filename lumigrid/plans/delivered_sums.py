@@ -164,7 +164,7 @@ def coarsen_moments(
         if width % fine.x.width:
             raise ValueError(f"cells of {fine.x.width} mm cannot be merged into {width} mm")
         coarse = Axis.covering(fine.x.low, fine.x.high, width)
-        centres = [coarse.centre(coarse.index(F.col(name))).alias(name) for name in "xy"]
+        centres = [coarse.bin_centre(name).alias(name) for name in "xy"]
         placements.append(F.struct(F.lit(width).alias("cell_width"), *centres))
     cells = with_centres(delivered_moments(Tables(spark, data_dir), TWO_STEP_S2), fine)
     placed = cells.select("sensor_id", *MOMENTS, F.inline(F.array(*placements)))

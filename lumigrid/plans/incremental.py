@@ -1,7 +1,8 @@
 """A light table that grows week by week, without reading a run twice."""
 
 import logging
-from datetime import date
+import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,23 +40,32 @@ class RunningTable:
         History is never rewritten: a file that turns up after a later week was loaded joins that.
         """
         files = Production.of(tables, self._settings).listing.files
-        last_week = F.lit(self._folder.notes().get("week")).cast("date")
+        last_week = F.date_from_unix_date(F.lit(self._folder.notes().get("last_week")))
         if self._folder.versions():
             files = files.join(self._folder.read_all("files"), "file_id", "left_anti")
         week = F.greatest(week_start(F.col("arrived_at")), last_week)
         return files.withColumn("week_start", week)
 
-    def load(self, tables: Tables, week: date) -> None:
-        """Add the waiting files up to and including the week that starts on this Monday."""
-        files = materialize(self.waiting_files(tables).where(F.col("week_start") <= week))
-        production = Production.of(tables.replace(run_files=files), self._settings)
-        if production.listing.size == 0 and self._folder.versions():
+    def update(self, tables: Tables) -> None:
+        """Load the waiting files week by week. Their readings are scanned once for all weeks."""
+        files = materialize(self.waiting_files(tables))
+        weeks = files.select(F.unix_date("week_start").alias("day")).distinct()
+        last_days = sorted(row.day for row in weeks.orderBy(F.desc("day")).take(MAX_LOADS_PER_CALL))
+        if not last_days and self._folder.versions():
             return
+        production = Production.of(tables.replace(run_files=files), self._settings)
         samples = production.listing.label(table_samples(production, self._settings), "week_start")
-        gains = partial_moments(samples, ["week_start", *SENSOR_CELL])
-        members = {"files": files.select("file_id", "week_start"), "sums": self._after(gains)}
-        self._folder.commit(members, week=week.isoformat(), basis=self._basis)
-        log.info("loaded %d files up to the week of %s", production.listing.size, week)
+        gains = materialize(partial_moments(samples, ["week_start", *SENSOR_CELL]))
+
+        day = F.unix_date("week_start")
+        for done, last in pairwise([-math.inf, *(last_days or [None])]):
+            due = (day > done) & (day <= last)
+            members = {
+                "files": files.where(due).select("file_id", "week_start"),
+                "sums": self._after(gains.where(due)),
+            }
+            self._folder.commit(members, last_week=last, basis=self._basis)
+        log.info("loaded %d files in %d steps", production.listing.size, len(last_days))
 
     def current(self) -> DataFrame:
         """The sums, mean and spread of every PMT and cell so far."""
@@ -90,11 +100,7 @@ def incremental_light_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the waiting weeks of large S2 runs in order, and return the history of the table."""
-    tables = Tables(spark, data_dir)
     path = f"{output_dir or new_folder(spark)}/incremental_light_table"
     running = RunningTable(spark, path, LARGE_S2)
-    waiting = running.waiting_files(tables).select("week_start").distinct()
-    latest = waiting.orderBy(F.desc("week_start")).take(MAX_LOADS_PER_CALL)
-    for week in sorted(row.week_start for row in latest) or [date.min]:
-        running.load(tables, week)
+    running.update(Tables(spark, data_dir))
     return running.history()

@@ -11,7 +11,7 @@ from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.distribution import broadcast_if_small
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
-from lumigrid.session import concurrently, materialize
+from lumigrid.session import concurrently, materialize, unsorted_partition_writes
 from lumigrid.sources.run_folders import list_sources, scan_runs
 from lumigrid.sources.schemas import EVENT, RUN_TABLES
 from lumigrid.sources.tables import Tables
@@ -71,7 +71,8 @@ class RunWarehouse:
             if new[name].file_count or not self._folders[name].versions():
                 self._store(name, new[name], _with_status(name, new[name].rows, runs, events))
 
-        concurrently(self._spark, store, RUN_TABLES)
+        with unsorted_partition_writes(self._spark):
+            concurrently(self._spark, store, RUN_TABLES)
 
     def rows(self, name: str) -> DataFrame:
         """All stored rows of a table, with ``status``, ``zone`` and ``production``."""
@@ -89,12 +90,10 @@ class RunWarehouse:
 
     def report(self) -> DataFrame:
         """How many rows and runs each table has of each status."""
-        rows = union_tables(
-            self.rows(name).select(F.lit(name).alias("table_name"), "status", "file_id")
-            for name in RUN_TABLES
-        )
-        return rows.groupBy("table_name", "status").agg(
-            F.count("*").alias("row_count"), F.count_distinct("file_id").alias("file_count")
+        per_run = {name: self.rows(name).groupBy("file_id", "status").count() for name in RUN_TABLES}
+        runs = union_tables(rows.withColumn("table_name", F.lit(n)) for n, rows in per_run.items())
+        return runs.groupBy("table_name", "status").agg(
+            F.sum("count").alias("row_count"), F.count("*").alias("file_count")
         )
 
     def _new(self, name: str, paths: Sequence[str]) -> _Delivery:
@@ -103,11 +102,11 @@ class RunWarehouse:
             sources = sources.join(folder.read_all("sources"), "source_path", "left_anti")
         sources = materialize(sources)
         count, oldest = sources.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        rows = (
-            scan_runs(self._spark, paths, name)
-            .where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
-            .join(broadcast_if_small(sources, count), "source_path", "left_semi")
-        )
+        rows = scan_runs(self._spark, paths, name)
+        if len(rows.inputFiles()) != count:
+            recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+            new_paths = broadcast_if_small(sources, count)
+            rows = rows.where(recent).join(new_paths, "source_path", "left_semi")
         return _Delivery(sources, count, rows.drop("source_path", "modified_at"))
 
     def _store(self, name: str, delivery: _Delivery, rows: DataFrame) -> None:

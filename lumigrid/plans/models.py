@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis
-from lumigrid.functions.numeric import array_total, emission_radius, is_finite
+from lumigrid.functions.numeric import EMISSION_RADIUS, array_total, is_finite
 from lumigrid.operators.distribution import broadcast_if_small
 from lumigrid.operators.events import attach_position, explode_charges
-from lumigrid.operators.matching import PatternTable
+from lumigrid.operators.matching import robust_match
 from lumigrid.operators.sensors import locate_sensors, sensor_distance
 from lumigrid.operators.surfaces import Surface
 from lumigrid.plans.production import Production
@@ -48,17 +48,16 @@ def light_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in POINT:
         points = points.where(is_finite(name))
     samples = locate_sensors(production.pmt_light(points), pmts).withColumns(
-        {"distance": sensor_distance(), "radius": emission_radius()}
+        {"distance": sensor_distance(), "radius": F.expr(EMISSION_RADIUS)}
     )
-    samples = materialize(samples.select(*EVENT, "sensor_id", "light", *_S1_RESPONSE.inputs))
-
     training = samples.where(~is_held_out() & (F.col("light") > 0))
-    training = training.withColumns({"log_light": F.log("light"), "pool": F.lit(0)})
-    own = _S1_RESPONSE.fit(training, "sensor_id", "log_light")
-    pooled = _S1_RESPONSE.fit(training, "pool", "log_light").select("model")
+    training = training.withColumn("log_light", F.log("light"))
+    models = materialize(_S1_RESPONSE.fit(training, "sensor_id", "log_light"))
+
+    pooled = models.where(F.col("sensor_id").isNull()).select("model")
     modelled = (
         samples.where(is_held_out())
-        .join(broadcast_if_small(own, pmts.size), "sensor_id", "left")
+        .join(broadcast_if_small(models, pmts.size + 1), "sensor_id", "left")
         .withColumn("model", F.coalesce("model", pooled.scalar()))
     )
     return _S1_RESPONSE.predict(modelled, "log_light").select(
@@ -79,10 +78,9 @@ def position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
     points = production.single_points().where(LARGE_S2_GRID.contains("initial_"))
-    events = materialize(attach_position(production.pmt_vectors(), points))
-    learnt = materialize(_learn_patterns(events.where(~is_held_out())))
-    patterns = PatternTable(learnt, ignore_dark=True)
-    located = patterns.best_match(events.where(is_held_out()), refinements=2)
+    events = materialize(attach_position(production.pmt_patterns(), points))
+    patterns = _learn_patterns(events.where(~is_held_out()))
+    located = robust_match(events.where(is_held_out()), patterns)
     predicted = [F.coalesce(f"match.{c}", F.lit(0.0)).alias(f"predicted_{c}") for c in "xy"]
     return located.select(*EVENT, "initial_x", "initial_y", *predicted)
 
@@ -97,9 +95,10 @@ def _learn_patterns(events: DataFrame) -> DataFrame:
     )
     cells = (
         _S2_SHARE.fit(shares, "sensor_id", "log_share")
+        .where(F.col("sensor_id").isNotNull())
         .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(grid.size - 1))))
         .where(grid.within(LARGE.active_radius))
-        .withColumns({"initial_x": grid.centre("x"), "initial_y": grid.centre("y")})
+        .select("*", *grid.centres("initial_"))
     )
     by_sensor = F.map_from_entries(F.collect_list(F.struct("sensor_id", F.exp("log_share"))))
     pattern = F.transform(

@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import psf_value
 from lumigrid.operators import rings
 from lumigrid.operators.cells import pivot
-from lumigrid.operators.events import event_points
+from lumigrid.operators.distribution import is_small
+from lumigrid.operators.events import attach_position, event_points
 from lumigrid.operators.inspection import missing_cells
 from lumigrid.plans.production import Production, origin
-from lumigrid.session import materialize, new_folder
+from lumigrid.session import materialize, new_folder, together
 from lumigrid.settings import LARGE_PSF, SMALL_PSF, PsfSettings
 from lumigrid.sources.products import Product, read_product, write_product
 from lumigrid.sources.schemas import EVENT
@@ -43,23 +45,35 @@ def psf_events(production: Production, settings: PsfSettings) -> DataFrame:
     return rings.in_depth_slices(production.single_points(), settings.depth)
 
 
+def ring_charges(production: Production, events: DataFrame, distance: Axis) -> DataFrame:
+    """The SiPM charges of materialized ``events``, each with its slice and ring.
+
+    Charge simply adds up in a ring. While the events can be broadcast, the readings are therefore
+    never shuffled; otherwise they are summed over time first.
+    """
+    sipms = production.sipms
+    if is_small(max(events.count(), production.listing.size)):
+        charges = production.readings(sipms).join(F.broadcast(events), EVENT)
+    else:
+        charges = attach_position(production.charges(sipms), events)
+    return rings.radial_charge(charges, sipms, distance)
+
+
 def ring_sums(
     production: Production, settings: PsfSettings, accept: Column | None = None
 ) -> DataFrame:
     """Charge and counts per ``slice_no`` and ``ring`` that holds an event-sensor pair."""
     events = psf_events(production, settings)
-    if accept is not None:
-        events = events.where(accept)
-    sipms = production.sipms
+    events = materialize(events if accept is None else events.where(accept))
     return rings.accumulate_slices(
-        rings.radial_charge(events, production.charges(sipms), sipms, settings.distance),
-        rings.radial_entries(events, sipms, settings.distance),
+        ring_charges(production, events, settings.distance),
+        rings.radial_entries(events, production.sipms, settings.distance),
     )
 
 
 def ring_label(settings: PsfSettings) -> Column:
     """``dist_xy``, the inner edge of the ring in the ``ring`` column."""
-    return settings.distance.low_edge(F.col("ring")).alias("dist_xy")
+    return settings.distance.low_edge("ring").alias("dist_xy")
 
 
 def psf_cells(sums: DataFrame, settings: PsfSettings, nphotons: int | None) -> DataFrame:
@@ -72,7 +86,7 @@ def psf_table(sums: DataFrame, settings: PsfSettings, nphotons: int | None) -> D
     """A PSF as it is published: a row for every ring and a column for every slice."""
     names = rings.slice_columns(settings.depth)
     values = sums.withColumn("psf", psf_value("charge", "entries", nphotons))
-    every_ring = sums.sparkSession.range(settings.distance.bins).toDF("ring")
+    every_ring = sums.sparkSession.range(settings.distance.bins, numPartitions=1).toDF("ring")
     wide = every_ring.join(pivot(values, ["ring"], "slice_no", "psf", names), "ring", "left")
     return wide.select(ring_label(settings), *names.values())
 
@@ -83,26 +97,32 @@ def publish_psf(production: Production, settings: PsfSettings, path: str) -> Psf
     A refusal leaves the product untouched. Either way, ``<path>_report`` gets the files and the
     events that were skipped, with the reason for a refusal in its notes.
     """
-    spark = production.tables.spark
-    nphotons = common_photon_count(production.photon_extremes)
-    table = materialize(psf_table(ring_sums(production, settings), settings, nphotons))
-    refusal = _refusal(table, production.photon_extremes)
-
-    crowded = event_points(production.points()).where(F.col("particle_count") > 1)
-    report = {
-        "skipped": production.skipped_files(),
-        "skipped_events": crowded.select(*EVENT, "particle_count"),
-    }
-    VersionedFolder(spark, f"{path}_report").commit(report, refusal=refusal)
+    spark, source = production.tables.spark, origin(production, settings)
+    report = VersionedFolder(spark, f"{path}_report").draft()
+    sums, extremes, _ = together(
+        spark,
+        lambda: ring_sums(production, settings),
+        lambda: production.photon_extremes,
+        lambda: report.write_all(_left_out(production)),
+    )
+    table = materialize(psf_table(sums, settings, common_photon_count(extremes)))
+    refusal = _refusal(table, extremes)
+    report.commit(refusal=refusal)
     if refusal:
         log.warning("%s is not published: %s", settings.product, refusal)
         return PsfOutcome(table.orderBy("dist_xy"), refusal)
-
-    source = origin(production, settings)
     write_product(spark, path, Product({"table": table}, ["dist_xy"], settings.config, {}, source))
     return PsfOutcome(read_product(spark, path), None)
 
 
+def _left_out(production: Production) -> dict[str, DataFrame]:
+    crowded = event_points(production.points()).where(F.col("particle_count") > 1)
+    return {
+        "skipped": production.skipped_files(),
+        "skipped_events": crowded.select(*EVENT, "particle_count"),
+    }
+
+
 def _refusal(table: DataFrame, photon_extremes: set[int]) -> str | None:
     if len(photon_extremes) > 1:
         return f"photon counts range from {min(photon_extremes)} to {max(photon_extremes)}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import cached_property
 from typing import Any
@@ -55,7 +56,7 @@ class Production:
     @cached_property
     def runs(self) -> DataFrame:
         """``file_id`` and ``nphotons`` of the usable runs."""
-        return self.listing.keep(photon_counts(self.tables["run_config"]))
+        return self.listing.reduce(self.tables["run_config"], photon_counts)
 
     @cached_property
     def photon_extremes(self) -> set[int]:
@@ -77,37 +78,43 @@ class Production:
 
     def single_points(self) -> DataFrame:
         """Like ``points``, for the events that have exactly one."""
-        return self.with_photons(self.listing.keep(events.single_points(self.tables["particles"])))
+        single = self.listing.reduce(self.tables["particles"], events.single_points)
+        return self.with_photons(single)
+
+    def readings(self, sensors: SensorSet) -> DataFrame:
+        """The raw readings of these sensors, in all listed runs."""
+        return self._reduced(sensors, lambda readings: readings)
 
     def charges(self, sensors: SensorSet) -> DataFrame:
         """The ``charge`` of each event and responding sensor, in all listed runs."""
-        return self.listing.keep(events.integrate_charge(self._readings(sensors)))
+        return self._reduced(sensors, events.integrate_charge)
 
-    def pmt_vectors(self) -> DataFrame:
-        """The ``charges`` of each event in all listed runs, in the order of a table's columns.
+    def vectors(self, sensors: SensorSet, ids: Sequence[int]) -> DataFrame:
+        """The same sums as one array ``charges`` per event, in the order of ``ids``."""
+        return self._reduced(sensors, lambda readings: events.charge_vectors(readings, ids))
 
-        A PMT that is silent or has a negative sum has 0.
-        """
-        vectors = events.charge_vectors(self._readings(self.pmts), self.detector.pmt_ids)
+    def pmt_patterns(self) -> DataFrame:
+        """``vectors`` in the order of a table's columns, with 0 for silence or a negative sum."""
         counts = F.transform("charges", lambda charge: F.greatest(charge, F.lit(0)))
-        return self.listing.keep(vectors).withColumn("charges", counts)
+        return self.vectors(self.pmts, self.detector.pmt_ids).withColumn("charges", counts)
 
     def event_cells(self, grid: Grid, accept: Column | None = None) -> DataFrame:
         """One row per event and ``cell``, whose ``copies`` counts the accepted points in it."""
         points = self.points() if accept is None else self.points().where(accept)
         return count_copies(events.in_grid(points, grid), "cell")
 
-    def pmt_light(self, points: DataFrame, pmts: SensorSet | None = None) -> DataFrame:
+    def pmt_light(
+        self,
+        points: DataFrame,
+        pmts: SensorSet | None = None,
+        join: events.EventJoin = events.attach_position,
+    ) -> DataFrame:
         """Repeat points for each PMT that responded in their event, with its ``light``.
 
         Light is charge per emitted photon. A silent PMT has no row rather than one of 0.
         """
-        pmts = pmts or self.pmts
-        if ids := pmts.inline_ids:
-            vectors = self.listing.keep(events.charge_vectors(self._readings(pmts), ids))
-            charges = events.explode_charges(events.attach_position(vectors, points), ids)
-        else:
-            charges = events.attach_position(self.charges(pmts), points)
+        readings, pmts = self.tables["sns_response"], pmts or self.pmts
+        charges = events.charges_at_points(readings, self.listing, pmts, points, join)
         return charges.withColumn("light", per_photon("charge"))
 
     def samples(self, grid: Grid, accept: Column | None = None) -> DataFrame:
@@ -120,11 +127,13 @@ class Production:
 
     def total_light(self, points: DataFrame) -> DataFrame:
         """Give points the ``light`` of all PMTs together; events without PMT readings drop."""
-        charges = self.listing.keep(events.event_charge(self._readings(self.pmts)))
+        charges = self._reduced(self.pmts, events.event_charge)
         return events.attach_position(charges, points).withColumn("light", per_photon("charge"))
 
-    def _readings(self, sensors: SensorSet) -> DataFrame:
-        return keep_sensors(self.tables["sns_response"], sensors)
+    def _reduced(
+        self, sensors: SensorSet, aggregate: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        return self.listing.reduce(keep_sensors(self.tables["sns_response"], sensors), aggregate)
 
 
 def count_copies(points: DataFrame, *bins: Column | str) -> DataFrame:

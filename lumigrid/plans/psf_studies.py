@@ -1,7 +1,5 @@
 """Studies of the large detector's point-spread function and of the events behind it."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from lumigrid.functions.numeric import is_finite, per_photon, psf_value
 from lumigrid.operators import rings
 from lumigrid.operators.cells import unpivot
 from lumigrid.operators.distribution import broadcast_if_small
-from lumigrid.operators.events import in_box, zero_fill
+from lumigrid.operators.events import attach_position, in_box, zero_fill
 from lumigrid.operators.profiles import fit_profile
 from lumigrid.operators.rings import SLICE_RING
 from lumigrid.operators.sensors import event_sensor_pairs
@@ -17,6 +15,7 @@ from lumigrid.plans.point_spread import (
     common_photon_count,
     psf_cells,
     psf_events,
+    ring_charges,
     ring_label,
     ring_sums,
 )
@@ -64,7 +63,13 @@ def events_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psf_cell_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge, entries, pairs and events behind every PSF cell, empty ones included."""
-    sums = ring_sums(Production.of(Tables(spark, data_dir), LARGE_PSF), LARGE_PSF)
+    production = Production.of(Tables(spark, data_dir), LARGE_PSF)
+    events, sipms = psf_events(production, LARGE_PSF), production.sipms
+    responses = attach_position(production.charges(sipms), events)
+    sums = rings.accumulate_slices(
+        rings.radial_charge(responses, sipms, LARGE_PSF.distance).withColumn("responses", F.lit(1)),
+        rings.radial_entries(events, sipms, LARGE_PSF.distance),
+    )
     every_ring = F.explode(F.sequence(F.lit(0), F.lit(LARGE_PSF.distance.bins - 1)))
     cells = _every_slice(spark).withColumn("ring", every_ring).join(sums, SLICE_RING, "left")
     return cells.fillna(0).select(
@@ -107,14 +112,15 @@ def psf_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     positive = tables.replace(sns_response=tables["sns_response"].where(F.col("charge") > 0))
     production = Production.of(positive, LARGE_PSF)
-    charges = rings.accumulate_slices(_ring_charges(production, psf_events(production, LARGE_PSF)))
+    events = materialize(psf_events(production, LARGE_PSF))
+    charges = rings.accumulate_slices(ring_charges(production, events, LARGE_PSF.distance))
 
     in_slice = Window.partitionBy("slice_no")
     exact = F.sum(F.col("charge").cast("decimal(20)"))
     enclosed = charges.withColumns(
         {"inside": exact.over(in_slice.orderBy("ring")), "whole": exact.over(in_slice)}
     )
-    radius = LARGE_PSF.distance.low_edge(F.col("ring") + 1).cast("int")
+    radius = LARGE_PSF.distance.low_edge("ring + 1").cast("int")
     radii = [
         F.min(F.when(100 * F.col("inside") >= percent * F.col("whole"), radius)).alias(name)
         for name, percent in _CONTAINED_PERCENT.items()
@@ -122,17 +128,12 @@ def psf_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enclosed.groupBy("slice_no").agg(F.sum("charge").alias("charge"), *radii)
 
 
-def _ring_charges(production: Production, events: DataFrame) -> DataFrame:
-    sipms = production.sipms
-    return rings.radial_charge(events, production.charges(sipms), sipms, LARGE_PSF.distance)
-
-
 def approx_psf(spark: SparkSession, data_dir: str, probes_per_slice: int = 6000) -> DataFrame:
     """A PSF with exact charge whose entries cost far less than every event-sensor pair.
 
     Wide rings hold a sensor for almost any event, so their entries are scaled up from a random
     choice of probe events, to about 1.5%. Rings that under half of the probes reach are too rare
-    for that and are counted over all events. Those are the innermost, where sensors are few.
+    for that and are counted over all events, which takes only the few sensors near those rings.
     """
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     sipms, distance = production.sipms, LARGE_PSF.distance
@@ -146,7 +147,7 @@ def approx_psf(spark: SparkSession, data_dir: str, probes_per_slice: int = 6000)
         F.count("*").alias("probes"), (F.max("count") / F.count("*")).alias("scale")
     )
     probed = rings.accumulate_slices(
-        _ring_charges(production, events), rings.radial_entries(probes, sipms, distance)
+        ring_charges(production, events, distance), rings.radial_entries(probes, sipms, distance)
     )
     trusted = (F.col("scale") == 1) | (2 * F.col("event_count") >= F.col("probes"))
     estimate = F.when(trusted, F.col("entries") * F.col("scale")).alias("estimate")
@@ -154,10 +155,10 @@ def approx_psf(spark: SparkSession, data_dir: str, probes_per_slice: int = 6000)
     cells = materialize(cells.select(*SLICE_RING, "charge", estimate))
 
     entries = F.col("estimate")
-    last_rare = cells.where(entries.isNull()).agg(F.max("ring")).first()[0]
-    if last_rare is not None:
-        inner = rings.radial_entries(events, sipms, replace(distance, bins=last_rare + 1))
-        cells = cells.join(rings.accumulate_slices(inner), SLICE_RING, "left")
+    rare = cells.where(entries.isNull()).agg(F.collect_set("ring")).first()[0]
+    if rare:
+        counted = rings.radial_entries(events, sipms, distance, only=rare)
+        cells = cells.join(rings.accumulate_slices(counted), SLICE_RING, "left")
         entries = F.coalesce("entries", entries)
     nphotons = common_photon_count(production.photon_extremes)
     return cells.select(

@@ -7,7 +7,7 @@ from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
 from lumigrid.operators.distribution import broadcast_if_small
-from lumigrid.operators.events import attach_position, event_charge
+from lumigrid.operators.events import attach_position, event_charge, events_per_file
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet
 from lumigrid.plans.production import Production
@@ -51,14 +51,15 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("detector") == production.detector.name)
         .select("sensor_id", (F.col("kind") == "PMT").alias("is_pmt"))
     )
-    readings = (
-        tables["sns_response"]
-        .join(broadcast_if_small(kinds), "sensor_id", "left")
-        .groupBy(*EVENT, "is_pmt")
-        .agg(F.count("*").alias("row_count"), total_charge().alias("charge"))
-    )
+    kinds = broadcast_if_small(kinds)
+
+    def per_event_and_kind(rows: DataFrame) -> DataFrame:
+        grouped = rows.join(kinds, "sensor_id", "left").groupBy(*EVENT, "is_pmt")
+        return grouped.agg(F.count("*").alias("row_count"), total_charge())
+
+    readings = listing.reduce(tables["sns_response"], per_event_and_kind)
     placed = (F.count_if(LARGE_S2.grid.contains("initial_")) > 0).alias("on_grid")
-    particles = listing.keep(tables["particles"].groupBy(EVENT).agg(placed))
+    particles = listing.reduce(tables["particles"], lambda rows: rows.groupBy(EVENT).agg(placed))
     fate = (
         F.when(F.col("nphotons").isNull(), "no_photons")
         .when(F.col("is_pmt").isNull(), "unknown_sensor")
@@ -68,7 +69,7 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("used")
     )
     return (
-        attach_position(listing.keep(readings), particles, "left")
+        attach_position(readings, particles, "left")
         .join(broadcast_if_small(production.runs, listing.size), "file_id", "left")
         .groupBy(fate.alias("fate"))
         .agg(
@@ -107,7 +108,7 @@ def sensor_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     listing, readings = FileSet(tables["run_files"]), tables["sns_response"]
     runs = ["detector", "production"]
     waveforms = readings.groupBy(*EVENT, "sensor_id").agg(
-        F.count("*").alias("readings"), total_charge().alias("charge")
+        F.count("*").alias("readings"), total_charge()
     )
     counts = {
         "reading_count": F.sum("readings"),
@@ -117,8 +118,7 @@ def sensor_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     responses = listing.label(waveforms, *runs).groupBy(*runs, "sensor_id")
     responses = responses.agg(*(count.alias(name) for name, count in counts.items()))
-    events = readings.groupBy("file_id").agg(F.count_distinct("event_id").alias("events"))
-    totals = listing.files.join(events, "file_id", "left").groupBy(runs)
+    totals = listing.files.join(events_per_file(readings), "file_id", "left").groupBy(runs)
     return (
         totals.agg(F.sum("events").alias("events"))
         .join(tables["sensors"].select(*_SENSOR, "kind"), "detector")
@@ -139,7 +139,7 @@ def arrival_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .label(timed, "detector", "production")
         .join(broadcast_if_small(tables["sensors"].select(*_SENSOR, "kind")), _SENSOR)
         .groupBy(*family, "time_bin")
-        .agg(F.count("*").alias("reading_count"), total_charge().alias("charge"))
+        .agg(F.count("*").alias("reading_count"), total_charge())
     )
     return running_total(bins, family, ["time_bin"], F.col("charge")).select(
         *family,

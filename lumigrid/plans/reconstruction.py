@@ -9,7 +9,7 @@ from lumigrid.functions.numeric import is_finite, planar_distance
 from lumigrid.operators.cells import sensor_columns
 from lumigrid.operators.deconvolution import Deconvolution, deconvolve
 from lumigrid.operators.events import attach_position, single_points
-from lumigrid.operators.matching import PatternTable
+from lumigrid.operators.matching import best_match
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE, LARGE_PSF, LARGE_S2
 from lumigrid.sources.schemas import EVENT
@@ -22,11 +22,11 @@ def best_matching_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     production = Production.of(tables, LARGE_S2)
     pattern = F.array(*sensor_columns(LARGE).values()).alias("pattern")
     patterns = tables["old_light_table"].select("x", "y", pattern)
-    patterns = PatternTable(patterns.where(F.forall("pattern", lambda p: (p > 0) & (p < math.inf))))
-    events = production.pmt_vectors().where((F.array_max("charges") > 0) & (patterns.size > 0))
-    truth = production.listing.keep(single_points(tables["particles"]))
+    patterns = patterns.where(F.forall("pattern", lambda light: (light > 0) & (light < math.inf)))
+    events = production.pmt_patterns().where(F.array_max("charges") > 0)
+    truth = production.listing.reduce(tables["particles"], single_points)
 
-    matched = patterns.best_match(attach_position(events, truth, "left"))
+    matched = best_match(attach_position(events, truth, "left"), patterns)
     miss = planar_distance("match.x", "match.y", "initial_x", "initial_y")
     miss = F.when(is_finite("initial_x") & is_finite("initial_y"), miss).alias("miss_distance")
     return matched.select(*EVENT, "match.x", "match.y", "match.score", miss)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.functions.numeric import per_photon
 from lumigrid.operators.cells import SENSOR_CELL, cell_statistics, densify, with_centres
 from lumigrid.operators.clipping import sigma_clip
-from lumigrid.operators.events import attach_position, in_grid
+from lumigrid.operators.events import in_grid, repeat_for_points
 from lumigrid.operators.resampling import bootstrap_mean
 from lumigrid.operators.spatial import fill_holes
 from lumigrid.plans.production import Production
@@ -38,13 +37,12 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the 5 to 95 percent band of each PMT and cell, from mergeable sketches."""
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
     points = in_grid(production.points(), LARGE_S2_GRID)
-    light = per_photon("charge")
     cells = (
-        attach_position(production.charges(production.pmts), points)
+        production.pmt_light(points, join=repeat_for_points)
         .groupBy("cell", "sensor_id")
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx(light, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
+            F.percentile_approx("light", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("at"),
         )
     )
     quantiles = [F.col("at")[place].alias(name) for place, name in enumerate(_QUANTILES)]

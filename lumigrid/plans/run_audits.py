@@ -166,10 +166,13 @@ def repeated_seed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     copies = FileSet(materialize(resubmitted_runs(tables)))
     originals = FileSet(copies.files.select(F.col("kept_file_id").alias("file_id")).distinct())
-    readings = tables["sns_response"].groupBy("file_id", *_READING).count()
 
-    copied = copies.label(copies.keep(readings), "kept_file_id").alias("copy")
-    kept = originals.keep(readings).hint("merge").alias("kept")
+    def counted(files: FileSet, *columns: str) -> DataFrame:
+        readings = tables["sns_response"]
+        return files.reduce(readings, lambda rows: rows.groupBy("file_id", *columns).count())
+
+    copied = copies.label(counted(copies, *_READING), "kept_file_id").alias("copy")
+    kept = counted(originals, *_READING).hint("merge").alias("kept")
     same = [F.col(f"copy.{name}").eqNullSafe(F.col(f"kept.{name}")) for name in _READING]
     matched = F.least("copy.count", F.coalesce("kept.count", F.lit(0)))
     compared = (
@@ -177,10 +180,9 @@ def repeated_seed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("copy.file_id")
         .agg(F.sum("copy.count").alias("own_rows"), F.sum(matched).alias("matched"))
     )
-    kept_totals = originals.keep(tables["sns_response"].groupBy("file_id").count())
     return (
         copies.files.join(compared, "file_id", "left")
-        .join(kept_totals.toDF("kept_file_id", "kept_rows"), "kept_file_id", "left")
+        .join(counted(originals).toDF("kept_file_id", "kept_rows"), "kept_file_id", "left")
         .fillna(0, ["own_rows", "kept_rows", "matched"])
         .select(
             *copies.files.columns,

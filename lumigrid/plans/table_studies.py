@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis
-from lumigrid.functions.numeric import emission_radius
+from lumigrid.functions.numeric import EMISSION_RADIUS
 from lumigrid.operators.cells import (
     SENSOR_CELL,
     cell_distinct,
@@ -40,7 +40,7 @@ def sensor_slice(
     grid = LARGE_S1.grid
     production = Production.of(Tables(spark, data_dir), LARGE_S1)
     pmt = SensorSet(production.pmts.table.where(F.col("sensor_id") == sensor_id))
-    in_layer = grid.z.index(F.col("initial_z")) == grid.z.index(F.lit(height))
+    in_layer = grid.z.index("initial_z") == grid.z.index(f"{height}d")
     samples = production.pmt_light(production.event_cells(grid, in_layer), pmt)
     cells = locate_sensors(cell_statistics(samples), pmt)
     return cells.select(*grid.centres(), "mean_light", "sensor_x", "sensor_y")
@@ -85,12 +85,11 @@ def silent_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def light_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large detector's total S1 light by the radius and the height of the emission point."""
     production = Production.of(Tables(spark, data_dir), LARGE_S1)
-    radius, height = emission_radius(), F.col("initial_z")
-    inside = _PROFILE_RADIUS.contains(radius) & _PROFILE_HEIGHT.contains(height)
+    inside = _PROFILE_RADIUS.contains(EMISSION_RADIUS) & _PROFILE_HEIGHT.contains("initial_z")
     points = count_copies(
         production.points().where(inside),
-        _PROFILE_RADIUS.centre(_PROFILE_RADIUS.index(radius)).alias("radius"),
-        _PROFILE_HEIGHT.centre(_PROFILE_HEIGHT.index(height)).alias("z"),
+        _PROFILE_RADIUS.bin_centre(EMISSION_RADIUS).alias("radius"),
+        _PROFILE_HEIGHT.bin_centre("initial_z").alias("z"),
     )
     return cell_statistics(production.total_light(points), ["radius", "z"]).drop("spread")
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,17 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Readings compress to a few bytes per row, so a split of the usual size would be a very long task.
+# Recording the Python call site of every Column is a large part of the time to build a plan.
+_STARTUP_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# Readings compress to a few bytes per row, so splits and partitions of the usual size in bytes
+# would make very long tasks.
 _DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -25,15 +34,31 @@ _DEFAULTS = {
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. What ``settings`` or the cluster sets is left as it is."""
-    builder = SparkSession.builder.appName("lumigrid").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """A session tuned for these jobs. Sizes that ``settings`` or the cluster give are kept."""
+    builder = SparkSession.builder.config(map={**_STARTUP_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).appName("lumigrid").getOrCreate()
+    _set_where_unset(spark, _DEFAULTS)
     return spark
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write into a few partition folders at once, instead of sorting all their rows."""
+    changed = _set_where_unset(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
     context = spark.sparkContext
@@ -60,10 +85,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on all items at once, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+    """Run one action on several items ``together``."""
+    return together(spark, *(partial(action, item) for item in items))

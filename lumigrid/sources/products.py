@@ -48,7 +48,7 @@ def read_product(
     """A member of the published product, or of an earlier version, in its published order."""
     folder = VersionedFolder(spark, path)
     rows = folder.read(member, version)
-    order = folder.notes()["order"].get(member)
+    order = folder.notes(version)["order"].get(member)
     return rows.orderBy(*order) if order else rows
 
 

@@ -22,7 +22,11 @@ class Tables:
         """Open a table with its declared schema, seeing the files that are there now."""
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+
+    def location(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, except for those given as DataFrames."""

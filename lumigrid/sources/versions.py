@@ -69,10 +69,14 @@ class VersionedFolder:
         """The committed versions, oldest first."""
         return self.markers.numbers(".json")
 
-    def notes(self) -> dict[str, Any]:
-        """What the latest version recorded about itself; empty if there is none."""
-        versions = self.versions()
-        return self.markers.read(versions[-1])["notes"] if versions else {}
+    def notes(self, version: int | None = None) -> dict[str, Any]:
+        """What a version, by default the latest, recorded about itself; empty if there is none."""
+        version = version or max(self.versions(), default=None)
+        return self.markers.read(version)["notes"] if version else {}
+
+    def members(self) -> list[str]:
+        """The members of the latest version."""
+        return list(self.markers.read(self._committed()[-1])["schemas"])
 
     def location(self, member: str, version: int) -> str:
         """The Parquet folder of one member of one version."""
@@ -125,7 +129,7 @@ class Draft:
     """A version that is being written and that readers cannot see yet."""
 
     def __init__(self, folder: VersionedFolder, version: int) -> None:
-        self._folder = folder
+        self.folder = folder
         self._version = version
         self._schemas: dict[str, StructType] = {}
         self.notes: dict[str, Any] = {}
@@ -133,20 +137,20 @@ class Draft:
     def write(self, member: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one member."""
         writer = rows.write.option("compression", COMPRESSION).partitionBy(*partition_by)
-        writer.parquet(self._folder.location(member, self._version))
+        writer.parquet(self.folder.location(member, self._version))
         self._schemas[member] = rows.schema
 
     def write_all(self, members: Mapping[str, DataFrame]) -> None:
         """Write members that do not depend on each other, side by side."""
-        concurrently(self._folder.spark, lambda name: self.write(name, members[name]), members)
+        concurrently(self.folder.spark, lambda name: self.write(name, members[name]), members)
 
     def read(self, member: str) -> DataFrame:
         """A member written earlier, to derive others from it without computing it again."""
-        reader = self._folder.spark.read.schema(self._schemas[member])
-        return reader.parquet(self._folder.location(member, self._version))
+        reader = self.folder.spark.read.schema(self._schemas[member])
+        return reader.parquet(self.folder.location(member, self._version))
 
     def commit(self, **notes: Any) -> None:
         """Make all members visible at once, with the draft's notes and these, as JSON."""
         schemas = {member: schema.jsonValue() for member, schema in self._schemas.items()}
         content = {"schemas": schemas, "notes": self.notes | notes}
-        self._folder.markers.publish(self._version, content)
+        self.folder.markers.publish(self._version, content)

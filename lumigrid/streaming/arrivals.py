@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.dates import utc_date
 from lumigrid.operators.cells import with_centres
-from lumigrid.operators.events import in_grid
+from lumigrid.operators.events import events_per_file, in_grid
 from lumigrid.operators.rings import accumulate_slices
 from lumigrid.operators.runs import FileSet
 from lumigrid.plans.point_spread import common_photon_count, psf_cells, ring_sums
@@ -53,8 +53,7 @@ def follow_production_progress(run_files: DataFrame, tables: Tables, path: str)
     }
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        events = F.count_distinct("event_id").alias("events")
-        per_file = FileSet(delivery).keep(tables["particles"].groupBy("file_id").agg(events))
+        per_file = FileSet(delivery).reduce(tables["particles"], events_per_file)
         files = delivery.join(per_file, "file_id", "left").select(
             "production",
             utc_date(F.coalesce("finished_at", "arrived_at")).alias("run_day"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lumigrid.functions.aggregates import squared_deviations, weighted_mean
 from lumigrid.functions.numeric import relative_spread
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
-from lumigrid.operators.events import attach_position, integrate_charge
+from lumigrid.operators.events import attach_position, charge_vectors, explode_charges
 from lumigrid.operators.runs import FileSet
 from lumigrid.operators.sensors import keep_sensors
 from lumigrid.plans.production import Production, require_basis
@@ -34,39 +34,35 @@ def follow_light_table(
     A run's listing, settings and particles must be in ``tables`` before its readings arrive.
     """
     folder = VersionedFolder(tables.spark, path)
-    basis = require_basis(folder, settings)
     production = Production.of(tables, settings)
-    cells = production.event_cells(settings.table_grid, settings.grid.contains("initial_"))
+    ids = production.pmts.ids
+
+    def per_event(rows: DataFrame) -> DataFrame:
+        return charge_vectors(rows, ids)
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        draft.write("pieces", production.listing.keep(integrate_charge(delivery)))
+        draft.write("pieces", production.listing.reduce(delivery, per_event))
         pieces = draft.read("pieces")
         touched = FileSet(materialize(pieces.select("file_id").distinct()))
         earlier = touched.keep(folder.read_all("pieces")) if folder.versions() else pieces.limit(0)
-        changes = _cell_changes(attach_position(_revisions(pieces, earlier), touched.keep(cells)))
-        sums = folder.with_latest("sums", changes).groupBy(*SENSOR_CELL, "nphotons")
+        earlier = per_event(explode_charges(earlier, ids)).withColumnRenamed("charges", "earlier")
+        cells = production.event_cells(settings.table_grid, settings.grid.contains("initial_"))
+        events = attach_position(attach_position(pieces, earlier, "left"), touched.keep(cells))
+        revisions = explode_charges(events, ids).withColumn("before", F.expr("earlier[place]"))
+
+        sums = folder.with_latest("sums", _cell_changes(revisions))
+        sums = sums.groupBy(*SENSOR_CELL, "nphotons")
         draft.write("sums", sums.agg(*(F.sum(name).alias(name) for name in _SUMS)))
         draft.write("table", with_centres(_statistics(draft.read("sums")), settings.table_grid))
 
+    basis = require_basis(folder, settings, pmts=ids)
     fold(keep_sensors(readings, production.pmts), folder, write, basis=basis)
     return folder.read("table")
 
 
-def _revisions(pieces: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For each event and PMT of a delivery, the charge ``added`` and, if any, that ``before``."""
-    key = [*EVENT, "sensor_id"]
-    new = pieces.select(*key, F.col("charge").alias("added"))
-    old = earlier.select(*key, F.col("charge").alias("before"))
-    return (
-        new.unionByName(old, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.sum("added").alias("added"), F.sum("before").alias("before"))
-        .where(F.col("added").isNotNull())
-    )
-
-
 def _cell_changes(revisions: DataFrame) -> DataFrame:
-    added, before = F.col("added"), F.coalesce("before", F.lit(0))
+    """What each sum gains when ``charge`` is added to a sample that had ``before``, if any."""
+    added, before = F.col("charge"), F.coalesce("before", F.lit(0))
     gained = F.col("copies") * added
     return revisions.select(
         *SENSOR_CELL,
@@ -84,11 +80,12 @@ def _wide(integer: Column) -> Column:
 def _statistics(sums: DataFrame) -> DataFrame:
     """Pool a cell's photon counts: the variation within each, plus that between their means."""
     n, charge, nphotons = F.col("n"), F.col("sum_charge"), F.col("nphotons")
-    mean = charge / n / nphotons
     within = (n * F.col("sum_squares") - _wide(charge) * charge).cast("double") / n / nphotons**2
-    std = F.sqrt(F.try_divide(F.sum(within) + squared_deviations(mean, n), F.sum(n) - 1))
-    return sums.groupBy(SENSOR_CELL).agg(
-        F.sum(n).alias("n"),
-        weighted_mean(mean, n).alias("mean_light"),
-        relative_spread(std, weighted_mean(mean, n)).alias("spread"),
+    variation = F.sum(within) + squared_deviations("light", "n")
+    mean, std = weighted_mean("light", "n"), F.sqrt(F.try_divide(variation, F.sum(n) - 1))
+    return (
+        sums.withColumn("light", charge / n / nphotons)
+        .groupBy(SENSOR_CELL)
+        .agg(F.sum(n), mean, relative_spread(std, mean))
+        .toDF(*SENSOR_CELL, "n", "mean_light", "spread")
     )
