@@ -1,4 +1,4 @@
-"""Comparing results as bags of rows."""
+"""Evaluating expressions and SQL, and comparing results as bags of rows."""
 
 from pathlib import Path
 
@@ -7,13 +7,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lumigrid.sources.schemas import SCHEMAS
 
 Rows = DataFrame | pd.DataFrame | pa.Table
 
 
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    """A DataFrame from lists or arrays."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def evaluate(spark: SparkSession, expression: Column, values: list) -> list:
+    """An expression's result for each of these values in the column ``value``."""
+    return [row[0] for row in frame(spark, value=values).select(expression).collect()]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
