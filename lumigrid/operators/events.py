@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.binning import Grid
+from lumigrid.operators.distribution import broadcast_if_small
 from lumigrid.operators.runs import FileSet
 from lumigrid.operators.sensors import SensorSet, keep_sensors
 from lumigrid.settings import Box
@@ -58,6 +59,11 @@ def in_box(box: Box) -> Column:
     return F.col("initial_x").between(*box.x_range) & F.col("initial_y").between(*box.y_range)
 
 
+def event_response(readings: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The unchanged readings of some events, each with the other columns of its ``chosen`` row."""
+    return readings.join(broadcast_if_small(chosen), EVENT)
+
+
 def integrate_charge(readings: DataFrame) -> DataFrame:
     """The ``charge`` of each event and sensor, summed over time bins."""
     return readings.groupBy(*EVENT, "sensor_id").agg(total_charge())

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 
+# In a broadcast, a file's path takes about as much room as this many rows of numbers.
+_ROWS_PER_PATH = 10
+
 
 @dataclass(frozen=True)
 class _Delivery:
@@ -105,7 +108,7 @@ class RunWarehouse:
         rows = scan_runs(self._spark, paths, name)
         if len(rows.inputFiles()) != count:
             recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-            new_paths = broadcast_if_small(sources, count)
+            new_paths = broadcast_if_small(sources, count * _ROWS_PER_PATH)
             rows = rows.where(recent).join(new_paths, "source_path", "left_semi")
         return _Delivery(sources, count, rows.drop("source_path", "modified_at"))
 

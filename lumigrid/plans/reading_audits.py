@@ -7,7 +7,7 @@ from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
 from lumigrid.operators.distribution import broadcast_if_small
-from lumigrid.operators.events import attach_position, event_charge, events_per_file
+from lumigrid.operators.events import attach_position, event_charge, event_response, events_per_file
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet
 from lumigrid.plans.production import Production
@@ -33,12 +33,8 @@ def brightest_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("charge").alias("event_charge"),
     )
     chosen = brightest.select("production", "event.file_id", "event.event_id", "event_charge")
-    chosen = FileSet(materialize(chosen.withColumnRenamed("event_id", "chosen_id")))
-    return (
-        chosen.label(readings, "production", "chosen_id", "event_charge")
-        .where(F.col("event_id") == F.col("chosen_id"))
-        .select("production", *readings.columns, "event_charge")
-    )
+    response = event_response(readings, materialize(chosen))
+    return response.select("production", *readings.columns, "event_charge")
 
 
 def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from lumigrid.operators.profiles import fit_profile
 from lumigrid.plans import (
     anomalies,
     models,
+    point_spread_sql,
     psf_studies,
     psf_studies_sql,
     reading_audits,
@@ -105,13 +106,13 @@ def test_bootstrap_does_not_depend_on_partitioning(spark, odd_dir):
 
 @pytest.mark.parametrize("data_dir", ["small", "odd", "lattice"], indirect=True)
 def test_quick_psf_has_exact_charge_and_close_entries(spark, data_dir, lattice_dir):
-    sql = f"FROM ({psf_studies_sql.CELL_STATISTICS}) WHERE charge > 0"
+    sql = f"WITH {point_spread_sql.psf_views('large', 10, 500)} FROM cells WHERE charge > 0"
     both = joined(psf_studies.approx_psf(spark, data_dir), sql, data_dir, ["slice_no", "dist_xy"])
     assert (both.charge == both.charge_exact).all() and (both.approx_entries > 0).all()
     miss = (both.approx_entries - both.entries).abs()
     assert (miss <= 0.05 * both.entries + 3).all()
     assert miss.any() == (data_dir == lattice_dir)
-    assert (both.charge / both.approx_entries / both.psf).round().isin([1000, 10**6]).all()
+    np.testing.assert_allclose(both.psf * both.approx_entries, both.psf_exact * both.entries)
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd", "lattice"], indirect=True)
