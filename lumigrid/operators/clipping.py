@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.aggregates import weighted_mean, weighted_stddev
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.session import materialize
 
 # A group with more distinct values than this is never gathered in one task.
@@ -31,13 +31,11 @@ def sigma_clip(samples: DataFrame, keys: Sequence[str], sigmas: float) -> DataFr
     keys, limit = list(keys), sigmas * _ROUNDING_MARGIN
     values = materialize(samples.groupBy(*keys, "light").agg(F.sum("copies").alias("copies")))
     long_groups = values.groupBy(keys).count().where(F.col("count") > MAX_GATHERED_VALUES)
-    long_count = long_groups.count()
-    if long_count == 0:
+    long_groups = materialize(long_groups)
+    if long_groups.isEmpty():
         return _clip_gathered(values, keys, limit)
-    long_groups = broadcast_if_small(materialize(long_groups.select(keys)), long_count)
-    return _clip_gathered(values.join(long_groups, keys, "left_anti"), keys, limit).union(
-        _clip_by_steps(materialize(values.join(long_groups, keys, "left_semi")), keys, limit)
-    )
+    short, long = (lookup(values, long_groups, keys, how) for how in ("left_anti", "left_semi"))
+    return _clip_gathered(short, keys, limit).union(_clip_by_steps(materialize(long), keys, limit))
 
 
 def _clip_gathered(values: DataFrame, keys: list[str], limit: float) -> DataFrame:
@@ -89,7 +87,7 @@ def _clip_by_steps(values: DataFrame, keys: list[str], limit: float) -> DataFram
     while not windows.where("drops").isEmpty():
         steps = (F.col("rounds") + F.col("drops").cast("int")).alias("rounds")
         windows = materialize(
-            values.join(broadcast_if_small(windows, group_count), keys)
+            lookup(values, windows, keys, at_most=group_count)
             .where(light.between(F.col("low"), F.col("high")))
             .groupBy(*keys, "n", steps)
             .agg(*next_window)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import broadcast_if_small, task_count
+from lumigrid.operators.distribution import lookup, task_count
 from lumigrid.operators.sensors import SensorSet, event_sensor_pairs
 from lumigrid.sources.schemas import EVENT
 
@@ -47,7 +47,7 @@ def deconvolve(
         .repartition(task_count(charges.sparkSession), *EVENT)
         .groupBy(EVENT)
         .agg(hits, brightest)
-        .join(broadcast_if_small(surroundings, nearby.count()), "brightest")
+        .transform(lookup, surroundings, "brightest", at_most=nearby.count())
     )
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

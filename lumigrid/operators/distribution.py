@@ -1,5 +1,6 @@
-"""Deciding where rows go: size-checked broadcasts, and spreading work that is heavy per row."""
+"""Deciding where rows go: size-checked broadcasts, hot keys, and work that is heavy per row."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,36 @@ def is_small(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(table: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark one side of a join for broadcast if it is small, and for a shuffled join if not.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
+) -> DataFrame:
+    """Join rows to a narrow table: by broadcast if that is small, otherwise by ``skewed_join``.
 
-    ``at_most`` is a known bound on its rows. Without one, the rows are counted.
+    ``at_most`` is a known bound on the table's rows. Without one, they are counted.
     """
-    row_count = table.count() if at_most is None else at_most
-    return table.hint("broadcast" if is_small(row_count) else "merge")
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table.count() if at_most is None else at_most):
+        return rows.join(F.broadcast(table), keys, how)
+    return skewed_join(rows, table, keys, how)
+
+
+def skewed_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join in which one key may hold any share of the rows.
+
+    Adaptive execution splits an oversized partition over many tasks, but only if both sides come
+    straight from a shuffle and no later step relies on the join's partitioning. Joining on a hash
+    of the keys as well, and then dropping it, makes sure of both.
+    """
+    types = dict(left.dtypes)
+    digest = {"key_hash": F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))}
+    right = right.withColumns(digest).hint("merge")
+    return left.withColumns(digest).join(right, [*digest, *keys], how).drop(*digest)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,15 +1,13 @@
 """From readings and particles to events: summing over time and finding emission points."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.binning import Grid
-from lumigrid.operators.distribution import broadcast_if_small
-from lumigrid.operators.runs import FileSet
+from lumigrid.operators.distribution import lookup, skewed_join
 from lumigrid.operators.sensors import SensorSet, keep_sensors
 from lumigrid.settings import Box
 from lumigrid.sources.schemas import EVENT, POINT
@@ -61,7 +59,7 @@ def in_box(box: Box) -> Column:
 
 def event_response(readings: DataFrame, chosen: DataFrame) -> DataFrame:
     """The unchanged readings of some events, each with the other columns of its ``chosen`` row."""
-    return readings.join(broadcast_if_small(chosen), EVENT)
+    return lookup(readings, chosen, EVENT)
 
 
 def integrate_charge(readings: DataFrame) -> DataFrame:
@@ -97,7 +95,7 @@ def explode_charges(vectors: DataFrame, sensor_ids: Sequence[int]) -> DataFrame:
 
 
 def attach_position(charges: DataFrame, points: DataFrame, how: str = "inner") -> DataFrame:
-    """Join charges to the points of the same event in the same file.
+    """Join charges to the points of the same event, of which each event has a bounded number.
 
     Both sides grow with the data and compress far too well for a size estimate, so the join is
     always shuffled.
@@ -106,28 +104,18 @@ def attach_position(charges: DataFrame, points: DataFrame, how: str = "inner") -
 
 
 def repeat_for_points(per_event: DataFrame, points: DataFrame) -> DataFrame:
-    """Like ``attach_position``, where one event may have any number of points.
-
-    The extra key gives both sides a shuffle of their own, which is what adaptive execution needs to
-    split the points of a crowded event over several tasks.
-    """
-    key = {"event_hash": F.xxhash64(*EVENT)}
-    joined = per_event.withColumns(key).join(points.withColumns(key).hint("merge"), [*key, *EVENT])
-    return joined.drop(*key)
+    """Like ``attach_position``, where one event may have any number of points."""
+    return skewed_join(per_event, points, EVENT)
 
 
 def charges_at_points(
-    readings: DataFrame,
-    files: FileSet,
-    sensors: SensorSet,
-    points: DataFrame,
-    join: EventJoin = attach_position,
+    readings: DataFrame, sensors: SensorSet, points: DataFrame, join: EventJoin = attach_position
 ) -> DataFrame:
     """Repeat points for each of the sensors that responded in their event, with its ``charge``."""
     readings = keep_sensors(readings, sensors)
     if not sensors.is_few:
-        return join(files.reduce(readings, integrate_charge), points)
-    vectors = files.reduce(readings, partial(charge_vectors, sensor_ids=sensors.ids))
+        return join(integrate_charge(readings), points)
+    vectors = charge_vectors(readings, sensors.ids)
     return explode_charges(join(vectors, points), sensors.ids).drop("place")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.aggregates import weighted_mean
 from lumigrid.operators.cells import cell_statistics
-from lumigrid.operators.distribution import broadcast_if_small, spread
+from lumigrid.operators.distribution import lookup, spread
 from lumigrid.session import materialize
 
 # With fewer values a bootstrap says little about the error.
@@ -37,7 +37,7 @@ def bootstrap_mean(
 
     varying = groups.where(enough & (F.col("std_light") > 0)).select(*keys, "n")
     shard = F.pmod("seed", F.ceil(F.col("n") / _SHARD_VALUES))
-    sharded = samples.join(broadcast_if_small(varying), keys).withColumn("shard", shard)
+    sharded = lookup(samples, varying, keys).withColumn("shard", shard)
     errors = (
         spread(sharded, *keys, "shard")
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))

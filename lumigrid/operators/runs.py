@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lumigrid.functions.text import whole_number
-from lumigrid.operators.distribution import broadcast_if_small, is_small
+from lumigrid.operators.distribution import is_small, lookup
 
 # The keys under which the simulator records a run's settings.
 PHOTONS_KEY = "/Generator/ScintGenerator/nphotons"
@@ -46,17 +46,19 @@ class FileSet:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these files."""
-        return self._join(rows, self.files.select("file_id"), "left_semi")
+        return self._join(rows, self.files, "left_semi")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop as many rows of other files as is possible without a shuffle."""
+        return self.keep(rows) if is_small(self.size) else self._in_range(rows)
 
     def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply an aggregation that keeps ``file_id`` to these files' part of a large table.
 
-        A set that can be broadcast filters the scan. A larger one needs a shuffle, and is joined
-        after the aggregation, when there is less to move.
+        If selecting the files takes a shuffle, that comes last, when there is less to move.
         """
-        if is_small(self.size):
-            return aggregate(self.keep(rows))
-        return self.keep(aggregate(rows))
+        reduced = aggregate(self.prefilter(rows))
+        return reduced if is_small(self.size) else self.keep(reduced)
 
     def attach(self, rows: DataFrame, per_file: DataFrame) -> DataFrame:
         """Join rows to ``per_file``, which has at most one row for each of these files."""
@@ -66,9 +68,12 @@ class FileSet:
         """The rows that belong to these files, each with the named columns of its file."""
         return self.attach(rows, self.files.select("file_id", *columns))
 
+    def _in_range(self, rows: DataFrame) -> DataFrame:
+        first, last = self._extent.first, self._extent.last
+        return rows.where(f"file_id >= {first} AND file_id <= {last}" if self.size else "false")
+
     def _join(self, rows: DataFrame, per_file: DataFrame, how: str) -> DataFrame:
-        in_range = F.col("file_id").between(self._extent.first, self._extent.last)
-        return rows.where(in_range).join(broadcast_if_small(per_file, self.size), "file_id", how)
+        return lookup(self._in_range(rows), per_file, "file_id", how, at_most=self.size)
 
 
 def _setting(key: str) -> Column:

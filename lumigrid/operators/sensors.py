@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import planar_distance
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 
 # A family up to this size is fetched once (a few MB). A larger one is only ever joined.
 MAX_LOCAL_SENSORS = 200_000
@@ -60,13 +60,12 @@ def keep_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
     """The rows of these sensors. For a small set this is a filter that reaches the scan."""
     if sensors.is_few:
         return readings.where(f"sensor_id IN ({', '.join(map(str, sensors.ids))})")
-    ids = broadcast_if_small(sensors.table.select("sensor_id"), sensors.size)
-    return readings.join(ids, "sensor_id", "left_semi")
+    return lookup(readings, sensors.table, "sensor_id", "left_semi", at_most=sensors.size)
 
 
 def locate_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
     """The rows of these sensors, each with its ``sensor_x`` and ``sensor_y``."""
-    return readings.join(broadcast_if_small(sensors.table, sensors.size), "sensor_id")
+    return lookup(readings, sensors.table, "sensor_id", at_most=sensors.size)
 
 
 def sensor_distance() -> Column:
@@ -91,7 +90,7 @@ def event_sensor_pairs(points: DataFrame, sensors: SensorSet, radius: float) ->
     entered = entered.withColumn("tile_y", tiles_around("sensor_y"))
     return (
         points.withColumns({"tile_x": tile("initial_x"), "tile_y": tile("initial_y")})
-        .join(broadcast_if_small(entered, 9 * sensors.size), ["tile_x", "tile_y"])
+        .transform(lookup, entered, ["tile_x", "tile_y"], at_most=9 * sensors.size)
         .withColumn("distance", sensor_distance())
         .where(F.col("distance") <= radius)
         .drop("tile_x", "tile_y")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.session import materialize
 
 _CORNERS = [(0, 0), (1, 0), (0, 1), (1, 1)]
@@ -68,19 +68,19 @@ def connected_regions(cells: DataFrame, grid: Grid, kind: str) -> DataFrame:
         others = labelled.select(F.col("cell").alias("to"), kind, F.col("region_id").alias("other"))
         links = (
             labelled.withColumn("to", F.explode(F.array(*onward)))
-            .join(broadcast_if_small(others, grid.size), ["to", kind])
+            .transform(lookup, others, ["to", kind], at_most=grid.size)
             .select(group, "region_id", "other")
             .distinct()
         )
         roots = links.groupBy(group).applyInPandas(_smallest_linked, "region_id long, root long")
-        merged = labelled.join(broadcast_if_small(roots, grid.size), "region_id", "left")
+        merged = lookup(labelled, roots, "region_id", "left", at_most=grid.size)
         merged = merged.withColumn("region_id", F.coalesce("root", "region_id"))
         return materialize(merged.drop("root"))
 
     alone = materialize(cells.withColumns({"region_id": F.col("cell"), "slab": grid.index("x")}))
     regions = merge_labels(merge_labels(alone, list(grid.axes)[1:], "slab"), ["x"], kind)
     sizes = regions.groupBy("region_id").agg(F.count("*").alias("region_size"))
-    sized = regions.join(broadcast_if_small(sizes, grid.size), "region_id")
+    sized = lookup(regions, sizes, "region_id", at_most=grid.size)
     return sized.select(*cells.columns, "region_id", "region_size")
 
 
@@ -153,7 +153,7 @@ def interpolate(points: DataFrame, table: DataFrame, plane: Grid, value: str) ->
     expected = F.lit(0.0)
     for i, j in _CORNERS:
         at = {"x": F.col("x0") + i * plane.x.width, "y": F.col("y0") + j * plane.y.width}
-        corner = broadcast_if_small(known.withColumnRenamed(value, f"at_{i}{j}"), known_count)
-        located = located.withColumns(at).join(corner, ["x", "y"], "left")
+        corner = known.withColumnRenamed(value, f"at_{i}{j}")
+        located = lookup(located.withColumns(at), corner, ["x", "y"], "left", at_most=known_count)
         expected += F.col(f"at_{i}{j}") * (u if i else 1 - u) * (v if j else 1 - v)
     return located.select(*points.columns, expected.alias("expected"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, single_points
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet, photon_counts
@@ -90,7 +90,7 @@ def _event_features(tables: Tables) -> DataFrame:
     readings = tables["sns_response"].where(F.col("charge") > 0)
     events = (
         listing.label(readings.withColumn("charge", F.col("charge").cast("double")), "detector")
-        .join(broadcast_if_small(catalogue), ["detector", "sensor_id"], "left")
+        .transform(lookup, catalogue, ["detector", "sensor_id"], "left")
         .groupBy(EVENT)
         .agg(*(F.expr(measure).alias(name) for name, measure in _MEASURES.items()))
     )
@@ -112,7 +112,9 @@ def _run_departures(events: DataFrame) -> DataFrame:
     """``z`` per run and feature: its median residual, in units of the other runs' scatter."""
     zone = ["production", "zone"]
     usual = events.groupBy(zone).agg(*(_median(f).alias(f"usual_{f}") for f in FEATURES))
-    residuals = events.join(broadcast_if_small(materialize(usual)), zone).withColumns(
+    usual = materialize(usual)
+    zone_count = usual.count()
+    residuals = lookup(events, usual, zone, at_most=zone_count).withColumns(
         {f: F.col(f) - F.col(f"usual_{f}") for f in FEATURES}
     )
     runs = materialize(
@@ -126,4 +128,5 @@ def _run_departures(events: DataFrame) -> DataFrame:
     scatter = ((quartiles[1] - quartiles[0]) / _NORMAL_IQR).alias("scatter")
     scales = runs.groupBy("production", "feature").agg(scatter)
     scale = F.hypot(F.col("scatter") / F.sqrt("events"), _LEAST_SCALE)
-    return runs.join(scales, ["production", "feature"]).withColumn("z", F.col("residual") / scale)
+    runs = lookup(runs, scales, ["production", "feature"], at_most=zone_count * len(FEATURES))
+    return runs.withColumn("z", F.col("residual") / scale)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import charges_at_points, emission_points, repeat_for_points
 from lumigrid.operators.runs import FileSet, parse_run_params, union_tables
 from lumigrid.operators.sensors import SensorSet
@@ -51,9 +51,9 @@ def write_slim(tables: Tables, store: KeyedStore) -> None:
     catalogue = tables["sensors"].where(F.col("kind") == "PMT")
     pmts = SensorSet(catalogue)
     points = usable.label(emission_points(tables["particles"]), "detector")
-    response = charges_at_points(tables["sns_response"], usable, pmts, points, repeat_for_points)
-    known = broadcast_if_small(catalogue, pmts.size)
-    response = response.join(known, ["detector", "sensor_id"], "left_semi")
+    readings = usable.prefilter(tables["sns_response"])
+    response = charges_at_points(readings, pmts, points, repeat_for_points)
+    response = lookup(response, catalogue, ["detector", "sensor_id"], "left_semi", pmts.size)
     store.put(
         entries=files.select("file_id", "nphotons", "num_events"),
         rows=response.select(*EVENT, "sensor_id", "charge", *POINT),

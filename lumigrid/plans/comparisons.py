@@ -8,7 +8,7 @@ from lumigrid.functions.aggregates import vector_sum
 from lumigrid.functions.numeric import array_total, finite_or_zero
 from lumigrid.operators import inspection
 from lumigrid.operators.cells import sensor_columns, unpivot, with_centres
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position
 from lumigrid.operators.runs import union_tables
 from lumigrid.operators.spatial import interpolate
@@ -48,7 +48,7 @@ def edges_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The axes of the delivered sums and of the released table, recovered from their centres."""
     tables = Tables(spark, data_dir)
     signals = tables["moment_batches"].select("batch_id", F.col("signal_type").alias("source"))
-    delivered = tables["moment_rows"].join(broadcast_if_small(signals), "batch_id")
+    delivered = lookup(tables["moment_rows"], signals, "batch_id")
     released = tables["old_light_table"].select("x", "y", F.lit("old_light_table").alias("source"))
     points = union_tables([delivered, released])
     centres = inspection.axis_values(points, ["source"], ["x", "y", "z"])
@@ -117,7 +117,7 @@ def _light_by_run(tables: Tables) -> DataFrame:
         return vector_sum(element, len(LARGE.pmt_ids))
 
     return (
-        events.join(broadcast_if_small(old, grid.size), "cell")
+        lookup(events, old, "cell", at_most=grid.size)
         .groupBy("file_id")
         .agg(
             per_pmt("charges[{i}] / nphotons").alias("observed"),

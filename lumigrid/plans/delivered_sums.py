@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
-from lumigrid.operators.distribution import broadcast_if_small, split_by_id
+from lumigrid.operators.distribution import lookup, split_by_id
 from lumigrid.operators.moments import (
     MOMENTS,
     current_batches,
@@ -31,9 +31,9 @@ def current_rows(tables: Tables, settings: LightTableSettings) -> DataFrame:
     """The rows for the detector's PMTs in the current batches of the table's signal type."""
     batches = tables["moment_batches"]
     current = current_batches(batches).where(F.col("signal_type") == settings.signal)
-    current = broadcast_if_small(current.select("batch_id"), batches.count())
     pmts = load_sensors(tables["sensors"], settings.detector.name, "PMT")
-    return keep_sensors(tables["moment_rows"], pmts).join(current, "batch_id", "left_semi")
+    rows = keep_sensors(tables["moment_rows"], pmts)
+    return lookup(rows, current, "batch_id", "left_semi", at_most=batches.count())
 
 
 def delivered_moments(tables: Tables, settings: LightTableSettings) -> DataFrame:
@@ -96,8 +96,9 @@ def apply_batches(store: KeyedStore, batches: DataFrame, moment_rows: DataFrame)
     count, first, last = winners.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
     if count == 0 and not store.is_empty():
         return
-    owners = broadcast_if_small(winners.select("batch_id", "task_id", "signal_type"), count)
-    rows = moment_rows.where(F.col("batch_id").between(first, last)).join(owners, "batch_id")
+    owners = winners.select("batch_id", "task_id", "signal_type")
+    rows = moment_rows.where(F.col("batch_id").between(first, last))
+    rows = lookup(rows, owners, "batch_id", at_most=count)
     store.put(winners, merge_moments(rows, ["task_id", *VOXEL, "batch_id", "signal_type"]))
 
 

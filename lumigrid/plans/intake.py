@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
 from lumigrid.session import concurrently, materialize, unsorted_partition_writes
@@ -67,7 +67,7 @@ class RunWarehouse:
 
         photons = photon_counts(so_far("run_config", "file_id", "param_key", "param_value"))
         runs = run_files.select("file_id", "production").join(photons, "file_id", "left")
-        runs = broadcast_if_small(materialize(runs))
+        runs = materialize(runs)
         events = so_far("particles", *EVENT)
 
         def store(name: str) -> None:
@@ -88,13 +88,17 @@ class RunWarehouse:
     def as_tables(self, tables: Tables) -> Tables:
         """``tables`` with the loaded rows in place of its five run tables."""
         loaded = {name: self.rows(name).where(F.col("zone") == LOADED) for name in RUN_TABLES}
-        added = ("status", "zone", "production")
-        return tables.replace(**{name: rows.drop(*added) for name, rows in loaded.items()})
+        return tables.replace(**{name: loaded[name].drop("status", "zone") for name in RUN_TABLES})
 
     def report(self) -> DataFrame:
         """How many rows and runs each table has of each status."""
-        per_run = {name: self.rows(name).groupBy("file_id", "status").count() for name in RUN_TABLES}
-        runs = union_tables(rows.withColumn("table_name", F.lit(n)) for n, rows in per_run.items())
+        runs = union_tables(
+            self.rows(name)
+            .groupBy("file_id", "status")
+            .count()
+            .withColumn("table_name", F.lit(name))
+            for name in RUN_TABLES
+        )
         return runs.groupBy("table_name", "status").agg(
             F.sum("count").alias("row_count"), F.count("*").alias("file_count")
         )
@@ -108,8 +112,8 @@ class RunWarehouse:
         rows = scan_runs(self._spark, paths, name)
         if len(rows.inputFiles()) != count:
             recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-            new_paths = broadcast_if_small(sources, count * _ROWS_PER_PATH)
-            rows = rows.where(recent).join(new_paths, "source_path", "left_semi")
+            size = count * _ROWS_PER_PATH
+            rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=size)
         return _Delivery(sources, count, rows.drop("source_path", "modified_at"))
 
     def _store(self, name: str, delivery: _Delivery, rows: DataFrame) -> None:
@@ -124,13 +128,13 @@ class RunWarehouse:
 
 def _with_status(name: str, rows: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``status`` and ``production``. Rows are not shuffled while the lookups are small."""
-    judged = rows.join(runs, "file_id", "left")
+    judged = lookup(rows, runs, "file_id", "left")
     status = F.when(F.col("production").isNull(), "unlisted_file")
     status = status.when(F.col("nphotons").isNull(), "no_photons")
     if name == "particles":
         status = status.when(~is_finite("initial_x") | ~is_finite("initial_y"), "no_position")
     if name == "sns_response":
-        judged = judged.join(broadcast_if_small(_orphans(rows, events)), EVENT, "left")
+        judged = lookup(judged, _orphans(rows, events), EVENT, "left")
         status = status.when(F.col("is_orphan"), "no_event")
     return judged.select(*rows.columns, status.otherwise(LOADED).alias("status"), "production")
 

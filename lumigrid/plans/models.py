@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS, array_total, is_finite
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, explode_charges
 from lumigrid.operators.matching import robust_match
 from lumigrid.operators.sensors import locate_sensors, sensor_distance
@@ -57,7 +57,7 @@ def light_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = models.where(F.col("sensor_id").isNull()).select("model")
     modelled = (
         samples.where(is_held_out())
-        .join(broadcast_if_small(models, pmts.size + 1), "sensor_id", "left")
+        .transform(lookup, models, "sensor_id", "left", at_most=pmts.size + 1)
         .withColumn("model", F.coalesce("model", pooled.scalar()))
     )
     return _S1_RESPONSE.predict(modelled, "log_light").select(

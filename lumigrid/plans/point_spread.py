@@ -52,8 +52,8 @@ def ring_charges(production: Production, events: DataFrame, distance: Axis) -> D
     never shuffled; otherwise they are summed over time first.
     """
     sipms = production.sipms
-    if is_small(max(events.count(), production.listing.size)):
-        charges = production.readings(sipms).join(F.broadcast(events), EVENT)
+    if is_small(events.count()):
+        charges = production.scan("sns_response").join(F.broadcast(events), EVENT)
     else:
         charges = attach_position(production.charges(sipms), events)
     return rings.radial_charge(charges, sipms, distance)

@@ -33,7 +33,7 @@ class Production:
     """
 
     def __init__(self, tables: Tables, name: str, detector: Detector) -> None:
-        self.tables = tables
+        self.tables = tables.of_production(name)
         self.name = name
         self.detector = detector
         self.listing = FileSet(tables["run_files"].where(F.col("production") == name))
@@ -78,12 +78,7 @@ class Production:
 
     def single_points(self) -> DataFrame:
         """Like ``points``, for the events that have exactly one."""
-        single = self.listing.reduce(self.tables["particles"], events.single_points)
-        return self.with_photons(single)
-
-    def readings(self, sensors: SensorSet) -> DataFrame:
-        """The raw readings of these sensors, in all listed runs."""
-        return self._reduced(sensors, lambda readings: readings)
+        return self.with_photons(events.single_points(self.scan("particles")))
 
     def charges(self, sensors: SensorSet) -> DataFrame:
         """The ``charge`` of each event and responding sensor, in all listed runs."""
@@ -113,8 +108,8 @@ class Production:
 
         Light is charge per emitted photon. A silent PMT has no row rather than one of 0.
         """
-        readings, pmts = self.tables["sns_response"], pmts or self.pmts
-        charges = events.charges_at_points(readings, self.listing, pmts, points, join)
+        readings = self.scan("sns_response")
+        charges = events.charges_at_points(readings, pmts or self.pmts, points, join)
         return charges.withColumn("light", per_photon("charge"))
 
     def samples(self, grid: Grid, accept: Column | None = None) -> DataFrame:
@@ -127,9 +122,13 @@ class Production:
 
     def total_light(self, points: DataFrame) -> DataFrame:
         """Give points the ``light`` of all PMTs together; events without PMT readings drop."""
-        charges = self._reduced(self.pmts, events.event_charge)
+        charges = events.event_charge(keep_sensors(self.scan("sns_response"), self.pmts))
         return events.attach_position(charges, points).withColumn("light", per_photon("charge"))
 
+    def scan(self, table: str) -> DataFrame:
+        """A table ahead of a join with the usable runs, which drops what is left of the others."""
+        return self.listing.prefilter(self.tables[table])
+
     def _reduced(
         self, sensors: SensorSet, aggregate: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

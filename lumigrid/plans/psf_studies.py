@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite, per_photon, psf_value
 from lumigrid.operators import rings
-from lumigrid.operators.cells import unpivot
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.cells import unpivot, with_centres
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, in_box, zero_fill
+from lumigrid.operators.inspection import weighted_histogram2d
 from lumigrid.operators.profiles import fit_profile
 from lumigrid.operators.rings import SLICE_RING
 from lumigrid.operators.sensors import event_sensor_pairs
@@ -21,7 +23,7 @@ from lumigrid.plans.point_spread import (
 )
 from lumigrid.plans.production import Production
 from lumigrid.session import materialize
-from lumigrid.settings import LARGE_PSF, PSF_UNIT_CELL, Box
+from lumigrid.settings import LARGE, LARGE_PSF, PSF_UNIT_CELL, Box
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
 
@@ -47,6 +49,15 @@ def box_cut(spark: SparkSession, data_dir: str, box: Box = PSF_UNIT_CELL) -> Dat
     )
 
 
+def emission_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of PSF emission points in each square mm, which shows how evenly they lie."""
+    plane = Grid.square(Axis.covering(-LARGE.active_radius, LARGE.active_radius, 1))
+    production = Production.of(Tables(spark, data_dir), LARGE_PSF)
+    points = production.listing.keep(production.tables["particles"])
+    points = points.selectExpr("initial_x AS x", "initial_y AS y", "1 AS point_count")
+    return with_centres(weighted_histogram2d(points, [], plane, ["point_count"]), plane)
+
+
 def events_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accepted events in each depth slice, and their total."""
     events = psf_events(Production.of(Tables(spark, data_dir), LARGE_PSF), LARGE_PSF)
@@ -140,9 +151,9 @@ def approx_psf(spark: SparkSession, data_dir: str, probes_per_slice: int = 6000)
     events = psf_events(production, LARGE_PSF)
     events = materialize(events.where(is_finite("initial_x") & is_finite("initial_y")))
 
-    sizes = broadcast_if_small(events.groupBy("slice_no").count(), LARGE_PSF.depth.bins)
+    sizes = events.groupBy("slice_no").count()
     is_probe = F.pmod(F.xxhash64(*EVENT), F.col("count")) < probes_per_slice
-    probes = events.join(sizes, "slice_no").where(is_probe)
+    probes = lookup(events, sizes, "slice_no", at_most=LARGE_PSF.depth.bins).where(is_probe)
     shares = probes.groupBy("slice_no").agg(
         F.count("*").alias("probes"), (F.max("count") / F.count("*")).alias("scale")
     )

@@ -13,6 +13,15 @@ SELECT file_id, event_id, initial_x - 11.475 AS shifted_x, initial_y - 14.175 AS
 FROM particles JOIN run_files USING (file_id) WHERE production = 'large_psf' AND {_IN_BOX}
 """
 
+POINTS_PER_SQUARE_MM = """
+SELECT least(floor(initial_x), 499) + 0.5 AS x, least(floor(initial_y), 499) + 0.5 AS y,
+       count(*) AS point_count
+FROM particles JOIN run_files USING (file_id)
+WHERE production = 'large_psf' AND isfinite(initial_x) AND isfinite(initial_y)
+  AND abs(initial_x) <= 500 AND abs(initial_y) <= 500
+GROUP BY 1, 2
+"""
+
 EVENTS_PER_SLICE = f"""
 WITH {_VIEWS}
 SELECT 'z_m' || range AS slice_name, count(slice_no) AS event_count

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, event_charge, event_response, events_per_file
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet
@@ -47,10 +47,9 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("detector") == production.detector.name)
         .select("sensor_id", (F.col("kind") == "PMT").alias("is_pmt"))
     )
-    kinds = broadcast_if_small(kinds)
 
     def per_event_and_kind(rows: DataFrame) -> DataFrame:
-        grouped = rows.join(kinds, "sensor_id", "left").groupBy(*EVENT, "is_pmt")
+        grouped = lookup(rows, kinds, "sensor_id", "left").groupBy(*EVENT, "is_pmt")
         return grouped.agg(F.count("*").alias("row_count"), total_charge())
 
     readings = listing.reduce(tables["sns_response"], per_event_and_kind)
@@ -66,7 +65,7 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         attach_position(readings, particles, "left")
-        .join(broadcast_if_small(production.runs, listing.size), "file_id", "left")
+        .transform(lookup, production.runs, "file_id", "left", at_most=listing.size)
         .groupBy(fate.alias("fate"))
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -79,13 +78,13 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_position_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """For each run, the sensors that it places elsewhere than the catalogue or that this lacks."""
     tables = Tables(spark, data_dir)
-    catalogue = broadcast_if_small(tables["sensors"].select(*_SENSOR, "sensor_x", "sensor_y"))
+    catalogue = tables["sensors"].select(*_SENSOR, "sensor_x", "sensor_y")
     offset = planar_distance("x", "y", "sensor_x", "sensor_y")
     moved_by = F.when(is_finite("x") & is_finite("y") & (offset > tolerance), offset)
     return (
         FileSet(tables["run_files"])
         .label(tables["sns_positions"], "detector")
-        .join(catalogue, _SENSOR, "left")
+        .transform(lookup, catalogue, _SENSOR, "left")
         .groupBy("file_id", "sensor_id")
         .agg((F.count("sensor_x") == 0).alias("is_unknown"), F.max(moved_by).alias("moved_by"))
         .groupBy("file_id")
@@ -133,7 +132,7 @@ def arrival_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bins = (
         FileSet(tables["run_files"])
         .label(timed, "detector", "production")
-        .join(broadcast_if_small(tables["sensors"].select(*_SENSOR, "kind")), _SENSOR)
+        .transform(lookup, tables["sensors"].select(*_SENSOR, "kind"), _SENSOR)
         .groupBy(*family, "time_bin")
         .agg(F.count("*").alias("reading_count"), total_charge())
     )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lumigrid.operators.cells import SENSOR_CELL, cell_statistics, densify, with_centres
 from lumigrid.operators.clipping import sigma_clip
-from lumigrid.operators.events import in_grid, repeat_for_points
+from lumigrid.operators.distribution import skewed_join
+from lumigrid.operators.events import attach_position, in_grid, repeat_for_points
 from lumigrid.operators.resampling import bootstrap_mean
+from lumigrid.operators.runs import SEED_KEY, numeric_setting
 from lumigrid.operators.spatial import fill_holes
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE, LARGE_S2, LARGE_S2_GRID
@@ -24,6 +26,28 @@ def clipped_light_table(spark: SparkSession, data_dir: str, sigmas: float = 3.0)
     return with_centres(sigma_clip(samples, SENSOR_CELL, sigmas), LARGE_S2_GRID)
 
 
+def deduplicated_light_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, mean and spread of each PMT and cell, with every simulated event counted once.
+
+    A resubmitted run repeats the seed, and so the events, of an earlier one. That makes cells look
+    more precise than they are. Each event is taken from the earliest usable run that has its
+    particle; a run without a seed keeps all its events.
+    """
+    production = Production.of(Tables(spark, data_dir), LARGE_S2)
+    seeds = numeric_setting(production.tables["run_config"], SEED_KEY, "seed")
+    seeded = production.listing.files.select("file_id", "arrived_at").join(seeds, "file_id")
+    held = production.listing.attach(production.points().select(EVENT).distinct(), seeded)
+
+    earliest = F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("kept_file_id")
+    shared = held.groupBy("seed", "event_id").agg(earliest, F.count("*").alias("holders"))
+    copies = skewed_join(held, shared.where(F.col("holders") > 1), ["seed", "event_id"])
+    repeats = copies.where(F.col("file_id") != F.col("kept_file_id"))
+
+    cells = attach_position(production.event_cells(LARGE_S2_GRID), repeats, "left_anti")
+    statistics = cell_statistics(production.pmt_light(cells)).drop("std_light")
+    return with_centres(statistics, LARGE_S2_GRID)
+
+
 def fill_table_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table inside the active disc, with empty cells filled from their neighbours."""
     grid = LARGE_S2_GRID

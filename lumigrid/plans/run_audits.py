@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.functions import text
 from lumigrid.operators import id_ranges
+from lumigrid.operators.distribution import lookup, skewed_join
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import (
     EVENTS_KEY,
@@ -151,7 +152,7 @@ def resubmitted_runs(tables: Tables) -> DataFrame:
     earliest = F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("kept_file_id")
     reused = seeded.groupBy("production", "seed").agg(earliest, F.count("*").alias("uses"))
     return (
-        seeded.join(reused.where(F.col("uses") > 1), ["production", "seed"])
+        skewed_join(seeded, reused.where(F.col("uses") > 1), ["production", "seed"])
         .where(F.col("file_id") != F.col("kept_file_id"))
         .select("file_id", "production", "seed", "kept_file_id")
     )
@@ -180,9 +181,10 @@ def repeated_seed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("copy.file_id")
         .agg(F.sum("copy.count").alias("own_rows"), F.sum(matched).alias("matched"))
     )
+    kept_totals = counted(originals).toDF("kept_file_id", "kept_rows")
     return (
         copies.files.join(compared, "file_id", "left")
-        .join(counted(originals).toDF("kept_file_id", "kept_rows"), "kept_file_id", "left")
+        .transform(lookup, kept_totals, "kept_file_id", "left", at_most=originals.size)
         .fillna(0, ["own_rows", "kept_rows", "matched"])
         .select(
             *copies.files.columns,
@@ -211,7 +213,7 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(commonest.alias("usual_value"), F.max("count").alias("usual_files"))
     )
     return (
-        settings.join(usual, ["production", "param_key"])
+        lookup(settings, materialize(usual), ["production", "param_key"])
         .where(F.col("param_value") != F.col("usual_value"))
         .select(*settings.columns, "usual_value", "usual_files")
     )

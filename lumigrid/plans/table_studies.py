@@ -12,7 +12,7 @@ from lumigrid.operators.cells import (
     densify,
     with_centres,
 )
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import in_grid
 from lumigrid.operators.inspection import weighted_histogram2d
 from lumigrid.operators.moments import mean_light, merge_moments, partial_moments
@@ -69,7 +69,7 @@ def silent_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = partial_moments(production.samples(grid), SENSOR_CELL)
     cells = (
         densify(seen, grid, groups=production.pmts.table.select("sensor_id"))
-        .join(broadcast_if_small(points, grid.size), "cell")
+        .transform(lookup, points, "cell", at_most=grid.size)
         .fillna(0, ["n", "sum_q"])
     )
     return cells.select(
@@ -109,7 +109,7 @@ def table_closure_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     n, sum_q = F.col("n"), F.col("sum_q")
     expectation = (F.col("all_sum_q") - sum_q) / (F.col("all_n") - n)
     return (
-        own.join(broadcast_if_small(whole, grid.size * production.pmts.size), SENSOR_CELL)
+        lookup(own, whole, SENSOR_CELL, at_most=grid.size * production.pmts.size)
         .where(F.col("all_n") > n)
         .groupBy("file_id")
         .agg(

@@ -27,7 +27,6 @@ _DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

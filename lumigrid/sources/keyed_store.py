@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.sources.versions import VersionedFolder
 
 
@@ -45,8 +45,8 @@ class KeyedStore:
         if len(self.folder.versions()) == 1:
             return rows.drop("version")
         owner = [self.key, "version"]
-        replaced = broadcast_if_small(self._entries(replaced=True).select(owner))
-        return rows.join(replaced, owner, "left_anti").select(rows.columns).drop("version")
+        replaced = self._entries(replaced=True)
+        return lookup(rows, replaced, owner, "left_anti").select(rows.columns).drop("version")
 
     def _entries(self, replaced: bool) -> DataFrame:
         latest = F.max("version").over(Window.partitionBy(self.key))

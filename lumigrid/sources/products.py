@@ -49,7 +49,8 @@ def read_product(
     folder = VersionedFolder(spark, path)
     rows = folder.read(member, version)
     order = folder.notes(version)["order"].get(member)
-    return rows.orderBy(*order) if order else rows
+    # A single file is read from start to end; several are read in order of size.
+    return rows.orderBy(*order) if order and len(rows.inputFiles()) > 1 else rows
 
 
 def product_origin(spark: SparkSession, path: str) -> str | None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumigrid.sources.schemas import SCHEMAS
+from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """Open a table with its declared schema, seeing the files that are there now."""
         if name in self.overrides:
-            return self.overrides[name]
+            rows = self.overrides[name]
+            return rows.drop("production") if name in RUN_TABLES else rows
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def location(self, name: str) -> str:
@@ -34,3 +35,12 @@ class Tables:
         if unknown:
             raise ValueError(f"unknown tables: {unknown}")
         return Tables(self.spark, self.folder, {**self.overrides, **frames})
+
+    def of_production(self, name: str) -> Tables:
+        """The same tables; those that are stored by production open only this one's folders."""
+        pruned = {
+            table: rows.where(rows.production == name)
+            for table, rows in self.overrides.items()
+            if table in RUN_TABLES and "production" in rows.columns
+        }
+        return self.replace(**pruned)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lumigrid.operators.distribution import broadcast_if_small
+from lumigrid.operators.distribution import lookup
 from lumigrid.operators.moments import current_batches, mean_light, merge_moments
 from lumigrid.session import materialize
 from lumigrid.sources.tables import Tables
@@ -18,7 +18,7 @@ def follow_moments(moment_rows: DataFrame, tables: Tables, path: str) -> DataFra
     later, ``upsert_moment_batches`` is the job that takes their earlier rows back.
     """
     current = current_batches(tables["moment_batches"]).select("batch_id", "signal_type")
-    rows = moment_rows.join(broadcast_if_small(materialize(current)), "batch_id")
+    rows = lookup(moment_rows, materialize(current), "batch_id")
     totals = merge_moments(rows, ["signal_type", "sensor_id", "x", "y", "z"])
     folder = VersionedFolder(tables.spark, path)
     fold(

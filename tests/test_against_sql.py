@@ -27,6 +27,8 @@ from lumigrid.plans import (
     reconstruction_sql,
     release,
     release_sql,
+    robust_tables,
+    robust_tables_sql,
     run_audits,
     run_audits_sql,
     table_studies,
@@ -90,6 +92,7 @@ JOBS_WITH_SQL = [
     (table_studies.silent_sensor_bias, table_studies_sql.MEANS_WITH_AND_WITHOUT_SILENCE),
     (table_studies.light_yield_profile, table_studies_sql.LIGHT_BY_RADIUS_AND_HEIGHT),
     (table_studies.table_closure_by_run, table_studies_sql.CLOSURE_PER_RUN),
+    (robust_tables.deduplicated_light_table, robust_tables_sql.LIGHT_OF_DISTINCT_EVENTS),
     (comparisons.check_stored_products, comparisons_sql.COLUMN_PROFILES),
     (comparisons.edges_from_centres, comparisons_sql.BIN_EDGES),
     (comparisons.compare_distributions, comparisons_sql.DENSITY_HISTOGRAMS),
@@ -97,6 +100,7 @@ JOBS_WITH_SQL = [
     (comparisons.interpolated_lookup, comparisons_sql.INTERPOLATED_LIGHT),
     (comparisons.gain_fit, comparisons_sql.SCALES_AND_GAINS),
     (psf_studies.box_cut, psf_studies_sql.POINTS_IN_BOX),
+    (psf_studies.emission_map, psf_studies_sql.POINTS_PER_SQUARE_MM),
     (psf_studies.events_per_slice, psf_studies_sql.EVENTS_PER_SLICE),
     (psf_studies.psf_cell_statistics, psf_studies_sql.CELL_STATISTICS),
     (psf_studies.psf_unit_cell, psf_studies_sql.UNIT_CELL_PSF),

@@ -1,6 +1,7 @@
 """Loading folders of run files."""
 
 import os
+import re
 
 import pytest
 
@@ -59,7 +60,7 @@ def report(warehouse):
     return {row[:2]: row[2:] for row in warehouse.report().collect()}
 
 
-def test_rows_are_loaded_once_and_the_rest_quarantined(spark, data, tmp_path):
+def test_rows_are_loaded_once_and_the_rest_quarantined(spark, data, tmp_path, capsys):
     tables, sources = Tables(spark, data.write(tmp_path / "in")), lay_out(data, tmp_path / "runs")
     warehouse = RunWarehouse(spark, str(tmp_path / "out"))
     with stop_at_commit(1, folder="sns_response"):
@@ -72,6 +73,8 @@ def test_rows_are_loaded_once_and_the_rest_quarantined(spark, data, tmp_path):
     assert sorted(quarantined) == [(7, "no_event"), (8, "no_photons"), (9, "unlisted_file")]
     assert list(tmp_path.glob("out/particles/rows/*/zone=loaded/production=large_s2/*.parquet"))
     from_warehouse = table_statistics(warehouse.as_tables(tables), LARGE_S2)
+    from_warehouse.explain("formatted")
+    assert re.search(r"PartitionFilters: .*production#\d+ = large_s2", capsys.readouterr().out)
     assert_same_rows(from_warehouse, table_statistics(tables, LARGE_S2))
 
 

@@ -68,6 +68,19 @@ def test_large_sides_are_never_broadcast(spark, tiny_dir, plan_of, nothing_is_sm
     assert "Broadcast" not in plan_of(ring_sums(Production.of(tables, LARGE_PSF), LARGE_PSF))
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    table = session.range(2000).selectExpr("int(id % 1000) AS key").groupBy("key").count()
+
+    sums = distribution.skewed_join(rows, table, ["key"]).groupBy("key").sum("id", "count")
+    assert sum(row[2] for row in sums.collect()) == 180_000
+    assert "skew=true" in plan_of(sums)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS_WITH_A_LARGE_PATH))
 def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, nothing_is_small, name):
     [(job, sql)] = [(job, sql) for job, sql in JOBS_WITH_SQL if job.__name__ == name]
