@@ -171,7 +171,7 @@ class Grid:
     def within(self, radius: float) -> Column:
         """Whether the centre of the cell in the ``cell`` column is this close to the z axis."""
         x, y = self._centre_of_cell("x"), self._centre_of_cell("y")
-        return F.expr(f"{x} * {x} + {y} * {y} <= {radius * radius}d")
+        return F.expr(f"pow({x}, 2) + pow({y}, 2) <= {radius * radius}d")
 
     def _bin_of_cell(self, name: str) -> str:
         return f"(cell div {self.stride(name)}) % {self.axes[name].bins}"

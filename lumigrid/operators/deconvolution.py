@@ -47,7 +47,7 @@ def deconvolve(
         .repartition(task_count(charges.sparkSession), *EVENT)
         .groupBy(EVENT)
         .agg(hits, brightest)
-        .transform(lookup, surroundings, "brightest", at_most=nearby.count())
+        .transform(lookup, surroundings, "brightest", "left", at_most=nearby.count())
     )
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +80,8 @@ def _locate(
     events: pa.RecordBatch, profile: np.ndarray, offsets: np.ndarray, iterations: int
 ) -> np.ndarray:
     """The x and y, as two rows, of events that have the same brightest sensor."""
+    if events["nearby"].null_count:
+        return np.full((2, events.num_rows), np.nan)
     ids, sensor_x, sensor_y = (part.to_numpy() for part in events["nearby"][0].values.flatten())
     pixel_x = np.repeat(events["initial_x"][0].as_py() + offsets, len(offsets))
     pixel_y = np.tile(events["initial_y"][0].as_py() + offsets, len(offsets))

@@ -43,6 +43,13 @@ class SensorSet:
             raise ValueError(f"{self.size} sensors are too many to list")
         return sorted({row.sensor_id for row in self._local})
 
+    def in_range(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows outside these sensors' range of ids, by a filter that reaches the scan."""
+        if not self._local:
+            return rows
+        first, last = self._local[0].sensor_id, self._local[-1].sensor_id
+        return rows.where(f"sensor_id >= {first} AND sensor_id <= {last}")
+
     @property
     def positions(self) -> np.ndarray | None:
         """One row of x and y per sensor, if the set is small enough to send to every task."""
@@ -57,15 +64,18 @@ def load_sensors(catalogue: DataFrame, detector: str, kind: str) -> SensorSet:
 
 
 def keep_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
-    """The rows of these sensors. For a small set this is a filter that reaches the scan."""
-    if sensors.is_few:
-        return readings.where(f"sensor_id IN ({', '.join(map(str, sensors.ids))})")
-    return lookup(readings, sensors.table, "sensor_id", "left_semi", at_most=sensors.size)
+    """The rows of these sensors. For a few sensors this needs no join."""
+    readings = sensors.in_range(readings)
+    if not sensors.is_few:
+        return lookup(readings, sensors.table, "sensor_id", "left_semi", at_most=sensors.size)
+    ids = sensors.ids
+    has_gaps = ids[-1] - ids[0] >= len(ids)
+    return readings.where(f"sensor_id IN ({', '.join(map(str, ids))})") if has_gaps else readings
 
 
 def locate_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
     """The rows of these sensors, each with its ``sensor_x`` and ``sensor_y``."""
-    return lookup(readings, sensors.table, "sensor_id", at_most=sensors.size)
+    return lookup(sensors.in_range(readings), sensors.table, "sensor_id", at_most=sensors.size)
 
 
 def sensor_distance() -> Column:

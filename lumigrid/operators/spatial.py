@@ -58,6 +58,7 @@ def connected_regions(cells: DataFrame, grid: Grid, kind: str) -> DataFrame:
 
     A region is named after its smallest cell. Every slab of constant x is labelled by itself; then
     the distinct links between the labels of neighbouring slabs, which are few, are resolved.
+    ``cells`` is read several times, so it should be materialized.
     """
 
     def merge_labels(labelled: DataFrame, along: list[str], group: str) -> DataFrame:
@@ -77,7 +78,7 @@ def connected_regions(cells: DataFrame, grid: Grid, kind: str) -> DataFrame:
         merged = merged.withColumn("region_id", F.coalesce("root", "region_id"))
         return materialize(merged.drop("root"))
 
-    alone = materialize(cells.withColumns({"region_id": F.col("cell"), "slab": grid.index("x")}))
+    alone = cells.withColumns({"region_id": F.col("cell"), "slab": grid.index("x")})
     regions = merge_labels(merge_labels(alone, list(grid.axes)[1:], "slab"), ["x"], kind)
     sizes = regions.groupBy("region_id").agg(F.count("*").alias("region_size"))
     sized = lookup(regions, sizes, "region_id", at_most=grid.size)

@@ -11,6 +11,7 @@ from lumigrid.operators.moments import mean_light, partial_moments
 from lumigrid.operators.runs import first_files
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production
+from lumigrid.session import materialize
 from lumigrid.settings import LARGE, LARGE_S1, LARGE_S2
 from lumigrid.sources.tables import Tables
 
@@ -57,9 +58,10 @@ def voxel_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active S1 volume, split into connected regions with and without emission points."""
     grid = LARGE_S1.grid
-    voxels = _s1_occupancy(Tables(spark, data_dir)).where(grid.within(LARGE.active_radius))
-    voxels = voxels.select("cell", (F.col("point_count") > 0).alias("covered"))
-    return with_centres(spatial.connected_regions(voxels, grid, "covered"), grid)
+    covered = (F.col("point_count") > 0).alias("covered")
+    voxels = materialize(_s1_occupancy(Tables(spark, data_dir)).select("cell", covered))
+    active = voxels.where(grid.within(LARGE.active_radius))
+    return with_centres(spatial.connected_regions(active, grid, "covered"), grid)
 
 
 def simulation_top_up(spark: SparkSession, data_dir: str, goal_percent: float = 1.0) -> DataFrame:

@@ -128,15 +128,15 @@ class RunWarehouse:
 
 def _with_status(name: str, rows: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``status`` and ``production``. Rows are not shuffled while the lookups are small."""
-    judged = lookup(rows, runs, "file_id", "left")
+    checked = lookup(rows, runs, "file_id", "left")
     status = F.when(F.col("production").isNull(), "unlisted_file")
     status = status.when(F.col("nphotons").isNull(), "no_photons")
     if name == "particles":
         status = status.when(~is_finite("initial_x") | ~is_finite("initial_y"), "no_position")
     if name == "sns_response":
-        judged = lookup(judged, _orphans(rows, events), EVENT, "left")
+        checked = lookup(checked, _orphans(rows, events), EVENT, "left")
         status = status.when(F.col("is_orphan"), "no_event")
-    return judged.select(*rows.columns, status.otherwise(LOADED).alias("status"), "production")
+    return checked.select(*rows.columns, status.otherwise(LOADED).alias("status"), "production")
 
 
 def _orphans(readings: DataFrame, events: DataFrame) -> DataFrame:

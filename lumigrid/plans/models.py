@@ -1,4 +1,4 @@
-"""Models learnt from the runs. Each is judged on events that took no part in its training."""
+"""Models learnt from the runs. Each is tried on events that took no part in its training."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

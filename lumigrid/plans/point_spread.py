@@ -127,7 +127,7 @@ def _refusal(table: DataFrame, photon_extremes: set[int]) -> str | None:
     if len(photon_extremes) > 1:
         return f"photon counts range from {min(photon_extremes)} to {max(photon_extremes)}"
     missing = missing_cells(table)
-    return f"{missing} cells have no entries" if missing else None
+    return f"cells without entries: {missing}" if missing else None
 
 
 def _published(tables: Tables, settings: PsfSettings, output_dir: str | None) -> DataFrame:

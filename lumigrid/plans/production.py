@@ -34,7 +34,6 @@ class Production:
 
     def __init__(self, tables: Tables, name: str, detector: Detector) -> None:
         self.tables = tables.of_production(name)
-        self.name = name
         self.detector = detector
         self.listing = FileSet(tables["run_files"].where(F.col("production") == name))
 

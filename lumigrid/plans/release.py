@@ -90,7 +90,8 @@ def copy_provenance(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     folder = VersionedFolder(spark, f"{output_dir or new_folder(spark)}/provenance")
     draft = folder.draft()
-    draft.write("configuration", settings.withColumn("of", F.col("production")), ["of"])
+    draft.write("configuration", settings, partition_by=["production"])
     draft.commit()
-    stored = folder.read("configuration")
+    # A partition named by empty text is read back as null.
+    stored = folder.read("configuration").fillna("", "production")
     return stored.select("production", "file_id", "file_path", "param_key", "param_value")

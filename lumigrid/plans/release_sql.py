@@ -14,7 +14,8 @@ WITH light_tables(product, detector, signal, table_rows) AS (
 ),
 configs AS (
     SELECT product, table_rows, map_concat(
-        MAP {{'table_type': 'energy', 'signal_type': signal, 'sensor': 'pmt', 'detector': detector}},
+        MAP {{'table_type': 'energy', 'signal_type': signal, 'sensor': 'pmt',
+             'detector': detector}},
         CASE detector
         WHEN 'large' THEN MAP {{'ACTIVE_rad': '1000', 'EL_GAP': '10.0', 'pitch_x': '15',
                                'pitch_y': '15', 'sim_version': 'v3_04'}}

@@ -52,7 +52,7 @@ def projected_sensor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     voxels = with_centres(table_statistics(Tables(spark, data_dir), SMALL_S1), SMALL_S1.grid)
     voxels = voxels.withColumnsRenamed({"mean_light": "light_sum", "spread": "error_sum"})
     sums = ["light_sum", "error_sum"]
-    columns = materialize(weighted_histogram2d(voxels, ["sensor_id"], plane, sums))
+    columns = weighted_histogram2d(materialize(voxels), ["sensor_id"], plane, sums)
     occupied = with_centres(columns, plane)
     every = densify(columns, plane, groups=columns.select("sensor_id").distinct())
     projected = with_centres(every.fillna(0.0, sums), plane)

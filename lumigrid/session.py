@@ -16,8 +16,10 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python call site of every Column is a large part of the time to build a plan.
 _STARTUP_DEFAULTS = {
+    # Spark removes a session's own checkpoints once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column is a large part of the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

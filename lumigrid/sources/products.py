@@ -38,8 +38,10 @@ def write_product(spark: SparkSession, path: str, product: Product) -> None:
     tables = {member: rows.orderBy(*product.order) for member, rows in product.tables.items()}
     members = {**tables, **product.reports, "config": product_config(spark, product.config)}
     order = dict.fromkeys(tables, list(product.order))
-    VersionedFolder(spark, path).commit(members, order=order, origin=product.origin)
-    log.info("published %s with %s", path, ", ".join(members))
+    folder = VersionedFolder(spark, path)
+    folder.commit(members, order=order, origin=product.origin)
+    if log.isEnabledFor(logging.INFO):
+        log.info("published %s with rows %s", path, {m: folder.read(m).count() for m in members})
 
 
 def read_product(

@@ -18,7 +18,6 @@ from lumigrid.operators.sensors import keep_sensors
 from lumigrid.plans.production import Production, require_basis
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S2, LightTableSettings
-from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold

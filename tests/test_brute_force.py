@@ -167,13 +167,15 @@ def test_deconvolution_equals_one_event_at_a_time(spark, data_dir):
     assert_same_rows(reconstruction.psf_deconvolution(spark, data_dir), expected)
 
 
-def test_deconvolution_without_a_psf_gives_no_position(spark, tmp_path):
+def test_deconvolution_without_a_psf_or_a_sensor_position_gives_no_point(spark, tmp_path):
     data = ToyData()
     data.sensor(1000, "SIPM")
     data.run(1, "large_psf", nphotons=None)
     data.event(1, 1, None, [(1000, 5)])
+    data.sensor(1001, "SIPM", (math.nan, 0.0))
+    data.event(1, 2, None, [(1001, 5)])
     found = reconstruction.psf_deconvolution(spark, data.write(tmp_path)).collect()
-    assert found == [(1, 1, None, None)]
+    assert sorted(found) == [(1, 1, None, None), (1, 2, None, None)]
 
 
 @pytest.mark.parametrize("rows_per_part", [100, 2])

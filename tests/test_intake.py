@@ -78,7 +78,7 @@ def test_rows_are_loaded_once_and_the_rest_quarantined(spark, data, tmp_path, ca
     assert_same_rows(from_warehouse, table_statistics(tables, LARGE_S2))
 
 
-def test_a_later_file_is_judged_by_the_rows_stored_before(spark, data, tmp_path):
+def test_a_later_file_is_checked_against_the_rows_stored_before(spark, data, tmp_path):
     tables, sources = Tables(spark, data.write(tmp_path / "in")), lay_out(data, tmp_path / "runs")
     warehouse = RunWarehouse(spark, str(tmp_path / "out"))
     warehouse.ingest(tables["run_files"], sources)

@@ -51,7 +51,7 @@ def scan_of(plan, table):
 def test_a_light_table_reads_only_what_it_needs_and_stays_in_the_jvm(spark, tiny_dir, plan_of):
     plan = plan_of(table_statistics(Tables(spark, tiny_dir), LARGE_S2))
     readings, particles = scan_of(plan, "sns_response"), scan_of(plan, "particles")
-    assert "In(sensor_id" in readings and "GreaterThanOrEqual(file_id" in readings
+    assert "LessThanOrEqual(sensor_id,35)" in readings and "GreaterThanOrEqual(file_id" in readings
     assert "time_bin" not in readings
     assert "LessThanOrEqual(initial_x,500.0)" in particles and "initial_z" not in particles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)

@@ -114,7 +114,7 @@ def test_psf_with_an_empty_cell_is_returned_but_not_published(spark, tmp_path):
     path, wider = str(tmp_path / "psf"), replace(PSF, distance=Axis(0, 2, 3))
     outcome = build_psf(spark, sipm_runs(), wider, tmp_path / "in", path)
 
-    assert outcome.refusal == "1 cells have no entries"
+    assert outcome.refusal == "cells without entries: 1"
     assert listed(outcome.table) == close_to((0, 0.6), (2, 0.1), (4, None))
     with pytest.raises(FileNotFoundError):
         read_product(spark, path)
