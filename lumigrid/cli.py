@@ -8,6 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lumigrid import plans
@@ -15,6 +16,7 @@ from lumigrid.plans import conversion, release
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.session import open_session
 from lumigrid.settings import PRODUCTS
+from lumigrid.sources.hdf5 import require_h5py
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import VersionedFolder
@@ -99,6 +101,7 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _convert(args: argparse.Namespace) -> None:
     """Turn the listed HDF5 run files into the five run tables."""
+    require_h5py()
     run_files = Tables(open_session(), args.input)["run_files"]
     conversion.convert_hdf5_runs(run_files, args.output).show(_SHOWN_ROWS)
 
@@ -155,6 +158,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lumigrid").setLevel(logging.INFO)
     try:
         return args.action(args) or 0
-    except (FileNotFoundError, ImportError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ImportError, ValueError) as error:
         print(f"lumigrid: {error}", file=sys.stderr)
         return 2

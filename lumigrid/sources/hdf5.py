@@ -5,6 +5,7 @@ Files are opened by their ordinary paths, so they must be on storage that every
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,18 @@ MAX_EXPORTED_ROWS = 2_000_000
 Opener = Callable[[str, str], AbstractContextManager]
 
 
-def open_hdf5(path: str, mode: str) -> AbstractContextManager:
-    """Open a file with ``h5py``."""
+def require_h5py() -> ModuleType:
+    """The ``h5py`` module, or an error that says how to get it."""
     try:
         import h5py
     except ImportError as error:
         raise ImportError("HDF5 files need h5py: install lumigrid[hdf5] on all nodes") from error
-    return h5py.File(path, mode)
+    return h5py
+
+
+def open_hdf5(path: str, mode: str) -> AbstractContextManager:
+    """Open a file with ``h5py``."""
+    return require_h5py().File(path, mode)
 
 
 def read_run_table(run_files: DataFrame, table: str, opener: Opener = open_hdf5) -> DataFrame:

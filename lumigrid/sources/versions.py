@@ -10,6 +10,7 @@ a rerun adds the version that readers then get. A folder takes one writing job a
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -21,6 +22,11 @@ from lumigrid.session import concurrently
 COMPRESSION = "zstd"
 
 
+def _literal(path: str) -> str:
+    """A path that Spark's reader will not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class _Markers:
     """The small files that record versions, on any file system that Spark can reach."""
 
@@ -30,8 +36,9 @@ class _Markers:
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def numbers(self, suffix: str) -> list[int]:
-        found = self._files.globStatus(self._path(self._folder, f"*{suffix}")) or []
-        return sorted(int(status.getPath().getName().removesuffix(suffix)) for status in found)
+        found = self._files.listStatus(self._folder) if self._files.exists(self._folder) else []
+        names = (status.getPath().getName() for status in found)
+        return sorted(int(name.removesuffix(suffix)) for name in names if name.endswith(suffix))
 
     def read(self, number: int) -> dict[str, Any]:
         stream = self._files.open(self._path(self._folder, f"{number}.json"))
@@ -89,13 +96,13 @@ class VersionedFolder:
         if version not in versions:
             raise FileNotFoundError(f"{self.path} has no version {version}")
         reader = self.spark.read.schema(self._schema(member, version))
-        return reader.parquet(self.location(member, version))
+        return reader.parquet(_literal(self.location(member, version)))
 
     def read_all(self, member: str) -> DataFrame:
         """One member of all committed versions, with a ``version`` column."""
         versions = self._committed()
         reader = self.spark.read.schema(self._schema(member, versions[-1]).add("version", "long"))
-        locations = [self.location(member, version) for version in versions]
+        locations = [_literal(self.location(member, version)) for version in versions]
         return reader.option("basePath", f"{self.path}/{member}").parquet(*locations)
 
     def with_latest(self, member: str, rows: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ class Draft:
     def read(self, member: str) -> DataFrame:
         """A member written earlier, to derive others from it without computing it again."""
         reader = self.folder.spark.read.schema(self._schemas[member])
-        return reader.parquet(self.folder.location(member, self._version))
+        return reader.parquet(_literal(self.folder.location(member, self._version)))
 
     def commit(self, **notes: Any) -> None:
         """Make all members visible at once, with the draft's notes and these, as JSON."""

@@ -58,3 +58,5 @@ def fold(
         query.awaitTermination()
     finally:
         query.stop()
+    if not folder.versions():
+        raise FileNotFoundError(f"no delivery has arrived yet, so {folder.path} holds no table")

@@ -58,6 +58,11 @@ def test_an_unknown_detector_writes_nothing(folders, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_input_is_reported_in_one_line(tmp_path, capsys):
+    assert main(["run", "run_params", "--input", str(tmp_path)]) == 2
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_deliveries_are_followed(data, folders, tmp_path, capsys):
     write_rows(tmp_path / "inbox/1.parquet", "run_files", data.rows["run_files"])
     inbox = ["--inbox", str(tmp_path / "inbox")]

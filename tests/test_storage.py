@@ -33,6 +33,13 @@ def test_a_failed_write_leaves_the_previous_version_in_place(spark, tmp_path):
         folder.read("a", version=2)
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path / "take [2] {é}*"))
+    for _ in range(2):
+        folder.commit({"a": spark.range(1)})
+    assert (ids(folder.read("a")), ids(folder.read_all("a"))) == ([0], [0, 0])
+
+
 def test_a_product_is_replaced_whole_and_nothing_else_is_touched(spark, tmp_path):
     path, bystander = str(tmp_path), tmp_path / "notes.txt"
     bystander.write_text("keep me")
