@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumigrid.operators.cells import SENSOR_CELL, cell_statistics, densify, with_centres
 from lumigrid.operators.clipping import sigma_clip
 from lumigrid.operators.distribution import skewed_join
-from lumigrid.operators.events import attach_position, in_grid, repeat_for_points
+from lumigrid.operators.events import in_grid, repeat_for_points
 from lumigrid.operators.resampling import bootstrap_mean
 from lumigrid.operators.runs import SEED_KEY, numeric_setting
 from lumigrid.operators.spatial import fill_holes
@@ -43,7 +43,7 @@ def deduplicated_light_table(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = skewed_join(held, shared.where(F.col("holders") > 1), ["seed", "event_id"])
     repeats = copies.where(F.col("file_id") != F.col("kept_file_id"))
 
-    cells = attach_position(production.event_cells(LARGE_S2_GRID), repeats, "left_anti")
+    cells = production.event_cells(LARGE_S2_GRID).join(repeats.hint("merge"), EVENT, "left_anti")
     statistics = cell_statistics(production.pmt_light(cells)).drop("std_light")
     return with_centres(statistics, LARGE_S2_GRID)
 

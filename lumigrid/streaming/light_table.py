@@ -18,6 +18,7 @@ from lumigrid.operators.sensors import keep_sensors
 from lumigrid.plans.production import Production, require_basis
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S2, LightTableSettings
+from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold
@@ -34,22 +35,24 @@ def follow_light_table(
     """
     folder = VersionedFolder(tables.spark, path)
     production = Production.of(tables, settings)
+    cells = production.event_cells(settings.table_grid, settings.grid.contains("initial_"))
     ids = production.pmts.ids
 
     def per_event(rows: DataFrame) -> DataFrame:
         return charge_vectors(rows, ids)
 
-    def write(delivery: DataFrame, draft: Draft) -> None:
-        draft.write("pieces", production.listing.reduce(delivery, per_event))
-        pieces = draft.read("pieces")
+    def revise(pieces: DataFrame) -> DataFrame:
+        """One row per sample that the pieces touch: the new ``charge`` and the sum ``before``."""
         touched = FileSet(materialize(pieces.select("file_id").distinct()))
         earlier = touched.keep(folder.read_all("pieces")) if folder.versions() else pieces.limit(0)
         earlier = per_event(explode_charges(earlier, ids)).withColumnRenamed("charges", "earlier")
-        cells = production.event_cells(settings.table_grid, settings.grid.contains("initial_"))
-        events = attach_position(attach_position(pieces, earlier, "left"), touched.keep(cells))
-        revisions = explode_charges(events, ids).withColumn("before", F.expr("earlier[place]"))
+        events = pieces.join(earlier.hint("merge"), EVENT, "left")
+        samples = explode_charges(attach_position(events, touched.prefilter(cells)), ids)
+        return samples.withColumn("before", F.expr("earlier[place]"))
 
-        sums = folder.with_latest("sums", _cell_changes(revisions))
+    def write(delivery: DataFrame, draft: Draft) -> None:
+        draft.write("pieces", production.listing.reduce(delivery, per_event))
+        sums = folder.with_latest("sums", _cell_changes(revise(draft.read("pieces"))))
         sums = sums.groupBy(*SENSOR_CELL, "nphotons")
         draft.write("sums", sums.agg(*(F.sum(name).alias(name) for name in _SUMS)))
         draft.write("table", with_centres(_statistics(draft.read("sums")), settings.table_grid))

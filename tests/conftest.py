@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lumigrid.session import open_session
-from tests.toy_data import ToyData, odd_data
+from tests.toy_data import ToyData, crowded_data, odd_data
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -41,6 +41,11 @@ def odd_dir(tmp_path_factory):
     return odd_data().write(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    return crowded_data().write(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return ToyData().write(tmp_path_factory.mktemp("empty"))

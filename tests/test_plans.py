@@ -13,6 +13,15 @@ from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_against_sql import JOBS_WITH_SQL
 
+SQL_BY_NAME = {job.__name__: (job, sql) for job, sql in JOBS_WITH_SQL}
+JOBS_WITH_HOT_GROUPS = {
+    "adaptive_grid",
+    "error_table_s2",
+    "event_range_overlaps",
+    "slim_response",
+    "table_closure_by_run",
+    "write_partial_moments",
+}
 JOBS_WITH_A_LARGE_PATH = {
     "best_matching_cell",
     "charge_accounting",
@@ -83,5 +92,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of):
 
 @pytest.mark.parametrize("name", sorted(JOBS_WITH_A_LARGE_PATH))
 def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, nothing_is_small, name):
-    [(job, sql)] = [(job, sql) for job, sql in JOBS_WITH_SQL if job.__name__ == name]
+    job, sql = SQL_BY_NAME[name]
     assert_same_rows(job(spark, odd_dir), run_sql(sql, odd_dir))
+
+
+@pytest.mark.parametrize("name", sorted(JOBS_WITH_HOT_GROUPS))
+def test_results_are_whole_when_one_cell_and_one_event_dominate(spark, crowded_dir, name):
+    job, sql = SQL_BY_NAME[name]
+    assert_same_rows(job(spark, crowded_dir), run_sql(sql, crowded_dir))

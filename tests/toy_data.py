@@ -82,6 +82,19 @@ def odd_data(seed: int = 1) -> ToyData:
     return data
 
 
+def crowded_data() -> ToyData:
+    """The odd tables, with most events in one cell and hundreds of points in one event."""
+    rng, data = random.Random(9), odd_data()
+    data.run(100, "large_s2", nphotons=1000)
+    data.run(101, "large_s2", nphotons=1000, arrived=MONDAY.replace(day=20))
+    for number in range(18_000):
+        charge = int(rng.lognormvariate(8, 0.5))
+        data.event(100 + number % 2, number // 3, (101.0, 101.0, -0.5), [(0, charge)])
+    for _ in range(300):
+        data.event(100, 0, (101.0, 101.0, -0.5))
+    return data
+
+
 def _mostly(rng: random.Random, usual, *odd, share: float = 0.15):
     return rng.choice(odd) if rng.random() < share else usual
 
