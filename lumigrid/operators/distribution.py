@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Broadcast sides hold a few numbers or short labels per row, so this is about 100 MB in memory.
 MAX_BROADCAST_ROWS = 2_000_000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def is_small(row_count: int) -> bool:
     """Whether a table of this many rows may be broadcast."""
@@ -50,10 +52,11 @@ def skewed_join(
 def task_count(spark: SparkSession) -> int:
     """The partitions to use ahead of a step that costs much more than its bytes suggest.
 
-    Adaptive execution sizes partitions by bytes and would give such a step too few tasks.
+    Adaptive execution sizes partitions by bytes and would give such a step too few tasks. This is
+    one per core, or the session's number of shuffle partitions if that was set and is greater.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    chosen = int(spark.conf.get(SHUFFLE_PARTITIONS, "1"))
+    return max(chosen, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lumigrid.functions.numeric import planar_distance
@@ -78,6 +78,18 @@ def locate_sensors(readings: DataFrame, sensors: SensorSet) -> DataFrame:
     return lookup(sensors.in_range(readings), sensors.table, "sensor_id", at_most=sensors.size)
 
 
+def merge_alike_sensors(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Replace each ``sensor_id`` by the smallest id that is of the same kind in every detector.
+
+    Readings can then be summed per kind before their detector is known. Unknown ids drop.
+    """
+    kinds = F.sort_array(F.collect_list(F.struct("detector", "kind"))).alias("kinds")
+    smallest = F.min("sensor_id").over(Window.partitionBy("kinds")).alias("alike")
+    alike = catalogue.groupBy("sensor_id").agg(kinds).select("sensor_id", smallest)
+    merged = lookup(readings, alike, "sensor_id", at_most=catalogue.count())
+    return merged.withColumn("sensor_id", F.col("alike")).drop("alike")
+
+
 def sensor_distance() -> Column:
     """The x-y distance from a row's emission point to its sensor."""
     return planar_distance("sensor_x", "sensor_y", "initial_x", "initial_y")

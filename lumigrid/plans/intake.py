@@ -11,11 +11,11 @@ from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
-from lumigrid.session import concurrently, materialize, unsorted_partition_writes
+from lumigrid.session import concurrently, materialize, unless_set
 from lumigrid.sources.run_folders import list_sources, scan_runs
 from lumigrid.sources.schemas import EVENT, RUN_TABLES
 from lumigrid.sources.tables import Tables
-from lumigrid.sources.versions import VersionedFolder
+from lumigrid.sources.versions import UNSORTED_WRITES, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ class RunWarehouse:
             if new[name].file_count or not self._folders[name].versions():
                 self._store(name, new[name], _with_status(name, new[name].rows, runs, events))
 
-        with unsorted_partition_writes(self._spark):
+        with unless_set(self._spark, UNSORTED_WRITES):
             concurrently(self._spark, store, RUN_TABLES)
 
     def rows(self, name: str) -> DataFrame:

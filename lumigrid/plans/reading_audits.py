@@ -10,6 +10,7 @@ from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, event_charge, event_response, events_per_file
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet
+from lumigrid.operators.sensors import merge_alike_sensors
 from lumigrid.plans.production import Production
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE_S2, TIME_BIN_NS
@@ -128,13 +129,18 @@ def arrival_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge in each time bin, and the share that has arrived by its end, per sensor family."""
     tables = Tables(spark, data_dir)
     family = ["production", "kind"]
-    timed = tables["sns_response"].where(F.col("time_bin").isNotNull())
+    per_file = (
+        merge_alike_sensors(tables["sns_response"], tables["sensors"])
+        .where(F.col("time_bin").isNotNull())
+        .groupBy("file_id", "sensor_id", "time_bin")
+        .agg(F.count("*").alias("readings"), total_charge())
+    )
     bins = (
         FileSet(tables["run_files"])
-        .label(timed, "detector", "production")
+        .label(per_file, "detector", "production")
         .transform(lookup, tables["sensors"].select(*_SENSOR, "kind"), _SENSOR)
         .groupBy(*family, "time_bin")
-        .agg(F.count("*").alias("reading_count"), total_charge())
+        .agg(F.sum("readings").alias("reading_count"), total_charge())
     )
     return running_total(bins, family, ["time_bin"], F.col("charge")).select(
         *family,

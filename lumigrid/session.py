@@ -50,9 +50,9 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
 
 
 @contextmanager
-def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
-    """Let tasks write into a few partition folders at once, instead of sorting all their rows."""
-    changed = _set_where_unset(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"})
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, where the session has none of its own."""
+    changed = _set_where_unset(spark, settings)
     try:
         yield
     finally:

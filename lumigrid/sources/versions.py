@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from lumigrid.session import concurrently
 
 COMPRESSION = "zstd"
+# Lets a task write into a few partition folders at once, instead of sorting all its rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def _literal(path: str) -> str:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from lumigrid.operators.distribution import lookup
+from lumigrid.operators.distribution import SHUFFLE_PARTITIONS, lookup, task_count
 from lumigrid.operators.moments import current_batches, mean_light, merge_moments
-from lumigrid.session import materialize
+from lumigrid.session import materialize, unless_set
 from lumigrid.sources.tables import Tables
-from lumigrid.sources.versions import VersionedFolder
+from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold
 
 
@@ -21,10 +21,11 @@ def follow_moments(moment_rows: DataFrame, tables: Tables, path: str) -> DataFra
     rows = lookup(moment_rows, materialize(current), "batch_id")
     totals = merge_moments(rows, ["signal_type", "sensor_id", "x", "y", "z"])
     folder = VersionedFolder(tables.spark, path)
-    fold(
-        totals.select("*", mean_light()),
-        folder,
-        lambda so_far, draft: draft.write("table", so_far),
-        output_mode="complete",
-    )
+
+    def write(so_far: DataFrame, draft: Draft) -> None:
+        draft.write("table", so_far.select("*", mean_light()))
+
+    # Every partition of the state costs files in every delivery, and none is ever merged.
+    with unless_set(tables.spark, {SHUFFLE_PARTITIONS: str(task_count(tables.spark))}):
+        fold(totals, folder, write, output_mode="complete")
     return folder.read("table")
