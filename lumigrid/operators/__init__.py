@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, which know no paths and no detector."""
+"""Transformations from DataFrames to DataFrames, which open no table and publish nothing."""

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.aggregates import weighted_mean, weighted_stddev
-from lumigrid.operators.distribution import lookup
 from lumigrid.session import materialize
 
 # A group with more distinct values than this is never gathered in one task.

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, task_count
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import lookup, task_count
 from lumigrid.operators.sensors import SensorSet, event_sensor_pairs
 from lumigrid.sources.schemas import EVENT
 

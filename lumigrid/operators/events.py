@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, skewed_join
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.binning import Grid
-from lumigrid.operators.distribution import lookup, skewed_join
 from lumigrid.operators.sensors import SensorSet, keep_sensors
 from lumigrid.settings import Box
 from lumigrid.sources.schemas import EVENT, POINT

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumigrid.operators.distribution import spread
+from lumigrid.distribution import spread
 from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 

@@ -7,9 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, spread
 from lumigrid.functions.aggregates import weighted_mean
 from lumigrid.operators.cells import cell_statistics
-from lumigrid.operators.distribution import lookup, spread
 from lumigrid.session import materialize
 
 # With fewer values a bootstrap says little about the error.

@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import spread
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import spread
 from lumigrid.operators.runs import union_tables
 from lumigrid.operators.sensors import (
     SensorSet,

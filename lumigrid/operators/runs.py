@@ -6,8 +6,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import is_small, lookup
 from lumigrid.functions.text import whole_number
-from lumigrid.operators.distribution import is_small, lookup
 
 # The keys under which the simulator records a run's settings.
 PHOTONS_KEY = "/Generator/ScintGenerator/nphotons"

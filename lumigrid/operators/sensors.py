@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.numeric import planar_distance
-from lumigrid.operators.distribution import lookup
 
 # A family up to this size is fetched once (a few MB). A larger one is only ever joined.
 MAX_LOCAL_SENSORS = 200_000

@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import lookup
 from lumigrid.session import materialize
 
 _CORNERS = [(0, 0), (1, 0), (0, 1), (1, 1)]

@@ -1,4 +1,4 @@
-"""Smooth polynomial surfaces, fitted by least squares to any amount of data."""
+"""Smooth polynomial surfaces, fitted by robust least squares to any amount of data."""
 
 import itertools
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from lumigrid.functions.binning import Axis
 
 # Keeps the fit calm where the data cover only a part of the axes.
 _RIDGE = 0.01
+_REWEIGHTINGS = 6
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,8 @@ class Surface:
 
         def solve(keys: tuple, group: pd.DataFrame) -> pd.DataFrame:
             terms = np.prod(group[names].to_numpy()[:, None, :] ** powers, axis=2)
-            weighted = terms.T * group.n.to_numpy()
-            penalty = np.diag(_RIDGE * powers.any(axis=1))
-            values = group[target].to_numpy()
-            coefficients = np.linalg.solve(weighted @ terms + penalty, weighted @ values)
+            values, penalty = group[target].to_numpy(), np.diag(_RIDGE * powers.any(axis=1))
+            coefficients = _robust_solution(terms, values, group.n.to_numpy(), penalty)
             model = {"coefficients": coefficients, "low": values.min(), "high": values.max()}
             return pd.DataFrame({key: pd.array(keys, "Int64"), "model": [model]})
 
@@ -71,3 +70,17 @@ class Surface:
             terms.append(" * ".join([f"model.coefficients[{place}]", *factors]))
         value = F.expr(f"least(greatest({' + '.join(terms)}, model.low), model.high)")
         return rows.withColumns(scaled).withColumn(output, value).drop("model", *scaled)
+
+
+def _robust_solution(
+    terms: np.ndarray, values: np.ndarray, counts: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
+    """Huber regression: a bin that misses by over twice the median miss loses weight."""
+    weights = counts
+    for _ in range(_REWEIGHTINGS):
+        weighted = terms.T * weights
+        coefficients = np.linalg.solve(weighted @ terms + penalty, weighted @ values)
+        misses = np.abs(values - terms @ coefficients)
+        limit = 2 * np.median(misses) + np.finfo(float).eps
+        weights = counts * limit / np.maximum(misses, limit)
+    return coefficients

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, single_points
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet, photon_counts

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.operators.distribution import lookup
+from lumigrid.distribution import lookup
 from lumigrid.operators.events import charges_at_points, emission_points, repeat_for_points
 from lumigrid.operators.runs import FileSet, parse_run_params, union_tables
 from lumigrid.operators.sensors import SensorSet

@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.aggregates import vector_sum
 from lumigrid.functions.numeric import array_total, finite_or_zero
 from lumigrid.operators import inspection
 from lumigrid.operators.cells import sensor_columns, unpivot, with_centres
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position
 from lumigrid.operators.runs import union_tables
 from lumigrid.operators.spatial import interpolate

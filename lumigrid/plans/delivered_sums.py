@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, split_by_id
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
-from lumigrid.operators.distribution import lookup, split_by_id
 from lumigrid.operators.moments import (
     MOMENTS,
     current_batches,

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.numeric import is_finite
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
 from lumigrid.session import concurrently, materialize, unless_set
@@ -86,9 +86,14 @@ class RunWarehouse:
         return self.rows(name).where(F.col("zone") != LOADED).drop("zone")
 
     def as_tables(self, tables: Tables) -> Tables:
-        """``tables`` with the loaded rows in place of its five run tables."""
-        loaded = {name: self.rows(name).where(F.col("zone") == LOADED) for name in RUN_TABLES}
-        return tables.replace(**{name: loaded[name].drop("status", "zone") for name in RUN_TABLES})
+        """``tables`` with the loaded rows in place of its five run tables.
+
+        Particles without a position are included, since a PSF must know that an event has two.
+        """
+        usable = {name: self.rows(name).where(F.col("zone") == LOADED) for name in RUN_TABLES}
+        particles = self.rows("particles")
+        usable["particles"] = particles.where(F.col("status").isin(LOADED, "no_position"))
+        return tables.replace(**{name: usable[name].drop("status", "zone") for name in RUN_TABLES})
 
     def report(self) -> DataFrame:
         """How many rows and runs each table has of each status."""

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import is_small
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import psf_value
 from lumigrid.operators import rings
 from lumigrid.operators.cells import pivot
-from lumigrid.operators.distribution import is_small
 from lumigrid.operators.events import attach_position, event_points
 from lumigrid.operators.inspection import missing_cells
 from lumigrid.plans.production import Production, origin

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite, per_photon, psf_value
 from lumigrid.operators import rings
 from lumigrid.operators.cells import unpivot, with_centres
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, in_box, zero_fill
 from lumigrid.operators.inspection import weighted_histogram2d
 from lumigrid.operators.profiles import fit_profile

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import attach_position, event_charge, event_response, events_per_file
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import skewed_join
 from lumigrid.operators.cells import SENSOR_CELL, cell_statistics, densify, with_centres
 from lumigrid.operators.clipping import sigma_clip
-from lumigrid.operators.distribution import skewed_join
 from lumigrid.operators.events import in_grid, repeat_for_points
 from lumigrid.operators.resampling import bootstrap_mean
 from lumigrid.operators.runs import SEED_KEY, numeric_setting

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, skewed_join
 from lumigrid.functions import text
 from lumigrid.operators import id_ranges
-from lumigrid.operators.distribution import lookup, skewed_join
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import (
     EVENTS_KEY,

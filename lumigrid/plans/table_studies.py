@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS
 from lumigrid.operators.cells import (
@@ -12,7 +13,6 @@ from lumigrid.operators.cells import (
     densify,
     with_centres,
 )
-from lumigrid.operators.distribution import lookup
 from lumigrid.operators.events import in_grid
 from lumigrid.operators.inspection import weighted_histogram2d
 from lumigrid.operators.moments import mean_light, merge_moments, partial_moments

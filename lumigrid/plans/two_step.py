@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import split_by_id
 from lumigrid.operators.cells import densify, pivot_sensors, with_centres, with_total
-from lumigrid.operators.distribution import split_by_id
 from lumigrid.operators.moments import finalize_moments, merge_moments, partial_moments
 from lumigrid.operators.runs import union_tables
 from lumigrid.plans.production import Production, require_basis

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lumigrid.operators.distribution import spread
+from lumigrid.distribution import spread
 from lumigrid.sources.schemas import SCHEMAS
 
 # Where a run file keeps each table, and a product file each member.

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.operators.distribution import lookup
+from lumigrid.distribution import lookup
 from lumigrid.sources.versions import VersionedFolder
 
 

@@ -14,7 +14,7 @@ from lumigrid.operators.rings import accumulate_slices
 from lumigrid.operators.runs import FileSet
 from lumigrid.plans.point_spread import common_photon_count, psf_cells, ring_sums
 from lumigrid.plans.production import Production, require_basis
-from lumigrid.session import materialize
+from lumigrid.session import materialize, together
 from lumigrid.settings import LARGE_PSF, LARGE_S2, LightTableSettings, PsfSettings
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import Draft, VersionedFolder
@@ -31,9 +31,13 @@ def follow_psf(
 
     def write(delivery: DataFrame, draft: Draft) -> None:
         production = Production.of(tables.replace(run_files=delivery), settings)
-        sums = folder.with_latest("sums", ring_sums(production, settings))
-        draft.write("sums", accumulate_slices(sums))
-        photons = sorted(production.photon_extremes.union(folder.notes().get("photons", [])))
+        sums, extremes = together(
+            tables.spark,
+            lambda: ring_sums(production, settings),
+            lambda: production.photon_extremes,
+        )
+        draft.write("sums", accumulate_slices(folder.with_latest("sums", sums)))
+        photons = sorted(extremes.union(folder.notes().get("photons", [])))
         draft.notes["photons"] = photons[:1] + photons[-1:]
 
     fold(run_files, folder, write, basis=require_basis(folder, settings))

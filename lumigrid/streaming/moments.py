@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lumigrid.operators.distribution import SHUFFLE_PARTITIONS, lookup, task_count
+from lumigrid.distribution import SHUFFLE_PARTITIONS, lookup, task_count
 from lumigrid.operators.moments import current_batches, mean_light, merge_moments
 from lumigrid.session import materialize, unless_set
 from lumigrid.sources.tables import Tables

@@ -7,6 +7,7 @@ import pytest
 
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import table_statistics
+from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE_S2
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.tables import Tables
@@ -89,3 +90,12 @@ def test_a_later_file_is_checked_against_the_rows_stored_before(spark, data, tmp
     warehouse.ingest(tables["run_files"], sources)
     gained = {("sns_response", "loaded"): (5, 2), ("sns_response", "no_event"): (2, 2)}
     assert report(warehouse) == REPORT | gained
+
+
+def test_a_quarantined_second_particle_still_disqualifies_its_event(spark, data, tmp_path):
+    data.event(1, 1, (None, None, None))
+    tables, sources = Tables(spark, data.write(tmp_path / "in")), lay_out(data, tmp_path / "runs")
+    warehouse = RunWarehouse(spark, str(tmp_path / "out"))
+    warehouse.ingest(tables["run_files"], sources)
+    stored, raw = (Production.of(t, LARGE_S2) for t in (warehouse.as_tables(tables), tables))
+    assert_same_rows(stored.single_points(), raw.single_points())

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from lumigrid.operators import distribution, matching, sensors
+from lumigrid import distribution
+from lumigrid.operators import matching, sensors
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.point_spread import ring_sums
 from lumigrid.plans.production import Production
