@@ -1,6 +1,6 @@
-"""Aggregates over rows that each stand for several equal values.
+"""Aggregates that pack many values into a row, or let a row stand for many equal values.
 
-Values and weights are given as column names.
+Values, weights and ids are given as column names.
 """
 
 from pyspark.sql import Column
@@ -17,6 +17,17 @@ def vector_sum(element: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({element.format(i=i)})' for i in range(size))})")
 
 
+def id_word(name: str) -> Column:
+    """The group key under which ``id_bits`` packs 64 consecutive ids into one row."""
+    return F.shiftright(name, 6).alias("word")
+
+
+def id_bits(name: str, condition: Column | None = None) -> Column:
+    """The ids of one ``id_word`` that occur, as bits, so that a repeated id counts once."""
+    bit = F.expr(f"shiftleft(1L, int({name} & 63))")
+    return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """The mean of the values, each taken ``weight`` times."""
     return F.expr(_mean(value, weight))

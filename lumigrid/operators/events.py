@@ -72,6 +72,25 @@ def event_charge(readings: DataFrame) -> DataFrame:
     return readings.groupBy(EVENT).agg(total_charge())
 
 
+def response_counts(readings: DataFrame) -> DataFrame:
+    """Partial ``reading_count``, ``event_count``, ``most_readings`` and ``charge`` per sensor.
+
+    A row covers eight consecutive events of one file, each with a counter of its own. Neighbouring
+    events light the same sensors, so this shuffles far fewer rows than one per event would.
+    """
+    counters = [f"event_{place}" for place in range(8)]
+    counts = (f"count(*) FILTER (WHERE event_id & 7 = {i}) AS {c}" for i, c in enumerate(counters))
+    blocks = readings.groupBy("file_id", "sensor_id", F.shiftright("event_id", 3))
+    return blocks.agg(*map(F.expr, counts), total_charge()).selectExpr(
+        "file_id",
+        "sensor_id",
+        f"{' + '.join(counters)} AS reading_count",
+        f"{' + '.join(f'least({counter}, 1)' for counter in counters)} AS event_count",
+        f"greatest({', '.join(counters)}) AS most_readings",
+        "charge",
+    )
+
+
 def charge_vectors(readings: DataFrame, sensor_ids: Sequence[int]) -> DataFrame:
     """One row per event, whose array ``charges`` has each sensor's sum, or null if it was silent.
 

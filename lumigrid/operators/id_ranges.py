@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.functions.aggregates import id_bits, id_word
 from lumigrid.operators.ordered import with_neighbours
 
 
@@ -39,9 +40,7 @@ def overlapping_ranges(ranges: DataFrame, group: str) -> DataFrame:
 
 def id_bitmaps(rows: DataFrame, owner: str, name: str) -> DataFrame:
     """The ids that each owner holds, packed 64 to a row: ``bits`` marks those in one ``word``."""
-    return rows.groupBy(owner, F.shiftright(name, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(`{name}` & 63))")).alias("bits")
-    )
+    return rows.groupBy(owner, id_word(name)).agg(id_bits(name).alias("bits"))
 
 
 def count_shared_ids(pairs: DataFrame, bitmaps: DataFrame, owner: str, size: str) -> DataFrame:

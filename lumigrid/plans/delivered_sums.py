@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup, split_by_id
+from lumigrid.functions.aggregates import id_bits, id_word
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
@@ -125,11 +126,11 @@ def audit_moment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         "off_grid_rows": F.count_if(~TWO_STEP_S2.table_grid.is_centre()),
         "missing_rows": F.count_if(~complete),
         "impossible_rows": F.count_if(complete & impossible),
-        "repeated_rows": F.count("*") - 1,
+        "repeated_rows": F.count("*") - F.bit_count(id_bits("sensor_id")),
     }
     findings = (
         tables["moment_rows"]
-        .groupBy("batch_id", *VOXEL)
+        .groupBy("batch_id", "x", "y", "z", id_word("sensor_id"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .groupBy("batch_id")
         .agg(*(F.sum(name).alias(name) for name in counts))

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
-from lumigrid.functions.aggregates import total_charge
+from lumigrid.functions.aggregates import id_bits, id_word, total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
-from lumigrid.operators.events import attach_position, event_charge, event_response, events_per_file
+from lumigrid.operators.events import (
+    attach_position,
+    event_charge,
+    event_response,
+    events_per_file,
+    response_counts,
+)
 from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet
 from lumigrid.operators.sensors import merge_alike_sensors
@@ -82,18 +88,21 @@ def sensor_position_audit(spark: SparkSession, data_dir: str, tolerance: float =
     catalogue = tables["sensors"].select(*_SENSOR, "sensor_x", "sensor_y")
     offset = planar_distance("x", "y", "sensor_x", "sensor_y")
     moved_by = F.when(is_finite("x") & is_finite("y") & (offset > tolerance), offset)
+    counted = {
+        "sensor_count": id_bits("sensor_id"),
+        "unknown_sensors": id_bits("sensor_id", F.col("sensor_x").isNull()),
+        "moved_sensors": id_bits("sensor_id", moved_by.isNotNull()),
+    }
     return (
         FileSet(tables["run_files"])
         .label(tables["sns_positions"], "detector")
         .transform(lookup, catalogue, _SENSOR, "left")
-        .groupBy("file_id", "sensor_id")
-        .agg((F.count("sensor_x") == 0).alias("is_unknown"), F.max(moved_by).alias("moved_by"))
+        .groupBy("file_id", id_word("sensor_id"))
+        .agg(*(bits.alias(name) for name, bits in counted.items()), F.max(moved_by).alias("moved"))
         .groupBy("file_id")
         .agg(
-            F.count("*").alias("sensor_count"),
-            F.count_if("is_unknown").alias("unknown_sensors"),
-            F.count("moved_by").alias("moved_sensors"),
-            F.max("moved_by").alias("max_offset"),
+            *(F.sum(F.bit_count(name)).alias(name) for name in counted),
+            F.max("moved").alias("max_offset"),
         )
     )
 
@@ -103,17 +112,9 @@ def sensor_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     listing, readings = FileSet(tables["run_files"]), tables["sns_response"]
     runs = ["detector", "production"]
-    waveforms = readings.groupBy(*EVENT, "sensor_id").agg(
-        F.count("*").alias("readings"), total_charge()
-    )
-    counts = {
-        "reading_count": F.sum("readings"),
-        "event_count": F.count("*"),
-        "most_readings": F.max("readings"),
-        "charge": F.sum("charge"),
-    }
-    responses = listing.label(waveforms, *runs).groupBy(*runs, "sensor_id")
-    responses = responses.agg(*(count.alias(name) for name, count in counts.items()))
+    counts = {"reading_count": F.sum, "event_count": F.sum, "most_readings": F.max, "charge": F.sum}
+    responses = listing.label(response_counts(readings), *runs).groupBy(*runs, "sensor_id")
+    responses = responses.agg(*(merge(name).alias(name) for name, merge in counts.items()))
     totals = listing.files.join(events_per_file(readings), "file_id", "left").groupBy(runs)
     return (
         totals.agg(F.sum("events").alias("events"))
