@@ -43,6 +43,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for a new column, which the optimiser will not copy into filters on it."""
+    return F.explode_outer(F.array(value))
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     """The same rows in batches that hold about ``size`` bytes of ``text``."""
     for batch in batches:
