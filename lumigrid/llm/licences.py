@@ -22,8 +22,9 @@ from lumigrid.llm.corpus import per_text, read_table, row_key
 from lumigrid.llm.licence_texts import EQUIVALENT_SPELLINGS, known_licences
 from lumigrid.session import materialize
 
-# From the least demanding to the most. A category of another name ranks above them all.
-CATEGORIES = ["permissive", "copyleft", "restricted", "proprietary"]
+# Of several categories in one text, the last of these decides, and one of another name beats them
+# all. A bare reservation of rights comes first, because it stands above many licences that grant.
+CATEGORIES = ["proprietary", "permissive", "copyleft", "restricted"]
 
 _MARGIN = r"(?m)^[^\pL\pN\n]*"
 _RESERVED = r"all rights reserved"
@@ -105,7 +106,9 @@ def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Per row: ``doc_id``, its ``licences``, their strictest ``category`` and ``entire_text``.
+    """Per row: ``doc_id``, its ``licences``, the deciding ``category`` and ``entire_text``.
+
+    Where the entire text is a licence, its parts are not reported as further ones.
 
     ``catalogue`` defaults to the ``standard_catalogue``; its rows with a null are ignored. A text
     without a licence, such as a null or empty one, has an empty list and a null category. Repeated
@@ -115,8 +118,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     catalogue = standard_catalogue(docs.sparkSession) if catalogue is None else catalogue
     found = materialize(find_licences(docs, catalogue))
     rank = F.array_position(F.array(*map(F.lit, CATEGORIES), "category"), F.col("category"))
+    as_whole = F.collect_set(F.when(F.col("entire_text"), F.col("licence")))
+    licences = F.when(F.max("entire_text"), as_whole).otherwise(F.collect_set("licence"))
     per_row = found.groupBy("row").agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"),
+        F.sort_array(licences).alias("licences"),
         F.max(F.struct(rank, "category")).category.alias("category"),
         F.max("entire_text").alias("entire_text"),
     )
