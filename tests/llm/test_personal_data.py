@@ -41,7 +41,7 @@ def base_report(text):
     return *(counts[kind] for kind in BASE), hashlib.sha256(listed.encode()).hexdigest()
 
 
-FILLER = [(100 + number, f"write to or call the zoo at once {number}") for number in range(60)]
+FILLER = [(100 + number, f"write to or call the zone at once {number}") for number in range(60)]
 
 
 def test_base_spans_equal_those_of_plain_patterns(spark, small_dir):
