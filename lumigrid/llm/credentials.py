@@ -48,7 +48,7 @@ WEAK = [
         ":=",
     ),
     Pattern("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", ["://"]),
-    Pattern("random", r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", valid=_looks_random),
+    Pattern("random", r"(?<![\w+/.-])[\w+/-]{20,}+={0,2}", valid=_looks_random),
     Pattern("url_host", rf"{_SCHEME}(?![^\s/@]*+@)[\w.-]++(?::[0-9]+)?", ["://"]),
     Pattern("login_host", r"(?<=@)(?<=://[^\s/@]{1,256}@)[\w.-]++(?::[0-9]+)?", ["://"]),
     Pattern("host", rf"{_NAME_START}(?:host(?:name)?|server|endpoint){_IS}[\w.-]++(?!://)", ":="),
@@ -65,8 +65,13 @@ _STRONG_KINDS = [pattern.kind for pattern in STRONG]
 
 
 def _parts_in_scopes(docs: DataFrame) -> DataFrame:
-    """Every match with its ``role`` and ``scope``, but for weak ones inside a strong one."""
-    found = find_spans(keyed_texts(docs), [*STRONG, *WEAK, SCOPE_BREAK]).drop("value")
+    """Every match with its ``role`` and ``scope``, but for weak ones inside a strong one.
+
+    Addresses, names and scope breaks are common, and matter only in a text with a possible secret.
+    """
+    secrets = [pattern for pattern in WEAK if pattern.kind in ROLES["secret"]]
+    others = [pattern for pattern in (*WEAK, SCOPE_BREAK) if pattern.kind not in ROLES["secret"]]
+    found = find_spans(keyed_texts(docs), STRONG + secrets, others).drop("value")
     kind, strong = F.col("kind"), F.col("kind").isin(_STRONG_KINDS)
     role = F.coalesce(*(F.when(kind.isin(kinds), name) for name, kinds in ROLES.items()))
     so_far = Window.partitionBy("row").orderBy("start")

@@ -6,6 +6,7 @@ Positions are code points, and ends are exclusive. Span tables name their docume
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +20,6 @@ from lumigrid.llm.corpus import computed_once, row_key, unused_name, whole_text
 
 # A span takes about as much memory in a broadcast as this many narrow rows.
 ROWS_PER_SPAN = 4
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -39,36 +39,47 @@ class Pattern:
         found = F.regexp_extract_all(text, F.lit(self.regex), 0)
         return F.when(reduce(or_, map(text.contains, self.needs)), found) if self.needs else found
 
+    def steps(self, text: Column, matches: Column) -> Column:
+        """How far each match ends after the last, with its value if valid; null if none is."""
+
+        def step(match: Column, gap: Column) -> Column:
+            return F.struct(
+                F.lit(self.kind).alias("kind"),
+                F.when(self.valid(match), match).alias("value"),
+                (F.length(gap) + F.length(match)).alias("step"),
+            )
+
+        gaps = F.slice(F.split(text, F.lit(self.regex)), 1, F.size(matches))
+        any_valid = F.exists(matches, lambda match: self.valid(match))
+        return F.when(any_valid, F.zip_with(matches, gaps, step))
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``row`` and ``text`` of every row, with null read as empty."""
     return docs.select(row_key().alias("row"), whole_text().alias("text"))
 
 
-def find_spans(texts: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+def find_spans(
+    texts: DataFrame, patterns: Sequence[Pattern], beside: Sequence[Pattern] = ()
+) -> DataFrame:
     """From ``keyed_texts``, each match as ``row``, ``kind``, ``start``, ``end`` and ``value``.
 
+    The patterns ``beside`` are searched only in texts where one of ``patterns`` is found.
+
     Spark's regex functions give no positions. Splitting by the same regex gives the gaps between
     the matches, and a running sum of gaps and matches places them all in linear time.
     """
-    text = F.col("text")
-
-    def described(pattern: Pattern, values: Column) -> Column:
-        gaps = F.slice(F.split(text, F.lit(pattern.regex)), 1, F.size(values))
-        steps = F.zip_with(
-            values,
-            gaps,
-            lambda value, gap: F.struct(
-                F.lit(pattern.kind).alias("kind"),
-                F.when(pattern.valid(value), value).alias("value"),
-                (F.length(gap) + F.length(value)).alias("step"),
-            ),
-        )
-        return F.when(F.exists(values, lambda value: pattern.valid(value)), steps)
-
-    found = texts.withColumn("found", computed_once(F.array(*(p.matches(text) for p in patterns))))
-    kinds = [described(pattern, F.col("found")[place]) for place, pattern in enumerate(patterns)]
-    matches = found.select("row", F.explode(F.array(*kinds)).alias("steps"))
+
+    def search(rows: DataFrame, wanted: Sequence[Pattern], earlier: list[Column]) -> DataFrame:
+        text, values = F.col("text"), F.col("values")
+        rows = rows.withColumn("values", computed_once(F.array(*(p.matches(text) for p in wanted))))
+        steps = F.array(*(pattern.steps(text, values[at]) for at, pattern in enumerate(wanted)))
+        return rows.withColumn("found", computed_once(F.concat(*earlier, F.array_compact(steps))))
+
+    found = search(texts, patterns, []).where(F.size("found") > 0)
+    if beside:
+        found = search(found, beside, [F.col("found")])
+    matches = found.select("row", F.explode("found").alias("steps"))
     matches = matches.select("row", F.posexplode("steps")).select("row", "pos", "col.*").distinct()
     so_far = Window.partitionBy("row", "kind").orderBy("pos")
     ended = matches.withColumn("end", F.sum("step").over(so_far).cast("int"))
@@ -84,7 +95,8 @@ def code_points(text: Column) -> Column:
 def cut(points: Column, start: Column, end: Column) -> Column:
     """The text of ``code_points`` from ``start`` up to ``end``."""
     part = F.substring(points, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
-    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+    # The decoder swallows a leading byte order mark, so give it one that is not the text's own.
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
 
 def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

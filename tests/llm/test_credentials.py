@@ -8,7 +8,10 @@ from collections import Counter
 from lumigrid.llm.credentials import redact_secrets, report_secrets
 from tests.llm.helpers import assert_passed_on, bag, documents, odd_rows, prose, stored
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    "(?ai)(password|passwd|secret|token|api_?key)"
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE = {
     "assign": (ASSIGN, lambda match: len(match[2]) >= 6),
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
@@ -32,7 +35,8 @@ def base_report(text):
 
 def test_base_spans_equal_those_of_plain_patterns(spark, small_dir):
     rng = random.Random(0)
-    parts = ["Token", "API_KEY", "ſecret", "passwd", *"=:\"' \n😀", "abc", "0f" * 6, "AKIA", "Z9" * 4]
+    parts = ["Token", "API_KEY", "ſecret", "passwd", *"=:\"' \n😀"]
+    parts += ["abc", "0f" * 6, "AKIA", "Z9" * 4]
     texts = ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     texts += ["token=short", "a" * 23, ACCESS[:-1], f"😀 {ACCESS} " * 3000, "token" + " " * 50_000]
     rows = stored(small_dir, "documents", "doc_id", "text") + list(enumerate(texts, 2000))
@@ -64,8 +68,8 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
 
 
 def test_redaction_replaces_secrets_and_nothing_else(spark):
-    dirty = f"﻿😀 token = \"{'ab' * 20}\" é\n\n{ACCESS}﻿ {RANDOM}."
-    masked = '﻿😀 [SECRET]" é\n\n[IDENTIFIER]﻿ [SECRET].'
+    dirty = f"\ufeff😀 token = \"{'ab' * 20}\" é\n\n{ACCESS}\ufeff {RANDOM}."
+    masked = '\ufeff😀 [SECRET]" é\n\n[IDENTIFIER]\ufeff [SECRET].'
     clean = [(2, prose(0, 100)), *odd_rows()]
     result = redact_secrets(documents(spark, [(1, dirty), (1, dirty), (None, dirty), *clean]))
     assert_passed_on(result, [(1, masked), (1, masked), (None, masked), *clean])
