@@ -66,7 +66,8 @@ def fit_ordinal(
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = edges[ranks], edges[ranks + 1]
         # The likelihood is sigmoid(high - score) * sigmoid(score - low) * (1 - exp(low - high)).
-        over, under, narrow = sigmoid(scores - high), sigmoid(low - scores), 1 / np.expm1(high - low)
+        over, under = sigmoid(scores - high), sigmoid(low - scores)
+        narrow = 1 / np.expm1(high - low)
         of_weights = np.bincount(features, (over - under)[rows], feature_count)
         as_low, as_high = np.bincount(ranks, under + narrow), np.bincount(ranks, over + narrow)
         return np.append(of_weights + shrinkage * weights, as_low[1:] - as_high[:-1])

@@ -88,7 +88,7 @@ def _predict(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The ``terms`` and ``grade`` of each different labelled text; of several grades the highest."""
+    """The ``terms`` and the highest ``grade`` of each different labelled text."""
     graded = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("grade")).dropna()
     texts = lookup(docs.select("doc_id", whole_text().alias("text")), materialize(graded), "doc_id")
     rows = texts.select(per_text(_term_lists, "array<long>")("text").alias("terms"), "grade")

@@ -40,7 +40,7 @@ _WARC_SUFFIXES = (".warc", ".warc.gz")
 _INDEX_SUFFIXES = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
 _GZIP_MAGIC = b"\x1f\x8b"
 
-_INDEX_PARTS = (
+_PARTS = (
     "path string, index struct<name: string, method: int, start: long, size: long>, "
     "low long, high long, warcs map<string, array<long>>"
 )
@@ -150,14 +150,14 @@ def _records(file: pa.NativeFile, ranges: Iterator[dict]) -> Iterator[dict]:
 
 def list_packages(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}") -> DataFrame:
     """The ``path`` of every package under a folder."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.load(folder).select("path")
+    files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.load(folder, format="binaryFile").select("path")
 
 
 def locate_records(packages: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
-    """The ``path``, ``start`` and ``length`` of every indexed record of the packages at ``path``."""
+    """The ``path``, ``start`` and ``length`` of every indexed record of the packages."""
     paths = spread(packages.select("path").dropna().distinct(), "path")
-    parts = _for_each_package(paths, lambda file, _: _index_parts(file, stretch_bytes), _INDEX_PARTS)
+    parts = _for_each_package(paths, lambda file, _: _index_parts(file, stretch_bytes), _PARTS)
     return _for_each_package(spread(parts, "path", "index", "low"), _record_ranges, _RANGES)
 
 

@@ -62,7 +62,8 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     kept = F.min(F.struct("page", "sha1", "size", "payload")).alias("kept")
     responses = shared.groupBy("content").agg(kept).select("kept.*", response_id.alias("record_id"))
 
-    listing = materialize(shared.drop("payload").withColumn("number", F.monotonically_increasing_id()))
+    numbered = shared.withColumn("number", F.monotonically_increasing_id())
+    listing = materialize(numbered.drop("payload"))
     firsts = listing.groupBy("content").agg(F.min(F.struct("page", "number")).alias("first"))
     later = lookup(listing, firsts, "content", at_most=4 * listing.count())
     response = F.struct(response_id.alias("record_id"), "first.page.url").alias("response")
@@ -121,7 +122,8 @@ def _write_package(path: str, records: Iterator[dict], fetched: datetime, max_by
     ):
         with package.open(_WARC_MEMBER, "w", force_zip64=True) as member:
             for record in records:
-                uri, digest = _uri(record["url"]), "sha1:" + base64.b32encode(record["sha1"]).decode()
+                uri = _uri(record["url"])
+                digest = "sha1:" + base64.b32encode(record["sha1"]).decode()
                 packer = zlib.compressobj(1, wbits=16 + zlib.MAX_WBITS)
                 data = packer.compress(_format_record(record, uri, digest, date)) + packer.flush()
                 place = {"offset": offset, "length": len(data), "filename": "data.warc.gz"}
@@ -134,23 +136,18 @@ def _write_package(path: str, records: Iterator[dict], fetched: datetime, max_by
                     break
         index = "".join(sorted(entries)).encode()
         package.writestr(_INDEX_MEMBER, index)
-        members = (_WARC_MEMBER, checksum, offset), (_INDEX_MEMBER, hashlib.sha256(index), len(index))
-        package.writestr("datapackage.json", _describe(members, date))
+        resources = [
+            _resource(_WARC_MEMBER, checksum.hexdigest(), offset),
+            _resource(_INDEX_MEMBER, hashlib.sha256(index).hexdigest(), len(index)),
+        ]
+        about = {"profile": "data-package", "wacz_version": "1.1.1", "created": date}
+        package.writestr("datapackage.json", json.dumps({**about, "resources": resources}))
     return len(entries)
 
 
-def _describe(members: tuple, date: str) -> str:
-    resources = [
-        {
-            "name": posixpath.basename(name),
-            "path": name,
-            "hash": f"sha256:{checksum.hexdigest()}",
-            "bytes": size,
-        }
-        for name, checksum, size in members
-    ]
-    about = {"profile": "data-package", "wacz_version": "1.1.1", "created": date}
-    return json.dumps({**about, "resources": resources})
+def _resource(member: str, sha256: str, size: int) -> dict:
+    name = posixpath.basename(member)
+    return {"name": name, "path": member, "hash": f"sha256:{sha256}", "bytes": size}
 
 
 def write_packages(

@@ -32,7 +32,7 @@ def prose(seed, size):
 def odd_rows(first_id=9000):
     """Null, empty, blank, long and repeated texts, with null and repeated ids."""
     twice = prose("twice", 70)
-    texts = [None, "", " \t\r\n", "one", "😀 Ünï cödé İ \x00", prose("long", 30_000)]
+    texts = [None, "", " \t\r\n", "one", "😀 Ünï\u00a0cödé\u2003İ \x00", prose("long", 30_000)]
     return [
         *enumerate([*texts, "x" * 20_000], first_id),
         (first_id + 10, twice),

@@ -23,7 +23,7 @@ from lumigrid.llm.packing import (
 from lumigrid.llm.tokens import DEFAULT_TOKENIZER, Encoder, token_pieces
 from tests.llm.helpers import bag, documents, odd_rows, prose, stored
 
-FRAGMENTS = [*" \n\t.,'!é×я中😀  \x85\x1c<7", "  ", "'s", "the", "Word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!é×я中😀\u00a0\u2003\x85\x1c<7", "  ", "'s", "the", "Word", "<|endoftext|>"]
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):
@@ -101,7 +101,7 @@ def test_the_plan_holds_every_token_once_in_the_fewest_sequences(spark, encoder,
 def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
     rng = random.Random(0)
     lengths = [rng.randint(20, 80) for _ in range(600)]
-    pieces = spark.createDataFrame(pa.table({"length": lengths, "offset": lengths, "item": lengths}))
+    pieces = spark.createDataFrame(pa.table(dict.fromkeys(["length", "offset", "item"], lengths)))
     alone, exchanged = (pack(pieces, 100, 30, rounds).collect() for rounds in (0, 2))
     assert sorted(row.item for row in exchanged) == sorted(lengths)
     assert count_gapless_sequences(exchanged, 100) < count_gapless_sequences(alone, 100)

@@ -123,8 +123,9 @@ def test_small_payloads_are_never_revisited(spark, tmp_path):
 def test_the_job_describes_every_page(spark, tiny_dir):
     first, expected = {}, Counter()
     for key, html in sorted(stored(tiny_dir, "pages", "page_id", "html")):
-        kind = ("response", None) if first.setdefault(html, key) == key else ("revisit", first[html])
-        expected[key, *measured(html), *kind] += 1
+        holder = first.setdefault(html, key)
+        kind = ("response", None) if holder == key else ("revisit", holder)
+        expected[(key, *measured(html), *kind)] += 1
     assert bag(warc_round_trip(spark, tiny_dir)) == expected
 
 

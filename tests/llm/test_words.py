@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from lumigrid.llm.words import Words, slices
 from tests.llm.helpers import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00\x1c,É😀 ", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00\x1c,É😀\u00a0", max_size=40), max_size=6)
 
 
 def spelled(words):
