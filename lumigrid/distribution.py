@@ -1,13 +1,19 @@
 """Deciding where rows go: size-checked broadcasts, hot keys, and work that is heavy per row."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.session import materialize
+
 # Broadcast sides hold a few numbers or short labels per row, so this is about 100 MB in memory.
 MAX_BROADCAST_ROWS = 2_000_000
+# A Bloom filter has a word of 64 bits for every few ids, and never more words than this.
+MAX_FILTER_WORDS = 2_000_000
+_IDS_PER_WORD = 4
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -44,11 +50,27 @@ def skewed_join(
     of the keys as well, and then dropping it, makes sure of both.
     """
     types = dict(left.dtypes)
-    digest = {"key_hash": F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))}
+    name = f"key_hash_{uuid.uuid4().hex[:8]}"
+    digest = {name: F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))}
     right = right.withColumns(digest).hint("merge")
     return left.withColumns(digest).join(right, [*digest, *keys], how).drop(*digest)
 
 
+def bloom_filter(ids: DataFrame, name: str, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter without a shuffle for ``count`` ids that are too many to broadcast.
+
+    It keeps every row whose column ``name`` is among the ids. Of the others it keeps under 1% up to
+    8 million ids, and a growing share beyond.
+    """
+    words = min(count // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.hash(name), F.lit(words))
+    picks = (f"shiftright(xxhash64({name}), {shift}) & 63" for shift in (0, 6, 12, 18))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({pick}))" for pick in picks))
+    table = materialize(ids.groupBy(word).agg(F.bit_or(bits)).toDF("bloom_word", "bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
+    return lambda rows: rows.join(F.broadcast(table), passes, "left_semi")
+
+
 def task_count(spark: SparkSession) -> int:
     """The partitions to use ahead of a step that costs much more than its bytes suggest.
 

@@ -38,11 +38,13 @@ def cell_distinct(samples: DataFrame, keys: Sequence[str] = SENSOR_CELL) -> Data
     """``n`` and the number of ``distinct_values`` per key.
 
     Values are compared as fractions ``charge / nphotons`` in lowest terms, so that no two are
-    merged by rounding.
+    merged by rounding. Equal fractions are counted first, so only distinct ones are reduced.
     """
     factor = F.arrow_udf(_common_factor, LongType())("charge", "nphotons")
     return (
-        samples.select(*keys, "copies", "charge", "nphotons", factor.alias("factor"))
+        samples.groupBy(*keys, "charge", "nphotons")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("factor", factor)
         .groupBy(*keys, F.expr("charge div factor"), F.expr("nphotons div factor"))
         .agg(F.sum("copies").alias("copies"))
         .groupBy(*keys)

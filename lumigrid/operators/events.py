@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumigrid.distribution import lookup, skewed_join
 from lumigrid.functions.aggregates import total_charge
 from lumigrid.functions.binning import Grid
+from lumigrid.operators.runs import FileSet
 from lumigrid.operators.sensors import SensorSet, keep_sensors
 from lumigrid.settings import Box
 from lumigrid.sources.schemas import EVENT, POINT
@@ -59,7 +60,8 @@ def in_box(box: Box) -> Column:
 
 def event_response(readings: DataFrame, chosen: DataFrame) -> DataFrame:
     """The unchanged readings of some events, each with the other columns of its ``chosen`` row."""
-    return lookup(readings, chosen, EVENT)
+    files = FileSet(chosen.select("file_id").distinct())
+    return lookup(files.prefilter(readings), chosen, EVENT)
 
 
 def integrate_charge(readings: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """Ranges of integer ids: which overlap, what they really share, and where the gaps are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup, task_count
 from lumigrid.functions.aggregates import id_bits, id_word
 from lumigrid.operators.ordered import with_neighbours
+from lumigrid.session import materialize
+
+# The starts in one block are paired in lanes of about this many, each lane by any task.
+STARTS_PER_LANE = 32
 
 
 def overlapping_ranges(ranges: DataFrame, group: str) -> DataFrame:
@@ -15,7 +20,8 @@ def overlapping_ranges(ranges: DataFrame, group: str) -> DataFrame:
     Two ranges overlap exactly if one starts inside the other. Each range is cut into its few
     largest aligned blocks of 1, 2, 4, ... ids, and each start looks up the one block of every size
     that it falls in. Every match of that join is an overlap, so its cost follows the size of the
-    result and not the square of the group.
+    result and not the square of the group. A block with many starts is split into lanes, so that
+    the pairs of many equal ranges are made by many tasks.
     """
     longest = ranges.agg(F.max(F.col("last_id").cast("decimal(20)") - F.col("first_id"))).first()[0]
     top_level = min(int((longest or 0) + 1).bit_length() - 1, 63)
@@ -34,7 +40,18 @@ def overlapping_ranges(ranges: DataFrame, group: str) -> DataFrame:
     starts = levels.select(
         group, "level", F.expr("shiftright(first_id, level)").alias("block"), row.alias("b")
     )
-    pairs = blocks.join(starts.hint("merge"), [group, "level", "block"])
+    block = [group, "level", "block"]
+    sizes = starts.groupBy(block).agg(F.ceil(F.count("*") / STARTS_PER_LANE).alias("lanes"))
+    crowded = materialize(sizes.where(F.col("lanes") > 1))
+    lanes, count = F.coalesce("lanes", F.lit(1)), crowded.count()
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        rows = lookup(rows, crowded, block, "left", at_most=count).withColumn("lane", lane)
+        return rows.drop("lanes").repartition(task_count(rows.sparkSession), *block, "lane")
+
+    blocks = in_lanes(blocks.dropna(subset="block"), F.explode(F.sequence(F.lit(0), lanes - 1)))
+    starts = in_lanes(starts, F.pmod(F.xxhash64("b"), lanes))
+    pairs = blocks.join(starts.hint("merge"), [*block, "lane"])
     return pairs.where(F.col("a") < F.col("b")).select("a", "b")
 
 
@@ -53,10 +70,12 @@ def count_shared_ids(pairs: DataFrame, bitmaps: DataFrame, owner: str, size: str
     smaller = F.when(a[size] <= b[size], a[owner]).otherwise(b[owner])
     larger = F.when(a[size] <= b[size], b[owner]).otherwise(a[owner])
     common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+    bitmaps = materialize(bitmaps)
+    count, others = bitmaps.count(), bitmaps.toDF("larger", "word", "other_bits")
     return (
         pairs.select(a, b, smaller.alias("smaller"), larger.alias("larger"))
-        .join(bitmaps.toDF("smaller", "word", "bits"), "smaller")
-        .join(bitmaps.toDF("larger", "word", "other_bits"), ["larger", "word"], "left")
+        .transform(lookup, bitmaps.toDF("smaller", "word", "bits"), "smaller", at_most=count)
+        .transform(lookup, others, ["larger", "word"], "left", at_most=count)
         .groupBy(a, b)
         .agg(F.sum(F.coalesce(common, F.lit(0))).alias("shared"))
     )

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
+from itertools import chain, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import is_small, lookup
+from lumigrid.distribution import bloom_filter, is_small, lookup
 from lumigrid.functions.text import whole_number
 
 # The keys under which the simulator records a run's settings.
@@ -14,25 +17,53 @@ PHOTONS_KEY = "/Generator/ScintGenerator/nphotons"
 EVENTS_KEY = "num_events"
 SEED_KEY = "random_seed"
 
+# Up to this many ids are fetched to find their gaps, and up to this many are named in a filter.
+MAX_FETCHED_FILES = 100_000
+MAX_NAMED_FILES = 10
+# A gap is left out of a scan if it is over this share of the ids' range, so there are few such.
+_WIDE_GAP = 1 / 32
+
+
+class _Extent(NamedTuple):
+    size: int
+    digest: int
+    # A few closed intervals that hold all the ids.
+    intervals: list[tuple[int, int]]
+
+
+def _intervals(ids: list[int]) -> list[tuple[int, int]]:
+    if len(ids) <= MAX_NAMED_FILES:
+        return list(zip(ids, ids))
+    wide = max((ids[-1] - ids[0]) * _WIDE_GAP, 1)
+    gaps = [(last, first) for last, first in pairwise(ids) if first - last > wide]
+    ends = [ids[0], *chain.from_iterable(gaps), ids[-1]]
+    return list(zip(ends[0::2], ends[1::2]))
+
 
 class FileSet:
     """Some run files, given as one row per ``file_id``.
 
-    The set is measured once. Its range of ids lets Parquet skip the row groups of other runs, and
-    its size decides whether tables with one row per file are broadcast or shuffled.
+    The set is measured once. Its intervals of ids let Parquet skip the row groups of other runs,
+    and its size decides whether tables with one row per file are broadcast or shuffled.
     """
 
     def __init__(self, files: DataFrame) -> None:
         self.files = files
 
     @cached_property
-    def _extent(self) -> Row:
-        return self.files.agg(
-            F.count("*").alias("size"),
-            F.min("file_id").alias("first"),
-            F.max("file_id").alias("last"),
-            F.bit_xor(F.xxhash64("file_id")).alias("digest"),
-        ).first()
+    def _extent(self) -> _Extent:
+        ids = self.files.select("file_id", F.xxhash64("file_id").alias("digest"))
+        local = ids.limit(MAX_FETCHED_FILES + 1).toArrow()
+        if local.num_rows <= MAX_FETCHED_FILES:
+            digest = int(np.bitwise_xor.reduce(local["digest"].to_numpy()))
+            return _Extent(len(local), digest, _intervals(sorted(local["file_id"].to_pylist())))
+        measures = F.count("*"), F.bit_xor("digest"), F.min("file_id"), F.max("file_id")
+        size, digest, first, last = ids.agg(*measures).first()
+        return _Extent(size, digest, [(first, last)])
+
+    @cached_property
+    def _likely(self) -> Callable[[DataFrame], DataFrame]:
+        return bloom_filter(self.files, "file_id", self.size)
 
     @property
     def size(self) -> int:
@@ -50,15 +81,16 @@ class FileSet:
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop as many rows of other files as is possible without a shuffle."""
-        return self.keep(rows) if is_small(self.size) else self._in_range(rows)
+        return self.keep(rows) if is_small(self.size) else self._likely(self.nearby(rows))
 
     def reduce(self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply an aggregation that keeps ``file_id`` to these files' part of a large table.
 
-        If selecting the files takes a shuffle, that comes last, when there is less to move.
+        If selecting the files takes a shuffle, that comes last, when there is less to move. It is
+        an inner join, because the optimiser may push a semi-join back below the aggregation.
         """
         reduced = aggregate(self.prefilter(rows))
-        return reduced if is_small(self.size) else self.keep(reduced)
+        return reduced if is_small(self.size) else self.label(reduced)
 
     def attach(self, rows: DataFrame, per_file: DataFrame) -> DataFrame:
         """Join rows to ``per_file``, which has at most one row for each of these files."""
@@ -68,12 +100,16 @@ class FileSet:
         """The rows that belong to these files, each with the named columns of its file."""
         return self.attach(rows, self.files.select("file_id", *columns))
 
-    def _in_range(self, rows: DataFrame) -> DataFrame:
-        first, last = self._extent.first, self._extent.last
-        return rows.where(f"file_id >= {first} AND file_id <= {last}" if self.size else "false")
+    def nearby(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """A filter that reaches the scan. It keeps at least the ids within ``margin`` of these."""
+        spans = [(first - margin, last + margin) for first, last in self._extent.intervals]
+        tests = [f"file_id >= {low} AND file_id <= {high}" for low, high in spans if low < high]
+        if singles := [str(low) for low, high in spans if low == high]:
+            tests.append(f"file_id IN ({', '.join(singles)})")
+        return rows.where(" OR ".join(tests) or "false")
 
     def _join(self, rows: DataFrame, per_file: DataFrame, how: str) -> DataFrame:
-        return lookup(self._in_range(rows), per_file, "file_id", how, at_most=self.size)
+        return lookup(self.nearby(rows), per_file, "file_id", how, at_most=self.size)
 
 
 def _setting(key: str) -> Column:

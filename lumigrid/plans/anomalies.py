@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import is_small, lookup
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS
 from lumigrid.operators.events import attach_position, single_points
 from lumigrid.operators.ordered import running_total
-from lumigrid.operators.runs import FileSet, photon_counts
+from lumigrid.operators.runs import FileSet, photon_counts, union_tables
 from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
@@ -80,20 +80,40 @@ def anomalous_runs(spark: SparkSession, data_dir: str, threshold: float = 5.0) -
     )
 
 
-def _event_features(tables: Tables) -> DataFrame:
-    """The ``zone`` and the features of each event with charge; light needs a photon count."""
-    files = tables["run_files"].join(photon_counts(tables["run_config"]), "file_id", "left")
-    listing = FileSet(materialize(files.select("file_id", "detector", "production", "nphotons")))
+def measure_events(tables: Tables, listing: FileSet) -> DataFrame:
+    """The ``FEATURES`` of each listed event with charge, by the catalogue of its run's detector.
+
+    Readings are never shuffled: if the listing is too long to broadcast, each detector's events are
+    measured with its catalogue before they meet it.
+    """
     catalogue = tables["sensors"].selectExpr(
         "detector", "sensor_id", "kind = 'PMT' AS is_pmt", "sensor_x", "sensor_y"
     )
     readings = tables["sns_response"].where(F.col("charge") > 0)
-    events = (
-        listing.label(readings.withColumn("charge", F.col("charge").cast("double")), "detector")
-        .transform(lookup, catalogue, ["detector", "sensor_id"], "left")
-        .groupBy(EVENT)
-        .agg(*(F.expr(measure).alias(name) for name, measure in _MEASURES.items()))
-    )
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("charge", F.col("charge").cast("double"))
+            .transform(lookup, catalogue, ["detector", "sensor_id"], "left")
+            .groupBy(EVENT)
+            .agg(*(F.expr(measure).alias(name) for name, measure in _MEASURES.items()))
+        )
+
+    def of_detector(name: str) -> DataFrame:
+        files = FileSet(listing.files.where(F.col("detector") == name))
+        return files.reduce(readings.withColumn("detector", F.lit(name)), measured)
+
+    if is_small(listing.size):
+        return measured(listing.label(readings, "detector"))
+    detectors = listing.files.select("detector").distinct().collect()
+    return union_tables(of_detector(row.detector) for row in detectors)
+
+
+def _event_features(tables: Tables) -> DataFrame:
+    """The ``zone`` and the features of each event with charge; light needs a photon count."""
+    files = tables["run_files"].join(photon_counts(tables["run_config"]), "file_id", "left")
+    listing = FileSet(materialize(files.select("file_id", "detector", "production", "nphotons")))
+    events = measure_events(tables, listing)
     ring, layer = _ZONE_RADIUS.index(EMISSION_RADIUS), _ZONE_HEIGHT.index("initial_z")
     zone = F.coalesce(ring * _ZONE_HEIGHT.bins + layer, F.lit(-1)).alias("zone")
     placed = attach_position(events, single_points(tables["particles"]), "left")

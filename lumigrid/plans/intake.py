@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import is_small, lookup, skewed_join
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
@@ -72,7 +72,7 @@ class RunWarehouse:
 
         def store(name: str) -> None:
             if new[name].file_count or not self._folders[name].versions():
-                self._store(name, new[name], _with_status(name, new[name].rows, runs, events))
+                self._store(name, new[name], with_status(name, new[name].rows, runs, events))
 
         with unless_set(self._spark, UNSORTED_WRITES):
             concurrently(self._spark, store, RUN_TABLES)
@@ -110,12 +110,13 @@ class RunWarehouse:
 
     def _new(self, name: str, paths: Sequence[str]) -> _Delivery:
         folder, sources = self._folders[name], list_sources(self._spark, paths)
-        if folder.versions():
+        has_loads = bool(folder.versions())
+        if has_loads:
             sources = sources.join(folder.read_all("sources"), "source_path", "left_anti")
         sources = materialize(sources)
         count, oldest = sources.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
         rows = scan_runs(self._spark, paths, name)
-        if len(rows.inputFiles()) != count:
+        if has_loads:
             recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
             size = count * _ROWS_PER_PATH
             rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=size)
@@ -131,20 +132,32 @@ class RunWarehouse:
         log.info("loaded %d files of %s", delivery.file_count, name)
 
 
-def _with_status(name: str, rows: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``status`` and ``production``. Rows are not shuffled while the lookups are small."""
-    checked = lookup(rows, runs, "file_id", "left")
+def with_status(name: str, rows: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``status`` and ``production`` to the rows of a delivery.
+
+    They are shuffled only if the delivery itself has too many runs or orphans to broadcast, and
+    then once.
+    """
+    if not is_small(runs.count()):
+        runs = materialize(runs.join(rows.select("file_id").distinct(), "file_id", "left_semi"))
     status = F.when(F.col("production").isNull(), "unlisted_file")
     status = status.when(F.col("nphotons").isNull(), "no_photons")
     if name == "particles":
         status = status.when(~is_finite("initial_x") | ~is_finite("initial_y"), "no_position")
     if name == "sns_response":
-        checked = lookup(checked, _orphans(rows, events), EVENT, "left")
-        status = status.when(F.col("is_orphan"), "no_event")
+        checked = _with_run_and_event(rows, runs, event_presence(events, rows))
+        status = status.when(~F.col("has_particle"), "no_event")
+    else:
+        checked = lookup(rows, runs, "file_id", "left")
     return checked.select(*rows.columns, status.otherwise(LOADED).alias("status"), "production")
 
 
-def _orphans(readings: DataFrame, events: DataFrame) -> DataFrame:
-    """The events that have readings but no particle: far fewer than those that have one."""
-    presence = event_presence(events, readings).where(~F.col("has_particle"))
-    return materialize(presence.select(*EVENT, F.lit(True).alias("is_orphan")))
+def _with_run_and_event(readings: DataFrame, runs: DataFrame, presence: DataFrame) -> DataFrame:
+    """Add the run's columns, and a false ``has_particle`` to the few events without a particle."""
+    orphans = materialize(presence.where(~F.col("has_particle")))
+    run_count, orphan_count = runs.count(), orphans.count()
+    if is_small(min(run_count, orphan_count)):
+        checked = lookup(readings, runs, "file_id", "left", at_most=run_count)
+        return lookup(checked, orphans, EVENT, "left", at_most=orphan_count)
+    per_event = skewed_join(presence.where("has_reading"), runs, ["file_id"], "left")
+    return skewed_join(readings, per_event, EVENT, "left")

@@ -15,6 +15,7 @@ from lumigrid.functions.numeric import per_photon
 from lumigrid.operators import events
 from lumigrid.operators.runs import FileSet, photon_counts
 from lumigrid.operators.sensors import SensorSet, keep_sensors, load_sensors
+from lumigrid.session import materialize
 from lumigrid.settings import Detector, LightTableSettings, PsfSettings
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
@@ -54,8 +55,8 @@ class Production:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """``file_id`` and ``nphotons`` of the usable runs."""
-        return self.listing.reduce(self.tables["run_config"], photon_counts)
+        """``file_id`` and ``nphotons`` of the usable runs, computed once."""
+        return materialize(self.listing.reduce(self.tables["run_config"], photon_counts))
 
     @cached_property
     def photon_extremes(self) -> set[int]:
@@ -87,10 +88,11 @@ class Production:
         """The same sums as one array ``charges`` per event, in the order of ``ids``."""
         return self._reduced(sensors, lambda readings: events.charge_vectors(readings, ids))
 
-    def pmt_patterns(self) -> DataFrame:
-        """``vectors`` in the order of a table's columns, with 0 for silence or a negative sum."""
+    def pmt_patterns(self, ids: Sequence[int] | None = None) -> DataFrame:
+        """``vectors`` with 0 for silence or a negative sum, by default for a table's columns."""
         counts = F.transform("charges", lambda charge: F.greatest(charge, F.lit(0)))
-        return self.vectors(self.pmts, self.detector.pmt_ids).withColumn("charges", counts)
+        vectors = self.vectors(self.pmts, self.detector.pmt_ids if ids is None else ids)
+        return vectors.withColumn("charges", counts)
 
     def event_cells(self, grid: Grid, accept: Column | None = None) -> DataFrame:
         """One row per event and ``cell``, whose ``copies`` counts the accepted points in it."""
@@ -131,7 +133,8 @@ class Production:
     def _reduced(
         self, sensors: SensorSet, aggregate: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        return self.listing.reduce(keep_sensors(self.tables["sns_response"], sensors), aggregate)
+        readings = self.tables["sns_response"]
+        return self.listing.reduce(readings, lambda own: aggregate(keep_sensors(own, sensors)))
 
 
 def count_copies(points: DataFrame, *bins: Column | str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import is_small, lookup
 from lumigrid.functions.aggregates import id_bits, id_word, total_charge
 from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import is_finite, planar_distance
@@ -154,12 +154,22 @@ def arrival_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_sketches(tables: Tables) -> DataFrame:
-    """A HyperLogLog sketch of the event ids that each sensor saw, per production and week."""
-    files = tables["run_files"].withColumn("week_start", week_start(F.col("arrived_at")))
-    readings = FileSet(files).label(tables["sns_response"], "production", "week_start")
-    return readings.groupBy("sensor_id", "week_start", "production").agg(
+    """A HyperLogLog sketch of the event ids that each sensor saw, per production and week.
+
+    Readings are never shuffled: if the listing is too long to broadcast, they are sketched per file
+    before they meet it.
+    """
+    files = FileSet(tables["run_files"].withColumn("week_start", week_start(F.col("arrived_at"))))
+    readings, labels = tables["sns_response"], ["week_start", "production"]
+    sketch = [
         F.count("*").alias("reading_count"),
         F.hll_sketch_agg("event_id", _SKETCH_BITS).alias("events"),
+    ]
+    if is_small(files.size):
+        return files.label(readings, *labels).groupBy("sensor_id", *labels).agg(*sketch)
+    per_file = files.label(readings.groupBy("file_id", "sensor_id").agg(*sketch), *labels)
+    return per_file.groupBy("sensor_id", *labels).agg(
+        F.sum("reading_count").alias("reading_count"), F.hll_union_agg("events").alias("events")
     )
 
 

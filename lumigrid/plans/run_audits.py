@@ -212,8 +212,12 @@ def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("production", key)
         .agg(commonest.alias("usual_value"), F.max("count").alias("usual_files"))
     )
+    usual = materialize(usual)
+    # The values are free text, so a row counts as one more for every few dozen bytes.
+    width = F.octet_length(F.concat("production", key, "usual_value"))
+    size = usual.agg(F.sum(1 + F.floor(width / 48))).first()[0] or 0
     return (
-        lookup(settings, materialize(usual), ["production", "param_key"])
+        lookup(settings, usual, ["production", "param_key"], at_most=size)
         .where(F.col("param_value") != F.col("usual_value"))
         .select(*settings.columns, "usual_value", "usual_files")
     )

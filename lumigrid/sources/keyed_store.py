@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
+from lumigrid.session import materialize
 from lumigrid.sources.versions import VersionedFolder
 
 
@@ -45,7 +46,7 @@ class KeyedStore:
         if len(self.folder.versions()) == 1:
             return rows.drop("version")
         owner = [self.key, "version"]
-        replaced = self._entries(replaced=True)
+        replaced = materialize(self._entries(replaced=True).select(owner))
         return lookup(rows, replaced, owner, "left_anti").select(rows.columns).drop("version")
 
     def _entries(self, replaced: bool) -> DataFrame:
