@@ -100,9 +100,9 @@ class VersionedFolder:
         reader = self.spark.read.schema(self._schema(member, version))
         return reader.parquet(_literal(self.location(member, version)))
 
-    def read_all(self, member: str) -> DataFrame:
-        """One member of all committed versions, with a ``version`` column."""
-        versions = self._committed()
+    def read_all(self, member: str, versions: Sequence[int] = ()) -> DataFrame:
+        """One member of some committed versions, by default of all, with a ``version`` column."""
+        versions = versions or self._committed()
         reader = self.spark.read.schema(self._schema(member, versions[-1]).add("version", "long"))
         locations = [_literal(self.location(member, version)) for version in versions]
         return reader.option("basePath", f"{self.path}/{member}").parquet(*locations)
@@ -139,14 +139,14 @@ class Draft:
 
     def __init__(self, folder: VersionedFolder, version: int) -> None:
         self.folder = folder
-        self._version = version
+        self.version = version
         self._schemas: dict[str, StructType] = {}
         self.notes: dict[str, Any] = {}
 
     def write(self, member: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one member."""
         writer = rows.write.option("compression", COMPRESSION).partitionBy(*partition_by)
-        writer.parquet(self.folder.location(member, self._version))
+        writer.parquet(self.folder.location(member, self.version))
         self._schemas[member] = rows.schema
 
     def write_all(self, members: Mapping[str, DataFrame]) -> None:
@@ -156,10 +156,10 @@ class Draft:
     def read(self, member: str) -> DataFrame:
         """A member written earlier, to derive others from it without computing it again."""
         reader = self.folder.spark.read.schema(self._schemas[member])
-        return reader.parquet(_literal(self.folder.location(member, self._version)))
+        return reader.parquet(_literal(self.folder.location(member, self.version)))
 
     def commit(self, **notes: Any) -> None:
         """Make all members visible at once, with the draft's notes and these, as JSON."""
         schemas = {member: schema.jsonValue() for member, schema in self._schemas.items()}
         content = {"schemas": schemas, "notes": self.notes | notes}
-        self.folder.markers.publish(self._version, content)
+        self.folder.markers.publish(self.version, content)

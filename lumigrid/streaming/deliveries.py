@@ -28,7 +28,6 @@ def fold(
     stream: DataFrame,
     folder: VersionedFolder,
     write: Callable[[DataFrame, Draft], None],
-    output_mode: str = "append",
     **notes: Any,
 ) -> None:
     """Let ``write`` make the next version of ``folder`` from each waiting delivery, then return.
@@ -40,16 +39,13 @@ def fold(
 
     def once(delivery: DataFrame, number: int) -> None:
         if number <= folder.notes().get("delivery", -1):
-            # A stateful query saves its state only when its output is consumed.
-            delivery.write.format("noop").mode("append").save()
             return
         draft = folder.draft()
         write(delivery, draft)
         draft.commit(delivery=number, **notes)
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{folder.path}/_progress")
+        stream.writeStream.option("checkpointLocation", f"{folder.path}/_progress")
         .foreachBatch(once)
         .trigger(availableNow=True)
         .start()

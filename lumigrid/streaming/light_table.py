@@ -4,15 +4,20 @@ The readings of an event may be spread over deliveries that are any time apart,
 ever be closed. Instead of holding every event in memory, each delivery stores its charge per event
 and PMT. A later piece looks up the earlier ones, takes the old sample out of its cell and puts the
 new one in. The cells' sums are integers, kept apart by photon count, so this is exact.
+
+The charges are kept in buckets of neighbouring runs. A delivery rewrites the buckets that it
+touches, and a directory names the one version that holds each. So it opens no other bucket, however
+many deliveries came before.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.functions.aggregates import squared_deviations, weighted_mean
 from lumigrid.functions.numeric import relative_spread
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
-from lumigrid.operators.events import attach_position, charge_vectors, explode_charges
+from lumigrid.operators.events import attach_position, integrate_charge
 from lumigrid.operators.runs import FileSet
 from lumigrid.operators.sensors import keep_sensors
 from lumigrid.plans.production import Production, require_basis
@@ -24,6 +29,8 @@ from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold
 
 _SUMS = ["n", "sum_charge", "sum_squares"]
+# A bucket holds the runs whose ids differ only in this many low bits.
+BUCKET_BITS = 4
 
 
 def follow_light_table(
@@ -36,32 +43,43 @@ def follow_light_table(
     folder = VersionedFolder(tables.spark, path)
     production = Production.of(tables, settings)
     cells = production.event_cells(settings.table_grid, settings.grid.contains("initial_"))
-    ids = production.pmts.ids
-
-    def per_event(rows: DataFrame) -> DataFrame:
-        return charge_vectors(rows, ids)
-
-    def revise(pieces: DataFrame) -> DataFrame:
-        """One row per sample that the pieces touch: the new ``charge`` and the sum ``before``."""
-        touched = FileSet(materialize(pieces.select("file_id").distinct()))
-        earlier = touched.keep(folder.read_all("pieces")) if folder.versions() else pieces.limit(0)
-        earlier = per_event(explode_charges(earlier, ids)).withColumnRenamed("charges", "earlier")
-        events = pieces.join(earlier.hint("merge"), EVENT, "left")
-        samples = explode_charges(attach_position(events, touched.prefilter(cells)), ids)
-        return samples.withColumn("before", F.expr("earlier[place]"))
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        draft.write("pieces", production.listing.reduce(delivery, per_event))
-        sums = folder.with_latest("sums", _cell_changes(revise(draft.read("pieces"))))
-        sums = sums.groupBy(*SENSOR_CELL, "nphotons")
+        runs = production.listing.reduce(delivery.select("file_id"), lambda rows: rows.distinct())
+        touched = FileSet(materialize(runs))
+        _store_charges(delivery, touched, draft)
+        revised = draft.read("charges").where(F.col("charge").isNotNull())
+        changes = _cell_changes(attach_position(revised, touched.prefilter(cells)))
+        sums = folder.with_latest("sums", changes).groupBy(*SENSOR_CELL, "nphotons")
         draft.write("sums", sums.agg(*(F.sum(name).alias(name) for name in _SUMS)))
         draft.write("table", with_centres(_statistics(draft.read("sums")), settings.table_grid))
 
-    basis = require_basis(folder, settings, pmts=ids)
+    basis = require_basis(folder, settings, bucket_bits=BUCKET_BITS)
     fold(keep_sensors(readings, production.pmts), folder, write, basis=basis)
     return folder.read("table")
 
 
+def _store_charges(readings: DataFrame, touched: FileSet, draft: Draft) -> None:
+    """Rewrite the touched buckets, with each sample's sum ``before`` and its new ``charge``."""
+    folder, bucket = draft.folder, F.shiftright("file_id", BUCKET_BITS).alias("bucket")
+    directory = touched.files.select(bucket, F.lit(draft.version).cast("long").alias("version"))
+    directory = directory.distinct()
+    sample = [*EVENT, "sensor_id"]
+    rows = touched.reduce(readings, integrate_charge).withColumn("before", F.lit(None).cast("long"))
+    if folder.versions():
+        known = folder.read("directory")
+        holders = known.join(directory, "bucket", "left_semi")
+        directory = directory.union(known.join(directory, "bucket", "left_anti"))
+        if versions := [row.version for row in holders.select("version").distinct().collect()]:
+            stored = touched.nearby(folder.read_all("charges", versions), 1 << BUCKET_BITS)
+            keys = ["bucket", "version"]
+            stored = lookup(stored.select("*", bucket), holders, keys, at_most=touched.size)
+            total = F.expr("coalesce(before, 0) + coalesce(charge, 0)")
+            rows = rows.union(stored.select(*sample, F.lit(None), total)).groupBy(sample)
+            rows = rows.agg(*(F.sum(name).alias(name) for name in ("charge", "before")))
+    draft.write_all({"charges": rows.sortWithinPartitions(sample), "directory": directory})
+
+
 def _cell_changes(revisions: DataFrame) -> DataFrame:
     """What each sum gains when ``charge`` is added to a sample that had ``before``, if any."""
     added, before = F.col("charge"), F.coalesce("before", F.lit(0))

@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-from lumigrid.distribution import SHUFFLE_PARTITIONS, lookup, task_count
-from lumigrid.operators.moments import current_batches, mean_light, merge_moments
-from lumigrid.session import materialize, unless_set
+from lumigrid.distribution import lookup
+from lumigrid.operators.moments import MOMENTS, current_batches, mean_light, merge_moments
+from lumigrid.session import materialize
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold
 
+_ENTRY = ["signal_type", "sensor_id", "x", "y", "z"]
+
 
 def follow_moments(moment_rows: DataFrame, tables: Tables, path: str) -> DataFrame:
     """Add a stream of partial sums to the totals and means stored in ``path``, and return them.
 
-    The state has one row per signal, sensor and voxel, so it needs no watermark and no row is ever
-    too late. Which batches are current is decided when their rows arrive; where tasks are redone
-    later, ``upsert_moment_batches`` is the job that takes their earlier rows back.
+    The totals have one row per signal, sensor and voxel, so no row is ever too late. Which batches
+    are current is decided when their rows arrive; where tasks are redone later,
+    ``upsert_moment_batches`` is the job that takes their earlier rows back.
     """
     current = current_batches(tables["moment_batches"]).select("batch_id", "signal_type")
-    rows = lookup(moment_rows, materialize(current), "batch_id")
-    totals = merge_moments(rows, ["signal_type", "sensor_id", "x", "y", "z"])
-    folder = VersionedFolder(tables.spark, path)
+    current = materialize(current)
+    batch_count, folder = current.count(), VersionedFolder(tables.spark, path)
 
-    def write(so_far: DataFrame, draft: Draft) -> None:
-        draft.write("table", so_far.select("*", mean_light()))
+    def write(delivery: DataFrame, draft: Draft) -> None:
+        rows = lookup(delivery, current, "batch_id", at_most=batch_count).select(*_ENTRY, *MOMENTS)
+        totals = merge_moments(folder.with_latest("table", rows), _ENTRY)
+        draft.write("table", totals.select("*", mean_light()))
 
-    # Every partition of the state costs files in every delivery, and none is ever merged.
-    with unless_set(tables.spark, {SHUFFLE_PARTITIONS: str(task_count(tables.spark))}):
-        fold(totals, folder, write, output_mode="complete")
+    fold(moment_rows, folder, write)
     return folder.read("table")

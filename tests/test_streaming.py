@@ -82,6 +82,25 @@ def test_a_late_piece_revises_its_sample_exactly(spark, tmp_path):
     assert inbox.follow().collect() == [(0, 10, 10, 2, 10**10, 0)]
 
 
+def test_a_late_row_opens_only_the_bucket_of_its_run(spark, tmp_path):
+    data, runs = ToyData(), [0, 100, 101, 200, 300]
+    data.sensor(0)
+    for file_id in runs:
+        data.run(file_id, "large_s2")
+        data.event(file_id, 1, (1.0, 1.0, 0.0))
+    inbox = Inbox(spark, tmp_path, data, "sns_response", follow_light_table)
+    for file_id in runs[:-1]:
+        inbox.deliver([(file_id, 1, 0, 0, 10)])
+        inbox.follow()
+
+    # Made unreadable for the test: the other buckets, and the version that run 101 rewrote.
+    for version in (1, 2, 4):
+        for file in (tmp_path / f"output/charges/version={version}").glob("*.parquet"):
+            file.write_bytes(b"not to be opened")
+    inbox.deliver([(300, 1, 0, 0, 10), (100, 1, 0, 1, 50)])
+    assert inbox.follow().select("n", "mean_light").collect() == [(5, 0.2)]
+
+
 def test_streamed_psf_equals_the_batch_one_until_photon_counts_differ(spark, tmp_path):
     data = odd_data()
     data.run(500, "large_psf", nphotons=7)
