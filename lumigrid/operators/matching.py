@@ -8,6 +8,7 @@ Tasks score a block of events with one matrix product, so no event-cell pair eve
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import spread
+from lumigrid.functions.binning import Grid
 from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 
@@ -30,29 +32,31 @@ _MATCH = "struct<score: double, x: double, y: double>"
 _OUTLIER_FACTOR = 1.5
 _REFINEMENTS = 2
 
-# Takes charges and shares, one row per event or pattern; gives each event's best row and score.
-_Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes a row of charges per event, and of shares and of x and y per pattern. Gives each event's
+# score, x and y.
+_Search = Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
 
 
 def best_match(events: DataFrame, patterns: DataFrame) -> DataFrame:
     """Add each event's ``match``: its ``score``, ``x`` and ``y``. No patterns, no rows."""
     pattern_count = patterns.count()
     if 0 < pattern_count <= MAX_ROWS_PER_PART:
-        return _match_broadcast(events, patterns.toArrow(), _most_likely)
+        return _match_broadcast(events, patterns.toArrow(), _best_cell)
     return _match_in_parts(materialize(events), patterns, pattern_count)
 
 
-def robust_match(events: DataFrame, patterns: DataFrame) -> DataFrame:
+def robust_match(events: DataFrame, patterns: DataFrame, grid: Grid) -> DataFrame:
     """Like ``best_match``, leaving out the sensors that are dark or disagree with the others.
 
-    The patterns must fit one task. If there are none, every ``match`` is null.
+    The patterns are those of some cells of ``grid``, which bounds their number. The position is
+    refined between the best cell and its neighbours. Without patterns, every ``match`` is null.
     """
-    local = patterns.limit(MAX_ROWS_PER_PART + 1).toArrow()
-    if local.num_rows > MAX_ROWS_PER_PART:
-        raise ValueError(f"a robust match takes at most {MAX_ROWS_PER_PART} patterns")
+    if grid.size > MAX_ROWS_PER_PART:
+        raise ValueError(f"a search grid has at most {MAX_ROWS_PER_PART} cells, not {grid.size}")
+    local = patterns.toArrow()
     if local.num_rows == 0:
         return events.withColumn("match", F.lit(None).cast(_MATCH))
-    return _match_broadcast(events, local, _most_likely_without_outliers)
+    return _match_broadcast(events, local, partial(_best_point, (grid.x.width, grid.y.width)))
 
 
 def _match_broadcast(events: DataFrame, patterns: pa.Table, search: _Search) -> DataFrame:
@@ -75,7 +79,7 @@ def _match_in_parts(events: DataFrame, patterns: DataFrame, pattern_count: int)
 
     def search(some_events: pa.Table, some_patterns: pa.Table) -> pa.Table:
         searched = some_events if some_patterns.num_rows else some_events.slice(0, 0)
-        found = _matches(searched["charges"].combine_chunks(), some_patterns, _most_likely)
+        found = _matches(searched["charges"].combine_chunks(), some_patterns, _best_cell)
         return searched.select(EVENT).append_column("match", found)
 
     sizes = {"event_part": events.count(), "pattern_part": pattern_count}
@@ -98,8 +102,8 @@ def _matches(charges: pa.Array, patterns: pa.Table, search: _Search) -> pa.Array
     if len(charges):
         patterns = patterns.sort_by([("x", "ascending"), ("y", "ascending")])
         light = matrix(patterns["pattern"].combine_chunks())
-        best, score = search(matrix(charges), light / light.sum(axis=1, keepdims=True))
-        found = [score, patterns["x"].to_numpy()[best], patterns["y"].to_numpy()[best]]
+        centres = np.column_stack([patterns["x"], patterns["y"]])
+        found = search(matrix(charges), light / light.sum(axis=1, keepdims=True), centres)
     return pa.StructArray.from_arrays(found, ["score", "x", "y"])
 
 
@@ -121,13 +125,35 @@ def _most_likely(
     return np.concatenate(best), np.concatenate(best_score)
 
 
-def _most_likely_without_outliers(
-    charges: np.ndarray, shares: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _best_cell(charges: np.ndarray, shares: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    best, score = _most_likely(charges, shares)
+    return [score, centres[best, 0], centres[best, 1]]
+
+
+def _best_point(
+    widths: tuple[float, float], charges: np.ndarray, shares: np.ndarray, centres: np.ndarray
+) -> list[np.ndarray]:
+    """Along each axis, the top of a parabola through the scores around the best cell."""
     best, score = _most_likely(charges, shares, ignore_dark=True)
     for _ in range(_REFINEMENTS):
         excess = np.ma.log(charges / shares[best])
         usual = np.ma.median(excess, axis=1, keepdims=True)
-        agrees = (abs(excess - usual) <= math.log(_OUTLIER_FACTOR)).filled(False)
-        best, score = _most_likely(charges * agrees, shares, ignore_dark=True)
-    return best, score
+        trusted = charges * (abs(excess - usual) <= math.log(_OUTLIER_FACTOR)).filled(False)
+        best, score = _most_likely(trusted, shares, ignore_dark=True)
+
+    cells = np.rint((centres - centres[0]) / widths).astype(int)
+    row_of = {tuple(cell): row for row, cell in enumerate(cells.tolist())}
+
+    def score_beside(step: np.ndarray) -> np.ndarray:
+        rows = np.array([row_of.get(tuple(cell), -1) for cell in (cells[best] + step).tolist()])
+        lit_share = np.maximum((np.sign(trusted) * shares[rows]).sum(axis=1), np.finfo(float).tiny)
+        scores = (trusted * np.log(shares[rows] / lit_share[:, None])).sum(axis=1)
+        return np.where(rows < 0, np.nan, scores)
+
+    found = [score]
+    for axis, step in enumerate(np.eye(2, dtype=int)):
+        below, above = score_beside(-step), score_beside(step)
+        bend = 2 * score - below - above
+        shift = np.divide(above - below, 2 * bend, out=np.zeros(len(bend)), where=bend > 0)
+        found.append(centres[best, axis] + widths[axis] * np.clip(shift, -0.5, 0.5))
+    return found

@@ -17,10 +17,13 @@ _RINGS_PER_LEAST_WIDTH = 16
 _SCAN_POINTS = (129, 17, 17, 17, 17, 17, 17, 17)
 
 
-def fit_profile(pairs: DataFrame, key: str, widths: tuple[float, float]) -> DataFrame:
+def fit_profile(
+    pairs: DataFrame, responses: DataFrame, key: str, widths: tuple[float, float]
+) -> DataFrame:
     """Per integer ``key``: ``pair_count`` and the best ``peak``, ``width`` and their ``rmse``.
 
-    ``pairs`` has a bounded ``distance`` and a ``value``. The peak is not negative, and the width
+    ``pairs`` has a bounded ``distance``. ``responses`` repeats those pairs that have a ``value``;
+    the others count as 0, without being joined to anything. The peak is not negative, and the width
     lies in the range ``widths``.
     """
     step = widths[0] / _RINGS_PER_LEAST_WIDTH
@@ -31,13 +34,15 @@ def fit_profile(pairs: DataFrame, key: str, widths: tuple[float, float]) -> Data
         return F.array(*(F.expr(f"sum({product})") for product in products))
 
     rings = (
-        pairs.withColumn("middle", F.pow(F.rint(distance / step) * step, 2))
+        pairs.selectExpr(key, "distance", "1 AS pair", "0d AS value")
+        .union(responses.selectExpr(key, "distance", "0", "value"))
+        .withColumn("middle", F.pow(F.rint(distance / step) * step, 2))
         .withColumn("excess", distance * distance - F.col("middle"))
         .groupBy(key, "middle")
         .agg(
-            F.count("*").alias("pair_count"),
+            F.sum("pair").alias("pair_count"),
             F.sum(value * value).alias("squares"),
-            power_sums("1d").alias("plain"),
+            power_sums("double(pair)").alias("plain"),
             power_sums("value").alias("valued"),
         )
     )

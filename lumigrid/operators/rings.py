@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import spread
+from lumigrid.distribution import lookup, spread
+from lumigrid.functions.aggregates import vector_sum
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.runs import union_tables
@@ -30,6 +31,8 @@ _COUNTS = ["entries", "pair_count", "event_count"]
 # Distances held at a time by one task; about what fits a processor's cache.
 _BLOCK_DISTANCES = 60_000
 _PATCHES_PER_REACH = 10
+# However crowded a spot is, one event stands for no more than about this share of all.
+_MAX_REPRESENTED_SHARE = 1 / 2000
 
 
 def in_depth_slices(events: DataFrame, depth: Axis) -> DataFrame:
@@ -72,9 +75,7 @@ def radial_entries(
         return counts if only is None else counts.where(F.col("ring").isin(list(only)))
 
     positions = events.sparkSession.sparkContext.broadcast(sensors.positions)
-    edges = np.array(distance.edges)
-    if distance.include_low:
-        edges[0] = np.nextafter(edges[0], -np.inf)
+    edges = _ring_edges(distance)
     wanted = np.isin(np.arange(distance.bins), range(distance.bins) if only is None else only)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,6 +88,52 @@ def radial_entries(
     return placed.drop(*EVENT).mapInPandas(count, schema)
 
 
+def representatives(events: DataFrame, depth: Axis, resolution: float) -> DataFrame:
+    """One random event for those in each square of side ``resolution``, at any depth.
+
+    Its array ``weights`` counts the events that it stands for in each slice.
+    """
+    square = {f"square_{c}": F.rint(F.col(f"initial_{c}") / resolution) + 0.0 for c in "xy"}
+    events, total = events.withColumns(square), events.count()
+    lanes = F.ceil(F.count("*") / (max(total, 1) * _MAX_REPRESENTED_SHARE)).alias("lanes")
+    crowds = lookup(events, events.groupBy(*square).agg(lanes), list(square), at_most=total)
+    chosen = F.min_by(F.struct(*EVENT, "initial_x", "initial_y"), F.xxhash64(*EVENT))
+    weights = vector_sum("bigint(slice_no = {i} + 1)", depth.bins)
+    groups = crowds.groupBy(*square, F.pmod(F.hash(*EVENT), F.col("lanes")))
+    return groups.agg(chosen.alias("one"), weights.alias("weights")).select("one.*", "weights")
+
+
+def weighted_entries(points: DataFrame, sensors: SensorSet, distance: Axis) -> DataFrame:
+    """Partial ``entries`` and ``event_count`` per slice and ring, from ``representatives``."""
+    points = spread(points, *EVENT)
+    if sensors.positions is None:
+        counts = _count_by_join(points, sensors, distance, "weights")
+        return counts.select("*", F.posexplode("weights")).selectExpr(
+            "pos + 1 AS slice_no",
+            "ring",
+            "entries * col AS entries",
+            "event_count * col AS event_count",
+        )
+
+    positions = points.sparkSession.sparkContext.broadcast(sensors.positions)
+    edges = _ring_edges(distance)
+
+    def entries_around(x: float, y: float) -> np.ndarray:
+        away = np.sqrt((positions.value[:, 0] - x) ** 2 + (positions.value[:, 1] - y) ** 2)
+        return np.diff(np.unique(away).searchsorted(edges, side="right"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            entries = np.array(list(map(entries_around, batch.initial_x, batch.initial_y)))
+            weights = np.stack(batch.weights).T
+            sums = {"entries": weights @ entries, "event_count": weights @ (entries > 0)}
+            filled = np.nonzero(sums["entries"])
+            counts = {name: matrix[filled] for name, matrix in sums.items()}
+            yield pd.DataFrame({"slice_no": filled[0] + 1, "ring": filled[1], **counts})
+
+    return points.mapInPandas(count, "slice_no int, ring int, entries long, event_count long")
+
+
 def accumulate_slices(*parts: DataFrame) -> DataFrame:
     """Add up every other column per ``slice_no`` and ``ring``; a part that lacks one adds 0."""
     rows = union_tables(parts)
@@ -94,14 +141,23 @@ def accumulate_slices(*parts: DataFrame) -> DataFrame:
     return rows.groupBy(SLICE_RING).agg(*(F.sum(name).alias(name) for name in sums)).fillna(0, sums)
 
 
-def _count_by_join(events: DataFrame, sensors: SensorSet, distance: Axis) -> DataFrame:
+def _ring_edges(distance: Axis) -> np.ndarray:
+    edges = np.array(distance.edges)
+    if distance.include_low:
+        edges[0] = np.nextafter(edges[0], -np.inf)
+    return edges
+
+
+def _count_by_join(
+    events: DataFrame, sensors: SensorSet, distance: Axis, label: str = "slice_no"
+) -> DataFrame:
     """The counts of ``radial_entries`` for a catalogue that is too large to send to tasks."""
     pairs = event_sensor_pairs(events, sensors, distance.high)
     return (
         pairs.where(distance.contains("distance"))
-        .groupBy(*EVENT, "slice_no", distance.index("distance").alias("ring"))
+        .groupBy(*EVENT, label, distance.index("distance").alias("ring"))
         .agg(F.count_distinct("distance").alias("entries"), F.count("*").alias("pair_count"))
-        .select(*SLICE_RING, "entries", "pair_count", F.lit(1).cast("long").alias("event_count"))
+        .select(label, "ring", "entries", "pair_count", F.lit(1).cast("long").alias("event_count"))
     )
 
 

@@ -38,10 +38,9 @@ class SensorSet:
 
     @property
     def ids(self) -> list[int]:
-        """The distinct ids in ascending order."""
-        if self._local is None:
-            raise ValueError(f"{self.size} sensors are too many to list")
-        return sorted({row.sensor_id for row in self._local})
+        """The distinct ids in ascending order. A catalogue does not grow with the runs."""
+        rows = self.table.select("sensor_id").collect() if self._local is None else self._local
+        return sorted({row.sensor_id for row in rows})
 
     def in_range(self, rows: DataFrame) -> DataFrame:
         """Drop the rows outside these sensors' range of ids, by a filter that reaches the scan."""

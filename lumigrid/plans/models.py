@@ -73,23 +73,25 @@ def position_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An event is placed in the cell that makes its charges most likely. PMTs that are silent or far
     from that cell's pattern are then left out and the search is repeated, so that a dead channel or
-    a doubled reading does not move the event. Only shares matter, so the photon count cancels.
-    With nothing to learn from, every event is placed at the origin.
+    a doubled reading does not move the event. Last, the position is refined within the cell. Only
+    shares matter, so the photon count cancels. With nothing to learn from, every event is placed at
+    the origin.
     """
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
     points = production.single_points().where(LARGE_S2_GRID.contains("initial_"))
-    events = materialize(attach_position(production.pmt_patterns(), points))
-    patterns = _learn_patterns(events.where(~is_held_out()))
-    located = robust_match(events.where(is_held_out()), patterns)
+    ids = production.pmts.ids
+    events = materialize(attach_position(production.pmt_patterns(ids), points))
+    patterns = _learn_patterns(events.where(~is_held_out()), ids)
+    located = robust_match(events.where(is_held_out()), patterns, LARGE_S2_GRID)
     predicted = [F.coalesce(f"match.{c}", F.lit(0.0)).alias(f"predicted_{c}") for c in "xy"]
     return located.select(*EVENT, "initial_x", "initial_y", *predicted)
 
 
-def _learn_patterns(events: DataFrame) -> DataFrame:
+def _learn_patterns(events: DataFrame, ids: list[int]) -> DataFrame:
     """The smoothed shares of all PMTs at the centre of every cell in the active disc."""
     grid = LARGE_S2_GRID
     shares = (
-        explode_charges(events.withColumn("total", array_total("charges")), LARGE.pmt_ids)
+        explode_charges(events.withColumn("total", array_total("charges")), ids)
         .where(F.col("charge") > 0)
         .withColumn("log_share", F.log(F.try_divide("charge", "total")))
     )
@@ -101,9 +103,8 @@ def _learn_patterns(events: DataFrame) -> DataFrame:
         .select("*", *grid.centres("initial_"))
     )
     by_sensor = F.map_from_entries(F.collect_list(F.struct("sensor_id", F.exp("log_share"))))
-    pattern = F.transform(
-        F.lit(list(LARGE.pmt_ids)), lambda i: F.coalesce(F.col("shares")[i], F.lit(_UNSEEN_SHARE))
-    )
+    every_pmt = F.lit(ids).cast("array<bigint>")
+    pattern = F.transform(every_pmt, lambda i: F.coalesce(F.col("shares")[i], F.lit(_UNSEEN_SHARE)))
     return (
         _S2_SHARE.predict(cells, "log_share")
         .groupBy("cell")

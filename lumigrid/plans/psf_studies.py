@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
-from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite, per_photon, psf_value
 from lumigrid.operators import rings
-from lumigrid.operators.cells import unpivot, with_centres
+from lumigrid.operators.cells import unpivot
 from lumigrid.operators.events import attach_position, in_box, zero_fill
-from lumigrid.operators.inspection import weighted_histogram2d
 from lumigrid.operators.profiles import fit_profile
 from lumigrid.operators.rings import SLICE_RING
-from lumigrid.operators.sensors import event_sensor_pairs
+from lumigrid.operators.sensors import event_sensor_pairs, locate_sensors, sensor_distance
 from lumigrid.plans.point_spread import (
     common_photon_count,
     psf_cells,
@@ -23,7 +20,7 @@ from lumigrid.plans.point_spread import (
 )
 from lumigrid.plans.production import Production
 from lumigrid.session import materialize
-from lumigrid.settings import LARGE, LARGE_PSF, PSF_UNIT_CELL, Box
+from lumigrid.settings import LARGE_PSF, PSF_UNIT_CELL, Box
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
 
@@ -51,11 +48,12 @@ def box_cut(spark: SparkSession, data_dir: str, box: Box = PSF_UNIT_CELL) -> Dat
 
 def emission_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of PSF emission points in each square mm, which shows how evenly they lie."""
-    plane = Grid.square(Axis.covering(-LARGE.active_radius, LARGE.active_radius, 1))
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     points = production.listing.keep(production.tables["particles"])
-    points = points.selectExpr("initial_x AS x", "initial_y AS y", "1 AS point_count")
-    return with_centres(weighted_histogram2d(points, [], plane, ["point_count"]), plane)
+    # Unlike ``floor``, this stays a double and so holds a stray at any distance.
+    centres = [f"rint(initial_{c}) - int(rint(initial_{c}) > initial_{c}) + 0.5d" for c in "xy"]
+    squares = points.where(is_finite("initial_x") & is_finite("initial_y")).selectExpr(*centres)
+    return squares.toDF("x", "y").groupBy("x", "y").agg(F.count("*").alias("point_count"))
 
 
 def events_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,30 +137,26 @@ def psf_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enclosed.groupBy("slice_no").agg(F.sum("charge").alias("charge"), *radii)
 
 
-def approx_psf(spark: SparkSession, data_dir: str, probes_per_slice: int = 6000) -> DataFrame:
+def approx_psf(spark: SparkSession, data_dir: str, resolution: float = 0.4) -> DataFrame:
     """A PSF with exact charge whose entries cost far less than every event-sensor pair.
 
-    Wide rings hold a sensor for almost any event, so their entries are scaled up from a random
-    choice of probe events, to about 1.5%. Rings that under half of the probes reach are too rare
-    for that and are counted over all events, which takes only the few sensors near those rings.
+    Events within a square of ``resolution`` mm see nearly the same distances, so one of them is
+    measured for all. The cost then follows the area of the source and not its number of events.
+    Rings that under half of a slice's events reach are too sensitive to the position for that, and
+    are counted over all events, which takes only the few sensors near those rings.
     """
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     sipms, distance = production.sipms, LARGE_PSF.distance
     events = psf_events(production, LARGE_PSF)
     events = materialize(events.where(is_finite("initial_x") & is_finite("initial_y")))
 
-    sizes = events.groupBy("slice_no").count()
-    is_probe = F.pmod(F.xxhash64(*EVENT), F.col("count")) < probes_per_slice
-    probes = lookup(events, sizes, "slice_no", at_most=LARGE_PSF.depth.bins).where(is_probe)
-    shares = probes.groupBy("slice_no").agg(
-        F.count("*").alias("probes"), (F.max("count") / F.count("*")).alias("scale")
-    )
-    probed = rings.accumulate_slices(
-        ring_charges(production, events, distance), rings.radial_entries(probes, sipms, distance)
+    chosen = rings.representatives(events, LARGE_PSF.depth, resolution)
+    sums = rings.accumulate_slices(
+        ring_charges(production, events, distance), rings.weighted_entries(chosen, sipms, distance)
     )
-    trusted = (F.col("scale") == 1) | (2 * F.col("event_count") >= F.col("probes"))
-    estimate = F.when(trusted, F.col("entries") * F.col("scale")).alias("estimate")
-    cells = probed.where(F.col("charge") > 0).join(shares, "slice_no", "left")
+    trusted = 2 * F.col("event_count") >= F.col("count")
+    estimate = F.when(trusted, F.col("entries").cast("double")).alias("estimate")
+    cells = sums.where(F.col("charge") > 0).join(events.groupBy("slice_no").count(), "slice_no")
     cells = materialize(cells.select(*SLICE_RING, "charge", estimate))
 
     entries = F.col("estimate")
@@ -194,4 +188,12 @@ def near_sensor_response(
 
 def psf_shape_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak and width that best describe each slice's response near the emission point."""
-    return fit_profile(near_sensor_response(spark, data_dir), "slice_no", _FIT_WIDTHS)
+    production = Production.of(Tables(spark, data_dir), LARGE_PSF)
+    events, sipms = materialize(psf_events(production, LARGE_PSF)), production.sipms
+    responses = (
+        locate_sensors(attach_position(production.charges(sipms), events), sipms)
+        .withColumns({"distance": sensor_distance(), "value": per_photon("charge")})
+        .where(F.col("distance") <= _FIT_RADIUS)
+    )
+    pairs = event_sensor_pairs(events, sipms, _FIT_RADIUS)
+    return fit_profile(pairs, responses, "slice_no", _FIT_WIDTHS)

@@ -14,11 +14,9 @@ FROM particles JOIN run_files USING (file_id) WHERE production = 'large_psf' AND
 """
 
 POINTS_PER_SQUARE_MM = """
-SELECT least(floor(initial_x), 499) + 0.5 AS x, least(floor(initial_y), 499) + 0.5 AS y,
-       count(*) AS point_count
+SELECT floor(initial_x) + 0.5 AS x, floor(initial_y) + 0.5 AS y, count(*) AS point_count
 FROM particles JOIN run_files USING (file_id)
 WHERE production = 'large_psf' AND isfinite(initial_x) AND isfinite(initial_y)
-  AND abs(initial_x) <= 500 AND abs(initial_y) <= 500
 GROUP BY 1, 2
 """
 

@@ -26,7 +26,7 @@ on_all = pytest.mark.parametrize("data_dir", ["small", "odd", "crowded"], indire
 
 @pytest.fixture(scope="module")
 def lattice_dir(tmp_path_factory):
-    """More events in one slice than are probed. A quarter lie on a symmetry line of the SiPMs."""
+    """Many events close together in one slice. A quarter lie on a symmetry line of the SiPMs."""
     rng, data = random.Random(9), ToyData()
     for place in range(31 * 31):
         data.sensor(1000 + place, "SIPM", (15.5 * (place // 31 - 15), 15.5 * (place % 31 - 15)))
@@ -91,13 +91,13 @@ def test_bootstrap_does_not_depend_on_partitioning(spark, odd_dir):
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd", "lattice"], indirect=True)
-def test_quick_psf_has_exact_charge_and_close_entries(spark, data_dir, lattice_dir):
+def test_quick_psf_has_exact_charge_and_close_entries(spark, data_dir, odd_dir):
     sql = f"WITH {point_spread_sql.psf_views('large', 10, 500)} FROM cells WHERE charge > 0"
     both = joined(psf_studies.approx_psf(spark, data_dir), sql, data_dir, ["slice_no", "dist_xy"])
     assert (both.charge == both.charge_exact).all() and (both.approx_entries > 0).all()
     miss = (both.approx_entries - both.entries).abs()
     assert (miss <= 0.05 * both.entries + 3).all()
-    assert miss.any() == (data_dir == lattice_dir)
+    assert miss.any() or data_dir == odd_dir
     np.testing.assert_allclose(both.psf * both.approx_entries, both.psf_exact * both.entries)
 
 
@@ -123,7 +123,7 @@ def test_shape_fit_recovers_a_noiseless_profile(spark):
     distance = np.random.default_rng(0).uniform(0, 50, 3000)
     value = 2e-4 * (1 + (distance / 6.5) ** 2) ** -1.5
     pairs = frame(spark, key=np.ones(3000, "int32"), distance=distance, value=value)
-    fit = fit_profile(pairs, "key", (1.0, 50.0)).first()
+    fit = fit_profile(pairs, pairs, "key", (1.0, 50.0)).first()
     assert (fit.peak, fit.width) == pytest.approx((2e-4, 6.5), rel=1e-6)
     assert fit.rmse < 1e-12
 
@@ -162,6 +162,20 @@ def test_position_model_locates_every_held_out_event(spark, data_dir, small_dir)
         assert miss.median() < 0.2 * baseline.median()
 
 
+def test_positions_come_from_the_catalogued_pmts_and_are_finer_than_a_cell(spark, tmp_path):
+    rng, data = np.random.default_rng(0), ToyData()
+    corners = dict(enumerate([(-300, -300), (-300, 300), (300, -300), (300, 300), (0, 0)], 100))
+    for sensor_id in corners:
+        data.sensor(sensor_id)
+    data.run(1, "large_s2")
+    for event_id, (x, y) in enumerate(rng.uniform(-300, 300, (3000, 2)).tolist()):
+        light = {i: 1e6 * np.exp((x * a + y * b) / 2e5) for i, (a, b) in corners.items()}
+        data.event(1, event_id, (x, y, 0.0), [(i, int(charge)) for i, charge in light.items()])
+    found = models.position_model(spark, data.write(tmp_path)).toPandas()
+    miss = np.hypot(found.predicted_x - found.initial_x, found.predicted_y - found.initial_y)
+    assert len(found) == 600 and miss.median() < 2
+
+
 def test_held_out_light_never_reaches_the_response_model(spark, tmp_path):
     data = ToyData()
     data.sensor(0)

@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lumigrid import distribution
-from lumigrid.operators import matching, sensors
+from lumigrid.operators import id_ranges, matching, runs, sensors
+from lumigrid.plans import anomalies, intake, psf_studies, reading_audits
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.point_spread import ring_sums
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE_PSF, LARGE_S2
 from lumigrid.sources.tables import Tables
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, frame, run_sql
 from tests.test_against_sql import JOBS_WITH_SQL
 
 SQL_BY_NAME = {job.__name__: (job, sql) for job, sql in JOBS_WITH_SQL}
@@ -27,6 +29,7 @@ JOBS_WITH_A_LARGE_PATH = {
     "best_matching_cell",
     "charge_accounting",
     "error_table_s1",
+    "event_range_overlaps",
     "interpolated_lookup",
     "merged_light_table_s2",
     "point_spread_function",
@@ -39,6 +42,7 @@ JOBS_WITH_A_LARGE_PATH = {
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runs, "MAX_FETCHED_FILES", 1)
     monkeypatch.setattr(sensors, "MAX_LOCAL_SENSORS", 1)
     monkeypatch.setattr(sensors, "MAX_INLINE_SENSORS", 1)
     monkeypatch.setattr(matching, "MAX_ROWS_PER_PART", 8)
@@ -58,10 +62,27 @@ def scan_of(plan, table):
     return scan
 
 
+def steps_before_shuffle(rows, table):
+    """For each scan of a table, the operators that its rows pass before they are first shuffled."""
+
+    def paths(node, above):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            if f"/{table}.parquet" in node.relation().location().rootPaths().toString():
+                yield above
+        passed = "" if name == "Exchange" else f"{name} {above}"
+        for place in range(node.children().size()):
+            yield from paths(node.children().apply(place), passed)
+
+    found = list(paths(rows._jdf.queryExecution().executedPlan().initialPlan(), ""))
+    assert found
+    return found
+
+
 def test_a_light_table_reads_only_what_it_needs_and_stays_in_the_jvm(spark, tiny_dir, plan_of):
     plan = plan_of(table_statistics(Tables(spark, tiny_dir), LARGE_S2))
     readings, particles = scan_of(plan, "sns_response"), scan_of(plan, "particles")
-    assert "LessThanOrEqual(sensor_id,35)" in readings and "GreaterThanOrEqual(file_id" in readings
+    assert "LessThanOrEqual(sensor_id,35)" in readings and "In(file_id" in readings
     assert "time_bin" not in readings
     assert "LessThanOrEqual(initial_x,500.0)" in particles and "initial_z" not in particles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
@@ -72,10 +93,75 @@ def test_a_psf_shuffles_neither_pairs_nor_readings(spark, tiny_dir, plan_of):
     assert not re.search(r"hashpartitioning\(.*sensor_id|SortMergeJoin|Cartesian|NestedLoop", plan)
 
 
-def test_large_sides_are_never_broadcast(spark, tiny_dir, plan_of, nothing_is_small):
+def test_a_long_listing_is_broadcast_only_as_a_filter(spark, tiny_dir, plan_of, nothing_is_small):
     tables = Tables(spark, tiny_dir)
-    assert "Broadcast" not in plan_of(table_statistics(tables, LARGE_S2))
-    assert "Broadcast" not in plan_of(ring_sums(Production.of(tables, LARGE_PSF), LARGE_PSF))
+    psf = ring_sums(Production.of(tables, LARGE_PSF), LARGE_PSF)
+    for rows in (table_statistics(tables, LARGE_S2), psf):
+        sent = re.findall(r"\) BroadcastExchange\nInput.*", plan_of(rows))
+        assert sent and all("bloom_bits" in columns for columns in sent)
+        assert all("BroadcastHashJoin" in s for s in steps_before_shuffle(rows, "sns_response"))
+
+
+def test_a_long_listing_drops_nearly_all_other_runs_without_a_shuffle(spark, nothing_is_small):
+    rows = spark.range(-20_000, 20_000).toDF("file_id")
+    kept = runs.FileSet(rows.where("file_id % 5 = 0")).prefilter(rows)
+    listed, others = kept.agg(F.expr("count_if(file_id % 5 = 0)"), F.count("*") - 8000).first()
+    assert listed == 8000 and others < 320
+
+
+def test_audits_sum_readings_before_they_meet_a_long_listing(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+
+    def audits():
+        events = anomalies.measure_events(tables, runs.FileSet(tables["run_files"]))
+        sketches = reading_audits.weekly_sketches(tables)
+        return events, sketches.withColumn("events", F.hll_sketch_estimate("events"))
+
+    expected = audits()
+    monkeypatch.setattr(runs.FileSet, "size", distribution.MAX_BROADCAST_ROWS + 1)
+    for rows, same in zip(audits(), expected):
+        assert all("Aggregate" in steps for steps in steps_before_shuffle(rows, "sns_response"))
+        assert_same_rows(rows, same)
+
+
+def test_an_ingest_shuffles_readings_at_most_once(spark, odd_dir, plan_of, request):
+    tables = Tables(spark, odd_dir)
+    listed = tables["run_files"].selectExpr("file_id", "production", "1 AS nphotons")
+
+    def checked(name="sns_response"):
+        rows = intake.with_status(name, tables[name], listed, tables["particles"])
+        return rows, len(re.findall(r"\) Exchange\nInput.*time_bin", plan_of(rows)))
+
+    expected, shuffles = checked()
+    assert shuffles == 0
+    request.getfixturevalue("nothing_is_small")
+    rows, shuffles = checked()
+    assert shuffles == 1
+    assert_same_rows(rows, expected)
+
+
+def test_a_straggler_does_not_widen_a_scan_to_the_runs_in_between(spark, tiny_dir, plan_of):
+    delivery = runs.FileSet(frame(spark, file_id=[3, *range(9000, 9100)]))
+    scan = scan_of(plan_of(delivery.keep(Tables(spark, tiny_dir)["sns_response"])), "sns_response")
+    assert "GreaterThanOrEqual(file_id,9000)" in scan and "EqualTo(file_id,3)" in scan
+
+
+def test_the_brightest_events_are_fetched_by_their_runs(spark, tiny_dir, plan_of):
+    plan = plan_of(reading_audits.brightest_event_response(spark, tiny_dir))
+    assert "In(file_id" in scan_of(plan, "sns_response")
+
+
+def test_a_shape_fit_shuffles_no_pairs(spark, tiny_dir, plan_of):
+    plan = plan_of(psf_studies.psf_shape_fit(spark, tiny_dir))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("distance" in columns for columns in shuffled)
+
+
+def test_the_pairs_of_many_equal_ranges_are_made_by_several_tasks(spark):
+    equal = frame(spark, first_id=[0] * 400, last_id=[63] * 400, id=range(400), kind=["p"] * 400)
+    pairs = id_ranges.overlapping_ranges(equal, "kind")
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 * 399 // 2 and max(per_task) < sum(per_task) / 2
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of):
