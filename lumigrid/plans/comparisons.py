@@ -104,7 +104,7 @@ def gain_fit(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFr
 
 
 def _light_by_run(tables: Tables) -> DataFrame:
-    """Per run, arrays with each PMT's ``observed`` light and the ``released`` table's for it."""
+    """Per run with a usable sample: each PMT's ``observed`` light and the ``released`` table's."""
     production, grid = Production.of(tables, LARGE_S2), LARGE_S2_GRID
     values = F.array(*map(finite_or_zero, sensor_columns(LARGE).values())).alias("old")
     old = tables["old_light_table"].where(grid.is_centre()).select(grid.cell(), values)
@@ -123,6 +123,7 @@ def _light_by_run(tables: Tables) -> DataFrame:
             per_pmt("charges[{i}] / nphotons").alias("observed"),
             per_pmt("old[{i}]").alias("released"),
         )
+        .where(F.array_max("observed") > 0)
     )
 
 
