@@ -3,16 +3,20 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lumigrid import plans
-from lumigrid.plans import conversion, release
+from lumigrid.configuration import parse_settings, product_settings, read_settings
+from lumigrid.plans import conversion, release, stored_products
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.session import open_session
 from lumigrid.settings import PRODUCTS
@@ -52,13 +56,42 @@ def _list_jobs(args: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    """A job's optional parameters from ``name=value``. A value is JSON, or else plain text."""
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    defaults.pop("output_dir", None)
+    options = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{name!r} is not among this job's parameters: {list(defaults)}")
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = text
+        if name == "settings":
+            value = parse_settings(value)
+        elif is_dataclass(defaults[name]):
+            value = replace(defaults[name], **value)
+        options[name] = value
+    return options
+
+
+def _tables(args: argparse.Namespace) -> Tables:
+    tables = Tables(open_session(), args.input)
+    if args.warehouse:
+        return RunWarehouse(tables.spark, args.warehouse).as_tables(tables)
+    return tables
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one batch job and show the start of its result."""
-    job, spark = batch_jobs()[args.job], open_session()
+    job = batch_jobs()[args.job]
+    options, spark = _options(job, args.set), open_session()
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, args.input, output_dir=args.output)
+        result = job(spark, args.input, output_dir=args.output, **options)
     else:
-        result = job(spark, args.input)
+        result = job(spark, args.input, **options)
         if args.output:
             folder = VersionedFolder(spark, f"{args.output}/{args.job}")
             folder.commit({"table": result})
@@ -67,19 +100,41 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _build(args: argparse.Namespace) -> int:
-    """Build the products that are missing or out of date. Exits with 1 if one is refused."""
-    chosen = [
-        (detector, signal)
+    """Build a release, or the rest of a stopped one. Exits with 1 if a product is refused."""
+    if args.settings and (args.detector or args.signal):
+        raise ValueError("a settings file names its own detectors and signals")
+    standard = [
+        product_settings(detector, signal)
         for detector, signal in (PRODUCTS if args.detector or args.signal else release.RELEASE)
         if args.detector in (None, detector) and args.signal in (None, signal)
     ]
-    tables = Tables(open_session(), args.input)
-    if args.warehouse:
-        tables = RunWarehouse(tables.spark, args.warehouse).as_tables(tables)
-    configs = release.build_release(tables, args.output, chosen, args.rebuild)
-    published = configs.select("product", "table_rows").distinct().orderBy("product")
-    published.show(truncate=False)
-    return 0 if published.count() == len(chosen) else 1
+    chosen = read_settings(args.settings) if args.settings else standard
+    tables = _tables(args)
+    published = release.build_release(tables, args.output, chosen, args.restart)
+    summary = release.release_summary(tables.spark, args.output, published)
+    summary.select("product", "table_rows").distinct().orderBy("product").show(truncate=False)
+    return 0 if published == chosen else 1
+
+
+def _check(args: argparse.Namespace) -> None:
+    """Show the range and the missing values of each column of a published product."""
+    profile = stored_products.check_product(open_session(), args.product, args.member)
+    profile.orderBy("column_name").show(_SHOWN_ROWS)
+
+
+def _compare(args: argparse.Namespace) -> None:
+    """Show how each column changed between two published products."""
+    changes = stored_products.compare_products(open_session(), args.old, args.new, args.member)
+    changes.orderBy("column_name").show(_SHOWN_ROWS)
+
+
+def _maps(args: argparse.Namespace) -> None:
+    """Show a published light table by PMT and cell, with each PMT's position."""
+    catalogue = Tables(open_session(), args.input)["sensors"]
+    maps = stored_products.product_maps(catalogue, args.product, args.pmt, args.height)
+    if args.output:
+        VersionedFolder(catalogue.sparkSession, args.output).commit({"table": maps})
+    maps.show(_SHOWN_ROWS)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -94,9 +149,9 @@ def _ingest(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Fold the deliveries that wait in a folder into a stored table."""
     follow, table = STREAMS[args.stream]
-    tables = Tables(open_session(), args.input)
+    options, tables = _options(follow, args.set), _tables(args)
     stream = read_deliveries(tables.spark, args.inbox, table, args.files_per_delivery)
-    follow(stream, tables, args.output).show(_SHOWN_ROWS)
+    follow(stream, tables, args.output, **options).show(_SHOWN_ROWS)
 
 
 def _convert(args: argparse.Namespace) -> None:
@@ -133,8 +188,17 @@ def _parser() -> argparse.ArgumentParser:
     build = on_tables("build", _build)
     build.add_argument("--detector", choices=sorted({detector for detector, _ in PRODUCTS}))
     build.add_argument("--signal", choices=sorted({signal for _, signal in PRODUCTS}))
-    build.add_argument("--warehouse", help="take the run tables from this output of ingest")
-    build.add_argument("--rebuild", action="store_true", help="also build what is up to date")
+    build.add_argument("--settings", help="a JSON file that describes the products to build")
+    build.add_argument("--restart", action="store_true", help="keep nothing of a stopped build")
+
+    check, compare = command("check", _check), command("compare", _compare)
+    check.add_argument("product", help="the product's folder")
+    compare.add_argument("old", help="the earlier product's folder")
+    compare.add_argument("new", help="the later product's folder")
+    maps = on_tables("maps", _maps, stores=False)
+    maps.add_argument("product", help="the product's folder")
+    maps.add_argument("--pmt", type=int, help="default: all")
+    maps.add_argument("--height", type=float, help="default: all layers")
 
     ingest = on_tables("ingest", _ingest)
     ingest.add_argument("sources", nargs="+", help="folders with one subfolder per run table")
@@ -144,6 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--inbox", required=True, help="the folder in which deliveries appear")
     follow.add_argument("--files-per-delivery", type=int, help="default: all that are waiting")
 
+    for added in (check, compare):
+        added.add_argument("--member", default="table", help="table or error")
+    for added in (build, follow):
+        added.add_argument("--warehouse", help="take the run tables from this output of ingest")
+    for added in (run, follow):
+        added.add_argument(
+            "--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter"
+        )
+
     on_tables("convert", _convert)
     export = command("export", _export)
     export.add_argument("product", help="the product's folder")

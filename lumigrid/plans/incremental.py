@@ -1,15 +1,19 @@
 """A light table that grows week by week, without reading a run twice."""
 
 import logging
-import math
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumigrid.functions.dates import week_start
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
-from lumigrid.operators.moments import MOMENTS, finalize_moments, mean_light, partial_moments
+from lumigrid.operators.moments import (
+    MOMENTS,
+    finalize_moments,
+    mean_light,
+    merge_moments,
+    partial_moments,
+)
 from lumigrid.plans.production import Production, require_basis, table_samples
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE_S2, LightTableSettings
@@ -18,15 +22,13 @@ from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# A longer backlog is caught up in the first load, which records each of its weeks all the same.
-MAX_LOADS_PER_CALL = 8
-
 
 class RunningTable:
     """Running sums per PMT and cell, the files they hold, and what each load changed.
 
-    A load commits its ``files`` and the new ``sums`` as one version, so a file is in both or in
-    neither. In ``sums``, the cells that the load changed have a ``week_start`` and ``added``.
+    A load takes the waiting files of one week. It commits its ``files``, its ``gains`` and the new
+    ``sums`` as one version, so a file is in all of them or in none. A file that turns up late is a
+    load of its own week, which the history then shows as if it had been on time.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: LightTableSettings) -> None:
@@ -35,65 +37,43 @@ class RunningTable:
         self._basis = require_basis(self._folder, settings)
 
     def waiting_files(self, tables: Tables) -> DataFrame:
-        """The listed files that are not loaded yet, with the ``week_start`` they count for.
-
-        History is never rewritten: a file that turns up after a later week was loaded joins that.
-        """
+        """The listed files that are not loaded yet, with the ``week_start`` of their arrival."""
         files = Production.of(tables, self._settings).listing.files
-        last_week = F.date_from_unix_date(F.lit(self._folder.notes().get("last_week")))
         if self._folder.versions():
             files = files.join(self._folder.read_all("files"), "file_id", "left_anti")
-        week = F.greatest(week_start(F.col("arrived_at")), last_week)
-        return files.withColumn("week_start", week)
+        return files.withColumn("week_start", week_start(F.col("arrived_at")))
 
     def update(self, tables: Tables) -> None:
-        """Load the waiting files week by week. Their readings are scanned once for all weeks."""
-        files = materialize(self.waiting_files(tables))
-        weeks = files.select(F.unix_date("week_start").alias("day")).distinct()
-        last_days = sorted(row.day for row in weeks.orderBy(F.desc("day")).take(MAX_LOADS_PER_CALL))
-        if not last_days and self._folder.versions():
-            return
-        production = Production.of(tables.replace(run_files=files), self._settings)
-        samples = production.listing.label(table_samples(production, self._settings), "week_start")
-        gains = materialize(partial_moments(samples, ["week_start", *SENSOR_CELL]))
-
-        day = F.unix_date("week_start")
-        for done, last in pairwise([-math.inf, *(last_days or [None])]):
-            due = (day > done) & (day <= last)
-            members = {
-                "files": files.where(due).select("file_id", "week_start"),
-                "sums": self._after(gains.where(due)),
-            }
-            self._folder.commit(members, last_week=last, basis=self._basis)
-        log.info("loaded %d files in %d steps", production.listing.size, len(last_days))
+        """Load the waiting files week by week. Each week is committed before the next is read."""
+        files, day = materialize(self.waiting_files(tables)), F.unix_date("week_start")
+        mondays = sorted(row[0] for row in files.select(day).distinct().collect())
+        if not mondays and not self._folder.versions():
+            mondays = [0]
+        for monday in mondays:
+            self._load(tables.replace(run_files=files.where(day == monday)), monday)
 
     def current(self) -> DataFrame:
         """The sums, mean and spread of every PMT and cell so far."""
-        return with_centres(finalize_moments(self._totals()), self._settings.table_grid)
+        return with_centres(finalize_moments(self._folder.read("sums")), self._settings.table_grid)
 
     def history(self) -> DataFrame:
         """For each week, the cells that gained samples and their totals at its end."""
-        changes = self._folder.read_all("sums").where(F.col("added").isNotNull())
-        weeks = changes.groupBy("week_start", *SENSOR_CELL).agg(
-            F.sum("added").alias("added"),
-            F.max("n").alias("n"),
-            F.max_by("sum_q", "n").alias("sum_q"),
-        )
+        gains = merge_moments(self._folder.read_all("gains"), ["week_start", *SENSOR_CELL])
+        so_far = Window.partitionBy(SENSOR_CELL).orderBy("week_start")
+        totals = [F.sum(name).over(so_far).alias(name) for name in ("n", "sum_q")]
+        weeks = gains.select("week_start", *SENSOR_CELL, F.col("n").alias("added"), *totals)
         weeks = weeks.select("*", mean_light()).drop("sum_q")
         return with_centres(weeks, self._settings.table_grid)
 
-    def _totals(self) -> DataFrame:
-        return self._folder.read("sums").where("is_latest").select(*SENSOR_CELL, *MOMENTS)
-
-    def _after(self, gains: DataFrame) -> DataFrame:
-        """The totals after each week's gain, and the stored totals of the cells without one."""
-        rows = gains.withColumn("added", F.col("n"))
-        if self._folder.versions():
-            rows = rows.unionByName(self._totals(), allowMissingColumns=True)
-        so_far = Window.partitionBy(SENSOR_CELL).orderBy(F.asc_nulls_first("week_start"))
-        totals = {name: F.sum(name).over(so_far) for name in MOMENTS}
-        rows = rows.withColumns({**totals, "is_latest": F.lead("n").over(so_far).isNull()})
-        return rows.where(F.col("is_latest") | F.col("added").isNotNull())
+    def _load(self, tables: Tables, monday: int) -> None:
+        production, draft = Production.of(tables, self._settings), self._folder.draft()
+        gains = partial_moments(table_samples(production, self._settings), SENSOR_CELL)
+        draft.write("gains", gains.withColumn("week_start", F.date_from_unix_date(F.lit(monday))))
+        sums = self._folder.with_latest("sums", draft.read("gains").select(*SENSOR_CELL, *MOMENTS))
+        files = production.listing.files.select("file_id", "week_start")
+        draft.write_all({"sums": merge_moments(sums, SENSOR_CELL), "files": files})
+        draft.commit(basis=self._basis)
+        log.info("loaded a week of %d files", production.listing.size)
 
 
 def incremental_light_table(

@@ -39,6 +39,7 @@ def publish_light_table(production: Production, settings: LightTableSettings, pa
         config=settings.config,
         reports={"skipped": production.skipped_files()},
         origin=origin(production, settings),
+        axes=settings.table_grid.axes,
     )
     write_product(production.tables.spark, path, product)
 

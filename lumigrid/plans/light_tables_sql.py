@@ -3,7 +3,8 @@
 from lumigrid.plans.shared_sql import LARGE_S1, LARGE_S2, SMALL_S1, SMALL_S2, SPREAD, pmt_columns
 
 
-def _table(views: str, index: str, statistic: str, pmts: int) -> str:
+def wide_table(views: str, index: str, statistic: str, pmts: int) -> str:
+    """One statistic of the view ``samples``, with a column per PMT and their total."""
     return f"""
 WITH {views},
 entries AS (SELECT sensor_id, {index}, {statistic} AS v FROM samples GROUP BY sensor_id, {index})
@@ -12,11 +13,11 @@ FROM entries WHERE v IS NOT NULL AND sensor_id BETWEEN 0 AND {pmts - 1} GROUP BY
 """
 
 
-LARGE_S1_MEANS = _table(LARGE_S1, "x, y, z", "avg(light)", 36)
-LARGE_S2_MEANS = _table(LARGE_S2, "x, y", "avg(light)", 36)
-LARGE_S1_SPREADS = _table(LARGE_S1, "x, y, z", SPREAD, 36)
-LARGE_S2_SPREADS = _table(LARGE_S2, "x, y", SPREAD, 36)
-SMALL_S1_MEANS = _table(SMALL_S1, "x, y, z", "avg(light)", 12)
-SMALL_S2_MEANS = _table(SMALL_S2, "x, y", "avg(light)", 12)
-SMALL_S1_SPREADS = _table(SMALL_S1, "x, y, z", SPREAD, 12)
-SMALL_S2_SPREADS = _table(SMALL_S2, "x, y", SPREAD, 12)
+LARGE_S1_MEANS = wide_table(LARGE_S1, "x, y, z", "avg(light)", 36)
+LARGE_S2_MEANS = wide_table(LARGE_S2, "x, y", "avg(light)", 36)
+LARGE_S1_SPREADS = wide_table(LARGE_S1, "x, y, z", SPREAD, 36)
+LARGE_S2_SPREADS = wide_table(LARGE_S2, "x, y", SPREAD, 36)
+SMALL_S1_MEANS = wide_table(SMALL_S1, "x, y, z", "avg(light)", 12)
+SMALL_S2_MEANS = wide_table(SMALL_S2, "x, y", "avg(light)", 12)
+SMALL_S1_SPREADS = wide_table(SMALL_S1, "x, y, z", SPREAD, 12)
+SMALL_S2_SPREADS = wide_table(SMALL_S2, "x, y", SPREAD, 12)

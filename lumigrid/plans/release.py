@@ -1,18 +1,20 @@
 """Building a release: all products from their settings, with a record of how they were made."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.configuration import Settings, parse_settings, product_settings
 from lumigrid.operators.runs import FileSet, first_files, union_tables
 from lumigrid.plans.light_tables import publish_light_table
 from lumigrid.plans.point_spread import publish_psf
 from lumigrid.plans.production import Production, origin
 from lumigrid.session import concurrently, materialize, new_folder
-from lumigrid.settings import PRODUCTS, LightTableSettings, PsfSettings
-from lumigrid.sources.products import product_origin, read_product
+from lumigrid.settings import PsfSettings
+from lumigrid.sources.products import product_coordinates, product_origin, read_product
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import VersionedFolder
 
@@ -21,21 +23,22 @@ log = logging.getLogger(__name__)
 # The detectors and signals of a standard release.
 RELEASE = (("large", "S1"), ("large", "S2"), ("small", "S1"), ("small", "S2"), ("large", "PSF"))
 
-_SUMMARY = "product string, parameter string, param_value string, table_rows bigint"
-
+# Coarse versions of two products, which need far fewer events to be complete.
+COARSE_PRODUCTS = (
+    {
+        "detector": "large",
+        "signal": "S1",
+        "axes": {"x": [-500, 500, 80], "y": [-500, 500, 80], "z": [0, 1190, 100]},
+    },
+    {"detector": "large", "signal": "PSF", "axes": {"distance": [0, 500, 5], "depth": [0, 10, 2]}},
+)
 
-def product_settings(detector: str, signal: str) -> LightTableSettings | PsfSettings:
-    """The settings of a detector's S1 table, S2 table or PSF."""
-    if (detector, signal) not in PRODUCTS:
-        known = ", ".join(" ".join(product) for product in PRODUCTS)
-        raise ValueError(f"there is no product for {detector} {signal}; choose from: {known}")
-    return PRODUCTS[detector, signal]
+_SUMMARY = "product string, parameter string, param_value string, table_rows bigint"
+_VALUES = "member string, x double, y double, z double, column_name string, cell_value double"
 
 
-def build_product(
-    tables: Tables, settings: LightTableSettings | PsfSettings, path: str, rebuild: bool = False
-) -> bool:
-    """Publish a product, unless it is there already from the same runs and settings.
+def build_product(tables: Tables, settings: Settings, path: str, rebuild: bool = True) -> bool:
+    """Publish a product; without ``rebuild``, only if it is not there from these runs and settings.
 
     Returns whether it is now published and up to date, which is false only if it was refused.
     """
@@ -50,16 +53,36 @@ def build_product(
 
 
 def build_release(
-    tables: Tables, output_dir: str, products: Sequence[tuple[str, str]], rebuild: bool = False
-) -> DataFrame:
-    """Build products side by side, and return the config and size of each that is published."""
-    spark = tables.spark
-    chosen = [product_settings(detector, signal) for detector, signal in dict.fromkeys(products)]
-
-    def build(settings: LightTableSettings | PsfSettings) -> DataFrame | None:
-        path = f"{output_dir}/{settings.product}"
-        if not build_product(tables, settings, path, rebuild):
-            return None
+    tables: Tables, output_dir: str, products: Sequence[Settings], restart: bool = False
+) -> list[Settings]:
+    """Build products side by side, and return those that were not refused.
+
+    The release records when it begins and when it has finished. After a stop, the next call keeps
+    the products that were published in between, unless told to ``restart``. After a finished
+    release it builds them all again, since any row of the runs may have changed.
+    """
+    spark, paths = tables.spark, {one.product: f"{output_dir}/{one.product}" for one in products}
+    if len(paths) < len(products):
+        raise ValueError("each product of a release needs a name of its own")
+    latest = {name: VersionedFolder(spark, path).versions()[-1:] for name, path in paths.items()}
+    record = VersionedFolder(spark, f"{output_dir}/_release")
+    begun_at = latest | ({} if restart else record.notes().get("begun_at", {}))
+    record.commit({}, begun_at=begun_at)
+
+    def build(settings: Settings) -> bool:
+        name = settings.product
+        return build_product(tables, settings, paths[name], rebuild=latest[name] == begun_at[name])
+
+    published = concurrently(spark, build, products)
+    record.commit({})
+    return [settings for settings, is_published in zip(products, published) if is_published]
+
+
+def release_summary(spark: SparkSession, folder: str, products: Sequence[Settings]) -> DataFrame:
+    """The config of each published product, with the number of rows of its table."""
+
+    def summary(settings: Settings) -> DataFrame:
+        path = f"{folder}/{settings.product}"
         return read_product(spark, path, "config").select(
             F.lit(settings.product).alias("product"),
             "parameter",
@@ -67,8 +90,7 @@ def build_release(
             F.lit(read_product(spark, path).count()).cast("long").alias("table_rows"),
         )
 
-    published = [summary for summary in concurrently(spark, build, chosen) if summary is not None]
-    return union_tables(published) if published else spark.createDataFrame([], _SUMMARY)
+    return union_tables(map(summary, products)) if products else spark.createDataFrame([], _SUMMARY)
 
 
 def build_products(
@@ -78,7 +100,37 @@ def build_products(
     products: Sequence[tuple[str, str]] = RELEASE,
 ) -> DataFrame:
     """Build the products of these detectors and signals, resuming a build that was stopped."""
-    return build_release(Tables(spark, data_dir), output_dir or new_folder(spark), products)
+    chosen = [product_settings(*product) for product in dict.fromkeys(map(tuple, products))]
+    folder = output_dir or new_folder(spark)
+    return release_summary(spark, folder, build_release(Tables(spark, data_dir), folder, chosen))
+
+
+def _published_values(spark: SparkSession, path: str, member: str, label: str) -> DataFrame:
+    keys, table = product_coordinates(spark, path), VersionedFolder(spark, path).read(member)
+    values = table.unpivot(keys, None, "column_name", "cell_value").where("cell_value IS NOT NULL")
+    point = [*map(F.col, keys), F.lit(0.0), F.lit(0.0)]
+    coordinates = [value.alias(name) for name, value in zip("xyz", point)]
+    return values.select(F.lit(label).alias("member"), *coordinates, "column_name", "cell_value")
+
+
+def build_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    products: Sequence[Mapping[str, Any]] = COARSE_PRODUCTS,
+) -> DataFrame:
+    """Publish products on any binning, and return each of their values as a row.
+
+    ``products`` holds descriptions for ``parse_settings``. A PSF's distance is given as ``x``.
+    """
+    chosen, folder = list(map(parse_settings, products)), output_dir or new_folder(spark)
+    values = []
+    for settings in build_release(Tables(spark, data_dir), folder, chosen):
+        path, is_psf = f"{folder}/{settings.product}", isinstance(settings, PsfSettings)
+        values.append(_published_values(spark, path, "table", "psf" if is_psf else "light"))
+        if not is_psf and settings.with_errors:
+            values.append(_published_values(spark, path, "error", "error"))
+    return union_tables(values) if values else spark.createDataFrame([], _VALUES)
 
 
 def copy_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

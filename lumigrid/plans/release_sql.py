@@ -1,6 +1,7 @@
 """What the release jobs return, in DuckDB SQL."""
 
 from lumigrid.plans import light_tables_sql, point_spread_sql
+from lumigrid.plans.shared_sql import SPREAD, labels, samples
 
 PUBLISHED_CONFIGS = f"""
 WITH light_tables(product, detector, signal, table_rows) AS (
@@ -41,3 +42,28 @@ WITH first_runs AS (
 SELECT production, file_id, file_path, param_key, param_value
 FROM first_runs JOIN run_config USING (file_id)
 """
+
+_COARSE_S1 = samples("large_s1", "large", labels((-500, 80, 13), (0, 100, 12)))
+
+
+def _coarse_values(member: str, statistic: str) -> str:
+    return f"""
+SELECT '{member}' AS member, * FROM (
+    UNPIVOT ({light_tables_sql.wide_table(_COARSE_S1, "x, y, z", statistic, 36)})
+    ON COLUMNS('pmt_.*') INTO NAME column_name VALUE cell_value
+)"""
+
+
+COARSE_VALUES = f"""
+{_coarse_values("light", "avg(light)")} UNION ALL {_coarse_values("error", SPREAD)}
+UNION ALL (
+    WITH {point_spread_sql.psf_views("large", 10, 500)},
+    coarse AS (
+        SELECT floor(dist_xy / 5) * 5 AS x, 'z_m' || ((slice_no + 1) // 2 * 2) AS column_name,
+               sum(charge) / sum(entries) / (SELECT n FROM common) AS cell_value
+        FROM sums GROUP BY 1, 2
+    )
+    SELECT 'psf', x, 0, 0, column_name, cell_value FROM coarse
+    WHERE (SELECT count(cell_value) FROM coarse) = 500
+)
+"""

@@ -34,13 +34,13 @@ def cell_distinct_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_slice(
-    spark: SparkSession, data_dir: str, sensor_id: int = 4, height: float = 170.0
+    spark: SparkSession, data_dir: str, sensor_id: int = 4, height: float | None = 170.0
 ) -> DataFrame:
-    """One PMT's large S1 map in the layer that holds ``height``, with the PMT's position."""
+    """One PMT's large S1 map and position, in the layer that holds ``height`` or in all."""
     grid = LARGE_S1.grid
     production = Production.of(Tables(spark, data_dir), LARGE_S1)
     pmt = SensorSet(production.pmts.table.where(F.col("sensor_id") == sensor_id))
-    in_layer = grid.z.index("initial_z") == grid.z.index(f"{height}d")
+    in_layer = None if height is None else grid.z.index("initial_z") == grid.z.index(f"{height}d")
     samples = production.pmt_light(production.event_cells(grid, in_layer), pmt)
     cells = locate_sensors(cell_statistics(samples), pmt)
     return cells.select(*grid.centres(), "mean_light", "sensor_x", "sensor_y")

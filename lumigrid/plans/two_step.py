@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import split_by_id
-from lumigrid.operators.cells import densify, pivot_sensors, with_centres, with_total
-from lumigrid.operators.moments import finalize_moments, merge_moments, partial_moments
-from lumigrid.operators.runs import union_tables
+from lumigrid.operators.cells import SENSOR_CELL, densify, pivot_sensors, with_centres, with_total
+from lumigrid.operators.moments import finalize_moments, mean_light, merge_moments, partial_moments
+from lumigrid.operators.runs import FileSet, union_tables
 from lumigrid.plans.production import Production, require_basis
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import TWO_STEP_S1, TWO_STEP_S2, LightTableSettings
@@ -43,16 +43,34 @@ class RunMoments:
         self._basis = require_basis(self._store.folder, settings)
 
     def update(self, tables: Tables, redo: Sequence[int] = ()) -> None:
-        """Reduce the listed runs that are not stored yet, and again those in ``redo``."""
-        waiting = Production.of(tables, self._settings).listing.files
-        if not self._store.is_empty():
-            done = self._store.entries().where(~F.col("file_id").isin(list(redo)))
-            waiting = materialize(waiting.join(done, "file_id", "left_anti"))
-            if waiting.isEmpty():
-                return
-        portions = math.ceil(waiting.count() / FILES_PER_COMMIT)
-        for files in split_by_id(waiting, "file_id", portions):
-            self._add(Production.of(tables.replace(run_files=files), self._settings))
+        """Make the store that of the listed runs, reducing as few of them as possible.
+
+        Those are the runs in ``redo``, the ones not stored yet, and the ones whose photon count has
+        arrived or changed. Stored runs that are no longer listed are withdrawn.
+        """
+        production = Production.of(tables, self._settings)
+        if self._store.is_empty():
+            self._reduce(production)
+            return
+        files, stored = production.listing.files, self._runs()
+        wanted = self._entries(production)
+        changed = wanted.subtract(stored.where(~F.col("file_id").isin(list(redo))))
+        self.repair(tables, changed, stored.join(files, "file_id", "left_anti"))
+
+    def repair(self, tables: Tables, redo: DataFrame, withdraw: DataFrame) -> None:
+        """Replace the sums of some listed runs and remove those of others, given by ``file_id``.
+
+        No other run is read. A run that is in both tables is withdrawn.
+        """
+        leaving = materialize(self._runs().join(withdraw, "file_id", "left_semi"))
+        again = tables["run_files"].join(redo, "file_id", "left_semi")
+        again = materialize(again.join(withdraw, "file_id", "left_anti"))
+        if not leaving.isEmpty():
+            blank = {name: F.lit(None).cast(kind) for name, kind in leaving.dtypes[1:]}
+            self._put(leaving.withColumns(blank), self.read().limit(0))
+        production = Production.of(tables.replace(run_files=again), self._settings)
+        if production.listing.size:
+            self._reduce(production)
 
     def read(self) -> DataFrame:
         """The sums of every run, labelled by the centres of their voxels."""
@@ -60,20 +78,36 @@ class RunMoments:
 
     def skipped_files(self) -> DataFrame:
         """The runs that were seen but have no sums, for lack of a photon count."""
-        return self._store.entries().where(F.col("nphotons").isNull()).drop("nphotons")
+        return self._runs().where(F.col("nphotons").isNull()).select("file_id", "file_path")
+
+    def _runs(self) -> DataFrame:
+        """The entries of the stored runs. That of a withdrawn run is blank."""
+        return self._store.entries().where("is_listed")
+
+    @staticmethod
+    def _entries(production: Production) -> DataFrame:
+        files = production.listing.files.select("file_id", "file_path")
+        return files.join(production.runs, "file_id", "left").withColumn("is_listed", F.lit(True))
+
+    def _reduce(self, production: Production) -> None:
+        listing, tables = production.listing, production.tables
+        if listing.size <= FILES_PER_COMMIT:
+            self._add(production)
+            return
+        portions = math.ceil(listing.size / FILES_PER_COMMIT)
+        for files in split_by_id(listing.files, "file_id", portions):
+            self._add(Production.of(tables.replace(run_files=files), self._settings))
 
     def _add(self, production: Production) -> None:
-        grid, spark = self._settings.grid, production.tables.spark
+        grid = self._settings.grid
         moments = partial_moments(production.samples(grid), ["file_id", "sensor_id", "cell"])
-        files = production.listing.files.select("file_id", "file_path")
-        self._store.put(
-            entries=files.join(production.runs, "file_id", "left"),
-            rows=with_centres(moments, grid),
-            beside={"config": product_config(spark, self._settings.config)},
-            basis=self._basis,
-        )
+        self._put(self._entries(production), with_centres(moments, grid))
         log.info("stored the partial sums of %d runs", production.listing.size)
 
+    def _put(self, entries: DataFrame, rows: DataFrame) -> None:
+        config = product_config(entries.sparkSession, self._settings.config)
+        self._store.put(entries, rows, {"config": config}, basis=self._basis)
+
 
 def cell_moments(parts: DataFrame, settings: LightTableSettings) -> DataFrame:
     """Merge sums that are labelled by coordinates into the cells of the finished table."""
@@ -93,12 +127,34 @@ def dense_product(
         return with_total(with_centres(wide, grid), detector)
 
     tables = {member: dense(value) for member, value in _MEMBER_VALUES.items()}
-    return Product(tables, list(grid.axes), settings.config, reports)
+    return Product(tables, list(grid.axes), settings.config, reports, axes=grid.axes)
 
 
-def _stored_moments(tables: Tables, settings: LightTableSettings, output_dir: str) -> RunMoments:
+def repair_moments(
+    tables: Tables, settings: LightTableSettings, path: str, redo: DataFrame, withdraw: DataFrame
+) -> DataFrame:
+    """Repair stored sums, and give the count and mean before and after in the runs' cells."""
+    stored = RunMoments(tables.spark, path, settings)
+    before = stored.read()
+    stored.repair(tables, redo, withdraw)
+    after = stored.read()
+
+    def merged(rows: DataFrame, prefix: str) -> DataFrame:
+        cells = cell_moments(rows, settings).select(*SENSOR_CELL, "n", mean_light())
+        return cells.toDF(*SENSOR_CELL, f"{prefix}_n", f"{prefix}_light")
+
+    runs = FileSet(materialize(redo.select("file_id").union(withdraw.select("file_id")).distinct()))
+    cells = cell_moments(runs.keep(before.union(after)), settings).select(SENSOR_CELL)
+    for side in (merged(before, "old"), merged(after, "new")):
+        cells = cells.join(side, SENSOR_CELL, "left")
+    return with_centres(cells.fillna(0, ["old_n", "new_n"]), settings.table_grid)
+
+
+def _stored_moments(
+    tables: Tables, settings: LightTableSettings, output_dir: str, redo: Sequence[int] = ()
+) -> RunMoments:
     stored = RunMoments(tables.spark, f"{output_dir}/{settings.production}_moments", settings)
-    stored.update(tables)
+    stored.update(tables, redo)
     return stored
 
 
@@ -114,11 +170,20 @@ def _both_steps(tables: Tables, settings: LightTableSettings, output_dir: str) -
 
 
 def write_partial_moments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    redo: Sequence[int] = (),
+    withdraw: Sequence[int] = (),
 ) -> DataFrame:
-    """Step one for the large S2 runs: store the sums of those not yet stored, and return all."""
+    """Step one for the large S2 runs: bring the stored sums up to date, and return them all.
+
+    The runs in ``redo`` are reduced again, and those in ``withdraw`` count as not listed.
+    """
+    tables = Tables(spark, data_dir)
+    listed = tables["run_files"].where(~F.col("file_id").isin(list(withdraw)))
     output_dir = output_dir or new_folder(spark)
-    return _stored_moments(Tables(spark, data_dir), TWO_STEP_S2, output_dir).read()
+    return _stored_moments(tables.replace(run_files=listed), TWO_STEP_S2, output_dir, redo).read()
 
 
 def two_step_light_table_s1(

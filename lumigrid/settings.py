@@ -1,5 +1,7 @@
 """The detectors and the settings of their products. Lengths are in mm."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -55,6 +57,11 @@ class LightTableSettings:
         """The parameters published with the table."""
         return self.detector.config(self.signal)
 
+    def with_config(self, /, **values: str) -> LightTableSettings:
+        """The same settings, with these published parameters added or replaced."""
+        config = {**self.detector.table_config, **values}
+        return replace(self, detector=replace(self.detector, table_config=config))
+
 
 @dataclass(frozen=True)
 class PsfSettings:

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.functions.binning import Axis
 from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -17,7 +18,8 @@ class Product:
     """What is published in one folder.
 
     ``tables`` holds the member ``table`` and perhaps ``error``; both ascend by ``order``.
-    ``reports`` says what was left out of them. ``origin`` identifies the runs and settings.
+    ``reports`` says what was left out of them. ``origin`` identifies the runs and settings, and
+    ``axes`` gives the bins behind the coordinates.
     """
 
     tables: Mapping[str, DataFrame]
@@ -25,6 +27,7 @@ class Product:
     config: Mapping[str, str]
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     origin: str | None = None
+    axes: Mapping[str, Axis] = field(default_factory=dict)
 
 
 def product_config(spark: SparkSession, config: Mapping[str, str]) -> DataFrame:
@@ -39,7 +42,8 @@ def write_product(spark: SparkSession, path: str, product: Product) -> None:
     members = {**tables, **product.reports, "config": product_config(spark, product.config)}
     order = dict.fromkeys(tables, list(product.order))
     folder = VersionedFolder(spark, path)
-    folder.commit(members, order=order, origin=product.origin)
+    axes = {name: asdict(axis) for name, axis in product.axes.items()}
+    folder.commit(members, order=order, origin=product.origin, axes=axes)
     if log.isEnabledFor(logging.INFO):
         log.info("published %s with rows %s", path, {m: folder.read(m).count() for m in members})
 
@@ -55,6 +59,14 @@ def read_product(
     return rows.orderBy(*order) if order and len(rows.inputFiles()) > 1 else rows
 
 
+def product_coordinates(spark: SparkSession, path: str, member: str = "table") -> list[str]:
+    """The columns that identify a row of a published table."""
+    orders = VersionedFolder(spark, path).notes().get("order", {})
+    if member not in orders:
+        raise FileNotFoundError(f"{path} has no published table {member!r}")
+    return orders[member]
+
+
 def product_origin(spark: SparkSession, path: str) -> str | None:
     """The origin of the published product; None if nothing is published."""
     return VersionedFolder(spark, path).notes().get("origin")

@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from lumigrid.cli import batch_jobs, main
@@ -48,6 +50,57 @@ def test_ingested_runs_can_be_built_into_a_product(spark, data, folders, tmp_pat
     assert read_product(spark, str(tmp_path / "out/light_table_s2")).first().pmt_total == 0.25
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(spark, data, tmp_path):
+    data.run(2, "large_s1")
+    data.event(2, 1, (1.0, 1.0, 170.0), [(0, 10)])
+    data.event(2, 2, (1.0, 1.0, 500.0), [(0, 20)])
+    command = ["run", "sensor_slice", "--input", data.write(tmp_path), "--output", str(tmp_path)]
+    assert main([*command, "--set", "sensor_id=0", "--set", "height=null"]) == 0
+    stored = VersionedFolder(spark, str(tmp_path / "sensor_slice")).read("table")
+    assert sorted(stored.select("z", "mean_light").collect()) == [(165, 0.1), (505, 0.2)]
+    assert main([*command, "--set", "colour=red"]) == 2
+
+
+def test_products_are_built_from_settings_and_then_used_by_path(spark, folders, tmp_path, capsys):
+    wide = {"detector": "large", "signal": "S2", "product": "wide", "axes": {"x": [0, 90, 50]}}
+    deep = {"detector": "large", "signal": "S1", "product": "deep", "production": "large_s2"}
+    (tmp_path / "settings.json").write_text(json.dumps([wide | {"config": {"EL_GAP": 7}}, deep]))
+    assert main(["build", "--settings", str(tmp_path / "settings.json"), *folders]) == 0
+    wide, deep = str(tmp_path / "out/wide"), str(tmp_path / "out/deep")
+    assert read_product(spark, wide).select("x", "y", "pmt_0").collect() == [(25, 10, 0.25)]
+    assert dict(read_product(spark, wide, "config").collect())["EL_GAP"] == "7"
+
+    for command in (["check", wide], ["compare", deep, deep]):
+        capsys.readouterr()
+        assert main(command) == 0 and "pmt_total" in capsys.readouterr().out
+    for height, shown in (("15", True), ("15.1", False)):
+        assert main(["maps", deep, *folders[:2], "--pmt", "0", "--height", height]) == 0
+        assert ("0.25" in capsys.readouterr().out) == shown
+    assert main(["compare", wide, deep]) == 2
+    assert main(["maps", wide, *folders[:2], "--height", "1"]) == 2
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"colour": "red"},
+        {"signal": "S3"},
+        {"product": "../elsewhere"},
+        {"axes": {"depth": [0, 10, 1]}},
+        {"axes": {"x": [0, 10, 0]}},
+        {"axes": {"x": [10, 0, 1]}},
+        {"axes": {"x": [0, float("inf"), 1]}},
+        {"axes": {"x": [0, 10]}},
+        {"signal": "PSF", "axes": {"depth": [0, 10, 0.25]}},
+    ],
+)
+def test_impossible_settings_write_nothing(folders, tmp_path, change):
+    sound, faulty = {"detector": "small", "signal": "S1"}, {"detector": "large", "signal": "S2"}
+    (tmp_path / "settings.json").write_text(json.dumps([sound, faulty | change]))
+    assert main(["build", "--settings", str(tmp_path / "settings.json"), *folders]) == 2
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_refused_product_fails_the_build(folders):
     assert main(["build", "--detector", "large", "--signal", "PSF", *folders]) == 1
 

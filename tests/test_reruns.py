@@ -19,7 +19,7 @@ from lumigrid.plans import (
     two_step_sql,
 )
 from lumigrid.plans.production import GridMismatchError
-from lumigrid.settings import LARGE_S2, TWO_STEP_S1_GRID, TWO_STEP_S2
+from lumigrid.settings import LARGE_S2, SMALL_S1, SMALL_S2, TWO_STEP_S1_GRID, TWO_STEP_S2
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.products import read_product
 from lumigrid.sources.schemas import RUN_TABLES
@@ -27,7 +27,7 @@ from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import VersionedFolder
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import stop_at_commit
-from tests.toy_data import MONDAY, ToyData
+from tests.toy_data import MONDAY, PHOTONS, ToyData
 
 
 def versions(spark, folder):
@@ -85,6 +85,62 @@ def test_partial_sums_resume_and_redo_without_doubling(spark, odd_dir, tmp_path,
         two_step.RunMoments(spark, str(tmp_path), replace(TWO_STEP_S2, grid=TWO_STEP_S1_GRID))
 
 
+def two_runs(production, second_photons=100):
+    data = ToyData()
+    data.sensor(0, detector=production.split("_")[0])
+    data.run(1, production)
+    data.run(2, production, nphotons=second_photons)
+    data.event(1, 1, (5.0, 5.0, 0.0), [(0, 10)])
+    data.event(2, 1, (5.0, 5.0, 0.0), [(0, 90)])
+    return data
+
+
+def test_a_withdrawn_run_leaves_the_two_step_table_and_returns_when_relisted(spark, tmp_path):
+    data = two_runs("large_s1")
+
+    def light(name):
+        table = two_step.two_step_light_table_s1(spark, data.write(tmp_path / name), str(tmp_path))
+        return table.where("member = 'light'").agg(F.max("pmt_0")).first()[0]
+
+    assert light("both") == 0.5
+    withdrawn = data.rows["run_files"].pop()
+    assert light("one") == 0.1
+    data.add("run_files", withdrawn)
+    assert light("again") == 0.5
+
+
+def test_stored_sums_follow_a_late_photon_count_a_redo_and_a_withdrawal(spark, tmp_path):
+    data = two_runs("large_s2", second_photons=None)
+
+    def sums(name, **options):
+        folder = data.write(tmp_path / name)
+        stored = two_step.write_partial_moments(spark, folder, str(tmp_path), **options)
+        return dict(stored.select("file_id", "sum_q").collect())
+
+    assert sums("early") == {1: 0.1}
+    data.add("run_config", (2, PHOTONS, "100"))
+    data.event(1, 1, None, [(0, 10)])
+    assert sums("late") == {1: 0.1, 2: 0.9}
+    assert sums("repaired", redo=[1, 2], withdraw=[2]) == {1: 0.2}
+
+
+def test_a_repair_reports_its_cells_and_reads_no_other_run(spark, tmp_path):
+    data, path = two_runs("large_s2"), str(tmp_path / "sums")
+    data.run(3, "large_s2")
+    data.event(2, 2, (25.0, 5.0, 0.0), [(0, 40)])
+    data.event(3, 1, (45.0, 5.0, 0.0), [(0, 70)])
+    stored = two_step.RunMoments(spark, path, TWO_STEP_S2)
+    stored.update(Tables(spark, data.write(tmp_path / "before")))
+
+    data.add("run_config", (1, PHOTONS, "200"))
+    del data.rows["sns_response"][1:]
+    redo, withdraw = (spark.range(i, i + 1).toDF("file_id") for i in (1, 2))
+    tables = Tables(spark, data.write(tmp_path / "after"))
+    changes = two_step.repair_moments(tables, TWO_STEP_S2, path, redo, withdraw)
+    assert sorted(changes.collect()) == [(0, 10, 10, 2, 0.5, 1, 0.05), (0, 30, 10, 1, 0.4, 0, None)]
+    assert dict(stored.read().select("file_id", "sum_q").collect()) == {1: 0.05, 3: 0.7}
+
+
 def test_batches_give_the_same_store_in_any_order_and_when_repeated(spark, odd_dir, tmp_path):
     tables, store = Tables(spark, odd_dir), KeyedStore(spark, str(tmp_path), "task_id")
 
@@ -124,13 +180,18 @@ def test_the_weekly_table_resumes_without_counting_a_file_twice(spark, odd_dir,
         assert_same_rows(history, run_sql(incremental_sql.WEEKLY_HISTORY, odd_dir))
 
 
-def test_a_backlog_in_one_load_has_the_same_history(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_LOADS_PER_CALL", 1)
-    history = incremental.incremental_light_table(spark, odd_dir)
-    assert_same_rows(history, run_sql(incremental_sql.WEEKLY_HISTORY, odd_dir))
+def test_twelve_weeks_make_twelve_loads(spark, tmp_path):
+    data = ToyData()
+    data.sensor(0)
+    for week in range(12):
+        data.run(week, "large_s2", arrived=MONDAY + timedelta(weeks=week))
+        data.event(week, 1, (5.0, 5.0, 0.0), [(0, 10)])
+    history = incremental.incremental_light_table(spark, data.write(tmp_path / "in"), str(tmp_path))
+    assert sorted(row.n for row in history.collect()) == list(range(1, 13))
+    assert versions(spark, tmp_path / "incremental_light_table") == list(range(1, 13))
 
 
-def test_old_runs_are_not_read_again_and_a_straggler_joins_the_last_week(spark, tmp_path):
+def test_old_runs_are_not_read_again_and_a_straggler_counts_for_its_own_week(spark, tmp_path):
     data, running = ToyData(), incremental.RunningTable(spark, str(tmp_path / "out"), LARGE_S2)
     data.sensor(0)
     data.run(1, "large_s2")
@@ -142,28 +203,42 @@ def test_old_runs_are_not_read_again_and_a_straggler_joins_the_last_week(spark,
     data.event(2, 1, (5.0, 5.0, 0.0), [(0, 30)])
     running.update(Tables(spark, data.write(tmp_path / "second")))
 
-    assert running.history().collect() == [(MONDAY.date(), 0, 10, 10, 2, 2, 0.2)]
+    assert sorted(running.history().collect()) == [
+        (MONDAY.date() - timedelta(weeks=5), 0, 10, 10, 1, 1, 0.3),
+        (MONDAY.date(), 0, 10, 10, 1, 2, 0.2),
+    ]
     now = running.current().first()
     assert (now.n, now.mean_light, now.spread) == pytest.approx((2, 0.2, 50))
 
 
-def test_a_release_builds_only_what_is_unfinished_or_stale(spark, odd_dir, tmp_path):
-    tables, products = Tables(spark, odd_dir), [("small", "S1"), ("small", "S2")]
+def test_a_stopped_release_builds_only_what_is_unfinished_or_stale(spark, odd_dir, tmp_path):
+    tables, products = Tables(spark, odd_dir), [SMALL_S1, SMALL_S2]
+    files = tables["run_files"]
+    dropped = files.where("production = 'small_s1'").first().file_id
+    fewer = tables.replace(run_files=files.where(F.col("file_id") != dropped))
 
     def built():
         return [versions(spark, tmp_path / f"small_light_table_{s}") for s in ("s1", "s2")]
 
-    with stop_at_commit(1, folder="small_light_table_s2"):
-        release.build_release(tables, str(tmp_path), products)
-    assert built() == [[1], []]
-    release.build_release(tables, str(tmp_path), products)
-    assert built() == [[1], [2]]
-
-    files = tables["run_files"]
-    dropped = files.where("production = 'small_s1'").first().file_id
-    fewer = tables.replace(run_files=files.where(F.col("file_id") != dropped))
+    for listed in (tables, fewer):
+        with stop_at_commit(1, folder="small_light_table_s2"):
+            release.build_release(listed, str(tmp_path), products)
+    assert built() == [[1, 2], []]
     release.build_release(fewer, str(tmp_path), products)
-    assert built() == [[1, 2], [2]]
+    assert built() == [[1, 2], [3]]
+
+
+def test_a_finished_release_is_built_again(spark, tmp_path):
+    data = two_runs("small_s1", second_photons=None)
+    data.event(2, 2, (45.0, 5.0, 0.0), [(0, 90)])
+
+    def rows(name):
+        folder = data.write(tmp_path / name)
+        return release.build_products(spark, folder, str(tmp_path), [("small", "S1")]).first()
+
+    assert rows("early").table_rows == 1
+    data.add("run_config", (2, PHOTONS, "100"))
+    assert rows("late").table_rows == 2
 
 
 def test_unknown_settings_are_refused_before_anything_is_written(spark, odd_dir, tmp_path):
