@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OVERLAPS = "array<array<struct<index: bigint, share: double>>>"
+
 
 def _as_written(number: float) -> Fraction:
     return Fraction(str(number))
@@ -69,6 +72,17 @@ class Axis:
         """The left edge of the bin with this index."""
         return F.expr(_position(self, index))
 
+    def overlaps(self, other: Axis) -> Column:
+        """For each bin, the ``index`` of each bin of ``other`` that holds a ``share`` of it."""
+        scale = _as_written(self.width) / _as_written(other.width)
+        start = (_as_written(self.low) - _as_written(other.low)) / _as_written(other.width)
+        bins = []
+        for low, high in pairwise(start + step * scale for step in range(self.bins + 1)):
+            met = range(max(math.floor(low), 0), min(math.ceil(high), other.bins))
+            shares = {i: float((min(high, i + 1) - max(low, i)) / scale) for i in met}
+            bins.append(f"array({', '.join(f'({i}, {share}d)' for i, share in shares.items())})")
+        return F.expr(f"array({', '.join(bins)})").cast(_OVERLAPS)
+
 
 def _position(axis: Axis, steps: str) -> str:
     """``low + steps * width`` for whole or half steps: exact up to one division at the end."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup, split_by_id
 from lumigrid.functions.aggregates import id_bits, id_word
-from lumigrid.functions.binning import Axis
+from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
 from lumigrid.operators.moments import (
@@ -16,10 +16,11 @@ from lumigrid.operators.moments import (
     partial_moments,
     populated_cells,
 )
+from lumigrid.operators.runs import union_tables
 from lumigrid.operators.sensors import keep_sensors, load_sensors
 from lumigrid.plans.production import Production, table_samples
 from lumigrid.plans.two_step import cell_moments, dense_product
-from lumigrid.session import materialize, new_folder
+from lumigrid.session import concurrently, materialize, new_folder
 from lumigrid.settings import LARGE_S2, TWO_STEP_S1, TWO_STEP_S2, LightTableSettings
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.products import Product, read_product, write_product
@@ -43,18 +44,65 @@ def delivered_moments(tables: Tables, settings: LightTableSettings) -> DataFrame
     return cell_moments(rows.where(settings.table_grid.is_centre()), settings)
 
 
-def publish_merged_tables(tables: Tables, settings: LightTableSettings, path: str) -> None:
-    """Publish dense light and error tables. Rows from another grid go to ``quarantine``."""
+def _versioned_batches(tables: Tables, signal: str) -> DataFrame:
+    current = current_batches(tables["moment_batches"]).where(F.col("signal_type") == signal)
+    return current.fillna("unknown", ["sim_version"])
+
+
+def _lineage(rows: DataFrame, batches: DataFrame, grid: Grid, last_version: str) -> DataFrame:
+    """How many batches, events and entries of a product each simulator version contributed."""
+    version, n = ["signal_type", "sim_version"], F.col("n")
+    entries = lookup(rows, batches.select("batch_id", *version), "batch_id")
+    entries = entries.groupBy(*version, "sensor_id", grid.cell())
+    entries = entries.agg(F.sum(n).alias("n"), F.bool_or(n > 0).alias("filled")).groupBy(version)
+    merged = entries.agg(F.sum(n).alias("n"), F.count_if("filled").alias("entry_count"))
+    counted = batches.groupBy(version).agg(F.count("*").alias("batch_count"))
+    lineage = counted.join(merged, version, "left").fillna(0)
+    return lineage.withColumn("in_config", F.col("sim_version") == last_version)
+
+
+def publish_merged_tables(
+    tables: Tables, settings: LightTableSettings, path: str, with_lineage: bool = False
+) -> None:
+    """Publish dense light and error tables. Rows from another grid go to ``quarantine``.
+
+    The config names the simulator version of the batch with the greatest task id. The member
+    ``lineage``, if asked for, shows what each version contributed.
+    """
     rows, on_grid = current_rows(tables, settings), settings.table_grid.is_centre()
-    merged = cell_moments(rows.where(on_grid), settings)
-    product = dense_product(merged, settings, {"quarantine": rows.where(~on_grid)})
-    write_product(tables.spark, path, product)
+    batches = _versioned_batches(tables, settings.signal)
+    last = batches.orderBy(F.desc("task_id")).select("sim_version").first()
+    last_version = last.sim_version if last else "unknown"
+    reports = {"quarantine": rows.where(~on_grid)}
+    rows = rows.where(on_grid)
+    if with_lineage:
+        reports["lineage"] = _lineage(rows, batches, settings.table_grid, last_version)
+    merged, labelled = cell_moments(rows, settings), settings.with_config(sim_version=last_version)
+    write_product(tables.spark, path, dense_product(merged, labelled, reports))
+
+
+def merged_product_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the merged S1 and S2 products, and show what each simulator version contributed."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark)
+
+    def publish(settings: LightTableSettings) -> DataFrame:
+        path = _merged_path(folder, settings)
+        publish_merged_tables(tables, settings, path, with_lineage=True)
+        return read_product(spark, path, "lineage")
+
+    return union_tables(concurrently(spark, publish, [TWO_STEP_S1, TWO_STEP_S2]))
+
+
+def _merged_path(output_dir: str, settings: LightTableSettings) -> str:
+    return f"{output_dir}/merged_light_table_{settings.signal.lower()}"
 
 
 def _merged(
     tables: Tables, settings: LightTableSettings, member: str, output_dir: str | None
 ) -> DataFrame:
-    path = f"{output_dir or new_folder(tables.spark)}/merged_light_table_{settings.signal.lower()}"
+    path = _merged_path(output_dir or new_folder(tables.spark), settings)
     publish_merged_tables(tables, settings, path)
     return read_product(tables.spark, path, member)
 

@@ -77,3 +77,24 @@ SELECT sensor_id, x, y, coalesce(fresh.n, 0) AS new_n, coalesce(merged.n, 0) AS
        (coalesce(fresh.sum_q, 0) + coalesce(merged.sum_q, 0)) / (new_n + stored_n) AS mean_light
 FROM fresh FULL JOIN merged USING (sensor_id, x, y) WHERE new_n + stored_n > 0
 """
+
+CONTRIBUTIONS_PER_VERSION = f"""
+WITH {CURRENT_BATCHES},
+batches AS (
+    SELECT batch_id, signal_type, coalesce(sim_version, 'unknown') AS sim_version,
+           task_id = max(task_id) OVER (PARTITION BY signal_type) AS is_last
+    FROM current_batches WHERE signal_type IN ('S1', 'S2')
+),
+used AS (
+    SELECT batch_id, sensor_id, x, y, CASE WHEN signal_type = 'S1' THEN z ELSE 0 END AS layer, n
+    FROM moment_rows JOIN batches USING (batch_id) JOIN sensors USING (sensor_id)
+    SEMI JOIN {every_cell("x, y")} USING (x, y)
+    WHERE detector = 'large' AND kind = 'PMT'
+      AND (signal_type = 'S2' OR list_contains(range(10, 520, 20), z))
+)
+SELECT signal_type, sim_version, count(DISTINCT batch_id) AS batch_count,
+       CAST(coalesce(sum(used.n), 0) AS BIGINT) AS n,
+       count(DISTINCT (sensor_id, x, y, layer)) FILTER (used.n > 0) AS entry_count,
+       bool_or(is_last) AS in_config
+FROM batches LEFT JOIN used USING (batch_id) GROUP BY 1, 2
+"""

@@ -19,10 +19,14 @@ from lumigrid.plans import (
     point_sources_sql,
     point_spread,
     point_spread_sql,
+    prediction,
+    prediction_sql,
     psf_studies,
     psf_studies_sql,
     reading_audits,
     reading_audits_sql,
+    rebinning,
+    rebinning_sql,
     reconstruction,
     reconstruction_sql,
     release,
@@ -31,6 +35,8 @@ from lumigrid.plans import (
     robust_tables_sql,
     run_audits,
     run_audits_sql,
+    stored_products,
+    stored_products_sql,
     table_studies,
     table_studies_sql,
     two_step,
@@ -67,6 +73,13 @@ JOBS_WITH_SQL = [
     (delivered_sums.combined_light_table, delivered_sums_sql.COMBINED_MEANS),
     (incremental.incremental_light_table, incremental_sql.WEEKLY_HISTORY),
     (release.build_products, release_sql.PUBLISHED_CONFIGS),
+    (release.build_from_settings, release_sql.COARSE_VALUES),
+    (delivered_sums.merged_product_lineage, delivered_sums_sql.CONTRIBUTIONS_PER_VERSION),
+    (stored_products.compare_published_products, stored_products_sql.CHANGES_PER_COLUMN),
+    (stored_products.sensor_maps, stored_products_sql.LIGHT_AND_SPREAD_PER_SENSOR),
+    (rebinning.choose_cell_width, rebinning_sql.MISS_PER_CELL_WIDTH),
+    (rebinning.regrid_archive_s1, rebinning_sql.ARCHIVE_ON_TODAYS_GRID),
+    (prediction.predict_sensor_charges, prediction_sql.EXPECTED_CHARGES),
     (release.copy_provenance, release_sql.FIRST_RUN_SETTINGS),
     (run_audits.run_params, run_audits_sql.RUN_PARAMETERS),
     (run_audits.parse_file_names, run_audits_sql.FILE_NAME_NUMBERS),
