@@ -102,7 +102,7 @@ def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
     rng = random.Random(0)
     lengths = [rng.randint(20, 80) for _ in range(600)]
     pieces = spark.createDataFrame(pa.table(dict.fromkeys(["length", "offset", "item"], lengths)))
-    alone, exchanged = (pack(pieces, 100, 30, rounds).collect() for rounds in (0, 2))
+    alone, exchanged = (pack(pieces, 100, 30, limit).collect() for limit in (0, 2))
     assert sorted(row.item for row in exchanged) == sorted(lengths)
     assert count_gapless_sequences(exchanged, 100) < count_gapless_sequences(alone, 100)
 
