@@ -33,17 +33,29 @@ BYTES_PER_WORD = 70
 BLOCKS_PER_COPY = 5_000
 
 _ROW = "row struct<id: long, digest: long>"
-_PASSAGES = f"{_ROW}, shard long, indexed boolean, start long, passage string"
+_PASSAGES = f"{_ROW}, shard long, copy long, indexed boolean, start long, passage string"
 _SPANS = f"{_ROW}, start long, end long"
 
 
+def _wanted_blocks(routes: DataFrame, shards: int) -> DataFrame:
+    """Which ``copy`` of which ``shard`` needs each block: ``indexed``, or to stream through it."""
+    run = F.floor(F.col("source_block") / RUN_BLOCKS)
+    shard = F.pmod(F.xxhash64("source_id", run), F.lit(shards)).alias("shard")
+    copies = routes.groupBy(shard).agg(F.ceil(F.count("*") / BLOCKS_PER_COPY).alias("copies"))
+    copy = F.pmod(F.xxhash64("doc_id", "block"), F.col("copies")).alias("copy")
+    routes = lookup(routes.select("*", shard), copies, "shard", at_most=shards)
+    streamed = routes.select("doc_id", "block", "shard", copy, F.lit(False).alias("indexed"))
+    indexed = routes.select("source_id", "source_block", "shard", copy, F.lit(True))
+    return materialize(streamed.union(indexed).distinct())
+
+
 def _cut_passages(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """The words of each wanted block, joined by one space."""
-    blocks = F.collect_list(F.struct("block", "shard", "indexed")).alias("wanted")
+    """The words of each wanted block, joined by one space. A task cuts a repeated row once."""
+    blocks = F.collect_list(F.struct("block", "shard", "copy", "indexed")).alias("wanted")
     rows = lookup(docs, wanted.groupBy("doc_id").agg(blocks), "doc_id", at_most=wanted.count())
 
     def cut(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+        for batch in _without_repeats(text_slices(batches)):
             words, asked = Words.of(batch["text"]), batch["wanted"].flatten()
             owners = batch["wanted"].value_parent_indices().to_numpy()
             starts = asked.field("block").to_numpy() * BLOCK_WINDOWS
@@ -57,8 +69,7 @@ def _cut_passages(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFra
             yield pa.record_batch(
                 {
                     "row": batch["row"].take(owners),
-                    "shard": asked.field("shard"),
-                    "indexed": asked.field("indexed"),
+                    **{name: asked.field(name) for name in ("shard", "copy", "indexed")},
                     "start": starts,
                     "passage": pa.array(passages, pa.binary()).view(pa.string()),
                 }
@@ -67,6 +78,16 @@ def _cut_passages(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFra
     return rows.select("row", "text", "wanted").mapInArrow(cut, _PASSAGES)
 
 
+def _without_repeats(batches: Batches) -> Batches:
+    seen = set()
+    for batch in batches:
+        keys = zip(*(field.to_pylist() for field in batch["row"].flatten()))
+        fresh = {key: place for place, key in enumerate(keys) if key not in seen}
+        seen.update(fresh)
+        if fresh:
+            yield batch.take(list(fresh.values()))
+
+
 def _passages_and_ids(blocks: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return blocks["passage"].combine_chunks(), pc.struct_field(blocks["row"], "id").to_numpy()
 
@@ -78,6 +99,8 @@ def _stream(automaton: SuffixAutomaton, blocks: pa.Table, min_words: int) -> pa.
 
 
 def _match_by_broadcast(reference: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
+    """Build each shard's automaton in a task, and send them all to wherever the documents are."""
+
     def build(shard: pa.Table) -> pa.Table:
         arrays = tuple(SuffixAutomaton.build(*_passages_and_ids(shard)))
         return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(arrays)]})
@@ -101,21 +124,14 @@ def _by_shard(blocks: pa.Table) -> Iterator[pa.Table]:
     return map(blocks.slice, starts, np.diff(starts, append=blocks.num_rows))
 
 
-def _match_by_copies(reference: DataFrame, probes: DataFrame, min_words: int) -> DataFrame:
-    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / BLOCKS_PER_COPY).alias("copies"))
-    copies = materialize(copies)
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    one_copy = F.pmod(F.xxhash64("row", "start"), F.col("copies"))
-    reference = lookup(reference, copies, "shard").withColumn("copy", every_copy)
-    probes = lookup(probes, copies, "shard").withColumn("copy", one_copy)
-    # Both sides come from one table, and Spark can tell their columns apart only once renamed.
-    probes = probes.toDF(*probes.columns)
+def _match_by_copies(passages: DataFrame, min_words: int) -> DataFrame:
+    """Build an automaton for each copy of a shard, in the task that gets that copy's documents."""
 
-    def stream(shard: pa.Table, blocks: pa.Table) -> pa.Table:
-        return _stream(SuffixAutomaton.build(*_passages_and_ids(shard)), blocks, min_words)
+    def match(blocks: pa.Table) -> pa.Table:
+        shard, probes = blocks.filter(pc.field("indexed")), blocks.filter(~pc.field("indexed"))
+        return _stream(SuffixAutomaton.build(*_passages_and_ids(shard)), probes, min_words)
 
-    paired = reference.groupBy("shard", "copy").cogroup(probes.groupBy("shard", "copy"))
-    return paired.applyInArrow(stream, _SPANS)
+    return passages.groupBy("shard", "copy").applyInArrow(match, _SPANS)
 
 
 def find_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
@@ -126,20 +142,17 @@ def find_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text").dropna()
     routes = materialize(route_blocks(docs, min_words))
-    shards = math.ceil(routes.select("source_id", "source_block").distinct().count() / SHARD_BLOCKS)
-    run = F.floor(F.col("source_block") / RUN_BLOCKS)
-    shard = F.pmod(F.xxhash64("source_id", run), F.lit(max(shards, 1))).alias("shard")
-    wanted = routes.select("doc_id", "block", shard, F.lit(False).alias("indexed")).union(
-        routes.select("source_id", "source_block", shard, F.lit(True))
-    )
-    wanted = materialize(wanted.distinct())
-    passages = materialize(_cut_passages(docs, wanted, min_words).distinct())
+    block_count = routes.select("source_id", "source_block").distinct().count()
+    wanted = _wanted_blocks(routes, max(math.ceil(block_count / SHARD_BLOCKS), 1))
+    passages = _cut_passages(docs, wanted, min_words)
 
-    reference, probes = passages.where("indexed"), passages.where("NOT indexed")
-    size = F.octet_length("passage") + BYTES_PER_WORD * (BLOCK_WINDOWS + min_words)
-    if (reference.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return _match_by_broadcast(reference, probes, min_words)
-    return _match_by_copies(reference, probes, min_words)
+    room = MAX_BROADCAST_BYTES - block_count * (BLOCK_WINDOWS + min_words) * BYTES_PER_WORD
+    if room >= 0:
+        passages = materialize(passages)
+        reference = passages.where("indexed").drop("copy").distinct()
+        if (reference.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) <= room:
+            return _match_by_broadcast(reference, passages.where("NOT indexed"), min_words)
+    return _match_by_copies(passages, min_words)
 
 
 def _without_spans(batches: Batches) -> Batches:
@@ -183,7 +196,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     are ignored, and an empty table gives no rows.
     """
     spans = materialize(find_repeated_spans(docs, min_words))
-    per_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
     rows = lookup(rows, per_row, "row", "left", at_most=spans.count()).drop("row")
     return rows.mapInArrow(
