@@ -48,6 +48,16 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by their content and not by the partitioning.
+
+    Tasks first drop all but about twice that many, so the one that ranks them gets few.
+    """
+    draw = F.xxhash64(*rows.columns)
+    likely = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
+    return likely.distinct().orderBy(draw).limit(size)
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     """The same rows in batches that hold about ``size`` bytes of ``text``."""
     for batch in batches:

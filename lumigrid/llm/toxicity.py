@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
-from lumigrid.llm.corpus import per_text, read_table, whole_text
+from lumigrid.llm.corpus import bounded_sample, per_text, read_table, whole_text
 from lumigrid.llm.ordinal import OrdinalModel, fit_ordinal
 from lumigrid.llm.words import Words, offsets_of, run_starts
 from lumigrid.session import materialize
@@ -127,12 +127,9 @@ def fit_toxicity_model(
     examples = _examples(docs, labels, label)
     terms = _telling_terms(examples, max_features)
     vocabulary = terms["term"].to_numpy()
-    rows = examples.select(
-        F.xxhash64("terms").alias("draw"),
-        "grade",
-        _feature_lists(vocabulary, F.col("terms")).alias("features"),
-    )
-    sample = rows.orderBy("draw").limit(max_examples).toArrow()
+    features = _feature_lists(vocabulary, F.col("terms")).alias("features")
+    rows = examples.select(F.xxhash64("terms").alias("text"), "grade", features)
+    sample = bounded_sample(rows, max_examples).toArrow()
 
     lists, grades = sample["features"].combine_chunks(), sample["grade"].to_numpy()
     texts, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
