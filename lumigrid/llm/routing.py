@@ -40,10 +40,11 @@ def _unpack(parcels: pa.Table, name: str, width: int) -> np.ndarray:
 
 
 def _first_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Reduce rows of hash, id and block to each hash's first; route later documents to that one.
+    """Of rows of hash, id and block, keep each hash's first document and route later ones to it.
 
     Any earlier holder proves a window repeated, so this may be applied to a part of the rows first.
-    A window that a third of the corpus holds then reaches the shuffle once per part.
+    A window that a third of the corpus holds then reaches the shuffle once per part. All the
+    first document's blocks stay, since another part may hold a still earlier one.
     """
     windows = windows[:, np.argsort(windows[0])]
     fresh = run_starts(windows[0])
@@ -51,8 +52,10 @@ def _first_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rivals = windows[:, shared]
     windows[:, shared] = rivals = rivals[:, np.lexsort(rivals[::-1])]
     sources = rivals[:, fresh[shared]][:, np.cumsum(fresh[shared]) - 1]
-    routes = np.vstack([rivals[1:], sources[1:]])[:, rivals[1] > sources[1]]
+    later = rivals[1] > sources[1]
+    routes = np.vstack([rivals[1:], sources[1:]])[:, later]
     routes = routes[:, np.lexsort(routes)]
+    fresh[shared] = ~later & run_starts(*rivals)
     return windows[:, fresh], routes[:, run_starts(*routes)]
 
 

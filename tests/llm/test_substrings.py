@@ -80,6 +80,14 @@ def test_spans_are_maximal_across_blocks(spark):
     assert spans == {1: [], 2: [(2, 202), (203, 403)], 3: [(0, 200)]}
 
 
+def test_every_repeat_goes_when_the_earlier_document_is_in_another_partition(spark):
+    quote, between = prose("quote", 13), prose("between", 300)
+    earlier, later = [(1, quote)], [(2, f"{quote} {between} {quote}")]
+    docs = documents(spark, earlier + later).repartitionByRange(2, "doc_id")
+    result = substrings.remove_repeated_spans(docs)
+    assert dict(result.select("doc_id", "kept_text").collect()) == {1: quote, 2: between}
+
+
 def test_the_job_digests_what_is_kept(spark, small_dir):
     kept = without_repeats(stored(small_dir, "documents", "doc_id", "text"))
     expected = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in kept]
