@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lumigrid.llm.corpus import Batches, text_slices
-from lumigrid.llm.words import SPACE, binary_array, offsets_of, ranges, utf8
+from lumigrid.llm.words import NEWLINE, SPACE, binary_array, offsets_of, ranges, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -25,7 +26,8 @@ REMEMBERED_CHUNK_BYTES = 32
 
 # One word in Latin or Cyrillic letters, which the byte-level pre-tokenizer leaves whole.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
-_WORD_ENDS = b".,;:!?\n"
+# What ends a word for certain: the signs that do not occur in added tokens such as "<|end_a/b|>".
+_WORD_ENDS = set(string.punctuation.encode()) - set(b"<>|/_")
 # The bytes with which a white-space or control character can begin in UTF-8.
 _BLANK_STARTS = bytes([*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 # Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
@@ -34,6 +36,7 @@ _BYTE_SPELLING = [
     256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)
 ]
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_WORD_START = ~np.isin(np.arange(256), list(_BLANK_STARTS + b"<"))
 _IS_WORD_END = bytes(byte in _WORD_ENDS for byte in range(256))
 
 
@@ -85,12 +88,14 @@ class Encoder(dict):
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[text_offsets] = True
         if self.words_apart:
-            spaces = np.flatnonzero(data[:-1] == SPACE)
-            cut[spaces] = ~np.isin(np.arange(256), list(_BLANK_STARTS + b"<"))[data[spaces + 1]]
+            # A word takes the space before it along, but not the line break.
+            blanks = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == NEWLINE))
+            blanks = blanks[_IS_WORD_START[data[blanks + 1]] & ~cut[blanks + 1]]
+            cut[blanks] = cut[blanks[data[blanks] == NEWLINE] + 1] = True
             signs = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_WORD_END), bool))
-            cut[signs + 1] = _IS_LETTER[data[signs]]
-        cut[text_offsets] = True
+            cut[signs[_IS_LETTER[data[signs]]] + 1] = True
         return np.flatnonzero(cut)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def count_gapless_sequences(rows, capacity):
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+@example(["a\n\n", "b\xa0 ", "c"])
 @settings(deadline=None, max_examples=300)
 def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
