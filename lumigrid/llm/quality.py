@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
-from lumigrid.llm.corpus import computed_once, per_text, read_table, unused_name
+from lumigrid.llm.corpus import per_text, read_table
 from lumigrid.llm.isolation_forest import IsolationForest
 from lumigrid.llm.words import NEWLINE, Words, binary_array, mix, run_starts
 from lumigrid.session import materialize
 
+Counts = dict[str, np.ndarray]
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
@@ -74,7 +76,7 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     return covered
 
 
-def _count_statistics(texts: pa.Array) -> pa.Array:
+def _count(texts: pa.Array) -> Counts:
     words = Words.of(texts)
     data = words.data.tobytes()
     symbols = np.flatnonzero(np.frombuffer(data.translate(_IS_SYMBOL), bool))
@@ -83,7 +85,7 @@ def _count_statistics(texts: pa.Array) -> pa.Array:
     letters = np.frombuffer(data.translate(_IS_LETTER), bool)
     spaces = np.diff(words.text_offsets) - 1 - words.sum_per_text(words.ends - words.starts)
     lines, repeated_lines = _line_counts(words)
-    columns = {
+    return {
         "n_words": words.counts,
         "word_chars": pc.utf8_length(texts).fill_null(0).to_numpy() - spaces,
         "n_symbols": words.sum_per_text(symbols_per_word),
@@ -93,7 +95,11 @@ def _count_statistics(texts: pa.Array) -> pa.Array:
         "n_symbol_words": words.sum_per_text(symbols_per_word > 0),
         "n_letterless_words": words.sum_per_text(~np.logical_or.reduceat(letters, words.starts)),
     }
-    return pa.StructArray.from_arrays([columns[name] for name in STATISTICS], STATISTICS)
+
+
+def _count_as_struct(texts: pa.Array) -> pa.Array:
+    counts = _count(texts)
+    return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
 
 def rule_statistics(text: Column | str) -> Column:
@@ -104,18 +110,21 @@ def rule_statistics(text: Column | str) -> Column:
     text has more than once, the first time included.
     """
     fields = ", ".join(f"{name} long" for name in STATISTICS)
-    return per_text(_count_statistics, fields)(text)
+    return per_text(_count_as_struct, fields)(text)
 
 
-def fails_base_rules(stats: Column) -> Column:
+def fails_base_rules(stats: Column | Counts) -> Column | np.ndarray:
     """Whether a text is too short or too repetitive, whatever the corpus is like."""
-    repetitive = 100 * stats.n_repeat_words > MAX_REPEAT_PERCENT * stats.n_words
-    return (stats.n_words < MIN_WORDS) | repetitive
+    repetitive = 100 * stats["n_repeat_words"] > MAX_REPEAT_PERCENT * stats["n_words"]
+    return (stats["n_words"] < MIN_WORDS) | repetitive
+
 
+def _as_counts(stats: pa.StructArray) -> Counts:
+    return {name: stats.field(name).to_numpy() for name in STATISTICS}
 
-def _features(stats: pa.StructArray, aspect: str) -> np.ndarray:
-    count = {name: stats.field(name).to_numpy() for name in STATISTICS}
-    ratios = [count[part] / np.maximum(count[whole], 1) for part, whole in ASPECTS[aspect]]
+
+def _features(counts: Counts, aspect: str) -> np.ndarray:
+    ratios = [counts[part] / np.maximum(counts[whole], 1) for part, whole in ASPECTS[aspect]]
     return np.column_stack(ratios)
 
 
@@ -131,10 +140,14 @@ class Screen:
         """How unusual these ``rule_statistics`` are, from 0 to 1."""
 
         def anomaly_score(rows: pa.Array) -> pa.Array:
-            return pa.array(self.forest.scores(_features(rows, self.aspect)))
+            return pa.array(self.forest.scores(_features(_as_counts(rows), self.aspect)))
 
         return F.arrow_udf(anomaly_score, "double")(stats)
 
+    def passes(self, counts: Counts) -> np.ndarray:
+        """Whether each text's score is below the threshold."""
+        return self.forest.scores(_features(counts, self.aspect)) < self.threshold
+
 
 def calibrate_threshold(scored: DataFrame, max_good_loss: float) -> float:
     """The threshold that misjudges the fewest of all rows (``score``, ``good``).
@@ -172,7 +185,7 @@ def fit_screens(
     stats = F.col("stats")
     eligible = measured.where(~fails_base_rules(stats))
     shuffled = eligible.orderBy(F.xxhash64(F.lit(seed), "doc_id", stats), stats)
-    sample = shuffled.limit(trees * rows_per_tree).toArrow()["stats"].combine_chunks()
+    sample = _as_counts(shuffled.limit(trees * rows_per_tree).toArrow()["stats"].combine_chunks())
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     labelled = lookup(eligible, materialize(verdicts), "doc_id")
 
@@ -209,10 +222,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFram
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. No text is shuffled."""
     screens = fit_screens(measure(docs), labels, **fit_options)
-    name = unused_name(docs, "stats")
-    passes = [screen.score(F.col(name)) < screen.threshold for screen in screens]
-    measured = docs.withColumn(name, computed_once(rule_statistics("text")))
-    return measured.where(reduce(and_, passes, ~fails_base_rules(F.col(name)))).drop(name)
+
+    def kept(texts: pa.Array) -> pa.Array:
+        counts = _count(texts)
+        passes = [screen.passes(counts) for screen in screens]
+        return pa.array(reduce(and_, passes, ~fails_base_rules(counts)))
+
+    return docs.where(per_text(kept, "boolean")("text"))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
