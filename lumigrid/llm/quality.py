@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
-from lumigrid.llm.corpus import per_text, read_table
+from lumigrid.llm.corpus import bounded_sample, per_text, read_table
 from lumigrid.llm.isolation_forest import IsolationForest
 from lumigrid.llm.words import NEWLINE, Words, binary_array, mix, run_starts
 from lumigrid.session import materialize
@@ -184,8 +184,8 @@ def fit_screens(
     """
     stats = F.col("stats")
     eligible = measured.where(~fails_base_rules(stats))
-    shuffled = eligible.orderBy(F.xxhash64(F.lit(seed), "doc_id", stats), stats)
-    sample = _as_counts(shuffled.limit(trees * rows_per_tree).toArrow()["stats"].combine_chunks())
+    sample = bounded_sample(eligible, trees * rows_per_tree).toArrow()
+    sample = _as_counts(sample["stats"].combine_chunks())
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     labelled = lookup(eligible, materialize(verdicts), "doc_id")
 
