@@ -14,6 +14,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 # A Bloom filter has a word of 64 bits for every few ids, and never more words than this.
 MAX_FILTER_WORDS = 2_000_000
 _IDS_PER_WORD = 4
+# With more ids than this, the filter lets over half of all others through.
+MAX_FILTERED_IDS = 32 * MAX_FILTER_WORDS
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -40,6 +42,27 @@ def lookup(
     return skewed_join(rows, table, keys, how)
 
 
+def lookup_wide(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_most: int | None = None
+) -> DataFrame:
+    """Like ``lookup``, for rows that cost more to shuffle than to read twice.
+
+    If the table is too large to broadcast, a Bloom filter of its keys picks the rows that may have
+    a partner, and only those are shuffled. ``how`` is inner, left, left_semi or left_anti.
+    """
+    if is_small(table.count() if at_most is None else at_most):
+        return rows.join(F.broadcast(table), key, how)
+    table = materialize(table)
+    if (count := table.count()) > MAX_FILTERED_IDS:
+        return skewed_join(rows, table, [key], how)
+    keys = table.select(F.col(key).cast(dict(rows.dtypes)[key]).alias(key))
+    sieve = bloom_filter(keys, key, count)
+    joined = skewed_join(sieve(rows), table, [key], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve(rows, "left_anti"), allowMissingColumns=True)
+
+
 def skewed_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -56,19 +79,20 @@ def skewed_join(
     return left.withColumns(digest).join(right, [*digest, *keys], how).drop(*digest)
 
 
-def bloom_filter(ids: DataFrame, name: str, count: int) -> Callable[[DataFrame], DataFrame]:
+def bloom_filter(ids: DataFrame, name: str, count: int) -> Callable[..., DataFrame]:
     """A filter without a shuffle for ``count`` ids that are too many to broadcast.
 
     It keeps every row whose column ``name`` is among the ids. Of the others it keeps under 1% up to
-    8 million ids, and a growing share beyond.
+    8 million ids, and a growing share beyond. Called with "left_anti", it gives the rest instead.
     """
     words = min(count // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
     word = F.pmod(F.hash(name), F.lit(words))
-    picks = (f"shiftright(xxhash64({name}), {shift}) & 63" for shift in (0, 6, 12, 18))
+    picks = (f"shiftright(xxhash64(`{name}`), {shift}) & 63" for shift in (0, 6, 12, 18))
     bits = F.expr(" | ".join(f"shiftleft(1L, int({pick}))" for pick in picks))
-    table = materialize(ids.groupBy(word).agg(F.bit_or(bits)).toDF("bloom_word", "bloom_bits"))
-    passes = (word == F.col("bloom_word")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
-    return lambda rows: rows.join(F.broadcast(table), passes, "left_semi")
+    place, held = (f"bloom_{part}_{uuid.uuid4().hex[:8]}" for part in ("word", "bits"))
+    table = materialize(ids.groupBy(word).agg(F.bit_or(bits)).toDF(place, held))
+    passes = (word == F.col(place)) & (F.col(held).bitwiseAND(bits) == bits)
+    return lambda rows, how="left_semi": rows.join(F.broadcast(table), passes, how)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """The shape of the physical plans, and the paths that only large inputs would take."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,3 +188,18 @@ def test_results_are_the_same_when_nothing_is_small(spark, odd_dir, nothing_is_s
 def test_results_are_whole_when_one_cell_and_one_event_dominate(spark, crowded_dir, name):
     job, sql = SQL_BY_NAME[name]
     assert_same_rows(job(spark, crowded_dir), run_sql(sql, crowded_dir))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_FILTER_WORDS", "MAX_FILTERED_IDS"])
+def test_a_wide_lookup_equals_a_join_however_full_its_filter_is(spark, monkeypatch, how, limit):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(distribution, limit, 1)
+    keys = [None, 4, 4, *range(200)]
+    rows = frame(spark, key=keys, bloom_bits=list(range(len(keys))))
+    partners = [None, 4, *range(-8, 200, 4)]
+    table = frame(spark, key=partners, found=partners).withColumn("key", F.col("key").cast("int"))
+    joined = distribution.lookup_wide(rows, table, "key", how)
+    expected = rows.join(table, "key", how)
+    assert joined.columns == expected.columns
+    assert Counter(joined.collect()) == Counter(expected.collect())
