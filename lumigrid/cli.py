@@ -87,13 +87,13 @@ def _tables(args: argparse.Namespace) -> Tables:
 def _run(args: argparse.Namespace) -> None:
     """Run one batch job and show the start of its result."""
     job = batch_jobs()[args.job]
-    options, spark = _options(job, args.set), open_session()
+    options, tables = _options(job, args.set), _tables(args)
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, args.input, output_dir=args.output, **options)
+        result = job(tables.spark, tables, output_dir=args.output, **options)
     else:
-        result = job(spark, args.input, **options)
+        result = job(tables.spark, tables, **options)
         if args.output:
-            folder = VersionedFolder(spark, f"{args.output}/{args.job}")
+            folder = VersionedFolder(tables.spark, f"{args.output}/{args.job}")
             folder.commit({"table": result})
             result = folder.read("table")
     result.show(_SHOWN_ROWS)
@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for added in (check, compare):
         added.add_argument("--member", default="table", help="table or error")
-    for added in (build, follow):
+    for added in (build, run, follow):
         added.add_argument("--warehouse", help="take the run tables from this output of ingest")
     for added in (run, follow):
         added.add_argument(

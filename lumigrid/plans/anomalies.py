@@ -11,7 +11,7 @@ from lumigrid.operators.ordered import running_total
 from lumigrid.operators.runs import FileSet, photon_counts, union_tables
 from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
 def _charge_mean(value: str) -> str:
@@ -43,7 +43,7 @@ _LEAST_SCALE = 0.01
 _QUANTILE_ACCURACY = 1000
 
 
-def anomalous_runs(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def anomalous_runs(spark: SparkSession, data_dir: Source, threshold: float = 5.0) -> DataFrame:
     """Rank the listed runs of each production, most unusual first.
 
     Each ``<feature>_z`` says by how many robust standard deviations a run's typical event departs

@@ -10,7 +10,7 @@ from lumigrid.operators.sensors import SensorSet
 from lumigrid.session import materialize, new_folder
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.schemas import EVENT, POINT, RUN_TABLES
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 
@@ -27,7 +27,7 @@ def inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return union_tables(count(name, rows) for name, rows in tables.items())
 
 
-def compact_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_runs(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Copy the five run tables unchanged into a compressed archive, and return its inventory.
 
     Nothing is shuffled: the scan already packs many small files into each task.
@@ -61,7 +61,9 @@ def write_slim(tables: Tables, store: KeyedStore) -> None:
     )
 
 
-def slim_response(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def slim_response(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Store every run's time-summed PMT charge with its emission point, not normalised."""
     store = KeyedStore(spark, f"{output_dir or new_folder(spark)}/slim_response", "file_id")
     write_slim(Tables(spark, data_dir), store)

@@ -17,7 +17,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE, LARGE_S2, LARGE_S2_GRID
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 _ENTRY = ["sensor_id", "x", "y"]
 
@@ -33,7 +33,7 @@ def _new_entries(tables: Tables) -> DataFrame:
     return cells.select(*_ENTRY, F.col("mean_light").alias("new_light"))
 
 
-def check_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_stored_products(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The range and the missing values of every column of the released products."""
     tables = Tables(spark, data_dir)
     columns = union_tables(
@@ -44,7 +44,7 @@ def check_stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.withColumn("product_complete", complete)
 
 
-def edges_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def edges_from_centres(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The axes of the delivered sums and of the released table, recovered from their centres."""
     tables = Tables(spark, data_dir)
     signals = tables["moment_batches"].select("batch_id", F.col("signal_type").alias("source"))
@@ -55,7 +55,7 @@ def edges_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.bin_edges(centres, ["source", "axis"])
 
 
-def compare_distributions(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+def compare_distributions(spark: SparkSession, data_dir: Source, bins: int = 100) -> DataFrame:
     """Each PMT's values in the new S2 table and in the released one, as densities."""
     tables = Tables(spark, data_dir)
     old = released_entries(tables).withColumnRenamed("old_light", "value")
@@ -63,7 +63,7 @@ def compare_distributions(spark: SparkSession, data_dir: str, bins: int = 100) -
     return inspection.shared_histograms(old, new, "sensor_id", bins)
 
 
-def table_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_version_diff(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The new S2 table beside the released one, including the entries that only one has."""
     tables = Tables(spark, data_dir)
     status = (
@@ -75,7 +75,7 @@ def table_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumns({"status": status, "ratio": F.try_divide("new_light", "old_light")})
 
 
-def interpolated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolated_lookup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each large S2 event's total light beside what the released table gives at its point."""
     tables = Tables(spark, data_dir)
     production = Production.of(tables, LARGE_S2)
@@ -85,7 +85,7 @@ def interpolated_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return looked_up.select(*EVENT, "light", "expected", ratio)
 
 
-def gain_fit(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+def gain_fit(spark: SparkSession, data_dir: Source, iterations: int = 10) -> DataFrame:
     """Explain today's S2 light as the released table times a scale per run and a gain per PMT.
 
     Scales and gains are updated in turn. Samples are read once and reduced to one row per run;

@@ -13,10 +13,10 @@ from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE, LARGE_S1, LARGE_S2
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
-def emission_centroid(spark: SparkSession, data_dir: str, quick_look: int = 501) -> DataFrame:
+def emission_centroid(spark: SparkSession, data_dir: Source, quick_look: int = 501) -> DataFrame:
     """Each production's mean emission point, over all its files and over the first few."""
     tables = Tables(spark, data_dir)
     files = tables["run_files"]
@@ -48,14 +48,14 @@ def _s1_occupancy(tables: Tables) -> DataFrame:
     return densify(counts, LARGE_S1.grid).fillna(0, ["point_count", "file_count"])
 
 
-def voxel_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def voxel_occupancy(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The emission points and the runs in every voxel of the large S1 grid."""
     active = LARGE_S1.grid.within(LARGE.active_radius)
     voxels = _s1_occupancy(Tables(spark, data_dir)).withColumn("in_active", active)
     return with_centres(voxels, LARGE_S1.grid)
 
 
-def coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_regions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The active S1 volume, split into connected regions with and without emission points."""
     grid = LARGE_S1.grid
     covered = (F.col("point_count") > 0).alias("covered")
@@ -64,7 +64,9 @@ def coverage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_centres(spatial.connected_regions(active, grid, "covered"), grid)
 
 
-def simulation_top_up(spark: SparkSession, data_dir: str, goal_percent: float = 1.0) -> DataFrame:
+def simulation_top_up(
+    spark: SparkSession, data_dir: Source, goal_percent: float = 1.0
+) -> DataFrame:
     """Each S2 cell's worst percent error of a mean, and the events it needs to reach the goal."""
     spread = F.when(F.col("mean_light") > 0, F.col("spread"))
     cells = (
@@ -80,7 +82,7 @@ def simulation_top_up(spark: SparkSession, data_dir: str, goal_percent: float =
 
 
 def adaptive_grid(
-    spark: SparkSession, data_dir: str, capacity: int = 40, max_depth: int = 10
+    spark: SparkSession, data_dir: Source, capacity: int = 40, max_depth: int = 10
 ) -> DataFrame:
     """A map of total S2 light whose squares are quartered while they hold too many points."""
     across = LARGE_S2.grid.x

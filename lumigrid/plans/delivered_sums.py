@@ -24,7 +24,7 @@ from lumigrid.session import concurrently, materialize, new_folder
 from lumigrid.settings import LARGE_S2, TWO_STEP_S1, TWO_STEP_S2, LightTableSettings
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.products import Product, read_product, write_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 VOXEL = ["sensor_id", "x", "y", "z"]
 
@@ -82,7 +82,7 @@ def publish_merged_tables(
 
 
 def merged_product_lineage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the merged S1 and S2 products, and show what each simulator version contributed."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark)
@@ -108,28 +108,28 @@ def _merged(
 
 
 def merged_light_table_s2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered S2 sums over all depths, publish them and return the light table."""
     return _merged(Tables(spark, data_dir), TWO_STEP_S2, "table", output_dir)
 
 
 def merged_error_table_s2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered S2 sums over all depths, publish them and return the error table."""
     return _merged(Tables(spark, data_dir), TWO_STEP_S2, "error", output_dir)
 
 
 def merged_light_table_s1(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered S1 sums per voxel, publish them and return the light table."""
     return _merged(Tables(spark, data_dir), TWO_STEP_S1, "table", output_dir)
 
 
 def merged_error_table_s1(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the delivered S1 sums per voxel, publish them and return the error table."""
     return _merged(Tables(spark, data_dir), TWO_STEP_S1, "error", output_dir)
@@ -152,7 +152,7 @@ def apply_batches(store: KeyedStore, batches: DataFrame, moment_rows: DataFrame)
 
 
 def upsert_moment_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:
     """Bring the store of sums per task up to date, in ``loads`` commits by ascending batch id."""
     tables = Tables(spark, data_dir)
@@ -162,7 +162,7 @@ def upsert_moment_batches(
     return store.rows()
 
 
-def audit_moment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_moment_batches(spark: SparkSession, data_dir: Source) -> DataFrame:
     """For each batch: whether it is current, and how many of its rows a merge should distrust."""
     tables = Tables(spark, data_dir)
     n, sum_q, sum_q2 = (F.col(name) for name in MOMENTS)
@@ -189,7 +189,7 @@ def audit_moment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.join(findings, "batch_id", "left").fillna(False).fillna(0, list(counts))
 
 
-def preview_cells(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def preview_cells(spark: SparkSession, data_dir: Source, count: int = 10) -> DataFrame:
     """The first populated cells of the merged S2 sums, and how many there are in all."""
     merged = delivered_moments(Tables(spark, data_dir), TWO_STEP_S2)
     cells = materialize(populated_cells(merged))
@@ -205,7 +205,7 @@ def preview_cells(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 
 
 def coarsen_moments(
-    spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (20, 40, 100)
+    spark: SparkSession, data_dir: Source, widths: tuple[int, ...] = (20, 40, 100)
 ) -> DataFrame:
     """The delivered S2 sums in cells of several widths: less detail, more events per cell."""
     fine = TWO_STEP_S2.table_grid
@@ -223,7 +223,7 @@ def coarsen_moments(
 
 
 def combined_light_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one S2 table from the archived sums and today's runs, weighted by their events."""
     tables = Tables(spark, data_dir)

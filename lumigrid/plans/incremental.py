@@ -17,7 +17,7 @@ from lumigrid.operators.moments import (
 from lumigrid.plans.production import Production, require_basis, table_samples
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE_S2, LightTableSettings
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ class RunningTable:
 
 
 def incremental_light_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Load the waiting weeks of large S2 runs in order, and return the history of the table."""
     path = f"{output_dir or new_folder(spark)}/incremental_light_table"

@@ -14,7 +14,7 @@ from lumigrid.plans.production import Production, origin, table_samples
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE_S1, LARGE_S2, SMALL_S1, SMALL_S2, LightTableSettings
 from lumigrid.sources.products import Product, read_product, write_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
 def table_statistics(tables: Tables, settings: LightTableSettings) -> DataFrame:
@@ -52,42 +52,50 @@ def _published(
     return read_product(tables.spark, path, member)
 
 
-def light_table_s1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def light_table_s1(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Publish the large detector's 3-D table of mean charge per photon for each PMT."""
     return _published(Tables(spark, data_dir), LARGE_S1, "table", output_dir)
 
 
-def light_table_s2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def light_table_s2(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Publish the large detector's 2-D table for light from the gap, whatever a point's z."""
     return _published(Tables(spark, data_dir), LARGE_S2, "table", output_dir)
 
 
-def error_table_s1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def error_table_s1(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Publish the large S1 product and return its percent spread between events."""
     return _published(Tables(spark, data_dir), LARGE_S1, "error", output_dir)
 
 
-def error_table_s2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def error_table_s2(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Publish the large S2 product and return its percent spread between events."""
     return _published(Tables(spark, data_dir), LARGE_S2, "error", output_dir)
 
 
 def small_light_table_s1(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the small detector's 3-D light table."""
     return _published(Tables(spark, data_dir), SMALL_S1, "table", output_dir)
 
 
 def small_light_table_s2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the small detector's fine 2-D light table, from points inside the gap only."""
     return _published(Tables(spark, data_dir), SMALL_S2, "table", output_dir)
 
 
 def small_error_table_s1(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the small S1 product with an error table, and return that."""
     settings = replace(SMALL_S1, with_errors=True)
@@ -95,7 +103,7 @@ def small_error_table_s1(
 
 
 def small_error_table_s2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the small S2 product with an error table, and return that."""
     settings = replace(SMALL_S2, with_errors=True)

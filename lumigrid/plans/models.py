@@ -14,7 +14,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE, LARGE_S1, LARGE_S2, LARGE_S2_GRID
 from lumigrid.sources.schemas import EVENT, POINT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 # The logarithm of a PMT's S1 light, by the point's distance from the PMT, height and radius.
 _S1_RESPONSE = Surface(
@@ -37,7 +37,7 @@ def is_held_out() -> Column:
     return F.col("event_id") % 5 == 0
 
 
-def light_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def light_response_model(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Learn each PMT's S1 light as a smooth function of the emission point, and predict it.
 
     The fit is to logarithms, which keeps stray bright events from pulling it. A PMT without any
@@ -68,7 +68,7 @@ def light_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def position_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_model(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Learn how S2 light is shared between PMTs across the plane, and locate events by it.
 
     An event is placed in the cell that makes its charges most likely. PMTs that are silent or far

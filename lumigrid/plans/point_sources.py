@@ -10,7 +10,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import new_folder
 from lumigrid.settings import POINT_SOURCE_PRODUCTION, SMALL
 from lumigrid.sources.products import Product, read_product, write_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
 def point_source_stats(production: Production) -> DataFrame:
@@ -41,7 +41,7 @@ def _skipped(production: Production) -> DataFrame:
 
 
 def point_source_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each PMT's mean charge per photon in each fixed-point run, one row per run."""
     production = Production(Tables(spark, data_dir), POINT_SOURCE_PRODUCTION, SMALL)
@@ -56,6 +56,6 @@ def point_source_table(
     return read_product(spark, path)
 
 
-def point_source_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_source_errors(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each PMT's percent spread between the events of each fixed-point run."""
     return _per_run(Production(Tables(spark, data_dir), POINT_SOURCE_PRODUCTION, SMALL), "spread")

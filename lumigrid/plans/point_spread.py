@@ -21,7 +21,7 @@ from lumigrid.session import materialize, new_folder, together
 from lumigrid.settings import LARGE_PSF, SMALL_PSF, PsfSettings
 from lumigrid.sources.products import Product, read_product, write_product
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -136,14 +136,14 @@ def _published(tables: Tables, settings: PsfSettings, output_dir: str | None) ->
 
 
 def point_spread_function(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build the large detector's PSF, publish it if it is valid, and return it either way."""
     return _published(Tables(spark, data_dir), LARGE_PSF, output_dir)
 
 
 def small_point_spread_function(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build the small detector's PSF, publish it if it is valid, and return it either way."""
     return _published(Tables(spark, data_dir), SMALL_PSF, output_dir)

@@ -19,7 +19,7 @@ from lumigrid.operators.sensors import (
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE, LARGE_PSF, LARGE_S2_GRID
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 _READING = [*EVENT, "sensor_id"]
@@ -75,7 +75,7 @@ def _sipm_charges(tables: Tables, sources: DataFrame, least: float) -> DataFrame
 
 def predict_sensor_charges(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     photons_per_mev: float = 5e7,
     least_charge: float = 0.01,

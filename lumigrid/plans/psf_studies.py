@@ -22,7 +22,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_PSF, PSF_UNIT_CELL, Box
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 _CONTAINED_PERCENT = {"r50": 50, "r90": 90, "r99": 99}
 _FIT_RADIUS = 50.0
@@ -34,7 +34,7 @@ def _every_slice(spark: SparkSession) -> DataFrame:
     return numbers.select(F.col("id").cast("int").alias("slice_no"))
 
 
-def box_cut(spark: SparkSession, data_dir: str, box: Box = PSF_UNIT_CELL) -> DataFrame:
+def box_cut(spark: SparkSession, data_dir: Source, box: Box = PSF_UNIT_CELL) -> DataFrame:
     """The emission points inside a box, with x and y measured from its centre."""
     tables = Tables(spark, data_dir)
     inside = Production.of(tables, LARGE_PSF).listing.keep(tables["particles"].where(in_box(box)))
@@ -46,7 +46,7 @@ def box_cut(spark: SparkSession, data_dir: str, box: Box = PSF_UNIT_CELL) -> Dat
     )
 
 
-def emission_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_map(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The number of PSF emission points in each square mm, which shows how evenly they lie."""
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     points = production.listing.keep(production.tables["particles"])
@@ -56,7 +56,7 @@ def emission_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return squares.toDF("x", "y").groupBy("x", "y").agg(F.count("*").alias("point_count"))
 
 
-def events_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_per_slice(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The number of accepted events in each depth slice, and their total."""
     events = psf_events(Production.of(Tables(spark, data_dir), LARGE_PSF), LARGE_PSF)
     names = F.lit(list(rings.slice_columns(LARGE_PSF.depth).values()))
@@ -70,7 +70,7 @@ def events_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def psf_cell_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def psf_cell_statistics(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The charge, entries, pairs and events behind every PSF cell, empty ones included."""
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     events, sipms = psf_events(production, LARGE_PSF), production.sipms
@@ -92,14 +92,14 @@ def psf_cell_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def psf_unit_cell(spark: SparkSession, data_dir: str, box: Box = PSF_UNIT_CELL) -> DataFrame:
+def psf_unit_cell(spark: SparkSession, data_dir: Source, box: Box = PSF_UNIT_CELL) -> DataFrame:
     """The PSF of the events in one square of the sensor lattice, which covers it evenly."""
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     sums = ring_sums(production, LARGE_PSF, accept=in_box(box))
     return psf_cells(sums, LARGE_PSF, common_photon_count(production.photon_extremes))
 
 
-def psf_version_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def psf_version_ratio(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each cell of the new PSF beside the released one."""
     tables = Tables(spark, data_dir)
     production = Production.of(tables, LARGE_PSF)
@@ -116,7 +116,7 @@ def psf_version_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def psf_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+def psf_containment(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The whole radii that hold half, 90 and 99 percent of each slice's SiPM charge."""
     tables = Tables(spark, data_dir)
     positive = tables.replace(sns_response=tables["sns_response"].where(F.col("charge") > 0))
@@ -137,7 +137,7 @@ def psf_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enclosed.groupBy("slice_no").agg(F.sum("charge").alias("charge"), *radii)
 
 
-def approx_psf(spark: SparkSession, data_dir: str, resolution: float = 0.4) -> DataFrame:
+def approx_psf(spark: SparkSession, data_dir: Source, resolution: float = 0.4) -> DataFrame:
     """A PSF with exact charge whose entries cost far less than every event-sensor pair.
 
     Events within a square of ``resolution`` mm see nearly the same distances, so one of them is
@@ -176,7 +176,7 @@ def approx_psf(spark: SparkSession, data_dir: str, resolution: float = 0.4) -> D
 
 
 def near_sensor_response(
-    spark: SparkSession, data_dir: str, radius: float = _FIT_RADIUS
+    spark: SparkSession, data_dir: Source, radius: float = _FIT_RADIUS
 ) -> DataFrame:
     """The unbinned PSF: each event's charge per photon in every SiPM nearby, 0 if it is silent."""
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
@@ -186,7 +186,7 @@ def near_sensor_response(
     )
 
 
-def psf_shape_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def psf_shape_fit(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The peak and width that best describe each slice's response near the emission point."""
     production = Production.of(Tables(spark, data_dir), LARGE_PSF)
     events, sipms = materialize(psf_events(production, LARGE_PSF)), production.sipms

@@ -21,7 +21,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import materialize, new_folder
 from lumigrid.settings import LARGE_S2, TIME_BIN_NS
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 _SENSOR = ["detector", "sensor_id"]
@@ -30,7 +30,7 @@ _SENSOR = ["detector", "sensor_id"]
 _SKETCH_BITS = 14
 
 
-def brightest_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def brightest_event_response(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every reading of the event with the most charge in each production."""
     tables = Tables(spark, data_dir)
     readings = tables["sns_response"]
@@ -44,7 +44,7 @@ def brightest_event_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.select("production", *readings.columns, "event_charge")
 
 
-def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def charge_accounting(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How many of the large S2 readings reach the light table, and why the others do not."""
     tables = Tables(spark, data_dir)
     production = Production.of(tables, LARGE_S2)
@@ -82,7 +82,9 @@ def charge_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_position_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+def sensor_position_audit(
+    spark: SparkSession, data_dir: Source, tolerance: float = 0.01
+) -> DataFrame:
     """For each run, the sensors that it places elsewhere than the catalogue or that this lacks."""
     tables = Tables(spark, data_dir)
     catalogue = tables["sensors"].select(*_SENSOR, "sensor_x", "sensor_y")
@@ -107,7 +109,7 @@ def sensor_position_audit(spark: SparkSession, data_dir: str, tolerance: float =
     )
 
 
-def sensor_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_occupancy(spark: SparkSession, data_dir: Source) -> DataFrame:
     """How often each catalogued sensor responds in each production, to find dead and noisy ones."""
     tables = Tables(spark, data_dir)
     listing, readings = FileSet(tables["run_files"]), tables["sns_response"]
@@ -126,7 +128,7 @@ def sensor_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def arrival_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_time_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The charge in each time bin, and the share that has arrived by its end, per sensor family."""
     tables = Tables(spark, data_dir)
     family = ["production", "kind"]
@@ -174,7 +176,7 @@ def weekly_sketches(tables: Tables) -> DataFrame:
 
 
 def approx_sensor_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store weekly sketches, and estimate from them how many different events each sensor saw."""
     folder = VersionedFolder(spark, f"{output_dir or new_folder(spark)}/sensor_reach")

@@ -14,7 +14,7 @@ from lumigrid.plans.production import Production, count_copies
 from lumigrid.plans.two_step import cell_moments
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S1, LARGE_S2, TWO_STEP_S1
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
 def regrid(sums: DataFrame, source: Grid, target: Grid, amounts: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def regrid(sums: DataFrame, source: Grid, target: Grid, amounts: Sequence[str])
     return sums.groupBy("sensor_id", cell.alias("cell")).agg(*shared)
 
 
-def regrid_archive_s1(spark: SparkSession, data_dir: str) -> DataFrame:
+def regrid_archive_s1(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The archived S1 sums on today's grid, whose voxels do not line up, beside today's table."""
     tables, grid = Tables(spark, data_dir), LARGE_S1.grid
     rows = current_rows(tables, TWO_STEP_S1).where(TWO_STEP_S1.grid.is_centre() & (F.col("n") > 0))
@@ -53,7 +53,7 @@ def _with_others_mean(samples: DataFrame, keys: list[str], groups: int, name: st
 
 
 def choose_cell_width(
-    spark: SparkSession, data_dir: str, widths: Sequence[int] = (5, 10, 20, 50, 100)
+    spark: SparkSession, data_dir: Source, widths: Sequence[int] = (5, 10, 20, 50, 100)
 ) -> DataFrame:
     """How well S2 tables of several cell widths predict runs that they were not made from.
 

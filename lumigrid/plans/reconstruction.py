@@ -13,10 +13,10 @@ from lumigrid.operators.matching import best_match
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE, LARGE_PSF, LARGE_S2
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 
-def best_matching_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_matching_cell(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each large S2 event's most likely cell in the released table, and how far off that is."""
     tables = Tables(spark, data_dir)
     production = Production.of(tables, LARGE_S2)
@@ -32,7 +32,9 @@ def best_matching_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(*EVENT, "match.x", "match.y", "match.score", miss)
 
 
-def psf_deconvolution(spark: SparkSession, data_dir: str, depth_column: str = "z_m5") -> DataFrame:
+def psf_deconvolution(
+    spark: SparkSession, data_dir: Source, depth_column: str = "z_m5"
+) -> DataFrame:
     """Each large PSF event's position, deconvolved with one slice of the released PSF."""
     tables = Tables(spark, data_dir)
     production = Production.of(tables, LARGE_PSF)

@@ -15,7 +15,7 @@ from lumigrid.plans.production import Production, origin
 from lumigrid.session import concurrently, materialize, new_folder
 from lumigrid.settings import PsfSettings
 from lumigrid.sources.products import product_coordinates, product_origin, read_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ def release_summary(spark: SparkSession, folder: str, products: Sequence[Setting
 
 def build_products(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     products: Sequence[tuple[str, str]] = RELEASE,
 ) -> DataFrame:
@@ -115,7 +115,7 @@ def _published_values(spark: SparkSession, path: str, member: str, label: str) -
 
 def build_from_settings(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     products: Sequence[Mapping[str, Any]] = COARSE_PRODUCTS,
 ) -> DataFrame:
@@ -133,7 +133,9 @@ def build_from_settings(
     return union_tables(values) if values else spark.createDataFrame([], _VALUES)
 
 
-def copy_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def copy_provenance(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
     """Store the unchanged settings of each production's first run that has any."""
     tables = Tables(spark, data_dir)
     configured = tables["run_config"].select("file_id").distinct()

@@ -13,20 +13,20 @@ from lumigrid.operators.spatial import fill_holes
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE, LARGE_S2, LARGE_S2_GRID
 from lumigrid.sources.schemas import EVENT
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile is off by at most one part in this many of the ranks.
 _QUANTILE_ACCURACY = 1000
 
 
-def clipped_light_table(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
+def clipped_light_table(spark: SparkSession, data_dir: Source, sigmas: float = 3.0) -> DataFrame:
     """The mean of each PMT and cell after stray values have been clipped away."""
     samples = Production.of(Tables(spark, data_dir), LARGE_S2).samples(LARGE_S2_GRID)
     return with_centres(sigma_clip(samples, SENSOR_CELL, sigmas), LARGE_S2_GRID)
 
 
-def deduplicated_light_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_light_table(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The count, mean and spread of each PMT and cell, with every simulated event counted once.
 
     A resubmitted run repeats the seed, and so the events, of an earlier one. That makes cells look
@@ -48,7 +48,7 @@ def deduplicated_light_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_centres(statistics, LARGE_S2_GRID)
 
 
-def fill_table_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_table_holes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The table inside the active disc, with empty cells filled from their neighbours."""
     grid = LARGE_S2_GRID
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
@@ -57,7 +57,7 @@ def fill_table_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_centres(fill_holes(cells.where(grid.within(LARGE.active_radius)), grid), grid)
 
 
-def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_charge_quantiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The median and the 5 to 95 percent band of each PMT and cell, from mergeable sketches."""
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
     points = in_grid(production.points(), LARGE_S2_GRID)
@@ -73,7 +73,7 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("sensor_id", *LARGE_S2_GRID.centres(), "n", *quantiles)
 
 
-def bootstrap_cell_errors(spark: SparkSession, data_dir: str, resamples: int = 400) -> DataFrame:
+def bootstrap_cell_errors(spark: SparkSession, data_dir: Source, resamples: int = 400) -> DataFrame:
     """The uncertainty of each cell's mean total light, found by resampling its events.
 
     The PMTs of an event vary together, so their percent errors cannot simply be added.

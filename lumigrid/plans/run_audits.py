@@ -18,7 +18,7 @@ from lumigrid.operators.runs import (
 )
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE, POINT_SOURCE_PRODUCTION
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 # The settings that decide what the simulated light looks like.
 _VERSION_KEY = "sim_version"
@@ -27,14 +27,14 @@ _SETUP_PREFIXES = ("/Geometry/", "/Physics/")
 _READING = ["event_id", "sensor_id", "time_bin", "charge"]
 
 
-def run_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_params(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The photon and event counts of every run that is listed or has settings."""
     tables = Tables(spark, data_dir)
     listed = tables["run_files"].select("file_id")
     return parse_run_params(union_tables([tables["run_config"], listed]))
 
 
-def parse_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_file_names(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The numbers in each run's file name, and the emission point that a fixed-point run names."""
     path = F.col("file_path")
     point = F.when(F.col("production") == POINT_SOURCE_PRODUCTION, text.point_from_filename(path))
@@ -47,7 +47,7 @@ def parse_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_uniform_photons(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_uniform_photons(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether the runs of each production share one photon count, as a PSF requires."""
     tables = Tables(spark, data_dir)
     files = tables["run_files"].join(photon_counts(tables["run_config"]), "file_id", "left")
@@ -61,7 +61,7 @@ def check_uniform_photons(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumn("is_uniform", F.col("distinct_counts") == 1)
 
 
-def audit_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_event_ids(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The event ids that have several particles in a production, in one run or across runs."""
     tables = Tables(spark, data_dir)
     per_file = tables["particles"].groupBy("file_id", "event_id").count()
@@ -79,7 +79,7 @@ def audit_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_event_counts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each run's declared number of events beside the events that it really holds."""
     tables = Tables(spark, data_dir)
     counts = {
@@ -106,7 +106,7 @@ def audit_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_range_overlaps(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The pairs of runs in a production whose event id ranges overlap, which none should."""
     tables = Tables(spark, data_dir)
     particles = tables["particles"]
@@ -128,7 +128,7 @@ def event_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_jobs(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The stretches of the large detector's job numbers that delivered no reading."""
     tables = Tables(spark, data_dir)
     delivered = tables["sns_response"].select("file_id").distinct().withColumn("seen", F.lit(1))
@@ -158,7 +158,7 @@ def resubmitted_runs(tables: Tables) -> DataFrame:
     )
 
 
-def repeated_seed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_seed_runs(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The resubmitted runs, and how many readings differ between each and the run it repeats.
 
     Only matches are counted, and the differences follow from the totals. The kept run's readings
@@ -194,7 +194,7 @@ def repeated_seed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def config_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def config_drift(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The geometry, physics and version settings in which a run differs from most of its kind."""
     tables = Tables(spark, data_dir)
     key = F.col("param_key")

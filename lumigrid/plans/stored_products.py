@@ -15,7 +15,7 @@ from lumigrid.plans.production import Production
 from lumigrid.session import new_folder, together
 from lumigrid.settings import LARGE_PSF, LARGE_S1, LARGE_S2
 from lumigrid.sources.products import Product, product_coordinates, read_product, write_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 
@@ -99,7 +99,7 @@ def product_maps(
     return located.select("sensor_id", *keys, "mean_light", "spread", "sensor_x", "sensor_y")
 
 
-def sensor_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sensor_maps(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the large S1 product, and give every PMT's light and error map at every height."""
     tables, path = Tables(spark, data_dir), f"{output_dir or new_folder(spark)}/{LARGE_S1.product}"
     publish_light_table(Production.of(tables, LARGE_S1), LARGE_S1, path)
@@ -107,7 +107,7 @@ def sensor_maps(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def compare_published_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store the released S2 table and PSF beside today's candidates, and compare them by column."""
     tables, root = Tables(spark, data_dir), f"{output_dir or new_folder(spark)}/comparison"

@@ -21,20 +21,20 @@ from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production, count_copies
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S1, LARGE_S2, SMALL_S1
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 _PROFILE_RADIUS = Axis.covering(0, 500, 50)
 _PROFILE_HEIGHT = Axis.covering(0, 1200, 100)
 
 
-def cell_distinct_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_distinct_charges(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The samples and the different values behind each large S1 entry; few mean repeated data."""
     samples = Production.of(Tables(spark, data_dir), LARGE_S1).samples(LARGE_S1.grid)
     return with_centres(cell_distinct(samples), LARGE_S1.grid)
 
 
 def sensor_slice(
-    spark: SparkSession, data_dir: str, sensor_id: int = 4, height: float | None = 170.0
+    spark: SparkSession, data_dir: Source, sensor_id: int = 4, height: float | None = 170.0
 ) -> DataFrame:
     """One PMT's large S1 map and position, in the layer that holds ``height`` or in all."""
     grid = LARGE_S1.grid
@@ -46,7 +46,7 @@ def sensor_slice(
     return cells.select(*grid.centres(), "mean_light", "sensor_x", "sensor_y")
 
 
-def projected_sensor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def projected_sensor_map(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The small S1 light and error tables summed over z, for every PMT, x and y that occur."""
     plane = SMALL_S1.grid.plane
     voxels = with_centres(table_statistics(Tables(spark, data_dir), SMALL_S1), SMALL_S1.grid)
@@ -61,7 +61,7 @@ def projected_sensor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected.select(occupied.columns)
 
 
-def silent_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_sensor_bias(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each large S2 mean as the table has it, beside the mean that counts silence as 0."""
     grid = LARGE_S2.grid
     production = Production.of(Tables(spark, data_dir), LARGE_S2)
@@ -82,7 +82,7 @@ def silent_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def light_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def light_yield_profile(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The large detector's total S1 light by the radius and the height of the emission point."""
     production = Production.of(Tables(spark, data_dir), LARGE_S1)
     inside = _PROFILE_RADIUS.contains(EMISSION_RADIUS) & _PROFILE_HEIGHT.contains("initial_z")
@@ -94,7 +94,7 @@ def light_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_statistics(production.total_light(points), ["radius", "z"]).drop("spread")
 
 
-def table_closure_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_closure_by_run(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each large S2 run's light against what all the other runs predict for its samples.
 
     A ratio far from 1 means a wrong photon count. The table without a run is the whole table

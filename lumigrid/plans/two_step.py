@@ -21,7 +21,7 @@ from lumigrid.session import materialize, new_folder
 from lumigrid.settings import TWO_STEP_S1, TWO_STEP_S2, LightTableSettings
 from lumigrid.sources.keyed_store import KeyedStore
 from lumigrid.sources.products import Product, product_config, read_product, write_product
-from lumigrid.sources.tables import Tables
+from lumigrid.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -171,7 +171,7 @@ def _both_steps(tables: Tables, settings: LightTableSettings, output_dir: str) -
 
 def write_partial_moments(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     output_dir: str | None = None,
     redo: Sequence[int] = (),
     withdraw: Sequence[int] = (),
@@ -187,14 +187,14 @@ def write_partial_moments(
 
 
 def two_step_light_table_s1(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Both steps for the large S1 runs. Returns the light and error tables, told by ``member``."""
     return _both_steps(Tables(spark, data_dir), TWO_STEP_S1, output_dir or new_folder(spark))
 
 
 def two_step_light_table_s2(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Both steps for the large S2 runs, pooling the depth slices of the stored sums."""
     return _both_steps(Tables(spark, data_dir), TWO_STEP_S2, output_dir or new_folder(spark))

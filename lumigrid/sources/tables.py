@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The tables in ``folder``, each a Parquet file or dataset called ``<name>.parquet``."""
+    """The tables in a folder, each a Parquet file or dataset called ``<name>.parquet``.
 
-    spark: SparkSession
-    folder: str
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    ``source`` is that folder, or other ``Tables``, whose replacements then carry over.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Source, overrides: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        opened = isinstance(source, Tables)
+        self.spark = spark
+        self.folder = source.folder if opened else source
+        self.overrides = {**(source.overrides if opened else {}), **(overrides or {})}
 
     def __getitem__(self, name: str) -> DataFrame:
         """Open a table with its declared schema, seeing the files that are there now."""
@@ -34,7 +39,7 @@ class Tables:
         unknown = sorted(frames.keys() - SCHEMAS.keys())
         if unknown:
             raise ValueError(f"unknown tables: {unknown}")
-        return Tables(self.spark, self.folder, {**self.overrides, **frames})
+        return Tables(self.spark, self, frames)
 
     def of_production(self, name: str) -> Tables:
         """The same tables; those that are stored by production open only this one's folders."""
@@ -44,3 +49,7 @@ class Tables:
             if table in RUN_TABLES and "production" in rows.columns
         }
         return self.replace(**pruned)
+
+
+# What a job reads: a folder, or tables of which some come from elsewhere, such as a warehouse.
+Source = str | Tables

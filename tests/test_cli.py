@@ -50,6 +50,20 @@ def test_ingested_runs_can_be_built_into_a_product(spark, data, folders, tmp_pat
     assert read_product(spark, str(tmp_path / "out/light_table_s2")).first().pmt_total == 0.25
 
 
+def test_any_job_can_read_its_runs_from_a_warehouse(spark, data, folders, tmp_path):
+    # Only the warehouse gets this second event.
+    data.event(1, 2, (1.0, 1.0, -1.0), [(0, 75)])
+    for table in RUN_TABLES:
+        write_rows(tmp_path / "runs" / table / "1.parquet", table, data.rows[table])
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["ingest", str(tmp_path / "runs"), *folders[:2], "--output", warehouse]) == 0
+    for job in ("light_table_s2", "sensor_occupancy", "compact_runs"):
+        assert main(["run", job, "--warehouse", warehouse, *folders]) == 0
+    assert read_product(spark, str(tmp_path / "out/light_table_s2")).first().pmt_total == 0.5
+    occupancy = VersionedFolder(spark, str(tmp_path / "out/sensor_occupancy")).read("table")
+    assert occupancy.select("event_count", "charge").collect() == [(2, 100)]
+
+
 def test_a_job_takes_its_parameters_from_the_command_line(spark, data, tmp_path):
     data.run(2, "large_s1")
     data.event(2, 1, (1.0, 1.0, 170.0), [(0, 10)])
