@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import lookup, lookup_wide
 from lumigrid.llm.corpus import computed_once, read_table
 from lumigrid.llm.spans import (
     ROWS_PER_SPAN,
@@ -123,7 +123,7 @@ def _contexts(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
     )
     places = F.collect_list(F.struct("entity", "low", "start", "end", "high")).alias("places")
     per_row = bounded.groupBy("row").agg(places)
-    rows = lookup(texts, per_row, "row", at_most=ROWS_PER_SPAN * mentions.count())
+    rows = lookup_wide(texts, per_row, "row", at_most=ROWS_PER_SPAN * mentions.count())
     rows = rows.select("row", "places", computed_once(code_points(F.col("text"))).alias("points"))
 
     def side(start: Column, end: Column, severed_word: str) -> Column:
@@ -194,7 +194,7 @@ def _occurrences(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     choices = F.array_join(F.collect_list("term"), "|")
     regex = F.concat(F.lit(f"(?iu)(?<!{_LETTER})(?:"), choices, F.lit(f")(?!{_LETTER})"))
     wanted = revealing.groupBy("row").agg(regex.alias("regex"))
-    affected = lookup(texts, wanted, "row", at_most=ROWS_PER_SPAN * revealing.count())
+    affected = lookup_wide(texts, wanted, "row", at_most=ROWS_PER_SPAN * revealing.count())
     found = find_spans(affected, [Pattern("term", F.col("regex"))])
     return found.withColumn("term", F.lower("value")).join(revealing, ["row", "term"])
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup, task_count
+from lumigrid.distribution import lookup, lookup_wide, task_count
 from lumigrid.llm.components import (
     LINKS,
     LINKS_PER_MERGE,
@@ -243,10 +243,10 @@ def drop_near_duplicates(
 
     key = unused_name(docs, "row")
     keyed, keys = docs.withColumn(key, row_key()), F.col("row").alias(key)
-    kept = lookup(keyed, contested.select(keys), key, "left_anti")
+    kept = lookup_wide(keyed, contested.select(keys), key, "left_anti")
     repeated = contested.where("stays").select(keys)
     if not repeated.isEmpty():
-        kept = kept.union(lookup(keyed, repeated, key, "left_semi").dropDuplicates([key]))
+        kept = kept.union(lookup_wide(keyed, repeated, key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)
 
 

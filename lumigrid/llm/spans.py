@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import lookup, lookup_wide
 from lumigrid.llm.corpus import computed_once, row_key, unused_name, whole_text
 
 # A span takes about as much memory in a broadcast as this many narrow rows.
@@ -115,7 +115,7 @@ def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.struct(each.alias("each"), F.max("end").alias("last")).alias(name)
     )
     keyed = docs.withColumn(key, row_key())
-    rows = lookup(keyed, per_row, key, "left", at_most=ROWS_PER_SPAN * spans.count())
+    rows = lookup_wide(keyed, per_row, key, "left", at_most=ROWS_PER_SPAN * spans.count())
 
     edits, points, text = F.col(name), F.col(source), F.col("text")
     rows = rows.withColumn(source, computed_once(F.when(edits.isNotNull(), code_points(text))))
