@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.distribution import task_count
 from lumigrid.llm.corpus import Batches, text_slices
-from lumigrid.llm.words import Words, mix, run_starts, slices
+from lumigrid.llm.words import Words, binary_array, mix, run_starts, slices, utf8
 
 # A block holds this many windows, and so overlaps the next by one word less than a window.
 BLOCK_WINDOWS = 64
@@ -22,21 +22,55 @@ ROUTE_COLUMNS = ["doc_id", "block", "source_id", "source_block"]
 # The text whose windows are combined before the shuffle, and whose windows one group receives.
 COMBINED_BYTES = 4 << 20
 BUCKET_BYTES = 6 << 20
+# With this many buckets, a hash is known by its bucket and its lower seven bytes.
+MIN_BUCKETS = 256
 
+_PARCELS = "bucket long, doc_id long, block long, varying long, windows binary, routes binary"
+# A bit for each byte of a window's hash, id and block.
+_BYTE_FLAGS = 1 << np.arange(24)
+_HASH_FLAGS = 0x7F
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress rows of 64-bit numbers byte plane by byte plane, where most planes are constant."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(len(columns), -1, 8)
-    return pa.Codec("zstd", 1).compress(planes.transpose(0, 2, 1).tobytes(), asbytes=True)
 
+def pack_parcels(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Deal rows of hash, id and block, sorted by hash, into a parcel for each bucket they fall in.
 
-def _unpack(parcels: pa.Table, name: str, width: int) -> np.ndarray:
-    counts, parts = parcels[f"n_{name}"].to_pylist(), []
-    for count, data in zip(counts, parcels[name].to_pylist()):
-        planes = pa.decompress(data, width * 8 * count, "zstd", asbytes=True)
-        parts.append(np.frombuffer(planes, np.uint8).reshape(width, 8, count))
-    planes = np.concatenate(parts, axis=2)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    Bytes of id and block that all windows share are sent once per parcel. The cost depends on the
+    number of windows alone, however many buckets there are. ``routes`` ride along with one parcel.
+    """
+    bucket = (windows[0].view(np.uint64) // np.uint64(-(-(2**64) // buckets))).view(np.int64)
+    firsts = np.flatnonzero(run_starts(bucket))
+    differing = np.bitwise_or.reduce(windows[1:] ^ windows[1:, :1], axis=1).view(np.uint8) > 0
+    varying = _HASH_FLAGS | _BYTE_FLAGS[8:] @ differing
+    records = windows.T.copy().view(np.uint8).compress(_BYTE_FLAGS & varying, axis=1)
+    offsets = np.append(firsts, len(bucket)) * records.shape[1]
+
+    known = routes.T.flatten().view(np.uint8)
+    carrier = int(mix(windows[0, :1] + routes.size)[0]) % len(firsts)
+    return pa.record_batch(
+        {
+            "bucket": bucket[firsts],
+            "doc_id": np.full(len(firsts), windows[1, 0]),
+            "block": np.full(len(firsts), windows[2, 0]),
+            "varying": np.full(len(firsts), varying),
+            "windows": binary_array(records.ravel(), offsets),
+            "routes": binary_array(known, len(known) * (np.arange(len(offsets)) > carrier)),
+        }
+    )
+
+
+def unpack_parcels(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of one bucket, with 0 for the top byte of each hash, and the routes it got."""
+    parts = []
+    for varying in parcels["varying"].unique().to_pylist():
+        alike = parcels.filter(parcels["varying"].to_numpy() == varying)
+        sent = np.flatnonzero(_BYTE_FLAGS & varying)
+        data, offsets = utf8(alike["windows"].combine_chunks())
+        shared = np.column_stack([np.zeros(len(alike), np.int64), alike["doc_id"], alike["block"]])
+        windows = np.repeat(shared, np.diff(offsets) // len(sent), axis=0)
+        windows.view(np.uint8)[:, sent] = data.reshape(-1, len(sent))
+        parts.append(windows.T)
+    routes = utf8(parcels["routes"].combine_chunks())[0].view(np.int64)
+    return np.hstack(parts), routes.reshape(-1, len(ROUTE_COLUMNS)).T
 
 
 def _first_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,36 +109,19 @@ def route_blocks(docs: DataFrame, window_words: int) -> DataFrame:
     Hashes have 64 bits. A collision adds a useless route, and can hide only that one window.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / BUCKET_BYTES), task_count(docs.sparkSession))
-    step = 2**64 // buckets
+    buckets = max(math.ceil(text_bytes / BUCKET_BYTES), task_count(docs.sparkSession), MIN_BUCKETS)
 
     def send(batches: Batches) -> Batches:
-        edges = (np.arange(1, buckets, dtype=np.uint64) * (step % 2**64) + 2**63).view(np.int64)
         for batch in text_slices(batches, COMBINED_BYTES):
             firsts, routes = _first_holders(_windows(batch, window_words))
-            parts = np.split(firsts, np.searchsorted(firsts[0], edges), axis=1)
-            filled = [bucket for bucket, part in enumerate(parts) if part.size]
-            if not filled:
-                continue
-            # Routes that are already known ride along with any one parcel.
-            carrier = filled[int(mix(firsts[0, :1] + routes.size)[0]) % len(filled)]
-            known = [routes if bucket == carrier else routes[:, :0] for bucket in filled]
-            yield pa.record_batch(
-                {
-                    "bucket": filled,
-                    "n_windows": [parts[bucket].shape[1] for bucket in filled],
-                    "windows": [_pack(parts[bucket]) for bucket in filled],
-                    "n_routes": [part.shape[1] for part in known],
-                    "routes": [_pack(part) for part in known],
-                }
-            )
+            if firsts.size:
+                yield pack_parcels(firsts, routes, buckets)
 
     def meet(parcels: pa.Table) -> pa.Table:
-        routes = _first_holders(_unpack(parcels, "windows", 3))[1]
-        routes = np.hstack([routes, _unpack(parcels, "routes", len(ROUTE_COLUMNS))])
+        windows, known = unpack_parcels(parcels)
+        routes = np.hstack([_first_holders(windows)[1], known])
         return pa.table(dict(zip(ROUTE_COLUMNS, np.ascontiguousarray(routes))))
 
-    schema = "bucket long, n_windows long, windows binary, n_routes long, routes binary"
-    parcels = docs.select("doc_id", "text").mapInArrow(send, schema)
+    parcels = docs.select("doc_id", "text").mapInArrow(send, _PARCELS)
     routes = ", ".join(f"{name} long" for name in ROUTE_COLUMNS)
     return parcels.groupBy("bucket").applyInArrow(meet, routes).distinct()

@@ -6,14 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lumigrid.llm import substrings
+from lumigrid.llm import routing, substrings
 from lumigrid.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.helpers import bag, documents, odd_rows, prose, stored, words_of
 
+LONGS = st.integers(-(2**63), 2**63 - 1)
 PASSAGES = st.lists(
     st.tuples(st.integers(0, 4), st.text("abc", min_size=1, max_size=12)), min_size=1, max_size=5
 )
@@ -51,6 +53,27 @@ def test_matching_statistics_are_the_longest_runs_in_earlier_passages(reference,
     assert found.tolist() == expected
 
 
+@given(
+    st.lists(st.lists(st.tuples(LONGS, LONGS, LONGS), min_size=1), min_size=1, max_size=3),
+    st.lists(st.tuples(LONGS, LONGS, LONGS, LONGS), max_size=3),
+    st.sampled_from([routing.MIN_BUCKETS, 1_000, 20_000_000]),
+)
+@settings(deadline=None)
+def test_parcels_bring_every_window_and_route_to_a_bucket(senders, routes, buckets):
+    known = np.array(routes, np.int64).reshape(-1, 4).T
+    sent = [routing.pack_parcels(np.int64(sorted(own)).T, known, buckets) for own in senders]
+    parcels, windows, arrived = pa.Table.from_batches(sent), Counter(), Counter()
+    for bucket in set(parcels["bucket"].to_pylist()):
+        own, carried = routing.unpack_parcels(parcels.filter(pc.field("bucket") == bucket))
+        windows.update((bucket, *window) for window in own.T.tolist())
+        arrived.update(map(tuple, carried.T.tolist()))
+    width = -(-(2**64) // buckets)
+    assert width <= 2**56 and arrived == Counter(routes * len(senders))
+    assert windows == Counter(
+        (digest % 2**64 // width, digest % 2**56, *rest) for own in senders for digest, *rest in own
+    )
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_removal_equals_a_dictionary_of_windows(spark, monkeypatch, broadcast):
     monkeypatch.setattr(substrings, "SHARD_BLOCKS", 4)
