@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import lookup, lookup_wide
 from lumigrid.llm.corpus import Batches, read_table, whole_text
 from lumigrid.llm.warc_reader import open_location, read_records
 from lumigrid.session import materialize, new_folder
@@ -41,15 +41,29 @@ def _record_id(*parts: Column) -> Column:
     return F.regexp_replace(digest, shape, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _without_copies(pages: DataFrame, copies: DataFrame) -> DataFrame:
+    """The pages that are not among ``copies``, and one row of each that is a copy of itself."""
+    count = copies.count()
+    kept = lookup_wide(pages, copies.select("row").distinct(), "row", "left_anti", count)
+    repeated = copies.where(F.col("row") == F.col("first.row")).select("row").distinct()
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(
+        lookup_wide(pages, repeated, "row", "left_semi", count).dropDuplicates(["row"])
+    )
+
+
 def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """A row per page, with the ``payload`` of a response or the ``response`` that it revisits.
 
-    Copies are dropped within each task before payloads are shuffled, and revisits are planned from
-    digests alone, so a page that fills a third of the crawl is no burden on any task.
+    Revisits are planned from digests alone and then taken out of the pages, so payloads are never
+    grouped, and a page that fills a third of the crawl is no burden on any task.
     """
     crawl, payload = F.lit(uuid.uuid4().hex), whole_text("html").cast("binary")
     page_id, url = F.col("page_id").cast("long"), F.col("url")
+    digest = F.xxhash64(page_id.isNull(), url.isNull(), url, payload).alias("digest")
     pages = pages.select(
+        F.struct(F.coalesce(page_id, F.lit(0)).alias("id"), digest).alias("row"),
         F.struct(page_id.isNull().alias("unnamed"), page_id.alias("page_id"), url).alias("page"),
         F.unhex(F.sha2(payload, 256)).alias("content"),
         F.unhex(F.sha1(payload)).alias("sha1"),
@@ -59,21 +73,21 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     shared = pages.where(F.col("size") >= min_revisit_bytes)
     own_id, response_id = _record_id(crawl, F.col("number")), _record_id(crawl, F.hex("content"))
 
-    kept = F.min(F.struct("page", "sha1", "size", "payload")).alias("kept")
-    responses = shared.groupBy("content").agg(kept).select("kept.*", response_id.alias("record_id"))
-
     numbered = shared.withColumn("number", F.monotonically_increasing_id())
     listing = materialize(numbered.drop("payload"))
-    firsts = listing.groupBy("content").agg(F.min(F.struct("page", "number")).alias("first"))
-    later = lookup(listing, firsts, "content", at_most=4 * listing.count())
+    first = F.min(F.struct("page", "number", "row")).alias("first")
+    firsts = listing.groupBy("content").agg(first, F.count("*").alias("pages")).where("pages > 1")
+    later = lookup(listing, firsts, "content", at_most=2 * listing.count())
+    copies = materialize(later.where(F.col("number") != F.col("first.number")))
     response = F.struct(response_id.alias("record_id"), "first.page.url").alias("response")
-    revisits = later.where(F.col("number") != F.col("first.number")).select(
-        "page", "sha1", "size", own_id.alias("record_id"), response
+    revisits = copies.select("page", "sha1", "size", own_id.alias("record_id"), response)
+    responses = _without_copies(shared, copies).select(
+        "page", "sha1", "size", "payload", response_id.alias("record_id")
     )
 
     records = responses.unionByName(revisits, allowMissingColumns=True)
     if min_revisit_bytes > 0:
-        small = pages.where(F.col("size") < min_revisit_bytes).drop("content")
+        small = pages.where(F.col("size") < min_revisit_bytes).drop("row", "content")
         small = small.withColumn("record_id", _record_id(F.expr("uuid()")))
         records = records.unionByName(small, allowMissingColumns=True)
     return records.select("page.page_id", "page.url", *records.columns[1:])

@@ -87,7 +87,10 @@ def test_packages_of_other_writers_are_read_in_place(spark, tmp_path):
         read_records(list_packages(spark, str(tmp_path))).collect()
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr("lumigrid.distribution.MAX_BROADCAST_ROWS", -1)
     nested, long = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(0, 300_000)
     pages = [
         (5, "http://a.example/ü b\r\nWARC-Type: revisit", nested, "response", None),
@@ -97,6 +100,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         (3, "http://b.example", "", "revisit", 2),
         (7, "x", long, "response", None),
         (7, "x", long, "revisit", 7),
+        (7, "y", long, "revisit", 7),
+        (7, "x", "another page with this id", "response", None),
         (None, None, "unnamed", "response", None),
         *((n, f"http://c.example/{n}", f"page {n}", "response", None) for n in range(100, 140)),
     ]
