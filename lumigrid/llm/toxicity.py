@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import lookup, lookup_wide
+from lumigrid.llm.components import connected_components
 from lumigrid.llm.corpus import bounded_sample, per_text, read_table, whole_text
 from lumigrid.llm.ordinal import OrdinalModel, fit_ordinal
-from lumigrid.llm.words import Words, offsets_of, run_starts
+from lumigrid.llm.words import Words, mix, offsets_of, run_starts
 from lumigrid.session import materialize
 
 # Terms are hashed to this many bits, which leaves room beside them for a text's number in a batch.
@@ -26,6 +27,11 @@ MIN_TERM_TEXTS = 3
 # the grade 1, and one more for each of these numbers of different cues that it reaches.
 CUE_PRECISION = 0.9
 CUES_PER_GRADE = (4, 8)
+# Near copies agree in this share of the MinHash values of their word pairs. Texts are compared if
+# they agree in a whole band of values.
+MIN_RESEMBLANCE = 0.6
+BANDS, BAND_VALUES = 16, 4
+_PERMUTATIONS = mix(np.arange(BANDS * BAND_VALUES)).astype(np.uint32) | np.uint32(1)
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +54,18 @@ def _lists(rows: np.ndarray, values: np.ndarray, row_count: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    return _lists(*_distinct_terms(texts), len(texts))
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The MinHash values of each text's word pairs, or none if it has no pair."""
+    rows, _, pairs = Words.terms_of(texts).windows(2)
+    pairs, firsts = pairs.astype(np.uint32), np.flatnonzero(run_starts(rows))
+    least = np.column_stack([np.minimum.reduceat(pairs * odd, firsts) for odd in _PERMUTATIONS])
+    owners = np.repeat(rows[firsts], len(_PERMUTATIONS))
+    return _lists(owners, least.astype(np.int16).ravel(), len(texts))
+
+
+def _terms_and_sketches(texts: pa.Array) -> pa.Array:
+    terms = _lists(*_distinct_terms(texts), len(texts))
+    return pa.StructArray.from_arrays([terms, _sketches(texts)], ["terms", "sketch"])
 
 
 def _feature_lists(vocabulary: np.ndarray, terms: Column) -> Column:
@@ -87,16 +103,41 @@ def _predict(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([value * worded for value in columns.values()], list(columns))
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """Every ``text`` but one of each group of near copies that have the same grade."""
+    count = examples.count()
+    sketches = materialize(examples.select("text", "grade", "sketch").where(F.size("sketch") > 0))
+    bands = (F.slice("sketch", band * BAND_VALUES + 1, BAND_VALUES) for band in range(BANDS))
+    keys = F.array(*(F.xxhash64("grade", F.lit(at), band) for at, band in enumerate(bands)))
+    members = sketches.select(F.col("text").alias("node"), F.explode(keys).alias("bucket"))
+    # Comparing each text with the first of its bucket keeps the work linear in a group's size.
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("parent"), F.count("*").alias("n"))
+    buckets = materialize(buckets.where(F.col("n") > 1).drop("n"))
+    links = lookup(members, buckets, "bucket").where(F.col("node") != F.col("parent"))
+    links = links.select("node", "parent").distinct()
+    for end in ("node", "parent"):
+        links = lookup(links, sketches.drop("grade").toDF(end, f"of_{end}"), end, at_most=count)
+    agreeing = F.array_remove(F.zip_with("of_node", "of_parent", lambda a, b: a == b), False)
+    alike = links.where(F.size(agreeing) >= MIN_RESEMBLANCE * len(_PERMUTATIONS))
+    return connected_components(alike).select(F.col("node").alias("text"))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The ``terms`` and the highest ``grade`` of each different labelled text."""
+    """A hash as ``text``, the ``terms`` and the highest ``grade`` of each different labelled text.
+
+    Near copies whose grades differ stay apart, since what was changed in them explains the grade.
+    """
     graded = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("grade")).dropna()
     texts = lookup(docs.select("doc_id", whole_text().alias("text")), materialize(graded), "doc_id")
-    rows = texts.select(per_text(_term_lists, "array<long>")("text").alias("terms"), "grade")
-    return materialize(rows.groupBy("terms").agg(F.max("grade").alias("grade")))
+    described = per_text(_terms_and_sketches, "terms array<long>, sketch array<short>")("text")
+    rows = texts.select(described.alias("described"), "grade").select("described.*", "grade")
+    rows = rows.groupBy("terms").agg(F.max("grade").alias("grade"), F.min("sketch").alias("sketch"))
+    rows = materialize(rows.withColumn("text", F.xxhash64("terms")))
+    return lookup_wide(rows.drop("sketch"), _near_copies(rows), "text", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, max_features: int) -> pa.Table:
-    """The ``term``s that toxic texts have most surely more often, with their ``precision``."""
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """Every ``term`` that toxic texts have significantly more often, with its ``precision``."""
     toxic = F.col("grade") > 0
     total, positive = examples.agg(F.count("*"), F.count_if(toxic)).first()
     share = positive / max(total, 1)
@@ -105,30 +146,29 @@ def _telling_terms(examples: DataFrame, max_features: int) -> pa.Table:
     texts, lift = F.col("texts"), F.col("precision") - share
     chi_squared = F.try_divide(total * texts * lift**2, (total - texts) * share * (1 - share))
     telling = counts.where((texts >= MIN_TERM_TEXTS) & (lift > 0) & (chi_squared > MIN_CHI_SQUARED))
-    return telling.orderBy(chi_squared.desc(), "term").limit(max_features).toArrow()
+    return telling.select("term", "precision").toArrow().sort_by("term")
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_features: int = 2_000,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Learn from the column ``label`` of ``labels``: 0 for harmless, and higher for more severe.
 
-    The ``max_features`` most telling terms are chosen on all labelled texts. Weights and thresholds
-    are then fitted to a sample of at most ``max_examples`` of them, which does not depend on the
-    partitioning. Null labels are ignored, and copies of a text count once.
+    Every term that is telling on all labelled texts is a feature. Weights and thresholds are then
+    fitted to a sample of at most ``max_examples`` texts, which does not depend on the partitioning.
+    Null labels are ignored, and copies and near copies of a text count once in both steps.
 
     Labels that are only 0 and 1 say whether a text is toxic but not how much. Toxic texts are then
     graded from 1 up by how many different cues they have (see ``CUES_PER_GRADE``).
     """
     examples = _examples(docs, labels, label)
-    terms = _telling_terms(examples, max_features)
+    terms = _telling_terms(examples)
     vocabulary = terms["term"].to_numpy()
     features = _feature_lists(vocabulary, F.col("terms")).alias("features")
-    rows = examples.select(F.xxhash64("terms").alias("text"), "grade", features)
+    rows = examples.select("text", "grade", features)
     sample = bounded_sample(rows, max_examples).toArrow()
 
     lists, grades = sample["features"].combine_chunks(), sample["grade"].to_numpy()

@@ -45,6 +45,35 @@ def test_flags_train_a_model_that_ranks_held_out_texts_by_severity(spark):
     assert len(odd) == len(odd_rows()) and not any(row.toxic for row in odd)
 
 
+def test_every_telling_term_is_a_feature(spark):
+    insults = [" ".join(f"grok{kind}x{n}" for n in range(100)) for kind in range(25)]
+    rows = [(n, f"{prose(n, 150)} {insults[n % 25] if n < 100 else ''}") for n in range(700)]
+    known = labels(spark, [(n, 1, int(n < 100)) for n in range(700)])
+    model = fit_toxicity_model(documents(spark, rows), known)
+    assert len(model.vocabulary) >= 2500
+    unseen = documents(spark, [(n, f"{prose(n + 0.5, 150)} {insults[n]}") for n in range(25)])
+    assert all(row.toxic for row in score_toxicity(unseen, model).collect())
+
+
+def test_a_large_group_of_toxic_near_copies_counts_once(spark):
+    rng = np.random.default_rng(0)
+    rows = [
+        (n, " ".join([prose(n, 60), *rng.choice(INSULTS, 0 if n % 4 else 5, replace=False)]))
+        for n in range(900)
+    ]
+    words = f"{prose('tirade', 6000)} {INSULTS[0]}".split()
+    for n in range(1000, 1200):
+        rows.append((n, " ".join(np.where(rng.random(len(words)) < 0.02, f"edit{n}", words))))
+    docs, known = documents(spark, rows), [(n, 1, int(n % 4 == 0)) for n in range(600)]
+    once, crowded = (
+        fit_toxicity_model(docs, labels(spark, known + [(1000 + n, 1, 1) for n in range(copies)]))
+        for copies in (1, 200)
+    )
+    assert len(crowded.vocabulary) == pytest.approx(len(once.vocabulary), rel=0.1)
+    scores = score_toxicity(documents(spark, rows[600:900]), crowded).collect()
+    assert np.mean([row.toxic == (row.doc_id % 4 == 0) for row in scores]) >= 0.98
+
+
 def test_given_grades_are_learnt_as_they_are(spark):
     words = ["fine", "meh", "grokk", "GROKKEST"]
     docs = documents(spark, [(n, f"{prose(n, 20)} {words[n % 4]}!") for n in range(400)])
