@@ -1,6 +1,6 @@
 """Personal data, and the words that would give it away, with built-in functions only.
 
-Masking an address is not enough if a word beside it occurs with hardly any other. Following
+Masking an address is not enough if a word in its text occurs with hardly any other. Following
 Sánchez and Batet (2016), a term t discloses an entity c by the share of c's information content
 that their pointwise mutual information makes up:
 
@@ -23,8 +23,6 @@ from lumigrid.llm.corpus import computed_once, read_table
 from lumigrid.llm.spans import (
     ROWS_PER_SPAN,
     Pattern,
-    code_points,
-    cut,
     find_spans,
     keyed_texts,
     replace_spans,
@@ -81,15 +79,13 @@ def truncated(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term co-occurs with an entity if it lies wholly within ``reach`` code points of a mention,
-    with no other mention between them. It must do so in ``min_contexts`` different surroundings,
-    so that neither one chance meeting nor copies of it count as evidence. ``generalise`` maps a
-    lower-case term to a broader one, or to null.
+    A term co-occurs with an entity if one text has both, however far apart. It must do so in
+    ``min_contexts`` texts that differ in their terms, so that neither one chance meeting nor copies
+    of it count as evidence. ``generalise`` maps a lower-case term to a broader one, or to null.
     """
 
     entities: Sequence[Pattern] = IDENTIFIERS
     max_disclosure: float = 0.9
-    reach: int = 80
     min_contexts: int = 2
     generalise: Callable[[Column], Column] = truncated
 
@@ -111,75 +107,68 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     return materialize(found.withColumn("entity", F.xxhash64(kind, spelling)).drop("value"))
 
 
-def _contexts(texts: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each distinct ``context`` of an ``entity`` in a ``row``, and that row's ``copies``."""
-    order = Window.partitionBy("row").orderBy("start", "end")
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    bounded = mentions.withColumns(
-        {
-            "low": F.greatest(F.col("start") - reach - 1, before, F.lit(0)),
-            "high": F.least(F.col("end") + reach + 1, F.lead("start").over(order)),
-        }
+def _recurring(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``row`` of each ``entity`` that enough different texts mention.
+
+    Entities with the very same rows are disclosed alike by every term, so one stands for them all.
+    """
+    mentioned = mentions.select("entity", "row").distinct()
+    entities = mentioned.groupBy("entity").agg(
+        F.count_distinct("row.digest").alias("texts"), F.bit_xor(F.xxhash64("row")).alias("rows")
     )
-    places = F.collect_list(F.struct("entity", "low", "start", "end", "high")).alias("places")
-    per_row = bounded.groupBy("row").agg(places)
-    rows = lookup_wide(texts, per_row, "row", at_most=ROWS_PER_SPAN * mentions.count())
-    rows = rows.select("row", "places", computed_once(code_points(F.col("text"))).alias("points"))
+    entities = entities.where(F.col("texts") >= policy.min_contexts)
+    chosen = entities.groupBy("rows").agg(F.min("entity").alias("entity")).drop("rows")
+    return materialize(lookup(mentioned, chosen, "entity", at_most=mentions.count()))
 
-    def side(start: Column, end: Column, severed_word: str) -> Column:
-        part = cut(F.col("points"), start, end)
-        return F.when(F.length(part) > reach, F.regexp_replace(part, severed_word, "")).otherwise(
-            part
-        )
 
-    def around(place: Column) -> Column:
-        left = side(place.low, place.start, f"^{_LETTER}+")
-        right = side(place.end, place.high, rf"{_LETTER}+\z")
-        context = F.concat_ws(" ", left, right).alias("context")
-        return F.struct(place.entity.alias("entity"), context)
+def _meetings(texts: DataFrame, mentioned: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` and ``term`` of a ``row``, unless the term is too common to disclose it.
 
-    each = rows.select("row", F.inline(F.array_distinct(F.transform("places", around))))
-    return materialize(each.groupBy("row", "entity", "context").agg(F.count("*").alias("copies")))
+    A term is ``plain`` or broader. The row has its ``copies`` and a hash of its terms as
+    ``context``, the entity its ``information``, and the term its documents as ``with_term``.
+    """
+    count, terms = mentioned.count(), F.col("terms")
+    split = computed_once(_terms(F.col("text"))).alias("terms")
+    rows = lookup_wide(texts, mentioned.select("row").distinct(), "row", "left_semi", at_most=count)
+    rows = rows.select("row", split).groupBy("row", "terms").agg(F.count("*").alias("copies"))
+    rows = materialize(rows.withColumn("context", F.xxhash64(terms)))
+
+    entities = lookup(mentioned, rows.select("row", "copies"), "row", at_most=count)
+    entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    entities = entities.withColumn("information", F.log(texts.count() / F.col("with_entity")))
+    mentioned = materialize(lookup(mentioned, entities, "entity", at_most=count))
+
+    each = F.posexplode(_with_broader(terms, policy)).alias("place", "term")
+    held = rows.withColumn("size", F.size(terms)).select("row", "copies", "context", "size", each)
+    held = held.withColumn("plain", F.col("place") < F.col("size")).drop("place", "size")
+    everywhere = texts.select(split).select(F.explode(_with_broader(terms, policy)).alias("term"))
+    counts = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
+    counts = counts.where(F.col("with_term") >= policy.min_contexts)
+    counts = materialize(lookup(counts, materialize(held.select("term").distinct()), "term"))
 
+    met = lookup(lookup(held, counts, "term"), mentioned, "row", at_most=ROWS_PER_SPAN * count)
+    return met.where(_disclosure(F.least("with_entity", "with_term")) > policy.max_disclosure)
 
-def _disclosures(texts: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term``, plain or broader, with evidence."""
-    mentioned = contexts.select("entity", "row", "copies").distinct()
-    entities = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
 
-    terms = _terms(F.col("context"))
-    near = contexts.select(
-        "entity",
-        "row",
-        "copies",
-        F.xxhash64(terms).alias("context"),
-        F.explode(_with_broader(terms, policy)).alias("term"),
-    )
-    per_row = near.groupBy("entity", "term", "row", "copies").agg(F.min("context").alias("context"))
-    per_context = per_row.groupBy("entity", "term", "context").agg(F.sum("copies").alias("copies"))
-    pairs = per_context.groupBy("entity", "term").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("contexts")
-    )
-    pairs = materialize(pairs.where(F.col("contexts") >= policy.min_contexts))
-    pair_count = pairs.count()
+def _disclosure(with_both: Column) -> Column:
+    mutual = F.log(with_both / F.col("with_term")) + F.col("information")
+    return F.try_divide(mutual, F.col("information"))
 
-    everywhere = texts.select(computed_once(_terms(F.col("text"))).alias("terms"))
-    everywhere = everywhere.select(F.explode(_with_broader(F.col("terms"), policy)).alias("term"))
-    counts = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
-    counts = lookup(counts, pairs.select("term").distinct(), "term", at_most=pair_count)
-    counted = lookup(pairs, materialize(counts), "term", at_most=pair_count)
-    counted = lookup(counted, entities, "entity", at_most=contexts.count())
 
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = F.log(F.col("with_both") / F.col("with_term")) + information
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+def _disclosures(meetings: DataFrame, policy: Policy) -> DataFrame:
+    """The ``disclosure`` of each ``entity`` by each ``term``, plain or broader, with evidence."""
+    pairs = meetings.groupBy("entity", "term", "information", "with_term").agg(
+        F.sum("copies").alias("with_both"), F.count_distinct("context").alias("contexts")
+    )
+    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
+    return pairs.select("entity", "term", _disclosure(F.col("with_both")).alias("disclosure"))
 
 
-def _revealing_terms(contexts: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_terms(meetings: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
     """Per ``row`` and ``term`` that discloses too much there: ``disclosure`` and ``broader``."""
-    near = contexts.select("row", "entity", F.explode(_terms(F.col("context"))).alias("term"))
+    plain = meetings.where("plain").select("row", "entity", "term")
     count = risky.count()
-    revealing = lookup(near, risky, ["entity", "term"], at_most=count)
+    revealing = lookup(plain, risky, ["entity", "term"], at_most=count)
     revealing = revealing.withColumn("broader", policy.generalise(F.col("term")))
     still_risky = risky.toDF("entity", "broader", "remaining")
     checked = lookup(revealing, still_risky, ["entity", "broader"], "left", at_most=count)
@@ -199,19 +188,31 @@ def _occurrences(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     return found.withColumn("term", F.lower("value")).join(revealing, ["row", "term"])
 
 
+def _unmasked(spans: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The spans of terms that do not lie within a mention, which is masked as a whole."""
+    both = spans.unionByName(mentions.select("row", "start", "end"), allowMissingColumns=True)
+    is_term = F.col("term").isNotNull()
+    so_far = Window.partitionBy("row").orderBy("start")
+    masked_to = F.max(F.when(is_term, 0).otherwise(F.col("end"))).over(so_far)
+    both = both.withColumn("masked_to", masked_to)
+    return both.where(is_term & (F.col("end") > F.col("masked_to"))).drop("masked_to")
+
+
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Spans as ``row``, ``kind``, ``start``, ``end``, ``disclosure`` and ``replacement``.
 
     Every mention of a protected entity is a span. Where a term that co-occurs with it discloses
-    more than the policy allows, so is each occurrence of the term in that document: ``generalised``
-    if its broader term is safe, and ``removed`` if not. Documents without a mention have no spans.
+    more than the policy allows, so is each occurrence of the term in that document outside the
+    mentions: ``generalised`` if its broader term is safe, and ``removed`` if not. Documents without
+    a mention have no spans.
     """
     texts = keyed_texts(docs)
     mentions = _mentions(texts, policy)
-    contexts = _contexts(texts, mentions, policy.reach)
-    disclosures = _disclosures(texts, contexts, policy)
+    meetings = _meetings(texts, _recurring(mentions, policy), policy)
+    disclosures = _disclosures(meetings, policy)
     risky = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure))
-    terms = _occurrences(texts, materialize(_revealing_terms(contexts, risky, policy)))
+    revealing = materialize(_revealing_terms(meetings, risky, policy))
+    terms = _unmasked(_occurrences(texts, revealing), mentions)
 
     marker = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     masked = mentions.select("row", "kind", "start", "end", F.lit(1.0), marker)

@@ -82,6 +82,22 @@ def test_disclosure_is_mutual_information_over_information_content(spark, monkey
     assert dict(found) == {1: pytest.approx(expected), 2: pytest.approx(expected)}
 
 
+@pytest.mark.parametrize("close", [0, 2])
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark, close):
+    def letters(name, address):
+        gaps = [" the" * (1 if number < close else 100) for number in range(10)]
+        return [(n, f"{name} {n}{gap} write to {address}") for n, gap in enumerate(gaps)]
+
+    docs = documents(spark, letters("Zorblat", "z@b.example") + FILLER)
+    assert_passed_on(sanitise(docs), letters("zo*", "[EMAIL]") + FILLER)
+
+
+def test_a_term_is_counted_beyond_another_mention(spark):
+    rows = [(number, f"vex 10.0.0.{number} a@b.example") for number in range(3)]
+    spans = find_personal_data(documents(spark, rows + FILLER)).where("kind = 'removed'")
+    assert bag(spans, "start", "end", "disclosure") == {(0, 3, 1.0): 3}
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, count):
     rows = [(number, f"a@b.example vex {number}") for number in range(count)]
