@@ -1,6 +1,6 @@
 """The licences that are known without being told, and the spellings that count as the same."""
 
-from itertools import product
+from itertools import accumulate, product
 
 # Variant spellings and their canonical form, after the SPDX matching guidelines.
 EQUIVALENT_SPELLINGS = {
@@ -97,28 +97,51 @@ documentation would be appreciated but is not required.
 the original software.
 3. This notice may not be removed or altered from any source distribution.
 """
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+_APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 """
+_APACHE_ADDRESS = "http://www.apache.org/licenses/LICENSE-2.0\n"
+_APACHE_DISCLAIMER = """Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
+OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License.
+"""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/.
 """
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
 """
+_GNU_DISCLAIMER = """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the {name} for more details.
+"""
+_GNU_COPY = "You should have received a copy of the {name} along with this {work}. If not, {source}"
+_GNU_SOURCES = [
+    "see <https://www.gnu.org/licenses/>.",
+    *(
+        f"write to the Free Software Foundation, Inc., {address}, USA."
+        for address in (
+            "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+            "51 Franklin St, Fifth Floor, Boston, MA 02110-1301",
+            "59 Temple Place, Suite 330, Boston, MA 02111-1307",
+            "675 Mass Ave, Cambridge, MA 02139",
+        )
+    ),
+]
 
-# The standard wording of each licence, or of the header that applies it, by SPDX identifier.
+# The standard wordings of each licence, or of the header that applies it, by SPDX identifier.
 _WORDINGS = {
-    "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
-    "Apache-2.0": _APACHE_HEADER,
-    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
-    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
-    "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
-    "MIT": _MIT,
-    "MPL-2.0": _MPL_HEADER,
-    "Zlib": _ZLIB,
+    "0BSD": [_ISC_GRANT + _ISC_DISCLAIMER],
+    "Apache-2.0": list(accumulate([_APACHE_GRANT, _APACHE_ADDRESS, _APACHE_DISCLAIMER])),
+    "BSD-2-Clause": [_BSD_CONDITIONS + _BSD_DISCLAIMER],
+    "BSD-3-Clause": [_BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER],
+    "ISC": [_ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER],
+    "MIT": [_MIT],
+    "MPL-2.0": [_MPL_HEADER],
+    "Zlib": [_ZLIB],
 }
 # What each licence asks of a user, and the names that notices call it by.
 _NAMES = {
@@ -153,30 +176,40 @@ _NOTICE_OPENINGS = (
 )
 
 
-def _families() -> list[tuple[str, str, list[str], str | None]]:
-    """Each licence's identifier, category, names and wording."""
-    found = [(key, *described, _WORDINGS.get(key)) for key, described in _NAMES.items()]
+def _gnu_headers(name: str, version: str) -> list[str]:
+    """Each form of a GNU licence's header, up to the end of each of its paragraphs."""
+    starts = accumulate([_GNU_GRANT, _GNU_DISCLAIMER, _GNU_COPY])
+    headers = (
+        header.format(name=name, version=version, work=work, source=source)
+        for header, work, source in product(starts, ["program", "library"], _GNU_SOURCES)
+    )
+    return list(dict.fromkeys(headers))
+
+
+def _families() -> list[tuple[str, str, list[str], list[str]]]:
+    """Each licence's identifier, category, names and wordings."""
+    found = [(key, *described, _WORDINGS.get(key, [])) for key, described in _NAMES.items()]
     for short, (name, versions) in _GNU_FAMILIES.items():
         for version in versions:
             endings = [f", version {version}", f" v{version}", f" v{float(version)}"]
             names = [f"{short}v{version}", *map("".join, product([name, f"GNU {short}"], endings))]
-            header = _GNU_HEADER.format(name=name, version=version)
-            found.append((f"{short}-{float(version)}", "copyleft", names, header))
+            headers = _gnu_headers(name, version)
+            found.append((f"{short}-{float(version)}", "copyleft", names, headers))
     for (short, (category, name)), version in product(_COMMONS_FAMILIES.items(), ["3.0", "4.0"]):
         titles = [f"Creative Commons {name} {version}{end}" for end in ("", " International")]
         names = [*titles, *(f"{title} License" for title in titles)]
-        found.append((f"CC-{short}-{version}", category, names, None))
+        found.append((f"CC-{short}-{version}", category, names, []))
     return found
 
 
 def known_licences() -> list[tuple[str, str, str]]:
     """Identifier, category and text of each standard wording and each one-line notice."""
     rows = [("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved.")]
-    for licence, category, names, wording in _families():
+    for licence, category, names, wordings in _families():
         called = [*names, licence, f"{licence} License"]
         texts = [f"SPDX-License-Identifier: {licence}{end}" for end in ("", "-only", "-or-later")]
         texts += map(" ".join, product(*_NOTICE_OPENINGS, called))
-        if wording:
+        for wording in wordings:
             titles = ["", *names, *(f"The {name}" for name in names)]
             texts += [f"{title}\n{wording}" for title in titles]
         rows += [(licence, category, text) for text in texts]

@@ -15,6 +15,29 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "All rights reserved.": RESERVED,
 }
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GNU_HEADER = """This {0} is free software; you can redistribute it and/or modify
+it under the terms of the {1} General Public License as published by
+the Free Software Foundation; either version {2} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+{1} General Public License for more details.
+
+You should have received a copy of the {1} General Public License
+along with this {0}; if not, {3}."""
 
 
 def wording(licence):
@@ -56,6 +79,29 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     assert findings(scan_licences(documents(spark, rows))) == expected
 
 
+def test_complete_headers_match_with_and_without_blank_lines(spark):
+    online = "see <https://www.gnu.org/licenses/>"
+    by_post = """write to the Free Software Foundation, Inc.,
+    51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"""
+    headers = {
+        "Apache-2.0": APACHE_HEADER,
+        "GPL-2.0": GNU_HEADER.format("program", "GNU", 2, by_post),
+        "GPL-3.0": GNU_HEADER.format("program", "GNU", 3, online),
+        "LGPL-2.1": GNU_HEADER.format("library", "GNU Lesser", 2.1, by_post),
+        "LGPL-3.0": GNU_HEADER.format("program", "GNU Lesser", 3, online),
+        "AGPL-3.0": GNU_HEADER.format("program", "GNU Affero", 3, online),
+    }
+    cases = {}
+    for licence, header in headers.items():
+        found = (licence,), "copyleft" if "GPL" in licence else "permissive"
+        for text in (header, header.replace("\n\n", "\n")):
+            commented = textwrap.indent(f"Copyright 2030 Nobody\n{text}", "# ")
+            cases[commented] = (*found, True)
+            cases[f"{commented}\n\n{prose(1, 50)}"] = (*found, False)
+    result = scan_licences(documents(spark, list(enumerate(cases))))
+    assert findings(result) == Counter((key, *case) for key, case in enumerate(cases.values()))
+
+
 def test_a_catalogue_of_ones_own_may_have_nulls_repeats_and_ties(spark):
     known = [("A", "own", "Ask us first."), ("B", "permissive", "ask us, FIRST")] * 2
     known += [("C", "own", None), (None, "own", "x"), ("D", "own", " ")]
