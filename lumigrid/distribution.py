@@ -4,15 +4,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lumigrid.session import materialize
 
-# Broadcast sides hold a few numbers or short labels per row, so this is about 100 MB in memory.
-MAX_BROADCAST_ROWS = 2_000_000
-# A Bloom filter has a word of 64 bits for every few ids, and never more words than this.
-MAX_FILTER_WORDS = 2_000_000
+# What a broadcast table may take in memory, and how many rows of a few numbers that is.
+MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_ROWS = 500_000
+# A hash table spends about this much on each row, beside the row and its key.
+_ENTRY_BYTES = 80
+# A Bloom filter has a word of 64 bits for every few ids, and no more words than may be broadcast.
+MAX_FILTER_WORDS = 1_600_000
 _IDS_PER_WORD = 4
 # With more ids than this, the filter lets over half of all others through.
 MAX_FILTERED_IDS = 32 * MAX_FILTER_WORDS
@@ -21,10 +25,46 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def is_small(row_count: int) -> bool:
-    """Whether a table of this many rows may be broadcast."""
+    """Whether this many rows of a few numbers each may be broadcast."""
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def _stored_bytes(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in a row in memory; a plain number if its type alone decides."""
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, StructType):
+        return 16 + sum(_stored_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _stored_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _stored_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        zero = F.lit(0).cast("long")
+        held = F.aggregate(value, zero, lambda total, x: total + _stored_bytes(x, kind.elementType))
+        return 24 + F.coalesce(held, zero)
+    return 8
+
+
+def fits_broadcast(table: DataFrame, keys: Sequence[str], at_most: int | None = None) -> bool:
+    """Whether a hash table of these rows stays within ``MAX_BROADCAST_BYTES``.
+
+    ``at_most`` is a known bound on the rows, which spares counting them. Texts and arrays are
+    always measured, since a single one can be of any size.
+    """
+    if at_most is not None and not is_small(at_most):
+        return False
+    sizes = {f.name: _stored_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema}
+    row_bytes = _ENTRY_BYTES + sum(sizes.values()) + sum(sizes[key] for key in keys)
+    if at_most is not None and isinstance(row_bytes, int):
+        return at_most * row_bytes <= MAX_BROADCAST_BYTES
+    count, total = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    return is_small(count) and (total or 0) <= MAX_BROADCAST_BYTES
+
+
+def _needed(table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return table.select(*keys) if how in ("left_semi", "left_anti") else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -32,12 +72,10 @@ def lookup(
     how: str = "inner",
     at_most: int | None = None,
 ) -> DataFrame:
-    """Join rows to a narrow table: by broadcast if that is small, otherwise by ``skewed_join``.
-
-    ``at_most`` is a known bound on the table's rows. Without one, they are counted.
-    """
+    """Join rows to a table: by broadcast if that ``fits_broadcast``, else by ``skewed_join``."""
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table.count() if at_most is None else at_most):
+    table = _needed(table, keys, how)
+    if fits_broadcast(table, keys, at_most):
         return rows.join(F.broadcast(table), keys, how)
     return skewed_join(rows, table, keys, how)
 
@@ -50,7 +88,8 @@ def lookup_wide(
     If the table is too large to broadcast, a Bloom filter of its keys picks the rows that may have
     a partner, and only those are shuffled. ``how`` is inner, left, left_semi or left_anti.
     """
-    if is_small(table.count() if at_most is None else at_most):
+    table = _needed(table, [key], how)
+    if fits_broadcast(table, [key], at_most):
         return rows.join(F.broadcast(table), key, how)
     table = materialize(table)
     if (count := table.count()) > MAX_FILTERED_IDS:
@@ -83,7 +122,7 @@ def bloom_filter(ids: DataFrame, name: str, count: int) -> Callable[..., DataFra
     """A filter without a shuffle for ``count`` ids that are too many to broadcast.
 
     It keeps every row whose column ``name`` is among the ids. Of the others it keeps under 1% up to
-    8 million ids, and a growing share beyond. Called with "left_anti", it gives the rest instead.
+    6 million ids, and a growing share beyond. Called with "left_anti", it gives the rest instead.
     """
     words = min(count // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
     word = F.pmod(F.hash(name), F.lit(words))

@@ -21,9 +21,6 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 
-# In a broadcast, a file's path takes about as much room as this many rows of numbers.
-_ROWS_PER_PATH = 10
-
 
 @dataclass(frozen=True)
 class _Delivery:
@@ -118,8 +115,7 @@ class RunWarehouse:
         rows = scan_runs(self._spark, paths, name)
         if has_loads:
             recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
-            size = count * _ROWS_PER_PATH
-            rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=size)
+            rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=count)
         return _Delivery(sources, count, rows.drop("source_path", "modified_at"))
 
     def _store(self, name: str, delivery: _Delivery, rows: DataFrame) -> None:

@@ -203,3 +203,19 @@ def test_a_wide_lookup_equals_a_join_however_full_its_filter_is(spark, monkeypat
     expected = rows.join(table, "key", how)
     assert joined.columns == expected.columns
     assert Counter(joined.collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize("join", [distribution.lookup, distribution.lookup_wide])
+@pytest.mark.parametrize(
+    "value", ["repeat('é', {})", "sequence(1, {})", "struct(array(space({})))", "map(1, space({}))"]
+)
+def test_few_rows_are_broadcast_only_while_their_bytes_are_few(
+    spark, monkeypatch, plan_of, join, value
+):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", 10_000)
+    rows = spark.range(30).toDF("key")
+    for size, is_sent in ((3, True), (3000, False)):
+        table = spark.range(10).selectExpr("id AS key", f"if(id > 0, {value.format(size)}, NULL) v")
+        joined = join(rows, table, "key", "left", at_most=10)
+        assert bool(re.search(r"\) BroadcastExchange\nInput.* v#", plan_of(joined))) == is_sent
+        assert joined.agg(F.count("*"), F.count("v")).first() == (30, 9)
