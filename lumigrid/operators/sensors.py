@@ -13,6 +13,8 @@ from lumigrid.functions.numeric import planar_distance
 MAX_LOCAL_SENSORS = 200_000
 # Up to this many ids are written into plans, as filters and as one column per sensor.
 MAX_INLINE_SENSORS = 96
+# Points with a radius of their own use tiles of 1 mm times a power of this.
+TILE_GROWTH = 2**0.5
 
 
 class SensorSet:
@@ -94,25 +96,45 @@ def sensor_distance() -> Column:
     return planar_distance("sensor_x", "sensor_y", "initial_x", "initial_y")
 
 
-def event_sensor_pairs(points: DataFrame, sensors: SensorSet, radius: float) -> DataFrame:
-    """Each point with every sensor at most ``radius`` away in x and y, and that ``distance``.
+def tile_mates(points: DataFrame, sensors: SensorSet, radius: float | Column) -> DataFrame:
+    """Each point with the sensors of the nine tiles around it, which cover its ``radius``.
 
-    The plane is cut into tiles a little wider than the radius, and each sensor is entered in its
-    own tile and the eight around it. A point then meets only the sensors entered in its tile.
+    The plane is tiled once for each size that some point needs, and a sensor is entered in its own
+    tile and the eight around it. A point looks into one tile, of the smallest size that fits it.
     """
+    if isinstance(radius, Column):
+        points = points.where((radius >= 0) & ~F.isnan(radius))
+        size = F.pow(TILE_GROWTH, F.ceil(F.log(TILE_GROWTH, F.greatest(radius, F.lit(1.0)))))
+        sizes = [F.lit(row[0]) for row in points.select(size).distinct().collect()]
+    else:
+        size = F.lit(float(radius))
+        sizes = [size]
 
     def tile(coordinate: str) -> Column:
-        return F.rint(F.col(coordinate) / (radius * 1.001))
+        return F.rint(F.col(coordinate) / (F.col("tile_size") * 1.001))
 
     def tiles_around(coordinate: str) -> Column:
         return F.explode(F.array(*(tile(coordinate) + step for step in (-1, 0, 1))))
 
-    entered = sensors.table.withColumn("tile_x", tiles_around("sensor_x"))
-    entered = entered.withColumn("tile_y", tiles_around("sensor_y"))
+    entered = (
+        sensors.table.withColumn("tile_size", F.explode(F.array(*sizes).cast("array<double>")))
+        .withColumn("tile_x", tiles_around("sensor_x"))
+        .withColumn("tile_y", tiles_around("sensor_y"))
+    )
+    keys = ["tile_size", "tile_x", "tile_y"]
     return (
-        points.withColumns({"tile_x": tile("initial_x"), "tile_y": tile("initial_y")})
-        .transform(lookup, entered, ["tile_x", "tile_y"], at_most=9 * sensors.size)
-        .withColumn("distance", sensor_distance())
-        .where(F.col("distance") <= radius)
-        .drop("tile_x", "tile_y")
+        points.withColumn("tile_size", size)
+        .withColumns({"tile_x": tile("initial_x"), "tile_y": tile("initial_y")})
+        .transform(lookup, entered, keys, at_most=9 * len(sizes) * sensors.size)
+        .drop(*keys)
     )
+
+
+def event_sensor_pairs(points: DataFrame, sensors: SensorSet, radius: float | Column) -> DataFrame:
+    """Each point with every sensor at most ``radius`` away in x and y, and that ``distance``.
+
+    The radius is one number, or a column that gives each point its own. The work then follows each
+    point's radius and not the greatest. A null, NaN or negative one reaches no sensor.
+    """
+    pairs = tile_mates(points, sensors, radius).withColumn("distance", sensor_distance())
+    return pairs.where(F.col("distance") <= radius)

@@ -1,5 +1,7 @@
 """Putting the released tables to use: the charge that energy deposits should give each sensor."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from lumigrid.sources.tables import Source, Tables
 from lumigrid.sources.versions import VersionedFolder
 
 _READING = [*EVENT, "sensor_id"]
+# Light is graded in this many steps per factor of 2, up to so many steps on either side of 1.
+_GRADES_PER_DOUBLING = 16
+_LAST_GRADE = 1_600
 
 
 def _light_sources(tables: Tables, photons_per_mev: float) -> DataFrame:
@@ -49,25 +54,45 @@ def _pmt_charges(tables: Tables, sources: DataFrame) -> DataFrame:
     return _summed(lit, "PMT")
 
 
+def light_reach(yields: DataFrame, needed: Column) -> Column:
+    """The distance beyond which no ring of 1 mm (``dist_xy``, ``light``) has the ``needed`` light.
+
+    A PSF need not fall steadily, so this goes by its greatest value beyond each ring. Light is
+    compared in grades of 4%, which may lengthen the reach a little but never shortens it. It is
+    null if no ring comes near.
+    """
+
+    def grade(light: Column) -> Column:
+        steps = F.floor(_GRADES_PER_DOUBLING * F.log2(light))
+        return F.least(F.greatest(steps, F.lit(-_LAST_GRADE)), F.lit(_LAST_GRADE)).cast("int")
+
+    rings = yields.where(is_finite("dist_xy")).groupBy(grade(F.col("light")))
+    edges = dict(rings.agg(F.max("dist_xy") + 1).collect())
+    brightest, dimmest = max(edges, default=0), min(edges, default=0)
+    reaches = accumulate((edges.get(at, 0) for at in range(brightest, dimmest - 1, -1)), max)
+    by_grade = F.expr(f"array({', '.join(f'{reach!r}d' for reach in reaches)})")
+    return F.get(by_grade, brightest - F.greatest(grade(needed), F.lit(dimmest)))
+
+
 def _sipm_charges(tables: Tables, sources: DataFrame, least: float) -> DataFrame:
     """Sum only for sensors that would reach ``least`` if one point gave all the event's light.
 
-    That test drops most event-sensor pairs in the task that forms them, before any shuffle.
+    Each event looks for those only as far as its own light could carry.
     """
     names = slice_columns(LARGE_PSF.depth).values()
     mean = sum(F.greatest(finite_or_zero(name), F.lit(0.0)) for name in names) / len(names)
     yields = tables["old_psf"].select("dist_xy", mean.alias("light")).where("light > 0")
-    ring_count, last_ring = yields.agg(F.count("*"), F.max(finite_or_zero("dist_xy"))).first()
-    sipms = load_sensors(tables["sensors"], LARGE.name, "SIPM")
+    ring_count, sipms = yields.count(), load_sensors(tables["sensors"], LARGE.name, "SIPM")
 
     def with_light(pairs: DataFrame, distance: Column) -> DataFrame:
         ring = F.greatest(F.ceil(distance) - 1, F.lit(0)).cast("double")
         return lookup(pairs.withColumn("dist_xy", ring), yields, "dist_xy", at_most=ring_count)
 
-    totals = sources.groupBy(EVENT).agg(F.sum("photons").alias("total"))
-    points = spread(skewed_join(sources, totals, EVENT), *EVENT, "initial_x")
-    pairs = event_sensor_pairs(points, sipms, max(last_ring or 0, 0) + 1)
-    bright = F.col("total") * F.col("light") >= 0.999 * least
+    totals = sources.groupBy(EVENT).agg((0.999 * least / F.sum("photons")).alias("needed"))
+    points = materialize(spread(skewed_join(sources, totals, EVENT), *EVENT, "initial_x"))
+    points = points.withColumn("reach", light_reach(yields, F.col("needed")))
+    pairs = event_sensor_pairs(points, sipms, F.col("reach"))
+    bright = F.col("light") >= F.col("needed")
     chosen = with_light(pairs, F.col("distance")).where(bright).select(_READING).distinct()
     chosen = locate_sensors(skewed_join(chosen, sources, EVENT), sipms)
     return _summed(with_light(chosen, sensor_distance()), "SIPM")
