@@ -92,6 +92,22 @@ class FileSet:
         reduced = aggregate(self.prefilter(rows))
         return reduced if is_small(self.size) else self.label(reduced)
 
+    def reduce_labelled(
+        self, rows: DataFrame, label: str, aggregate: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Like ``reduce``, for an aggregation that needs a column of the files with few values.
+
+        If labelling the rows would shuffle them, the files of each value are reduced on their own.
+        """
+        if is_small(self.size):
+            return aggregate(self.label(rows, label))
+
+        def part(value: str) -> DataFrame:
+            files = FileSet(self.files.where(F.col(label) == value))
+            return files.reduce(rows.withColumn(label, F.lit(value)), aggregate)
+
+        return union_tables(part(row[0]) for row in self.files.select(label).distinct().collect())
+
     def attach(self, rows: DataFrame, per_file: DataFrame) -> DataFrame:
         """Join rows to ``per_file``, which has at most one row for each of these files."""
         return self._join(rows, per_file, "inner")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import is_small, lookup
+from lumigrid.distribution import lookup
 from lumigrid.functions.binning import Axis
 from lumigrid.functions.numeric import EMISSION_RADIUS
 from lumigrid.operators.events import attach_position, single_points
 from lumigrid.operators.ordered import running_total
-from lumigrid.operators.runs import FileSet, photon_counts, union_tables
+from lumigrid.operators.runs import FileSet, photon_counts
 from lumigrid.session import materialize
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Source, Tables
@@ -99,14 +99,7 @@ def measure_events(tables: Tables, listing: FileSet) -> DataFrame:
             .agg(*(F.expr(measure).alias(name) for name, measure in _MEASURES.items()))
         )
 
-    def of_detector(name: str) -> DataFrame:
-        files = FileSet(listing.files.where(F.col("detector") == name))
-        return files.reduce(readings.withColumn("detector", F.lit(name)), measured)
-
-    if is_small(listing.size):
-        return measured(listing.label(readings, "detector"))
-    detectors = listing.files.select("detector").distinct().collect()
-    return union_tables(of_detector(row.detector) for row in detectors)
+    return listing.reduce_labelled(readings, "detector", measured)
 
 
 def _event_features(tables: Tables) -> DataFrame:

@@ -95,18 +95,19 @@ def sensor_position_audit(
         "unknown_sensors": id_bits("sensor_id", F.col("sensor_x").isNull()),
         "moved_sensors": id_bits("sensor_id", moved_by.isNotNull()),
     }
-    return (
-        FileSet(tables["run_files"])
-        .label(tables["sns_positions"], "detector")
-        .transform(lookup, catalogue, _SENSOR, "left")
-        .groupBy("file_id", id_word("sensor_id"))
-        .agg(*(bits.alias(name) for name, bits in counted.items()), F.max(moved_by).alias("moved"))
-        .groupBy("file_id")
-        .agg(
-            *(F.sum(F.bit_count(name)).alias(name) for name in counted),
-            F.max("moved").alias("max_offset"),
+    words = [bits.alias(name) for name, bits in counted.items()]
+    totals = [F.sum(F.bit_count(name)).alias(name) for name in counted]
+
+    def audit(positions: DataFrame) -> DataFrame:
+        return (
+            lookup(positions, catalogue, _SENSOR, "left")
+            .groupBy("file_id", id_word("sensor_id"))
+            .agg(*words, F.max(moved_by).alias("moved"))
+            .groupBy("file_id")
+            .agg(*totals, F.max("moved").alias("max_offset"))
         )
-    )
+
+    return FileSet(tables["run_files"]).reduce_labelled(tables["sns_positions"], "detector", audit)
 
 
 def sensor_occupancy(spark: SparkSession, data_dir: Source) -> DataFrame:
