@@ -1,7 +1,9 @@
 """A stored table whose rows are replaced one owner at a time: a run, or a delivering task."""
 
-from collections.abc import Mapping
-from typing import Any
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,22 +12,52 @@ from lumigrid.distribution import lookup
 from lumigrid.session import materialize
 from lumigrid.sources.versions import VersionedFolder
 
+# This many layers of one tier are merged into one of the next. Reads then open a few folders, and
+# a row is rewritten a few times, for every factor of this in the number of loads.
+LAYERS_PER_MERGE = 8
+
+
+class Layer(NamedTuple):
+    """A version that reads still need. A load has the ``tier`` 0, and a merge a higher one."""
+
+    version: int
+    tier: int
+
 
 class KeyedStore:
-    """Rows grouped under the column ``key``, with one entry that describes each key.
+    """Rows grouped under the column ``key``, with one current entry that describes each key.
+
+    A load writes only its own keys. The latest load that has an entry for a key decides that key's
+    rows, even if it brought none. If ``rank`` names columns of the entries, their greatest values
+    decide before that, so an outdated entry stays replaced however often it is loaded. The last of
+    those columns then tells a key's entries apart, and the rows must have it too.
 
-    A load writes only its own keys, so its cost does not depend on what is already stored. The
-    latest load that has an entry for a key decides that key's rows, even if it brought none.
+    Loads are merged as they pile up, and ``compact`` merges them all. A merge is a new version like
+    any other: a stop in it changes nothing, and readers of earlier versions are not disturbed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str, rank: Sequence[str] = ()) -> None:
         self.folder = VersionedFolder(spark, path)
         self.key = key
+        self.rank = list(rank)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedStore:
+        """The store at a path, whatever it holds."""
+        notes = VersionedFolder(spark, path).notes()
+        if "key" not in notes:
+            raise FileNotFoundError(f"{path} holds no store of rows per run or task")
+        return cls(spark, path, notes["key"], notes["rank"])
 
     def is_empty(self) -> bool:
         """Whether no load has been committed."""
         return not self.folder.versions()
 
+    def layers(self) -> list[Layer]:
+        """All that a read opens, oldest first: the newest snapshot and what was loaded since."""
+        loads = [(version, 0) for version in self.folder.versions()]
+        return [Layer(*layer) for layer in self.folder.notes().get("layers", loads)]
+
     def put(
         self,
         entries: DataFrame,
@@ -34,22 +66,62 @@ class KeyedStore:
         **notes: Any,
     ) -> None:
         """Insert or replace the keys in ``entries``. ``beside`` holds the load's other tables."""
-        self.folder.commit({"entries": entries, "rows": rows, **(beside or {})}, **notes)
+        members = {"entries": entries, "rows": rows, **(beside or {})}
+        layers = self._add_layer(self.layers(), [], members, notes)
+        while [layer.tier for layer in layers].count(layers[-1].tier) >= LAYERS_PER_MERGE:
+            layers = self._merge(layers, sum(layer.tier > layers[-1].tier for layer in layers))
+
+    def compact(self) -> None:
+        """Write a snapshot of exactly the current rows, unless the store already is one."""
+        layers = self.layers()
+        if len(layers) > 1 or any(layer.tier == 0 for layer in layers):
+            self._merge(layers, 0)
 
     def entries(self) -> DataFrame:
         """The current entry of every key."""
-        return self._entries(replaced=False).drop("version")
+        return self._entries(self.layers(), replaced=False).drop("version")
 
     def rows(self) -> DataFrame:
         """The current rows of every key."""
-        rows = self.folder.read_all("rows")
-        if len(self.folder.versions()) == 1:
+        return self._rows(self.layers())
+
+    def unused_folders(self) -> list[str]:
+        """The folders that merges have superseded. They can go once older readers have finished."""
+        unused = sorted(set(self.folder.versions()) - {layer.version for layer in self.layers()})
+        return [self.folder.location(member, n) for member in self.folder.members() for n in unused]
+
+    def _merge(self, layers: list[Layer], kept: int) -> list[Layer]:
+        """Replace all but the first ``kept`` layers by one that has their current rows."""
+        merged = layers[kept:]
+        members = {member: self.folder.read(member) for member in self.folder.members()}
+        members["entries"] = self._entries(merged, replaced=False).drop("version")
+        members["rows"] = self._rows(merged)
+        return self._add_layer(layers[:kept], merged, members, self.folder.notes())
+
+    def _add_layer(
+        self, below: list[Layer], merged: list[Layer], members: dict, notes: dict[str, Any]
+    ) -> list[Layer]:
+        draft = self.folder.draft()
+        draft.write_all(members)
+        tier = max((layer.tier + 1 for layer in merged), default=0)
+        layers, sources = [*below, Layer(draft.version, tier)], [layer.version for layer in merged]
+        draft.notes.update(notes)
+        draft.commit(key=self.key, rank=self.rank, layers=layers, merged=sources)
+        return layers
+
+    def _read(self, member: str, layers: list[Layer]) -> DataFrame:
+        return self.folder.read_all(member, [layer.version for layer in layers])
+
+    def _rows(self, layers: list[Layer]) -> DataFrame:
+        rows = self._read("rows", layers)
+        if len(layers) == 1 and (layers[0].tier or not self.rank):
             return rows.drop("version")
-        owner = [self.key, "version"]
-        replaced = materialize(self._entries(replaced=True).select(owner))
+        owner = [self.key, *self.rank[-1:], "version"]
+        replaced = materialize(self._entries(layers, replaced=True).select(owner))
         return lookup(rows, replaced, owner, "left_anti").select(rows.columns).drop("version")
 
-    def _entries(self, replaced: bool) -> DataFrame:
-        latest = F.max("version").over(Window.partitionBy(self.key))
-        entries = self.folder.read_all("entries").withColumn("replaced", F.col("version") < latest)
+    def _entries(self, layers: list[Layer], replaced: bool) -> DataFrame:
+        order = F.struct(*self.rank, "version")
+        is_replaced = order < F.max(order).over(Window.partitionBy(self.key))
+        entries = self._read("entries", layers).withColumn("replaced", is_replaced)
         return entries.where(F.col("replaced") == replaced).drop("replaced")
