@@ -8,6 +8,7 @@ with divisor n.
 import logging
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,17 @@ _MEMBER_VALUES = {"table": "mean_light", "error": "spread"}
 class RunMoments:
     """The stored partial sums of each run of a production, per PMT and voxel.
 
-    Opening sums that were made on another grid raises ``GridMismatchError``.
+    Opening sums that were made on another grid, or with other ``options``, raises ``GridMismatchError``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: LightTableSettings) -> None:
+    _summarise = staticmethod(partial_moments)
+
+    def __init__(
+        self, spark: SparkSession, path: str, settings: LightTableSettings, **options: Any
+    ) -> None:
         self._settings = settings
         self._store = KeyedStore(spark, path, "file_id")
-        self._basis = require_basis(self._store.folder, settings)
+        self._basis = require_basis(self._store.folder, settings, **options)
 
     def update(self, tables: Tables, redo: Sequence[int] = ()) -> None:
         """Make the store that of the listed runs, reducing as few of them as possible.
@@ -100,7 +105,7 @@ class RunMoments:
 
     def _add(self, production: Production) -> None:
         grid = self._settings.grid
-        moments = partial_moments(production.samples(grid), ["file_id", "sensor_id", "cell"])
+        moments = self._summarise(production.samples(grid), ["file_id", *SENSOR_CELL])
         self._put(self._entries(production), with_centres(moments, grid))
         log.info("stored the partial sums of %d runs", production.listing.size)
 
