@@ -28,19 +28,31 @@ def wide_table(statistics: DataFrame, value: str, settings: LightTableSettings)
     return with_total(with_centres(wide, settings.table_grid), settings.detector)
 
 
-def publish_light_table(production: Production, settings: LightTableSettings, path: str) -> None:
-    """Publish the table with its config, error table and skipped files, from one pass."""
+def light_product(
+    statistics: DataFrame,
+    production: Production,
+    settings: LightTableSettings,
+    **reports: DataFrame,
+) -> Product:
+    """The table with its config, error table and skipped files, from one pass over statistics."""
     values = {"table": "mean_light"} | ({"error": "spread"} if settings.with_errors else {})
-    statistics = cell_statistics(table_samples(production, settings))
     statistics = materialize(statistics.select("sensor_id", "cell", *values.values()))
-    product = Product(
+    return Product(
         tables={name: wide_table(statistics, value, settings) for name, value in values.items()},
         order=list(settings.table_grid.axes),
         config=settings.config,
-        reports={"skipped": production.skipped_files()},
+        reports={"skipped": production.skipped_files(), **reports},
         origin=origin(production, settings),
         axes=settings.table_grid.axes,
     )
+
+
+def publish_light_table(
+    production: Production, settings: LightTableSettings, path: str, **reports: DataFrame
+) -> None:
+    """Publish the ``light_product`` of a production's runs, with any further ``reports``."""
+    statistics = cell_statistics(table_samples(production, settings))
+    product = light_product(statistics, production, settings, **reports)
     write_product(production.tables.spark, path, product)
 
 

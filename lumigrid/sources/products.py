@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,21 @@ def product_config(spark: SparkSession, config: Mapping[str, str]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(entries).alias("parameter", "value"))
 
 
-def write_product(spark: SparkSession, path: str, product: Product) -> None:
-    """Publish a product. It replaces the previous one only when all members are written."""
+def publish_product(folder: VersionedFolder, product: Product, **notes: Any) -> None:
+    """Add a version to a folder. It replaces the previous one only when all members are written."""
     tables = {member: rows.orderBy(*product.order) for member, rows in product.tables.items()}
-    members = {**tables, **product.reports, "config": product_config(spark, product.config)}
+    members = {**tables, **product.reports, "config": product_config(folder.spark, product.config)}
     order = dict.fromkeys(tables, list(product.order))
-    folder = VersionedFolder(spark, path)
     axes = {name: asdict(axis) for name, axis in product.axes.items()}
-    folder.commit(members, order=order, origin=product.origin, axes=axes)
+    folder.commit(members, order=order, origin=product.origin, axes=axes, **notes)
     if log.isEnabledFor(logging.INFO):
-        log.info("published %s with rows %s", path, {m: folder.read(m).count() for m in members})
+        counts = {member: folder.read(member).count() for member in members}
+        log.info("published %s with rows %s", folder.path, counts)
+
+
+def write_product(spark: SparkSession, path: str, product: Product) -> None:
+    """``publish_product`` in the folder at ``path``."""
+    publish_product(VersionedFolder(spark, path), product)
 
 
 def read_product(

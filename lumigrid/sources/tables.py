@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, with the columns of a schema."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 class Tables:
     """The tables in a folder, each a Parquet file or dataset called ``<name>.parquet``.
 

@@ -2,6 +2,7 @@
 
     <folder>/<member>/version=<n>/   one table of one version, as plain Parquet
     <folder>/_versions/<n>.json      written last; readers see only versions that have it
+    <folder>/_versions/<n>.retired   takes a version away from readers again
 
 A job that stops halfway leaves the previous version readable. Nothing is overwritten or deleted:
 a rerun adds the version that readers then get. A folder takes one writing job at a time.
@@ -11,10 +12,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lumigrid.session import concurrently
@@ -29,21 +31,31 @@ def _literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-class _Markers:
-    """The small files that record versions, on any file system that Spark can reach."""
+def open_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the absolute Hadoop path in it."""
+    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(given)
+
+
+class Markers:
+    """A log of small numbered files, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = open_path(spark, folder)
 
-    def numbers(self, suffix: str) -> list[int]:
+    def numbers(self) -> dict[str, set[int]]:
+        """The numbers that have a marker of each kind: ``draft``, ``json`` or ``retired``."""
         found = self._files.listStatus(self._folder) if self._files.exists(self._folder) else []
-        names = (status.getPath().getName() for status in found)
-        return sorted(int(name.removesuffix(suffix)) for name in names if name.endswith(suffix))
+        numbers = defaultdict(set)
+        for number, _, kind in (status.getPath().getName().partition(".") for status in found):
+            if number.isdecimal():
+                numbers[kind].add(int(number))
+        return numbers
 
     def read(self, number: int) -> dict[str, Any]:
-        stream = self._files.open(self._path(self._folder, f"{number}.json"))
+        """What was published under a number."""
+        stream = self._files.open(self._marker(number, "json"))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -51,20 +63,30 @@ class _Markers:
 
     def reserve(self) -> int:
         """A number that no earlier attempt has used, finished or not."""
-        number = max(self.numbers(".json") + self.numbers(".draft"), default=0) + 1
-        self._files.create(self._path(self._folder, f"{number}.draft"), False).close()
+        number = max(set().union(*self.numbers().values()), default=0) + 1
+        self._files.create(self._marker(number, "draft"), False).close()
         return number
 
+    def retire(self, number: int) -> None:
+        """Withdraw a number for good, whether it was published or not."""
+        self._files.create(self._marker(number, "retired"), False).close()
+
     def publish(self, number: int, content: Mapping[str, Any]) -> None:
-        draft = self._path(self._folder, f"{number}.draft")
+        """Give a reserved number its content, all at once."""
+        if self._files.exists(self._marker(number, "retired")):
+            raise OSError(f"draft {number} in {self._folder.toString()} was given up by a clean-up")
+        draft = self._marker(number, "draft")
         stream = self._files.create(draft, True)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(self._folder, f"{number}.json")):
+        if not self._files.rename(draft, self._marker(number, "json")):
             raise OSError(f"could not commit version {number} in {self._folder.toString()}")
 
+    def _marker(self, number: int, kind: str) -> Any:
+        return self._folder.suffix(f"/{number}.{kind}")
+
 
 class VersionedFolder:
     """A set of tables, called members, that is written in numbered versions."""
@@ -72,11 +94,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.markers = _Markers(spark, f"{self.path}/_versions")
+        self.markers = Markers(spark, f"{self.path}/_versions")
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return self.markers.numbers(".json")
+        """The versions that are committed and not retired, oldest first."""
+        numbers = self.markers.numbers()
+        return sorted(numbers["json"] - numbers["retired"])
 
     def notes(self, version: int | None = None) -> dict[str, Any]:
         """What a version, by default the latest, recorded about itself; empty if there is none."""
@@ -111,6 +134,10 @@ class VersionedFolder:
         """``rows`` followed by the same columns of the latest version, if there is one."""
         return rows.union(self.read(member).select(rows.columns)) if self.versions() else rows
 
+    def store(self, writer: DataFrameWriter, member: str, version: int) -> None:
+        """Write the files of one member of a draft."""
+        writer.parquet(self.location(member, version))
+
     def draft(self) -> Draft:
         """Start a version whose members are written one after another."""
         return Draft(self, self.markers.reserve())
@@ -146,8 +173,12 @@ class Draft:
     def write(self, member: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write one member."""
         writer = rows.write.option("compression", COMPRESSION).partitionBy(*partition_by)
-        writer.parquet(self.folder.location(member, self.version))
-        self._schemas[member] = rows.schema
+        self.folder.store(writer, member, self.version)
+        self.include(member, rows.schema)
+
+    def include(self, member: str, schema: StructType) -> None:
+        """Count the files at a member's location as part of this version."""
+        self._schemas[member] = schema
 
     def write_all(self, members: Mapping[str, DataFrame]) -> None:
         """Write members that do not depend on each other, side by side."""
