@@ -1,42 +1,100 @@
-"""Reading one table out of many run files."""
+"""Reading one table out of many run files, whether a column or only their path names their run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.sources.schemas import SCHEMAS
+from lumigrid.distribution import lookup, task_count
+from lumigrid.session import materialize, unless_set
+from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
+from lumigrid.sources.versions import open_path
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TABLE_FILE = rf"(?s)\A(.*?)(?:\.part-[0-9]+)?[./]({'|'.join(RUN_TABLES)})\.parquet\z"
 
-def _run_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+@dataclass(frozen=True)
+class RunLayout:
+    """Where the files of runs lie that hold no ``file_id``.
+
+    A table of the run at ``<path>`` is the file ``<root>/<path>.<table>.parquet`` or
+    ``<root>/<path>/<table>.parquet``, or several files ``<root>/<path>.part-<n>.<table>.parquet``.
+    ``listed_as`` turns that path into the one in the listing, if they differ. Spark passes over
+    names that begin with a dot or an underscore.
+    """
+
+    root: str
+    listed_as: Callable[[Column], Column] = lambda path: path
+
+
+def run_id(file_path: Column | str) -> Column:
+    """The ``file_id`` of a run that is known by its whole path. No other run affects it."""
+    return F.xxhash64(file_path)
+
+
+def _read(spark: SparkSession, paths: Sequence[str], names: str, **source: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+    # With one folder per job, Spark would start a task for each just to list it.
+    with unless_set(spark, {_LISTING_TASKS: str(task_count(spark))}):
+        rows = reader.load(list(paths), **source)
+    return rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
 
 
 def list_sources(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``source_path`` and ``modified_at`` of each file that ``scan_runs`` would read."""
-    return (
-        _run_files(spark)
-        .load(list(paths), format="binaryFile")
-        .select(
-            F.col("_metadata.file_path").alias("source_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-        )
-    )
+    files = _read(spark, paths, "*.parquet", format="binaryFile")
+    return files.select("source_path", "modified_at")
 
 
-def scan_runs(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+def find_run_files(spark: SparkSession, paths: Sequence[str], layout: RunLayout) -> DataFrame:
+    """The ``list_sources`` that hold a run's table, without opening any.
+
+    Each has its ``name`` below the root, its ``table_name``, and its run's ``file_path`` and
+    ``file_id``. A file outside the root is refused.
+    """
+    root = open_path(spark, layout.root)[1].toUri().getPath().rstrip("/") + "/"
+    encoded = F.regexp_replace("source_path", r"^[\w+.-]+:(//[^/]*)?", "")
+    location = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1)))
+    files = materialize(list_sources(spark, paths).withColumn("name", name))
+    if stray := files.where(F.col("name").isNull()).agg(F.min("source_path")).first()[0]:
+        raise ValueError(f"{stray} is not below {layout.root}, so its run has no path")
+    run, table = (F.regexp_extract("name", _TABLE_FILE, group) for group in (1, 2))
+    file_path = layout.listed_as(run)
+    columns = {"table_name": table, "file_path": file_path, "file_id": run_id(file_path)}
+    return files.where(table != "").withColumns(columns)
+
+
+def scan_found_runs(paths: Sequence[str], table: str, found: DataFrame, *labels: str) -> DataFrame:
+    """A table's rows in some of the ``find_run_files``, with their ``file_id`` and ``labels``.
+
+    Paths are parsed once per file. A row costs only a hash of its file's location.
+    """
+    names = f"{{*.{table},{table}}}.parquet"
+    rows = _read(found.sparkSession, paths, names, format="parquet", schema=SCHEMAS[table])
+    source = F.xxhash64("source_path").alias("source")
+    runs = found.where(F.col("table_name") == table).select(source, "file_id", *labels)
+    labelled = lookup(rows.drop("file_id").select("*", source), runs, "source")
+    return labelled.select(*rows.columns, *labels)
+
+
+def scan_runs(
+    spark: SparkSession, paths: Sequence[str], table: str, layout: RunLayout | None = None
+) -> DataFrame:
     """A table's rows from flat folders, nested folders and named files, in a single scan.
 
     Files with other extensions are ignored. Each row also gets the ``source_path`` and
     ``modified_at`` of its file; a filter on either skips files without opening them.
+
+    With a ``layout``, the folders may hold all tables, and ``file_id`` is the ``run_id`` of each
+    file's path. Runs then stay apart even if their base names, job numbers and event ids agree.
     """
-    return (
-        _run_files(spark)
-        .schema(SCHEMAS[table])
-        .parquet(*paths)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("source_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-        )
-    )
+    if layout:
+        return scan_found_runs(paths, table, find_run_files(spark, paths, layout))
+    return _read(spark, paths, "*.parquet", format="parquet", schema=SCHEMAS[table])

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lumigrid.sources.schemas import SCHEMAS
+from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 
 NAN, INF = math.nan, math.inf
 PHOTONS = "/Generator/ScintGenerator/nphotons"
@@ -25,13 +25,13 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
-    """Write rows as one Parquet file with a table's declared schema."""
+def write_rows(path: Path, table: str, rows: Iterable[tuple], without: Iterable[str] = ()) -> None:
+    """Write rows as one Parquet file with a table's declared schema, less some columns."""
     fields = [column.split() for column in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(pa.Table.from_pylist(records, schema).drop_columns(without), path)
 
 
 class ToyData:
@@ -66,6 +66,13 @@ class ToyData:
         return str(folder)
 
 
+def write_run(data: ToyData, file_id: int, pattern: str, tables=RUN_TABLES) -> None:
+    """Write one run's tables without their ``file_id``, each where ``pattern`` has its name."""
+    for table in tables:
+        own = [row for row in data.rows[table] if row[0] == file_id]
+        write_rows(Path(pattern.replace("{}", table)), table, own, without=["file_id"])
+
+
 def odd_data(seed: int = 1) -> ToyData:
     """Tables full of deliberately awkward rows: all that their declared schemas allow."""
     rng, data = random.Random(seed), ToyData()
