@@ -39,6 +39,8 @@ def fold(
 
     def once(delivery: DataFrame, number: int) -> None:
         if number <= folder.notes().get("delivery", -1):
+            # Stateful steps of the stream save their state only as their rows are read.
+            delivery.write.format("noop").mode("append").save()
             return
         draft = folder.draft()
         write(delivery, draft)

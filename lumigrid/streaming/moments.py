@@ -17,7 +17,7 @@ def follow_moments(moment_rows: DataFrame, tables: Tables, path: str) -> DataFra
 
     The totals have one row per signal, sensor and voxel, so no row is ever too late. Which batches
     are current is decided when their rows arrive; where tasks are redone later,
-    ``upsert_moment_batches`` is the job that takes their earlier rows back.
+    ``follow_redone_tasks`` is the job that takes their earlier rows back.
     """
     current = current_batches(tables["moment_batches"]).select("batch_id", "signal_type")
     current = materialize(current)
