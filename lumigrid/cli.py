@@ -16,25 +16,38 @@ from pyspark.sql import DataFrame
 
 from lumigrid import plans
 from lumigrid.configuration import parse_settings, product_settings, read_settings
-from lumigrid.plans import conversion, release, stored_products
+from lumigrid.plans import conversion, release, stored_products, stored_runs
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.session import open_session
 from lumigrid.settings import PRODUCTS
+from lumigrid.sources.event_buckets import EventBuckets
 from lumigrid.sources.hdf5 import require_h5py
+from lumigrid.sources.keyed_store import KeyedStore
+from lumigrid.sources.products import read_product
+from lumigrid.sources.retention import ProductVersions
+from lumigrid.sources.run_archive import RunArchive
+from lumigrid.sources.run_folders import RunLayout
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import VersionedFolder
-from lumigrid.streaming import arrivals, light_table, moments
+from lumigrid.streaming import arrivals, light_table, moments, retraction
 from lumigrid.streaming.deliveries import read_deliveries
 
-# Each streaming job, and the table whose deliveries it follows.
+# Each streaming job, and the tables whose deliveries it follows.
 STREAMS = {
     "moments": (moments.follow_moments, "moment_rows"),
+    "redone_tasks": (retraction.follow_redone_tasks, "moment_batches", "moment_rows"),
     "light_table": (light_table.follow_light_table, "sns_response"),
     "psf": (arrivals.follow_psf, "run_files"),
     "production_progress": (arrivals.follow_production_progress, "run_files"),
     "cell_readiness": (arrivals.follow_cell_readiness, "run_files"),
 }
+# Where else than in the input folder a job can find its runs, and the command that puts them there.
+RUN_STORES = {
+    "warehouse": (RunWarehouse, "ingest"),
+    "archive": (RunArchive, "load or archive"),
+    "buckets": (EventBuckets, "bucket"),
+}
 
 _SHOWN_ROWS = 50
 
@@ -79,8 +92,9 @@ def _options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
 
 def _tables(args: argparse.Namespace) -> Tables:
     tables = Tables(open_session(), args.input)
-    if args.warehouse:
-        return RunWarehouse(tables.spark, args.warehouse).as_tables(tables)
+    for option, (store, _) in RUN_STORES.items():
+        if path := getattr(args, option):
+            return store(tables.spark, path).as_tables(tables)
     return tables
 
 
@@ -146,12 +160,71 @@ def _ingest(args: argparse.Namespace) -> None:
     warehouse.report().orderBy("table_name", "status").show(_SHOWN_ROWS)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Add run files that only their path identifies to an archive."""
+    tables, layout = Tables(open_session(), args.input), RunLayout(args.root)
+    overview = stored_runs.load_by_path(tables, args.paths or [args.root], layout, args.output)
+    overview.orderBy("file_path").show(_SHOWN_ROWS, truncate=False)
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Add the listed runs of the input tables to an archive."""
+    tables = Tables(open_session(), args.input)
+    archive = RunArchive(tables.spark, args.output)
+    archive.load_tables(tables)
+    archive.runs().groupBy("production").count().orderBy("production").show(_SHOWN_ROWS)
+
+
+def _bucket(args: argparse.Namespace) -> None:
+    """Store one production in buckets by event, for jobs that then shuffle no readings."""
+    tables = _tables(args)
+    EventBuckets(tables.spark, args.output).write(tables, args.production, args.count)
+
+
+def _name_unused(folders: Sequence[str]) -> None:
+    print(f"{len(folders)} folders are no longer read, and are yours to remove", file=sys.stderr)
+    for folder in folders:
+        print(folder)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Compact a store of sums per run or task, and list the folders that this supersedes."""
+    store = KeyedStore.open(open_session(), args.store)
+    store.compact()
+    _name_unused(store.unused_folders())
+
+
+def _versions(args: argparse.Namespace) -> None:
+    """List a product's versions, after pinning or unpinning any."""
+    versions = ProductVersions(open_session(), args.product)
+    for version in args.pin:
+        versions.pin(version)
+    for version in args.unpin:
+        versions.unpin(version)
+    for version, status in versions.statuses().items():
+        print(f"{version:<8} {status}")
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Show the start of a published product, or of an earlier version."""
+    read_product(open_session(), args.product, args.member, args.version).show(_SHOWN_ROWS)
+
+
+def _retire(args: argparse.Namespace) -> None:
+    """Retire a product's old versions and unfinished drafts, and list their folders."""
+    _name_unused(ProductVersions(open_session(), args.product).clean_up(args.keep))
+
+
 def _follow(args: argparse.Namespace) -> None:
     """Fold the deliveries that wait in a folder into a stored table."""
-    follow, table = STREAMS[args.stream]
+    follow, *names = STREAMS[args.stream]
     options, tables = _options(follow, args.set), _tables(args)
-    stream = read_deliveries(tables.spark, args.inbox, table, args.files_per_delivery)
-    follow(stream, tables, args.output, **options).show(_SHOWN_ROWS)
+
+    def stream(name: str) -> DataFrame:
+        inbox = f"{args.inbox}/{name}" if len(names) > 1 else args.inbox
+        return read_deliveries(tables.spark, inbox, name, args.files_per_delivery)
+
+    follow(*map(stream, names), tables, args.output, **options).show(_SHOWN_ROWS)
 
 
 def _convert(args: argparse.Namespace) -> None:
@@ -203,15 +276,37 @@ def _parser() -> argparse.ArgumentParser:
     ingest = on_tables("ingest", _ingest)
     ingest.add_argument("sources", nargs="+", help="folders with one subfolder per run table")
 
+    load = on_tables("load", _load)
+    load.add_argument("root", help="the folder from which the listed paths start")
+    load.add_argument("paths", nargs="*", help="folders and files below it; default: all")
+    on_tables("archive", _archive)
+    bucket = on_tables("bucket", _bucket)
+    bucket.add_argument("production")
+    bucket.add_argument("--count", type=int, help="default: by the number of readings")
+
+    command("compact", _compact).add_argument("store", help="the store's folder")
+    versions, show = command("versions", _versions), command("show", _show)
+    retire = command("retire", _retire)
+    for added in (versions, show, retire):
+        added.add_argument("product", help="the product's folder")
+    for option in ("--pin", "--unpin"):
+        versions.add_argument(option, type=int, action="append", default=[], metavar="VERSION")
+    show.add_argument("--version", type=int, help="default: the current one")
+    retire.add_argument("--keep", type=int, required=True, help="how many of the newest stay")
+
     follow = on_tables("follow", _follow)
     follow.add_argument("stream", choices=list(STREAMS))
-    follow.add_argument("--inbox", required=True, help="the folder in which deliveries appear")
+    follow.add_argument(
+        "--inbox", required=True, help="where deliveries appear; for two tables, a subfolder each"
+    )
     follow.add_argument("--files-per-delivery", type=int, help="default: all that are waiting")
 
-    for added in (check, compare):
+    for added in (check, compare, show):
         added.add_argument("--member", default="table", help="table or error")
-    for added in (build, run, follow):
-        added.add_argument("--warehouse", help="take the run tables from this output of ingest")
+    for added in (build, run, follow, bucket):
+        stores = added.add_mutually_exclusive_group()
+        for option, (_, maker) in RUN_STORES.items():
+            stores.add_argument(f"--{option}", help=f"take the runs from this output of {maker}")
     for added in (run, follow):
         added.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter"

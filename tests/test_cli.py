@@ -5,10 +5,10 @@ import json
 import pytest
 
 from lumigrid.cli import batch_jobs, main
-from lumigrid.sources.products import read_product
+from lumigrid.sources.products import Product, read_product, write_product
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.versions import VersionedFolder
-from tests.toy_data import ToyData, write_rows
+from tests.toy_data import ToyData, write_rows, write_run
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -135,3 +135,40 @@ def test_deliveries_are_followed(data, folders, tmp_path, capsys):
     inbox = ["--inbox", str(tmp_path / "inbox")]
     assert main(["follow", "production_progress", *inbox, *folders]) == 0
     assert "2025-03-03" in capsys.readouterr().out
+
+
+def test_files_loaded_by_path_can_be_bucketed_and_built(spark, data, folders, tmp_path, capsys):
+    # Only the run's own files get this second event.
+    data.event(1, 2, (1.0, 1.0, -1.0), [(0, 75)])
+    write_run(data, 1, f"{tmp_path}/files/store/large_s2_7_1.h5.{{}}.parquet")
+    archive, buckets, tables = str(tmp_path / "archive"), str(tmp_path / "buckets"), folders[:2]
+    assert main(["load", str(tmp_path / "files"), *tables, "--output", archive]) == 0
+    assert "store/large_s2_7_1.h5" in capsys.readouterr().out
+    assert main(["bucket", "large_s2", "--archive", archive, *tables, "--output", buckets]) == 0
+    assert main(["run", "light_table_s2", "--buckets", buckets, *folders]) == 0
+    assert read_product(spark, str(tmp_path / "out/light_table_s2")).first().pmt_total == 0.5
+    assert main(["archive", *tables, "--output", archive]) == 2
+
+
+def test_a_store_is_compacted_by_its_path_alone(folders, tmp_path, capsys):
+    assert main(["run", "write_partial_moments", *folders]) == 0
+    capsys.readouterr()
+    assert main(["compact", str(tmp_path / "out/large_s2_moments")]) == 0
+    assert f"{tmp_path}/out/large_s2_moments/rows/version=1\n" in capsys.readouterr().out
+    assert main(["compact", str(tmp_path / "in")]) == 2
+    assert main(["retire", str(tmp_path / "out/large_s2_moments"), "--keep", "1"]) == 2
+
+
+def test_versions_are_listed_pinned_shown_and_retired(spark, tmp_path, capsys):
+    def output(*command):
+        assert main([command[0], str(tmp_path), *command[1:]]) == 0
+        return capsys.readouterr().out.split()
+
+    for number in (701, 702, 703):
+        table = spark.range(number, number + 1)
+        write_product(spark, str(tmp_path), Product({"table": table}, ["id"], {"k": "v"}))
+    assert output("versions", "--pin", "1") == ["1", "pinned", "2", "kept", "3", "current"]
+    assert f"{tmp_path}/table/version=2" in output("retire", "--keep", "1")
+    assert output("versions", "--unpin", "1") == ["1", "kept", "2", "removed", "3", "current"]
+    assert "|701|" in output("show", "--version", "1") and "|703|" in output("show")
+    assert main(["show", str(tmp_path), "--version", "2"]) == 2
