@@ -5,6 +5,10 @@ import pytest
 from lumigrid.plans import (
     archive,
     archive_sql,
+    certification,
+    certification_sql,
+    compaction,
+    compaction_sql,
     comparisons,
     comparisons_sql,
     coverage,
@@ -35,12 +39,17 @@ from lumigrid.plans import (
     robust_tables_sql,
     run_audits,
     run_audits_sql,
+    spreads,
+    spreads_sql,
     stored_products,
     stored_products_sql,
+    stored_runs,
     table_studies,
     table_studies_sql,
     two_step,
     two_step_sql,
+    weekly_releases,
+    weekly_releases_sql,
 )
 from tests.comparing import assert_same_rows, run_sql
 
@@ -121,6 +130,12 @@ JOBS_WITH_SQL = [
     (psf_studies.psf_containment, psf_studies_sql.CONTAINMENT_RADII),
     (psf_studies.near_sensor_response, psf_studies_sql.NEAR_SENSOR_VALUES),
     (reconstruction.best_matching_cell, reconstruction_sql.MOST_LIKELY_CELLS),
+    (certification.certify_runs, certification_sql.STATUS_PER_RUN),
+    (compaction.compact_moment_store, compaction_sql.WEEKLY_SNAPSHOTS),
+    (weekly_releases.retire_product_versions, weekly_releases_sql.RELEASES_AFTER_CLEAN_UP),
+    (spreads.spread_breakdown, spreads_sql.SPREAD_WITHIN_AND_BETWEEN_RUNS),
+    (stored_runs.archived_light_table, light_tables_sql.LARGE_S1_MEANS),
+    (stored_runs.bucketed_light_table, light_tables_sql.LARGE_S2_MEANS),
 ]
 
 

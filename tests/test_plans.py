@@ -13,6 +13,7 @@ from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.point_spread import ring_sums
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE_PSF, LARGE_S2
+from lumigrid.sources.event_buckets import EventBuckets
 from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.test_against_sql import JOBS_WITH_SQL
@@ -23,12 +24,15 @@ JOBS_WITH_HOT_GROUPS = {
     "error_table_s2",
     "event_range_overlaps",
     "slim_response",
+    "spread_breakdown",
     "table_closure_by_run",
     "write_partial_moments",
 }
 JOBS_WITH_A_LARGE_PATH = {
     "best_matching_cell",
+    "certify_runs",
     "charge_accounting",
+    "compact_moment_store",
     "error_table_s1",
     "event_range_overlaps",
     "interpolated_lookup",
@@ -125,6 +129,27 @@ def test_audits_sum_readings_before_they_meet_a_long_listing(spark, odd_dir, mon
         assert_same_rows(rows, same)
 
 
+def test_positions_are_audited_before_they_meet_a_long_listing(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(runs.FileSet, "size", distribution.MAX_BROADCAST_ROWS + 1)
+    job, sql = SQL_BY_NAME["sensor_position_audit"]
+    audit = job(spark, odd_dir)
+    assert all("Aggregate" in steps for steps in steps_before_shuffle(audit, "sns_positions"))
+    assert_same_rows(audit, run_sql(sql, odd_dir))
+
+
+def test_bucketed_runs_reach_their_cells_without_a_shuffle(spark, odd_dir, tmp_path, plan_of):
+    tables, path = Tables(spark, odd_dir), str(tmp_path / "run's buckets")
+    for buckets in (2, 5):
+        EventBuckets(spark, path).write(tables, LARGE_S2.production, buckets)
+    assert spark.catalog.listTables() == []
+    statistics = table_statistics(EventBuckets(spark, path).as_tables(tables), LARGE_S2)
+    plan = plan_of(statistics)
+    assert "SortMergeJoin" in plan and plan.count("Bucketed: true") == 2
+    shuffles = re.findall(r"Arguments: hashpartitioning\((\w+)#\w+, (\w+)", plan)
+    assert shuffles == [("sensor_id", "cell")]
+    assert_same_rows(statistics, table_statistics(tables, LARGE_S2))
+
+
 def test_an_ingest_shuffles_readings_at_most_once(spark, odd_dir, plan_of, request):
     tables = Tables(spark, odd_dir)
     listed = tables["run_files"].selectExpr("file_id", "production", "1 AS nphotons")

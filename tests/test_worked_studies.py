@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from lumigrid.plans import (
+    certification,
     comparisons,
     coverage,
     delivered_sums,
@@ -250,3 +251,130 @@ def test_products_are_compared_where_both_have_a_finite_value(spark, tmp_path):
         write_product(spark, str(tmp_path / name), product)
     changes = stored_products.compare_products(spark, str(tmp_path / "old"), str(tmp_path / "new"))
     assert changes.collect() == [("v", 1, 1, 2, 1, 1, 0.5, 4.5, 5, 7)]
+
+
+def test_each_run_gets_the_first_reason_against_it(spark, data, tmp_path):
+    def run(file_id, seed, events, charge=90, **listing):
+        if file_id > 3:
+            data.run(file_id, listing.pop("production", "large_s2"), **listing)
+        data.add("run_config", (file_id, "random_seed", seed), (file_id, "sim_version", "v3"))
+        for event_id in range(events):
+            data.event(file_id, event_id, HERE, [(0, charge)])
+
+    run(1, "7", 1)
+    run(2, "7", 2, charge=10)
+    run(3, "7", 2)
+    run(4, "7", 3, nphotons=None)
+    run(5, "7", 0)
+    run(6, "7", 3)
+    run(7, "7", 3)
+    run(8, None, 1, charge=40)
+    run(9, "7", 1, production="large_s1")
+    run(10, "7", 2, arrived=MONDAY + timedelta(minutes=1))
+    data.event(5, 0, HERE)
+    data.event(5, 1, None, [(0, 1)])
+    data.add("run_config", (6, "sim_version", "v2"))
+    data.add("sns_positions", *((file_id, 0, "PMT", 1.0, 0.0, 0.0) for file_id in (6, 7)))
+    statuses = certification.certify_runs(spark, data.write(tmp_path), str(tmp_path))
+    assert sorted(statuses.drop("production").collect()) == [
+        (1, 1, "resubmitted", 2),
+        (2, 2, "accepted", None),
+        (3, 2, "resubmitted", 2),
+        (4, 3, "no_photons", None),
+        (5, 0, "no_events", None),
+        (6, 3, "other_settings", None),
+        (7, 3, "moved_sensors", None),
+        (8, 1, "accepted", None),
+        (9, 1, "accepted", None),
+        (10, 2, "resubmitted", 2),
+    ]
+    product = str(tmp_path / "certified_light_table_s2")
+    assert read_product(spark, product).first().pmt_0 == pytest.approx((0.1 + 0.1 + 0.4) / 3)
+    assert sorted(row.file_id for row in read_product(spark, product, "runs").collect()) == [2, 8]
+
+
+def deliver(data, batch_id, task_id, *rows):
+    """An S2 batch, with rows of PMT 0 at y = 10 as (x, n, sum_q, sum_q2)."""
+    data.add("moment_batches", (batch_id, "S2", task_id, None, MONDAY))
+    data.add("moment_rows", *((batch_id, 0, x, 10.0, -0.5, *sums) for x, *sums in rows))
+
+
+def test_coarser_cells_weigh_finer_ones_by_their_events(data, expect):
+    deliver(data, 1, 1, (10.0, 9, 9.0, 9.0))
+    deliver(data, 2, 1, (30.0, 1, 1.0, 1.0), (50.0, 3, 9.0, 27.0), (70.0, 1, None, None))
+    expect(
+        delivered_sums.coarsen_moments,
+        *((20, x, 10, n, mean) for x, n, mean in ((30, 1, 1), (50, 3, 3), (70, 1, 0))),
+        (40, 40, 0, 4, 2.5),
+        (40, 80, 0, 1, 0),
+        (100, 50, 50, 5, 2),
+        columns=["cell_width", "x", "y", "n", "mean_light"],
+    )
+
+
+def test_archived_and_new_light_are_combined_by_their_events(data, expect):
+    deliver(data, 1, 1, (10.0, 3, 0.3, 1.0), (50.0, 2, 1.0, 1.0), (12.5, 9, 9.0, 9.0))
+    data.event(1, 1, HERE, [(0, 50), (1, 20)])
+    rows = (0, 10, 10, 1, 3, 0.2), (0, 50, 10, 0, 2, 0.5), (1, 10, 10, 1, 0, 0.2)
+    expect(delivered_sums.combined_light_table, *rows)
+
+
+def test_the_faults_of_a_batch_are_counted_independently(data, expect):
+    faulty = (12.5, -1, 1.0, 1.0), (12.5, 1, NAN, 1.0), (10.0, 2, 2.0, 1.9), (30.0, 2, 2.0, 1.999)
+    deliver(data, 1, 1, *faulty)
+    deliver(data, 2, 1)
+    expect(delivered_sums.audit_moment_batches, (1, False, 4, 2, 1, 2, 1), (2, True, 0, 0, 0, 0, 0))
+
+
+def test_declared_events_are_held_against_those_with_a_particle(data, expect):
+    data.add("run_config", (1, "num_events", "3"), (2, "num_events", " 0"))
+    for event_id, point, readings in ((1, HERE, [(0, 1)]), (1, HERE, []), (2, HERE, [])):
+        data.event(1, event_id, point, readings)
+    data.event(2, 1, None, [(0, 1), (1, 1)])
+    rows = (1, 3, 2, 1, 0, "short"), (2, 0, 0, 0, 1, "ok"), (3, None, 0, 0, 0, "undeclared")
+    expect(run_audits.audit_event_counts, *rows)
+
+
+def test_charge_accumulates_over_the_time_bins_of_its_own_family(data, expect):
+    data.event(1, 1, HERE, [(0, 1), (1000, 5), (1, 2)])
+    data.event(2, 1, HERE, [(1, 1), (999, 7), (0, None)])
+    data.add("sns_response", (1, 1, 0, None, 100))
+    rows = ("PMT", 0, 0, 2, 2, 0.5), ("PMT", 2, 50, 2, 2, 1), ("SIPM", 1, 25, 1, 5, 1)
+    expect(reading_audits.arrival_time_profile, *(("large_s2", *row) for row in rows))
+
+
+def test_silence_lowers_the_mean_only_if_it_is_counted(data, expect):
+    data.event(1, 1, HERE, [(0, 60)])
+    data.event(1, 2, HERE)
+    data.event(2, 1, HERE, [(1000, 5)])
+    rows = (0, 10, 10, 3, 1, 0.6, 0.2), (1, 10, 10, 3, 0, None, 0)
+    expect(table_studies.silent_sensor_bias, *rows)
+
+
+def test_the_most_scattered_pmt_decides_how_many_events_a_cell_needs(data, expect):
+    for event_id, charge in enumerate((90, 100, 110)):
+        data.event(1, event_id, HERE, [(0, charge), (1, 50)])
+    data.event(1, 9, THERE, [(0, 1)])
+    expect(coverage.simulation_top_up, (10, 10, 2, 10 / 3**0.5, 100), (30, 10, 0, None, None))
+
+
+def test_entries_that_only_one_version_has_are_listed_too(data, expect):
+    release(data, 10.0, 10.0, 0.25, 0.5)
+    data.event(1, 1, HERE, [(0, 50)])
+    data.event(1, 2, THERE, [(0, 10)])
+    expect(
+        comparisons.table_version_diff,
+        (0, 10, 10, 0.5, 0.25, "both", 2),
+        (0, 30, 10, 0.1, None, "new_only", None),
+        (1, 10, 10, None, 0.5, "old_only", None),
+    )
+
+
+def test_containment_radii_and_ratios_of_a_small_psf(data, expect):
+    data.run(4, "large_psf")
+    for event_id, (distance, charge) in enumerate([(3.0, 50), (7.5, 40), (20.0, 10), (501.0, 9)]):
+        data.event(4, event_id, (distance, 0.0, -1.0), [(1000, charge)])
+    data.add("old_psf", (2.0, 0.25, *[9.0] * 9), (7.0, 0.0, *[9.0] * 9))
+    expect(psf_studies.psf_containment, (1, 100, 3, 8, 20))
+    ratios = (1, 2, 0.5, 0.25, 2), (1, 7, 0.4, 0, None), (1, 19, 0.1, None, None)
+    expect(psf_studies.psf_version_ratio, *ratios)
