@@ -18,18 +18,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup, lookup_wide
+from lumigrid.distribution import lookup, lookup_wide, skewed_join, task_count
 from lumigrid.llm.corpus import computed_once, read_table
-from lumigrid.llm.spans import (
-    ROWS_PER_SPAN,
-    Pattern,
-    find_spans,
-    keyed_texts,
-    replace_spans,
-    span_report,
-)
+from lumigrid.llm.spans import Pattern, find_spans, keyed_texts, replace_spans, span_report
 from lumigrid.session import materialize
 
+# The entities of a text meet its terms in tiles of about this many pairs.
+PAIRS_PER_TILE = 200_000
+# With more revealing terms than this, listing all a text's words is quicker than seeking each.
+MAX_ALTERNATIVES = 500
+
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _NO_LETTERS = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -118,36 +116,39 @@ def _recurring(mentions: DataFrame, policy: Policy) -> DataFrame:
     )
     entities = entities.where(F.col("texts") >= policy.min_contexts)
     chosen = entities.groupBy("rows").agg(F.min("entity").alias("entity")).drop("rows")
-    return materialize(lookup(mentioned, chosen, "entity", at_most=mentions.count()))
+    return materialize(skewed_join(mentioned, chosen, ["entity"]))
 
 
-def _meetings(texts: DataFrame, mentioned: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` and ``term`` of a ``row``, unless the term is too common to disclose it.
+def _evidence(
+    texts: DataFrame, mentioned: DataFrame, policy: Policy
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``entity`` of a ``row``, and each ``term`` of those rows that enough documents have.
 
-    A term is ``plain`` or broader. The row has its ``copies`` and a hash of its terms as
-    ``context``, the entity its ``information``, and the term its documents as ``with_term``.
+    An entity has its documents as ``with_entity``, its ``information``, and its row with the most
+    terms as ``widest``. A term is ``plain`` or broader, and has its documents as ``with_term``. A
+    row has its ``copies``, its number of terms as ``size``, and a hash of them as ``context``.
     """
-    count, terms = mentioned.count(), F.col("terms")
-    split = computed_once(_terms(F.col("text"))).alias("terms")
-    rows = lookup_wide(texts, mentioned.select("row").distinct(), "row", "left_semi", at_most=count)
+    terms, split = F.col("terms"), computed_once(_terms(F.col("text"))).alias("terms")
+    rows = lookup_wide(texts, mentioned.select("row").distinct(), "row", "left_semi")
     rows = rows.select("row", split).groupBy("row", "terms").agg(F.count("*").alias("copies"))
-    rows = materialize(rows.withColumn("context", F.xxhash64(terms)))
+    rows = materialize(rows.withColumns({"size": F.size(terms), "context": F.xxhash64(terms)}))
 
-    entities = lookup(mentioned, rows.select("row", "copies"), "row", at_most=count)
-    entities = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    entities = entities.withColumn("information", F.log(texts.count() / F.col("with_entity")))
-    mentioned = materialize(lookup(mentioned, entities, "entity", at_most=count))
+    mentioned = mentioned.join(rows.drop("terms"), "row")
+    entities = mentioned.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.log(texts.count() / F.sum("copies")).alias("information"),
+        F.max(F.struct("size", "row", "context")).alias("widest"),
+    )
+    mentioned = skewed_join(mentioned.select("entity", "row", "size"), entities, ["entity"])
 
     each = F.posexplode(_with_broader(terms, policy)).alias("place", "term")
-    held = rows.withColumn("size", F.size(terms)).select("row", "copies", "context", "size", each)
+    held = rows.select("row", "copies", "context", "size", each)
     held = held.withColumn("plain", F.col("place") < F.col("size")).drop("place", "size")
     everywhere = texts.select(split).select(F.explode(_with_broader(terms, policy)).alias("term"))
     counts = everywhere.groupBy("term").agg(F.count("*").alias("with_term"))
     counts = counts.where(F.col("with_term") >= policy.min_contexts)
     counts = materialize(lookup(counts, materialize(held.select("term").distinct()), "term"))
-
-    met = lookup(lookup(held, counts, "term"), mentioned, "row", at_most=ROWS_PER_SPAN * count)
-    return met.where(_disclosure(F.least("with_entity", "with_term")) > policy.max_disclosure)
+    return materialize(mentioned), lookup(held, counts, "term")
 
 
 def _disclosure(with_both: Column) -> Column:
@@ -155,23 +156,52 @@ def _disclosure(with_both: Column) -> Column:
     return F.try_divide(mutual, F.col("information"))
 
 
-def _disclosures(meetings: DataFrame, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term``, plain or broader, with evidence."""
-    pairs = meetings.groupBy("entity", "term", "information", "with_term").agg(
-        F.sum("copies").alias("with_both"), F.count_distinct("context").alias("contexts")
+def _meetings(mentioned: DataFrame, held: DataFrame) -> DataFrame:
+    """Each entity of a row with each of its terms. A wide row's pairs are made by many tasks."""
+    tiles = F.ceil(F.sum("size") / PAIRS_PER_TILE).alias("tiles")
+    rows = materialize(mentioned.groupBy("row").agg(tiles).where("tiles > 0"))
+    entities = lookup(mentioned, rows, "row").withColumn("tile", F.pmod("entity", "tiles"))
+    terms = lookup(held, rows, "row").withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    tasks, tile = task_count(held.sparkSession), ["row", "tile"]
+    left, right = (side.drop("tiles").repartition(tasks, *tile) for side in (terms, entities))
+    return left.join(right.hint("merge"), tile)
+
+
+def _risky_pairs(mentioned: DataFrame, held: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` and ``term``, plain or broader, whose ``disclosure`` is too great.
+
+    A pair that two texts share is in one other than the entity's widest. That row therefore forms
+    no pairs, and is only asked about those of the others. So a directory that lists thousands of
+    entities costs no more than its length.
+    """
+    skips = F.lit(policy.min_contexts > 1)
+    met = _meetings(mentioned.where(~skips | (F.col("row") != F.col("widest.row"))), held)
+    met = met.where(_disclosure(F.least("with_entity", "with_term")) > policy.max_disclosure)
+    pairs = met.groupBy("entity", "term", "information", "with_term", "widest.row").agg(
+        F.sum("copies").alias("elsewhere"),
+        F.count_distinct(F.nullif("context", "widest.context")).alias("contexts"),
     )
-    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
-    return pairs.select("entity", "term", _disclosure(F.col("with_both")).alias("disclosure"))
+    pairs = pairs.where(F.col("contexts") + 1 >= policy.min_contexts)
+    pairs = skewed_join(pairs, held.select("row", "term", "copies"), ["row", "term"], "left")
+    in_widest = F.coalesce("copies", F.lit(0))
+    with_both = F.col("elsewhere") + F.when(skips, in_widest).otherwise(0)
+    pairs = pairs.where(F.col("contexts") + F.sign(in_widest) >= policy.min_contexts)
+    rated = pairs.select("entity", "term", _disclosure(with_both).alias("disclosure"))
+    return materialize(rated.where(F.col("disclosure") > policy.max_disclosure))
 
 
-def _revealing_terms(meetings: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``row`` and ``term`` that discloses too much there: ``disclosure`` and ``broader``."""
-    plain = meetings.where("plain").select("row", "entity", "term")
-    count = risky.count()
-    revealing = lookup(plain, risky, ["entity", "term"], at_most=count)
+def _revealing_terms(
+    mentioned: DataFrame, held: DataFrame, risky: DataFrame, policy: Policy
+) -> DataFrame:
+    """Per ``row`` and ``term`` that discloses too much there: ``disclosure`` and ``broader``.
+
+    A risky term hardly occurs without its entity, so nearly all its rows are wanted.
+    """
+    suspects = lookup(held.where("plain").select("row", "term"), risky, "term")
+    revealing = suspects.join(mentioned, ["row", "entity"], "left_semi")
     revealing = revealing.withColumn("broader", policy.generalise(F.col("term")))
     still_risky = risky.toDF("entity", "broader", "remaining")
-    checked = lookup(revealing, still_risky, ["entity", "broader"], "left", at_most=count)
+    checked = lookup(revealing, still_risky, ["entity", "broader"], "left")
     return checked.groupBy("row", "term").agg(
         F.max("disclosure").alias("disclosure"),
         F.when(F.count("remaining") == 0, F.first("broader")).alias("broader"),
@@ -180,10 +210,10 @@ def _revealing_terms(meetings: DataFrame, risky: DataFrame, policy: Policy) -> D
 
 def _occurrences(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     """The spans of the revealing terms anywhere in their rows."""
-    choices = F.array_join(F.collect_list("term"), "|")
+    few = F.count("*") <= MAX_ALTERNATIVES
+    choices = F.when(few, F.array_join(F.collect_list("term"), "|")).otherwise(f"{_LETTER}++")
     regex = F.concat(F.lit(f"(?iu)(?<!{_LETTER})(?:"), choices, F.lit(f")(?!{_LETTER})"))
-    wanted = revealing.groupBy("row").agg(regex.alias("regex"))
-    affected = lookup_wide(texts, wanted, "row", at_most=ROWS_PER_SPAN * revealing.count())
+    affected = lookup_wide(texts, revealing.groupBy("row").agg(regex.alias("regex")), "row")
     found = find_spans(affected, [Pattern("term", F.col("regex"))])
     return found.withColumn("term", F.lower("value")).join(revealing, ["row", "term"])
 
@@ -208,10 +238,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = keyed_texts(docs)
     mentions = _mentions(texts, policy)
-    meetings = _meetings(texts, _recurring(mentions, policy), policy)
-    disclosures = _disclosures(meetings, policy)
-    risky = materialize(disclosures.where(F.col("disclosure") > policy.max_disclosure))
-    revealing = materialize(_revealing_terms(meetings, risky, policy))
+    mentioned, held = _evidence(texts, _recurring(mentions, policy), policy)
+    risky = _risky_pairs(mentioned, held, policy)
+    revealing = materialize(_revealing_terms(mentioned, held, risky, policy))
     terms = _unmasked(_occurrences(texts, revealing), mentions)
 
     marker = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))

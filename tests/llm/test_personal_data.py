@@ -4,10 +4,12 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from lumigrid.llm import personal_data
 from lumigrid.llm.personal_data import Policy, find_personal_data, report_personal_data, sanitise
 from tests.llm.helpers import assert_passed_on, bag, documents, odd_rows, stored
 
@@ -104,3 +106,81 @@ def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, count)
     assert bag(report_personal_data(documents(spark, rows)), "spans") == Counter(
         [("email:0:11",)] * count
     )
+
+
+def plain_spans(rows, limit, min_contexts):
+    """The sanitised terms, from the documents of every address and every term."""
+
+    def broader(term):
+        return f"{term[:2]}*" if len(term) >= 4 else None
+
+    terms = [tuple(dict.fromkeys(re.findall(r"\w+", text))) for _, text in rows]
+    addresses = [list(re.finditer(BASE["email"][0], text)) for _, text in rows]
+    holders = defaultdict(set)
+    for number, (own, mentions) in enumerate(zip(terms, addresses)):
+        for key in filter(None, (*own, *map(broader, own), *(found[0] for found in mentions))):
+            holders[key].add(number)
+
+    def discloses(term, address):
+        both, information = holders[term] & holders[address], len(rows) / len(holders[address])
+        if len({terms[number] for number in both}) < min_contexts:
+            return False
+        return math.log(information * len(both) / len(holders[term]), information) > limit
+
+    for (doc_id, text), mentions in zip(rows, addresses):
+        for word in re.finditer(r"\w+", text):
+            told = [found[0] for found in mentions if discloses(word[0], found[0])]
+            if told and not any(m.start() <= word.start() < m.end() for m in mentions):
+                safe = broader(word[0]) and not any(discloses(broader(word[0]), a) for a in told)
+                yield doc_id, "generalised" if safe else "removed", *word.span()
+
+
+@pytest.mark.parametrize("min_contexts", [1, 2, 3])
+def test_sanitised_terms_equal_those_of_plain_counts(spark, monkeypatch, min_contexts):
+    monkeypatch.setattr(personal_data, "PAIRS_PER_TILE", 40)
+    rng = random.Random(4)
+    names = ["".join(rng.choices("abcdefg", k=rng.randint(2, 6))) for _ in range(60)]
+
+    def text():
+        people = rng.sample(range(20), rng.choice([0, 1, 1, 2, 6]))
+        words = [names[3 * person + rng.randrange(3)] for person in people * 2]
+        words += [f"p{person}@x.example" for person in people if rng.random() < 0.9]
+        words += rng.choices(["to", "dear", *names[:9]], k=2)
+        return " ".join(rng.sample(words, len(words)))
+
+    rows = [(number, text()) for number in range(150)]
+    rows += [*rows[:10], *((500 + number, copied) for number, copied in rows[5:30])]
+    expected = set(plain_spans(rows, 0.83, min_contexts))
+    policy = Policy(max_disclosure=0.83, min_contexts=min_contexts)
+    found = find_personal_data(documents(spark, rows), policy).where("kind != 'email'")
+    assert bag(found, "row.id", "kind", "start", "end") == Counter(expected)
+    assert {kind for _, kind, *_ in expected} == {"generalised", "removed"}
+
+
+@pytest.mark.parametrize("size, pages", [(20_000, 1), (1_500, 2)])
+def test_no_task_is_left_with_the_pairs_of_a_directory(spark, monkeypatch, size, pages):
+    meetings, per_task = personal_data._meetings, []
+
+    def counted(*tables):
+        met = meetings(*tables)
+        per_task.extend(row[1] for row in met.groupBy(F.spark_partition_id()).count().collect())
+        return met
+
+    monkeypatch.setattr(personal_data, "_meetings", counted)
+    rows = [(n, f"p{n} is at p{n}@x.example") for n in range(size)]
+    listed = " ".join(f"p{n}@x.example" for n in range(size))
+    rows += [(-1 - page, f"page{page} {listed}") for page in range(pages)]
+    found = find_personal_data(documents(spark, rows))
+    names = bag(found.where("kind != 'email'"), "row.id", "start")
+    assert names == Counter((n, 0) for n in range(size))
+    assert max(per_task) < sum(per_task) / 3 and (pages > 1 or sum(per_task) < 20 * size)
+
+
+def test_the_job_reports_every_document_and_none_need_no_sanitising(spark, tiny_dir):
+    report = personal_data.pii_sanitisation(spark, tiny_dir)
+    assert report.schema.simpleString().startswith(
+        "struct<doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,"
+        "base_sha256:string,spans:string"
+    )
+    assert bag(report, "doc_id") == Counter(stored(tiny_dir, "documents", "doc_id"))
+    assert_passed_on(sanitise(documents(spark, [])), [])
