@@ -5,9 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
-from lumigrid.llm.corpus import Batches
-from lumigrid.session import materialize
+from lumigrid.distribution import skewed_join
+from lumigrid.llm.corpus import Batches, materialize_narrow
 
 LINKS = "node long, parent long"
 # A task merges at most about this many links at a time.
@@ -45,26 +44,25 @@ def _merge_within_task(batches: Batches) -> Batches:
         yield link_batch(to_stars(np.hstack(held)))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, node_count: int | None = None) -> DataFrame:
     """For each linked ``node`` but the smallest of its component, that smallest one as ``parent``.
 
     This alternates the two star steps of Kiveris et al. (2014). Tasks merge the links they hold,
     and then each link moves up to its parent's parent. Links are dealt by their larger end and
     parents are looked up, so a component of any size is never gathered in one task.
+    ``node_count``, if known, sizes the tasks.
     """
     while True:
         together = links.select("node", "parent").repartition("node").sortWithinPartitions("node")
-        links = materialize(together.mapInArrow(_merge_within_task, LINKS))
+        links = materialize_narrow(together.mapInArrow(_merge_within_task, LINKS), node_count)
         roles = links.select("node", "parent", F.lit(False).alias("has_child")).union(
             links.select("parent", F.lit(None), F.lit(True))
         )
         nodes = roles.groupBy("node").agg(
             F.count("parent").alias("parents"), F.max("has_child").cast("int").alias("has_child")
         )
-        unsettled = F.count_if(F.col("parents") + F.col("has_child") > 1)
-        node_count, open_count = nodes.agg(F.count("*"), unsettled).first()
-        if not open_count:
+        if not nodes.where(F.col("parents") + F.col("has_child") > 1).count():
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
-        raised = lookup(links, above, "parent", "left", at_most=node_count)
+        raised = skewed_join(links, above, ["parent"], "left")
         links = raised.select("node", F.coalesce("above", "parent").alias("parent"))

@@ -1,7 +1,9 @@
 """What the operators share: the corpus tables, row identity, and running kernels over texts."""
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.llm.words import SLICE_BYTES, slices
+from lumigrid.session import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
 # How many partial sums one task adds up.
 FAN_IN = 64
+NARROW_ROWS_PER_TASK = 250_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +52,18 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def materialize_narrow(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """``materialize`` rows of a few numbers, to be read back in no more tasks than they need.
+
+    A shuffle that is sized for texts leaves such rows in many tiny parts. ``at_most`` is about
+    their number, if that is known.
+    """
+    if at_most is None:
+        return materialize(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows).coalesce(max(math.ceil(at_most / NARROW_ROWS_PER_TASK), cores))
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by their content and not by the partitioning.
 
@@ -77,23 +93,29 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Callable
 
 
 def add_up(
-    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The sum of a fixed-size array over all batches, added within tasks and then in a tree."""
+    rows: DataFrame,
+    term: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    finish: Callable[[np.ndarray], Any] = np.asarray,
+) -> Any:
+    """The sum of a fixed-size array over all batches, added within tasks and then in a tree.
+
+    The last task applies ``finish`` to the sum, and only the result of that is collected.
+    """
 
-    def summed(parts: DataFrame, value: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def summed(parts: DataFrame, value: Callable, then: Callable = np.asarray) -> DataFrame:
         def partial_sum(batches: Batches) -> Batches:
             total = sum(value(batch) for batch in batches)
             if np.any(total):
-                yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+                yield pa.record_batch({"total": [pickle.dumps(then(total))]})
 
         return parts.mapInArrow(partial_sum, "total binary")
 
     def decoded(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(np.frombuffer(total.as_buffer()) for total in batch["total"])
+        return sum(pickle.loads(total.as_buffer()) for total in batch["total"])
 
     sums, tasks = summed(rows, term), rows.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = math.ceil(tasks / FAN_IN)
+    while (tasks := math.ceil(tasks / FAN_IN)) > 1:
         sums = summed(sums.repartition(tasks), decoded)
-    return sum((np.frombuffer(row.total).reshape(shape) for row in sums.collect()), np.zeros(shape))
+    found = summed(sums.repartition(1), decoded, finish).collect()
+    return pickle.loads(found[0].total) if found else finish(np.zeros(shape))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup, lookup_wide, task_count
+from lumigrid.distribution import lookup, lookup_wide, skewed_join, task_count
 from lumigrid.llm.components import (
     LINKS,
     LINKS_PER_MERGE,
@@ -28,9 +28,15 @@ from lumigrid.llm.components import (
     link_batch,
     to_stars,
 )
-from lumigrid.llm.corpus import Batches, per_text, read_table, row_key, unused_name
+from lumigrid.llm.corpus import (
+    Batches,
+    materialize_narrow,
+    per_text,
+    read_table,
+    row_key,
+    unused_name,
+)
 from lumigrid.llm.words import Words, ranges, run_starts
-from lumigrid.session import materialize
 
 BITS = 64
 HASH_SEED = 42
@@ -157,7 +163,7 @@ def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]
         yield batch, np.zeros(batch.num_rows, np.int64)
 
 
-def _tiles(prints: DataFrame, ring: Pigeonring) -> DataFrame:
+def _tiles(prints: DataFrame, ring: Pigeonring, at_most: int | None = None) -> DataFrame:
     """Each fingerprint in its bucket of every table, and in crowded ones once per other block."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in ring.key_masks.view(np.int64).tolist()))
     tables = F.explode(F.lit(list(range(len(ring.key_masks))))).alias("table")
@@ -166,7 +172,7 @@ def _tiles(prints: DataFrame, ring: Pigeonring) -> DataFrame:
     counted = prints.where(F.pmod(F.hash("fingerprint"), F.lit(COUNTED_ONE_IN)) == 0)
     buckets = counted.select("fingerprint", tables).groupBy("table", key.alias("key"))
     sizes = buckets.agg(F.ceil(F.count("*") * COUNTED_ONE_IN / BLOCK_ROWS).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > 2))
+    crowded = materialize_narrow(sizes.where(F.col("blocks") > 2), at_most)
 
     rows = prints.select("fingerprint", tables).withColumn("key", key)
     blocks = F.coalesce("blocks", F.lit(2))
@@ -183,7 +189,7 @@ def _tiles(prints: DataFrame, ring: Pigeonring) -> DataFrame:
     )
 
 
-def link_fingerprints(prints: DataFrame, ring: Pigeonring) -> DataFrame:
+def link_fingerprints(prints: DataFrame, ring: Pigeonring, at_most: int | None = None) -> DataFrame:
     """Links that connect distinct values of ``fingerprint`` exactly as all close pairs would."""
 
     def compare(batches: Batches) -> Batches:
@@ -194,20 +200,23 @@ def link_fingerprints(prints: DataFrame, ring: Pigeonring) -> DataFrame:
                 own = ring.first_table(bits[pairs[0]] ^ bits[pairs[1]]) == tables[pairs[0]]
                 yield link_batch(to_stars(signed[pairs[:, own]]))
 
-    return _tiles(prints, ring).mapInArrow(compare, LINKS)
+    return _tiles(prints, ring, at_most).mapInArrow(compare, LINKS)
 
 
-def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, *columns: Column
-) -> tuple[DataFrame, int]:
-    """Every row's ``fingerprint`` and ``group``, the smallest one it reaches; and their number."""
-    ring = Pigeonring.of(max_distance)
+def _fingerprinted(docs: DataFrame, shingle_words: int, *columns: Column) -> tuple[DataFrame, int]:
+    """``doc_id``, ``fingerprint`` and these columns of every row, and the number of rows."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    rows = materialize(docs.select("doc_id", *columns, fingerprint))
-    prints = materialize(rows.select("fingerprint").distinct())
-    parents = connected_components(link_fingerprints(prints, ring)).toDF("fingerprint", "group")
-    grouped = lookup(rows, parents, "fingerprint", "left")
-    return grouped.withColumn("group", F.coalesce("group", "fingerprint")), rows.count()
+    count = docs.count()
+    return materialize_narrow(docs.select("doc_id", fingerprint, *columns), count), count
+
+
+def _classes(rows: DataFrame, count: int, max_distance: int, rank: Column | str) -> DataFrame:
+    """Per ``fingerprint``, its rows' ``least`` rank and ``group``, the smallest one it reaches."""
+    prints = materialize_narrow(rows.groupBy("fingerprint").agg(F.min(rank).alias("least")), count)
+    links = link_fingerprints(prints, Pigeonring.of(max_distance), count)
+    parents = connected_components(links, count).toDF("fingerprint", "group")
+    classes = prints.join(parents.hint("merge"), "fingerprint", "left")
+    return classes.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -220,9 +229,10 @@ def near_duplicate_groups(
     link too, and a group of only such rows has a null ``component_id``. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows, count = _grouped(docs, shingle_words, max_distance)
-    names = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = lookup(rows, names, "group", at_most=count)
+    rows, count = _fingerprinted(docs, shingle_words)
+    classes = materialize_narrow(_classes(rows, count, max_distance, "doc_id"), count)
+    names = classes.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = skewed_join(rows, skewed_join(classes, names, ["group"]), ["fingerprint"])
     return named.select("doc_id", "fingerprint", "component_id")
 
 
@@ -234,19 +244,22 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. Rows that tie are ranked by a hash of their text,
     and of rows with the same id and text any one stays.
     """
-    rows, _ = _grouped(docs, shingle_words, max_distance, row_key().alias("row"))
+    rows, count = _fingerprinted(docs, shingle_words, row_key().alias("row"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "row")
-    groups = rows.groupBy("group").agg(F.min(rank).row.alias("best"), F.count("*").alias("size"))
-    members = lookup(rows, materialize(groups.where(F.col("size") > 1)), "group")
-    stays = (F.col("row") == F.col("best")).alias("stays")
-    contested = materialize(members.groupBy("row", stays).count().where("NOT stays OR count > 1"))
+    winners = _classes(rows, count, max_distance, rank).groupBy("group").agg(F.min("least").row)
+    votes = winners.toDF("won", "row").unionByName(rows.select("row"), allowMissingColumns=True)
+    tally = votes.groupBy("row").agg(F.count("won").alias("stays"), F.count("*").alias("votes"))
+    # A row that wins its group and is not repeated has two votes, and needs no attention.
+    contested = materialize_narrow(tally.where("stays = 0 OR votes > 2"), count)
+    total, repeats = contested.agg(F.count("*"), F.sum("stays")).first()
 
     key = unused_name(docs, "row")
     keyed, keys = docs.withColumn(key, row_key()), F.col("row").alias(key)
-    kept = lookup_wide(keyed, contested.select(keys), key, "left_anti")
-    repeated = contested.where("stays").select(keys)
-    if not repeated.isEmpty():
-        kept = kept.union(lookup_wide(keyed, repeated, key, "left_semi").dropDuplicates([key]))
+    kept = lookup_wide(keyed, contested.select(keys), key, "left_anti", total)
+    if repeats:
+        repeated = contested.where("stays = 1").select(keys)
+        copies = lookup_wide(keyed, repeated, key, "left_semi", repeats)
+        kept = kept.union(copies.dropDuplicates([key]))
     return kept.drop(key)
 
 

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup, lookup_wide
 from lumigrid.llm.corpus import computed_once, row_key, unused_name, whole_text
-
-# A span takes about as much memory in a broadcast as this many narrow rows.
-ROWS_PER_SPAN = 4
+from lumigrid.session import materialize
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,9 @@ def find_spans(
     found = search(texts, patterns, []).where(F.size("found") > 0)
     if beside:
         found = search(found, beside, [F.col("found")])
-    matches = found.select("row", F.explode("found").alias("steps"))
+    # The search is a very large expression. Storing its result keeps it out of the plans after it,
+    # which adaptive execution would otherwise rework with it at every shuffle.
+    matches = materialize(found.select("row", F.explode("found").alias("steps")))
     matches = matches.select("row", F.posexplode("steps")).select("row", "pos", "col.*").distinct()
     so_far = Window.partitionBy("row", "kind").orderBy("pos")
     ended = matches.withColumn("end", F.sum("step").over(so_far).cast("int"))
@@ -115,7 +115,7 @@ def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.struct(each.alias("each"), F.max("end").alias("last")).alias(name)
     )
     keyed = docs.withColumn(key, row_key())
-    rows = lookup_wide(keyed, per_row, key, "left", at_most=ROWS_PER_SPAN * spans.count())
+    rows = lookup_wide(keyed, per_row, key, "left")
 
     edits, points, text = F.col(name), F.col(source), F.col("text")
     rows = rows.withColumn(source, computed_once(F.when(edits.isNotNull(), code_points(text))))
@@ -151,7 +151,7 @@ def span_report(
         listed(entry).alias("spans"),
     )
     rows = docs.select("doc_id", row_key().alias("row"))
-    return lookup(rows, per_row, "row", "left", at_most=ROWS_PER_SPAN * spans.count()).select(
+    return lookup(rows, per_row, "row", "left").select(
         "doc_id",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in base),
         F.sha2(whole_text("base"), 256).alias("base_sha256"),

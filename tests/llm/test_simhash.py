@@ -92,5 +92,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_passed_on(drop_near_duplicates(documents(spark, gone + kept)), kept)
 
 
+def test_the_job_writes_fingerprints_as_sixteen_hexadecimal_digits(spark, tiny_dir):
+    result = simhash.simhash_near_dedup(spark, tiny_dir)
+    texts = stored(tiny_dir, "documents", "doc_id", "text")
+    assert result.dtypes[1:] == [("fingerprint", "string"), ("component_id", "bigint")]
+    found = dict(result.select("doc_id", "fingerprint").collect())
+    assert found == {doc_id: f"{fingerprint(text):016x}" for doc_id, text in texts}
+    assert {"0", "f"} <= {digits[0] for digits in found.values()}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
