@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup, lookup_wide
+from lumigrid.distribution import lookup_wide, skewed_join
 from lumigrid.llm.components import connected_components
 from lumigrid.llm.corpus import bounded_sample, per_text, read_table, whole_text
 from lumigrid.llm.ordinal import OrdinalModel, fit_ordinal
@@ -20,6 +20,8 @@ from lumigrid.session import materialize
 
 # Terms are hashed to this many bits, which leaves room beside them for a text's number in a batch.
 TERM_BITS = 40
+# The model has a weight for each value of this many of those bits, however many terms are telling.
+SLOT_BITS = 18
 # A term is a candidate feature from this chi-squared against the labels on (p < 0.001).
 MIN_CHI_SQUARED = 10.83
 MIN_TERM_TEXTS = 3
@@ -43,10 +45,28 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> TERM_BITS, pairs & (1 << TERM_BITS) - 1
 
 
-def _known_features(vocabulary: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which terms are in the vocabulary, and their places in it."""
-    places = pc.index_in(terms, value_set=pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
-    return places >= 0, places[places >= 0]
+@dataclass(frozen=True)
+class Vocabulary:
+    """The telling terms, hashed into slots. Terms that share a slot share its weight.
+
+    Each term also sets two bits in its slot's ``marks``, which keep other terms of that slot out.
+    """
+
+    slots: np.ndarray
+    marks: np.ndarray
+    term_count: int
+
+    def __len__(self) -> int:
+        return self.term_count
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these terms are telling, and the places of their slots."""
+        slots = pa.array(terms >> TERM_BITS - SLOT_BITS)
+        places = pc.index_in(slots, value_set=pa.array(self.slots)).fill_null(-1).to_numpy()
+        likely = np.flatnonzero(places >= 0)
+        marks = 1 << (terms[likely] & 63) | 1 << (terms[likely] >> 6 & 63)
+        known = likely[self.marks[places[likely]] & marks == marks]
+        return known, places[known]
 
 
 def _lists(rows: np.ndarray, values: np.ndarray, row_count: int) -> pa.Array:
@@ -68,9 +88,9 @@ def _terms_and_sketches(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([terms, _sketches(texts)], ["terms", "sketch"])
 
 
-def _feature_lists(vocabulary: np.ndarray, terms: Column) -> Column:
+def _feature_lists(vocabulary: Vocabulary, terms: Column) -> Column:
     def features(lists: pa.Array) -> pa.Array:
-        known, places = _known_features(vocabulary, lists.flatten())
+        known, places = vocabulary.find(lists.flatten().to_numpy())
         return _lists(lists.value_parent_indices().to_numpy()[known], places, len(lists))
 
     return F.arrow_udf(features, "array<int>")(terms)
@@ -78,9 +98,9 @@ def _feature_lists(vocabulary: np.ndarray, terms: Column) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An ordinal model whose features are the hashed terms of ``vocabulary``."""
+    """An ordinal model whose features are the slots of ``vocabulary``."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     ordinal: OrdinalModel
 
     def predict(self, text: Column | str) -> Column:
@@ -91,7 +111,7 @@ class ToxicityModel:
 
 def _predict(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     rows, terms = _distinct_terms(texts)
-    known, features = _known_features(model.vocabulary, pa.array(terms))
+    known, features = model.vocabulary.find(terms)
     above = model.ordinal.exceedance(rows[known], features, len(texts))
     at_least = np.column_stack([np.ones(len(texts)), above, np.zeros(len(texts))])
     worded = np.bincount(rows, minlength=len(texts)) > 0
@@ -113,13 +133,13 @@ def _near_copies(examples: DataFrame) -> DataFrame:
     # Comparing each text with the first of its bucket keeps the work linear in a group's size.
     buckets = members.groupBy("bucket").agg(F.min("node").alias("parent"), F.count("*").alias("n"))
     buckets = materialize(buckets.where(F.col("n") > 1).drop("n"))
-    links = lookup(members, buckets, "bucket").where(F.col("node") != F.col("parent"))
+    links = lookup_wide(members, buckets, "bucket").where(F.col("node") != F.col("parent"))
     links = links.select("node", "parent").distinct()
     for end in ("node", "parent"):
-        links = lookup(links, sketches.drop("grade").toDF(end, f"of_{end}"), end, at_most=count)
+        links = skewed_join(links, sketches.drop("grade").toDF(end, f"of_{end}"), [end])
     agreeing = F.array_remove(F.zip_with("of_node", "of_parent", lambda a, b: a == b), False)
     alike = links.where(F.size(agreeing) >= MIN_RESEMBLANCE * len(_PERMUTATIONS))
-    return connected_components(alike).select(F.col("node").alias("text"))
+    return connected_components(alike, count).select(F.col("node").alias("text"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -128,7 +148,8 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     Near copies whose grades differ stay apart, since what was changed in them explains the grade.
     """
     graded = labels.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("grade")).dropna()
-    texts = lookup(docs.select("doc_id", whole_text().alias("text")), materialize(graded), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = lookup_wide(texts, materialize(graded), "doc_id")
     described = per_text(_terms_and_sketches, "terms array<long>, sketch array<short>")("text")
     rows = texts.select(described.alias("described"), "grade").select("described.*", "grade")
     rows = rows.groupBy("terms").agg(F.max("grade").alias("grade"), F.min("sketch").alias("sketch"))
@@ -136,8 +157,8 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return lookup_wide(rows.drop("sketch"), _near_copies(rows), "text", "left_anti")
 
 
-def _telling_terms(examples: DataFrame) -> pa.Table:
-    """Every ``term`` that toxic texts have significantly more often, with its ``precision``."""
+def _telling_slots(examples: DataFrame) -> pa.Table:
+    """Per ``slot``, the ``terms`` typical of toxic texts, their ``marks`` and ``precision``."""
     toxic = F.col("grade") > 0
     total, positive = examples.agg(F.count("*"), F.count_if(toxic)).first()
     share = positive / max(total, 1)
@@ -146,7 +167,10 @@ def _telling_terms(examples: DataFrame) -> pa.Table:
     texts, lift = F.col("texts"), F.col("precision") - share
     chi_squared = F.try_divide(total * texts * lift**2, (total - texts) * share * (1 - share))
     telling = counts.where((texts >= MIN_TERM_TEXTS) & (lift > 0) & (chi_squared > MIN_CHI_SQUARED))
-    return telling.select("term", "precision").toArrow().sort_by("term")
+    marks = F.expr("shiftleft(1L, int(term & 63)) | shiftleft(1L, int(shiftright(term, 6) & 63))")
+    slots = telling.groupBy(F.shiftright("term", TERM_BITS - SLOT_BITS).alias("slot"))
+    slots = slots.agg(F.count("*"), F.bit_or(marks), F.max("precision"))
+    return slots.toDF("slot", "terms", "marks", "precision").toArrow().sort_by("slot")
 
 
 def fit_toxicity_model(
@@ -165,8 +189,8 @@ def fit_toxicity_model(
     graded from 1 up by how many different cues they have (see ``CUES_PER_GRADE``).
     """
     examples = _examples(docs, labels, label)
-    terms = _telling_terms(examples)
-    vocabulary = terms["term"].to_numpy()
+    slots, terms, marks, precisions = (column.to_numpy() for column in _telling_slots(examples))
+    vocabulary = Vocabulary(slots, marks, int(terms.sum()))
     features = _feature_lists(vocabulary, F.col("terms")).alias("features")
     rows = examples.select("text", "grade", features)
     sample = bounded_sample(rows, max_examples).toArrow()
@@ -174,10 +198,10 @@ def fit_toxicity_model(
     lists, grades = sample["features"].combine_chunks(), sample["grade"].to_numpy()
     texts, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     if grades.max(initial=0) == 1:
-        is_cue = terms["precision"].to_numpy() >= CUE_PRECISION
+        is_cue = precisions >= CUE_PRECISION
         cues = np.bincount(texts, is_cue[features], len(grades))
         grades = grades * (1 + np.searchsorted(CUES_PER_GRADE, cues, "right"))
-    return ToxicityModel(vocabulary, fit_ordinal(texts, features, grades, len(vocabulary)))
+    return ToxicityModel(vocabulary, fit_ordinal(texts, features, grades, len(slots)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

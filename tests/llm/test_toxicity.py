@@ -1,11 +1,16 @@
 """Ordinal regression against known parameters and held-out labels. The insults are made up."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from lumigrid.llm import toxicity
 from lumigrid.llm.ordinal import fit_ordinal
 from lumigrid.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.helpers import bag, documents, labels, odd_rows, prose
+from tests.llm.helpers import bag, documents, labels, odd_rows, prose, stored
 
 INSULTS = [f"grok{letter}" for letter in "abcdefghijkl"]
 
@@ -87,3 +92,45 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     assert set(bag(scores.drop("doc_id"))) == {(False, 0.0, 0, 0.0)}
     model = fit_toxicity_model(nothing, labels(spark, [(1, 1, 1)]))
     assert score_toxicity(nothing, model).collect() == []
+
+
+def test_features_and_scores_equal_those_of_plain_counts(spark):
+    rng = np.random.default_rng(2)
+    grades = rng.choice([0, 0, 1, 3], 300).tolist()
+    texts = [" ".join([prose(n, 15), *rng.choice(INSULTS, 2 * g)]) for n, g in enumerate(grades)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity_model(docs, labels(spark, [(n, 1, g) for n, g in enumerate(grades)]))
+
+    def is_telling(word):
+        cells = Counter((word in text.split(), grade > 0) for text, grade in zip(texts, grades))
+        a, b, c, d = (cells[has, toxic] for has in (True, False) for toxic in (True, False))
+        margins = (a + b) * (c + d) * (a + c) * (b + d)
+        return a + b >= 3 and a * d > b * c and len(texts) * (a * d - b * c) ** 2 > 10.83 * margins
+
+    words = sorted({word for text in texts for word in text.split()})
+    known, places = model.vocabulary.find(toxicity._distinct_terms(pa.array(words))[1])
+    weights = {words[at]: model.ordinal.weights[place] for at, place in zip(known, places)}
+    assert weights.keys() == set(filter(is_telling, words)) >= set(INSULTS)
+    for row in score_toxicity(docs, model).collect():
+        score = sum(weights.get(word, 0) for word in set(texts[row.doc_id].split()))
+        mild, severe = (1 / (1 + math.exp(edge - score)) for edge in model.ordinal.thresholds)
+        assert row.expected_severity == pytest.approx((mild - severe) + 3 * severe)
+
+
+def test_the_model_keeps_its_size_however_many_terms_are_telling(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SLOT_BITS", 3)
+    rows = [(n, f"{prose(n, 6)} {INSULTS[n % 12] if n < 120 else ''}") for n in range(400)]
+    docs, known = documents(spark, rows), labels(spark, [(n, 1, int(n < 120)) for n in range(400)])
+    model = fit_toxicity_model(docs, known)
+    insults = toxicity._distinct_terms(pa.array(INSULTS))[1]
+    assert len(model.ordinal.weights) <= 8 and len(model.vocabulary.find(insults)[0]) == 12
+    scores = score_toxicity(docs, model).collect()
+    assert np.mean([row.toxic == (row.doc_id < 120) for row in scores]) >= 0.97
+
+
+def test_the_job_scores_every_document(spark, tiny_dir):
+    result = toxicity.toxicity_severity(spark, tiny_dir)
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,toxic:boolean,expected_severity:double,grade:int,p_toxic:double>"
+    )
+    assert bag(result, "doc_id") == Counter(stored(tiny_dir, "documents", "doc_id"))
