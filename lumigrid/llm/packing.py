@@ -23,9 +23,8 @@ from lumigrid.session import materialize
 SEQUENCE_TOKENS = 2048
 PLACED = "item long, length long, sequence_id long, offset long, has_room boolean, gap long"
 
-# The orders of the Fekete-Schepers functions that are tried, and the most cut-offs for each.
+# The orders of the Fekete-Schepers functions that are tried.
 ROUNDING_ORDERS = range(1, 11)
-MAX_CUT_OFFS = 256
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -55,17 +54,24 @@ def lower_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:
 
     A dual feasible function maps lengths so that what fitted one bin still does; the mapped total
     is then a bound. Tried here: dropping items below a cut-off while their complements count as
-    whole bins (Martello and Toth), alone and followed by rounding (Fekete and Schepers).
+    whole bins (Martello and Toth), alone and followed by rounding (Fekete and Schepers). Every
+    cut-off up to half a bin is tried, by running sums over the ``lengths``, which must ascend.
     """
-    cut_offs = np.unique(np.append(capacity + 1 - lengths[2 * lengths > capacity + 1], 0))
-    cut_offs = cut_offs[:: math.ceil(len(cut_offs) / MAX_CUT_OFFS), None]
-    mapped = np.where(lengths > capacity - cut_offs, capacity, lengths * (lengths >= cut_offs))
-    best = -(-(mapped @ counts).max() // capacity)
-    for order in ROUNDING_ORDERS:
-        whole, rest = np.divmod(mapped * (order + 1), capacity)
-        rounded = np.where(rest == 0, mapped * order, whole * capacity)
-        best = max(best, -(-(rounded @ counts).max() // (order * capacity)))
-    return int(best)
+    cut_offs = np.arange(capacity // 2 + 1)
+    first_kept = np.searchsorted(lengths, cut_offs)
+    first_whole = np.searchsorted(lengths, capacity - cut_offs, "right")
+    whole_bins = counts.sum() - offsets_of(counts)[first_whole]
+
+    def bound(mapped: np.ndarray, bin_size: int) -> int:
+        below = offsets_of(mapped * counts)
+        return int((whole_bins - (below[first_kept] - below[first_whole]) // bin_size).max())
+
+    def rounded(order: int) -> np.ndarray:
+        steps, rest = np.divmod(lengths * (order + 1), capacity)
+        return np.where(rest == 0, lengths * order, steps * capacity)
+
+    bounds = (bound(rounded(order), order * capacity) for order in ROUNDING_ORDERS)
+    return max(bound(lengths, capacity), *bounds)
 
 
 def _pack_partition(rows: pa.Table, capacity: int) -> pa.Table:

@@ -1,9 +1,11 @@
 """Token pieces against the tokenizer itself, and packings against their bounds."""
 
+import math
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +16,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lumigrid.llm.packing import (
+    ROUNDING_ORDERS,
     assemble_sequences,
     best_fit_decreasing,
+    best_fit_packing,
     lower_bound,
     pack,
     packing_plan,
@@ -74,6 +78,33 @@ def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     assert sum(lengths) / capacity <= bound <= fewest_bins(lengths, capacity) <= bins.max() + 1
 
 
+@pytest.mark.parametrize("capacity, count", [(20, 9), (61, 40), (100, 25), (701, 1500)])
+def test_the_bound_is_that_of_a_plain_loop_over_every_cut_off(capacity, count):
+    def share(length, order):
+        if order is None or length * (order + 1) % capacity == 0:
+            return Fraction(length, capacity)
+        return Fraction(length * (order + 1) // capacity, order)
+
+    lengths = np.random.default_rng(capacity).integers(1, capacity + 1, count)
+    unit, bounds = capacity * math.lcm(*ROUNDING_ORDERS), []
+    for order in (None, *ROUNDING_ORDERS):
+        worth = np.array([int(share(length, order) * unit) for length in range(capacity + 1)])
+        for cut in range(capacity // 2 + 1):
+            mapped = np.where(lengths > capacity - cut, capacity, lengths * (lengths >= cut))
+            bounds.append(math.ceil(Fraction(int(worth[mapped].sum()), unit)))
+    assert lower_bound(*np.unique(lengths, return_counts=True), capacity) == max(bounds)
+
+
+def test_the_job_places_every_document(spark, tiny_dir):
+    plan = best_fit_packing(spark, tiny_dir)
+    assert plan.schema.simpleString().startswith(
+        "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
+        "sequence_id:bigint,offset:bigint"
+    )
+    documents_stored = Counter(stored(tiny_dir, "documents", "doc_id"))
+    assert bag(plan.where("piece = 0"), "doc_id") == documents_stored
+
+
 def test_dual_feasible_functions_beat_the_total_length():
     assert lower_bound(np.array([34]), np.array([30]), 100) == 15
     assert lower_bound(np.array([45, 60]), np.array([10, 10]), 100) == 15
