@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import task_count
@@ -24,20 +24,31 @@ COMBINED_BYTES = 4 << 20
 BUCKET_BYTES = 6 << 20
 # With this many buckets, a hash is known by its bucket and its lower seven bytes.
 MIN_BUCKETS = 256
+# Windows are dealt into at most this many parcels at once, so that each still holds dozens. More
+# buckets than that are reached in two steps.
+MAX_FAN_OUT = 8_192
+# The text whose windows one task receives.
+TASK_BYTES = 32 << 20
 
 _PARCELS = "bucket long, doc_id long, block long, varying long, windows binary, routes binary"
 # A bit for each byte of a window's hash, id and block.
 _BYTE_FLAGS = 1 << np.arange(24)
 _HASH_FLAGS = 0x7F
+# 2^56 over the golden ratio, rounded to an odd number.
+_ODD_FACTOR = 0x9E3779B97F4A7D
 
 
-def pack_parcels(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def pack_parcels(
+    windows: np.ndarray, routes: np.ndarray, buckets: int, within: int | None = None
+) -> pa.RecordBatch:
     """Deal rows of hash, id and block, sorted by hash, into a parcel for each bucket they fall in.
 
     Bytes of id and block that all windows share are sent once per parcel. The cost depends on the
     number of windows alone, however many buckets there are. ``routes`` ride along with one parcel.
+    Windows that were unpacked from the bucket ``within`` are dealt into parts of that one.
     """
-    bucket = (windows[0].view(np.uint64) // np.uint64(-(-(2**64) // buckets))).view(np.int64)
+    span, first = (2**64, 0) if within is None else (2**56, within * buckets)
+    bucket = first + (windows[0].view(np.uint64) // np.uint64(-(-span // buckets))).view(np.int64)
     firsts = np.flatnonzero(run_starts(bucket))
     differing = np.bitwise_or.reduce(windows[1:] ^ windows[1:, :1], axis=1).view(np.uint8) > 0
     varying = _HASH_FLAGS | _BYTE_FLAGS[8:] @ differing
@@ -103,25 +114,51 @@ def _windows(batch: pa.RecordBatch, size: int) -> np.ndarray:
     return np.hstack(parts)
 
 
+def fan_outs(buckets: int) -> tuple[int, int]:
+    """Into how many buckets windows are dealt first, and into how many parts each is then cut."""
+    if buckets <= MAX_FAN_OUT:
+        return max(buckets, MIN_BUCKETS), 1
+    coarse = max(math.isqrt(buckets), MIN_BUCKETS)
+    return coarse, math.ceil(buckets / coarse)
+
+
 def route_blocks(docs: DataFrame, window_words: int) -> DataFrame:
     """Distinct ``ROUTE_COLUMNS`` that lead each repeated window's block to an earlier one with it.
 
     Hashes have 64 bits. A collision adds a useless route, and can hide only that one window.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / BUCKET_BYTES), task_count(docs.sparkSession), MIN_BUCKETS)
+    tasks = max(math.ceil(text_bytes / TASK_BYTES), task_count(docs.sparkSession))
+    coarse, fine = fan_outs(max(math.ceil(text_bytes / BUCKET_BYTES), tasks))
 
     def send(batches: Batches) -> Batches:
         for batch in text_slices(batches, COMBINED_BYTES):
             firsts, routes = _first_holders(_windows(batch, window_words))
             if firsts.size:
-                yield pack_parcels(firsts, routes, buckets)
+                yield pack_parcels(firsts, routes, coarse)
 
-    def meet(parcels: pa.Table) -> pa.Table:
+    def combine(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         windows, known = unpack_parcels(parcels)
-        routes = np.hstack([_first_holders(windows)[1], known])
-        return pa.table(dict(zip(ROUTE_COLUMNS, np.ascontiguousarray(routes))))
+        firsts, routes = _first_holders(windows)
+        return firsts, np.hstack([routes, known])
+
+    def forward(parcels: pa.Table) -> pa.Table:
+        firsts, routes = combine(parcels)
+        # A bucket's hashes lie in one narrow range. This spreads them again, one to one.
+        firsts[0] = firsts[0] * _ODD_FACTOR & 2**56 - 1
+        firsts = firsts[:, np.argsort(firsts[0])]
+        packed = pack_parcels(firsts, routes, fine, parcels["bucket"][0].as_py())
+        return pa.table(packed).cast(parcels.drop_columns("lane").schema)
+
+    def meet(parcels: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(ROUTE_COLUMNS, np.ascontiguousarray(combine(parcels)[1]))))
+
+    def grouped(parcels: DataFrame, *keys: str) -> GroupedData:
+        return parcels.repartition(tasks, *keys).groupBy(*keys)
 
     parcels = docs.select("doc_id", "text").mapInArrow(send, _PARCELS)
+    if fine > 1:
+        parcels = parcels.withColumn("lane", F.pmod(F.xxhash64("doc_id", "windows"), F.lit(fine)))
+        parcels = grouped(parcels, "bucket", "lane").applyInArrow(forward, _PARCELS)
     routes = ", ".join(f"{name} long" for name in ROUTE_COLUMNS)
-    return parcels.groupBy("bucket").applyInArrow(meet, routes).distinct()
+    return grouped(parcels, "bucket").applyInArrow(meet, routes).distinct()

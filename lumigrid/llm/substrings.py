@@ -52,7 +52,7 @@ def _wanted_blocks(routes: DataFrame, shards: int) -> DataFrame:
 def _cut_passages(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
     """The words of each wanted block, joined by one space. A task cuts a repeated row once."""
     blocks = F.collect_list(F.struct("block", "shard", "copy", "indexed")).alias("wanted")
-    rows = lookup_wide(docs, wanted.groupBy("doc_id").agg(blocks), "doc_id", at_most=wanted.count())
+    rows = lookup_wide(docs, wanted.groupBy("doc_id").agg(blocks), "doc_id")
 
     def cut(batches: Batches) -> Batches:
         for batch in _without_repeats(text_slices(batches)):
@@ -198,7 +198,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
     spans = materialize(find_repeated_spans(docs, min_words))
     per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
-    rows = lookup_wide(rows, per_row, "row", "left", at_most=spans.count()).drop("row")
+    rows = lookup_wide(rows, per_row, "row", "left").drop("row")
     return rows.mapInArrow(
         _without_spans,
         "doc_id long, n_words long, n_removed long, kept_text string, "

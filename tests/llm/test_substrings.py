@@ -95,6 +95,28 @@ def test_removal_equals_a_dictionary_of_windows(spark, monkeypatch, broadcast):
     assert bag(result, *columns) == Counter(without_repeats(rows))
 
 
+def test_two_steps_route_every_repeat_that_one_step_does(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_FAN_OUT", routing.MIN_BUCKETS)
+    monkeypatch.setattr(routing, "BUCKET_BYTES", 50)
+    monkeypatch.setattr(routing, "COMBINED_BYTES", 4_000)
+    rows = [(n, f"{prose(n, 40)} {prose(n * 7 % 31 + 0.5, 13)} {prose(-n, 9)}") for n in range(90)]
+    assert routing.fan_outs(sum(len(text) for _, text in rows) // 50)[1] > 2
+    result = substrings.remove_repeated_spans(documents(spark, rows))
+    assert bag(result.drop("removed_spans")) == Counter(without_repeats(rows))
+
+
+def test_parcels_stay_full_for_a_hundred_terabytes():
+    rng, count = np.random.default_rng(0), routing.COMBINED_BYTES // 6
+    hashes = np.sort(rng.integers(-(2**63), 2**63 - 1, count))
+    windows = np.stack([hashes, rng.integers(0, 2000, count), rng.integers(0, 9, count)])
+
+    def packed_bytes(buckets):
+        return routing.pack_parcels(windows, np.zeros((4, 0), np.int64), buckets).nbytes
+
+    steps = routing.fan_outs(10**14 // routing.BUCKET_BYTES)
+    assert max(map(packed_bytes, steps)) < 1.05 * packed_bytes(routing.MIN_BUCKETS)
+
+
 def test_spans_are_maximal_across_blocks(spark):
     shared = prose("shared", 200)
     docs = documents(spark, [(1, shared), (2, f"x y {shared} z {shared}"), (3, shared)], parts=1)
