@@ -60,6 +60,14 @@ ROLES = {
 }
 # A scope ends at a blank line, at a section heading such as "[default]", and at a rule of dashes.
 SCOPE_BREAK = Pattern("break", r"\n[\t\r\x20]*+(?:\n|\[[\w .-]++\]|-{3,}+)", ["\n"])
+# A setting with its whole value: up to the closing quote or, without quotes, to the next space.
+_QUOTED = r""""(?:[^"\\\n]++|\\.)*+|'(?:[^'\\\n]++|\\.|'')*+"""
+SETTING = Pattern(
+    "setting",
+    r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:api_?)?key|auth)["']?\x20*+[:=]"""
+    rf"\x20*+(?:{_QUOTED}|(?:[:=]\x20*+(?:{_QUOTED})|\S)++)",
+    ":=",
+)
 
 _STRONG_KINDS = [pattern.kind for pattern in STRONG]
 
@@ -68,16 +76,19 @@ def _parts_in_scopes(docs: DataFrame) -> DataFrame:
     """Every match with its ``role`` and ``scope``, but for weak ones inside a strong one.
 
     Addresses, names and scope breaks are common, and matter only in a text with a possible secret.
+    ``value_end`` is where a secret's value ends, which may be beyond the characters that matched.
     """
     secrets = [pattern for pattern in WEAK if pattern.kind in ROLES["secret"]]
-    others = [pattern for pattern in (*WEAK, SCOPE_BREAK) if pattern.kind not in ROLES["secret"]]
-    found = find_spans(keyed_texts(docs), STRONG + secrets, others).drop("value")
+    others = [pattern for pattern in WEAK if pattern.kind not in ROLES["secret"]]
+    found = find_spans(keyed_texts(docs), STRONG + secrets, [*others, SCOPE_BREAK, SETTING])
     kind, strong = F.col("kind"), F.col("kind").isin(_STRONG_KINDS)
     role = F.coalesce(*(F.when(kind.isin(kinds), name) for name, kinds in ROLES.items()))
     so_far = Window.partitionBy("row").orderBy("start")
-    parts = found.withColumns(
+    setting_end = F.max(F.when(kind == SETTING.kind, F.col("end"))).over(so_far)
+    parts = found.drop("value").withColumns(
         {
             "role": role,
+            "value_end": F.greatest("end", F.when(role == "secret", setting_end)),
             "scope": F.count_if(kind == SCOPE_BREAK.kind).over(so_far),
             "covered": F.max(F.when(strong, F.col("end")).otherwise(0)).over(so_far),
         }
@@ -137,9 +148,15 @@ def report_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
-    """All rows and columns, with ``[SECRET]``, ``[IDENTIFIER]`` or ``[ENDPOINT]`` for each span."""
+    """All rows and columns, with ``[SECRET]``, ``[IDENTIFIER]`` or ``[ENDPOINT]`` for each span.
+
+    A secret that is assigned to a name goes whole, whatever its characters: up to its closing
+    quote, or to the end of its line if there is none, or to the next white space if it is unquoted.
+    Null, empty and clean texts stay as they are, and repeated rows are masked alike.
+    """
     marker = F.concat(F.lit("["), F.upper("role"), F.lit("]"))
-    return replace_spans(docs, find_credentials(docs, reach).withColumn("replacement", marker))
+    whole = {"end": F.col("value_end"), "replacement": marker}
+    return replace_spans(docs, find_credentials(docs, reach).withColumns(whole))
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

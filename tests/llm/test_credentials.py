@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from lumigrid.llm.credentials import redact_secrets, report_secrets
+from lumigrid.llm.credentials import find_credentials, redact_secrets, report_secrets, secret_scan
 from tests.llm.helpers import assert_passed_on, bag, documents, odd_rows, prose, stored
 
 ASSIGN = (
@@ -75,5 +75,58 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
     assert_passed_on(result, [(1, masked), (1, masked), (None, masked), *clean])
 
 
+def test_links_equal_those_of_comparing_all_parts(spark):
+    rng, reach = random.Random(1), 25
+    roles = {ACCESS: "identifier", "user=alice": "identifier", "host=db.example": "endpoint"}
+    roles |= {RANDOM: "secret", "pwd=abcd": "secret", "token=hunter22": "secret"}
+    texts, expected = [], set()
+    for number in range(150):
+        text, parts = "", []
+        for piece in rng.choices([*roles, "\n\n", "and", "." * 12, "." * 23], k=12):
+            if piece in roles:
+                parts.append((len(text), len(text) + len(piece), text.count("\n\n"), piece))
+            text += f"{piece} "
+        texts.append((number, text))
+        for start, end, scope, piece in parts:
+            near = [
+                (max(low - end, start - high), low)
+                for low, high, own_scope, other in parts
+                if own_scope == scope and (roles[piece] == "secret") != (roles[other] == "secret")
+            ]
+            _, partner = min((pair for pair in near if pair[0] <= reach), default=(None, None))
+            if partner is not None or piece in (ACCESS, "token=hunter22"):
+                expected.add((number, start, end, roles[piece], partner))
+    found = find_credentials(documents(spark, texts), reach)
+    assert bag(found, "row.id", "start", "end", "role", "partner_start").keys() == expected
+
+
+def test_the_earlier_of_two_equally_near_parts_is_the_partner(spark):
+    found = find_credentials(documents(spark, [(1, "user=alice pwd=abcd host=db.example")]))
+    assert bag(found.where("role = 'secret'"), "start", "partner_start") == {(11, 0): 1}
+
+
+def test_redaction_leaves_no_character_of_a_password(spark):
+    cases = {
+        "password=hunter22!Xy#9 next": "[SECRET] next",
+        'secret: "correct horse battery staple", x': '[SECRET]", x',
+        r'''{"token":"abcdef\"g h","note":"x y"}''': '{"[SECRET]","note":"x y"}',
+        "passwd = 'hunter22 isn''t it' next": "[SECRET]' next",
+        'api_key="abcdef never closed\nnext': "[SECRET]\nnext",
+        'key=a,password="hunter22 and more" next': "key=a,[SECRET] next",
+        'user=alice pwd="abcd; é f" next': '[IDENTIFIER] [SECRET]" next',
+    }
+    result = redact_secrets(documents(spark, list(enumerate(cases))))
+    assert_passed_on(result, list(enumerate(cases.values())))
+
+
+def test_the_job_reports_every_document(spark, tiny_dir):
+    report = secret_scan(spark, tiny_dir)
+    assert report.schema.simpleString().startswith(
+        "struct<doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,"
+        "base_sha256:string,spans:string"
+    )
+    assert bag(report, "doc_id") == Counter(stored(tiny_dir, "documents", "doc_id"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert report_secrets(documents(spark, [])).collect() == []
