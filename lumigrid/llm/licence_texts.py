@@ -38,6 +38,28 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The words before and after the holder's name, in the clauses of the BSD, ISC and MIT licences.
+HOLDER_CLAUSES = [
+    ("neither the name of", "nor the names of"),
+    ("this software is provided by", "as is and any"),
+    ("software is provided as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable for any"),
+]
+# The ``canonical_digests`` of the long licences' entire texts, as their stewards publish them.
+_FULL_TEXTS = {
+    "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2": "Apache-2.0",
+    "adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a": "CC0-1.0",
+    "c015dc0a33d4b0c9904c69fb6954d48550fa3a94f315fa7f95f494ff6b782e11": "GFDL-1.2",
+    "5bbcc2e4821491c735cc7e3fc53bb96ac511afd3e66939b7eb31de75ccb4ef78": "GFDL-1.3",
+    "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746": "GPL-1.0",
+    "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee": "GPL-2.0",
+    "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64": "GPL-3.0",
+    "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2": "LGPL-2.0",
+    "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98": "LGPL-2.1",
+    "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45": "LGPL-3.0",
+    "dc2511bb84baf9160094db1977bc6fb6cab06a1da45df03092cf5c847ae1dfe5": "MPL-1.1",
+    "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b": "MPL-2.0",
+}
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -214,3 +236,11 @@ def known_licences() -> list[tuple[str, str, str]]:
             texts += [f"{title}\n{wording}" for title in titles]
         rows += [(licence, category, text) for text in texts]
     return rows
+
+
+def known_digests() -> list[tuple[str, str, str]]:
+    """Identifier, category and hexadecimal digest of each long licence's entire text."""
+    return [
+        (licence, _NAMES[licence][0] if licence in _NAMES else "copyleft", digest)
+        for digest, licence in _FULL_TEXTS.items()
+    ]

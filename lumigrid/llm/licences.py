@@ -1,9 +1,9 @@
 """Licence scans by looking up the digests of canonical texts.
 
 A text's canonical form ignores what does not change a licence: case, punctuation, line breaks,
-list numbers, copyright lines and variant spellings. The entire text, each entire paragraph and
-each entire line are hashed in that form and joined to the digests of known licences. Prose that
-only mentions a licence, or a licence with one word changed, does not match.
+list numbers, copyright lines, the holder's name and variant spellings. The entire text, each entire
+paragraph and each entire line are hashed in that form and joined to the digests of known licences.
+Prose that only mentions a licence, or a licence with one word changed, does not match.
 """
 
 from __future__ import annotations
@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
 from lumigrid.llm.corpus import per_text, read_table, row_key
-from lumigrid.llm.licence_texts import EQUIVALENT_SPELLINGS, known_licences
+from lumigrid.llm.licence_texts import (
+    EQUIVALENT_SPELLINGS,
+    HOLDER_CLAUSES,
+    known_digests,
+    known_licences,
+)
 from lumigrid.session import materialize
 
 # Of several categories in one text, the last of these decides, and one of another name beats them
@@ -41,10 +46,12 @@ _SIGNS_TO_SPACE = bytes(
     byte if byte > 127 or chr(byte).isalnum() or chr(byte) == "\n" else ord(" ")
     for byte in range(256)
 )
-_VARIANT = r"\b(?:{})\b".format("|".join(EQUIVALENT_SPELLINGS).replace(" ", r"[\W_]+"))
+_VARIANTS = [*EQUIVALENT_SPELLINGS, *(before for before, _ in HOLDER_CLAUSES)]
+_VARIANT = r"\b(?:{})\b".format("|".join(_VARIANTS).replace(" ", r"[\W_]+"))
+_HOLDERS = {rf"{a}(?: \S+){{1,12}}? {b}": f"{a} the holder {b}" for a, b in HOLDER_CLAUSES}
 _RESPELLINGS = [
     (re.compile(rf"(?<!\S){variant}(?!\S)".encode()), canonical.encode())
-    for variant, canonical in EQUIVALENT_SPELLINGS.items()
+    for variant, canonical in (EQUIVALENT_SPELLINGS | _HOLDERS).items()
 ]
 
 
@@ -86,14 +93,17 @@ def canonical_digests(text: Column | str, longest_part: int = 0) -> Column:
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
-    """Common licences, their headers and their one-line notices: ``licence, category, text``."""
-    columns = zip(["licence", "category", "text"], zip(*known_licences()))
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns}))
+    """Common licences, headers and notices: ``licence, category``, and ``text`` or ``digest``."""
+    rows = [(*known, None) for known in known_licences()]
+    rows += [(licence, category, None, digest) for licence, category, digest in known_digests()]
+    columns = [list(values) for values in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, ["licence", "category", "text", "digest"]))
 
 
 def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each ``licence`` and ``category`` in a ``row``, and whether it is the ``entire_text``."""
-    digest = F.explode(canonical_digests("text")).alias("digest")
+    given = F.unhex("digest") if "digest" in catalogue.columns else F.lit(None)
+    digest = F.coalesce(F.get(canonical_digests("text"), 0), given).alias("digest")
     known = materialize(catalogue.select(digest, "licence", "category").dropna().distinct())
     # Spelling out "&" is the most that the canonical form can lengthen a text.
     longest = len(" and ") * (catalogue.agg(F.max(F.octet_length("text"))).first()[0] or 0)
@@ -110,7 +120,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     Where the entire text is a licence, its parts are not reported as further ones.
 
-    ``catalogue`` defaults to the ``standard_catalogue``; its rows with a null are ignored. A text
+    ``catalogue`` defaults to the ``standard_catalogue``; its incomplete rows are ignored. A text
     without a licence, such as a null or empty one, has an empty list and a null category. Repeated
     rows and rows without an id each get a row. Other columns are ignored, and an empty table gives
     no rows.
@@ -126,7 +136,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         F.max("entire_text").alias("entire_text"),
     )
     rows = docs.select("doc_id", row_key().alias("row"))
-    return lookup(rows, per_row, "row", "left", at_most=found.count()).select(
+    return lookup(rows, per_row, "row", "left").select(
         "doc_id",
         F.coalesce("licences", F.array()).alias("licences"),
         "category",

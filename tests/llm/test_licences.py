@@ -1,7 +1,12 @@
 """Which texts count as a known licence. The copyright holders are made up."""
 
+import random
+import re
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from lumigrid.llm.licence_texts import known_licences
 from lumigrid.llm.licences import license_scan, scan_licences
@@ -102,6 +107,61 @@ def test_complete_headers_match_with_and_without_blank_lines(spark):
     assert findings(result) == Counter((key, *case) for key, case in enumerate(cases.values()))
 
 
+def test_the_holders_name_does_not_change_a_licence(spark):
+    regents = (
+        wording("BSD-3-Clause")
+        .replace("the copyright holder", "the University")
+        .replace("COPYRIGHT HOLDERS", "REGENTS")
+        .replace("COPYRIGHT\nHOLDER", "REGENTS")
+    )
+    texts = [
+        f"Copyright (c) The Regents of a University.\nAll rights reserved.\n{regents}",
+        wording("ISC").replace("THE AUTHOR", "NOBODY, LTD.").replace("THE\nAUTHOR", "NOBODY"),
+        regents.replace("NO EVENT", "EVERY EVENT"),
+    ]
+    assert findings(scan_licences(documents(spark, list(enumerate(texts))))).keys() == {
+        (0, ("BSD-3-Clause",), "permissive", True),
+        (1, ("ISC",), "permissive", True),
+        (2, (), None, False),
+    }
+
+
+def test_the_licence_files_of_the_system_match_as_entire_texts(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    files |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    if not all((folder / name).exists() for name in files):
+        pytest.skip("this system does not ship the common licences")
+    rows = list(enumerate((folder / name).read_text().upper() for name in files))
+    found = scan_licences(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.licences for row in found if row.entire_text] == [[key] for key in files.values()]
+
+
+def test_digests_find_what_comparing_words_with_every_licence_finds(spark):
+    def words(text):
+        return re.findall("[a-z]+", text.lower().replace("licence", "license"))
+
+    def phrase():
+        return " ".join(rng.choices(["Use", "use,", "it", "IT!", "licence", "license", "-"], k=3))
+
+    def matches(unit):
+        return {name for name, _, text in known if words(unit) and words(text) == words(unit)}
+
+    rng = random.Random(0)
+    known = [(f"L{n}", "own", " ".join(phrase() for _ in range(1 + n % 2))) for n in range(40)]
+    breaks = [" ", "\n", "\n\n"]
+    texts = ["".join(phrase() + rng.choice(breaks) for _ in range(n % 5)) for n in range(400)]
+    expected = {}
+    for number, text in enumerate(texts):
+        lines = "\n".join(" ".join(words(line)) for line in text.split("\n"))
+        parts = set().union(*map(matches, lines.split("\n") + lines.split("\n\n")))
+        expected[number] = sorted(matches(text) or parts)
+    catalogue = spark.createDataFrame(known, "licence string, category string, text string")
+    result = scan_licences(documents(spark, list(enumerate(texts))), catalogue)
+    assert dict(result.select("doc_id", "licences").collect()) == expected
+    assert sum(map(bool, expected.values())) > 50
+
+
 def test_a_catalogue_of_ones_own_may_have_nulls_repeats_and_ties(spark):
     known = [("A", "own", "Ask us first."), ("B", "permissive", "ask us, FIRST")] * 2
     known += [("C", "own", None), (None, "own", "x"), ("D", "own", " ")]
