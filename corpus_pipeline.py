@@ -18,27 +18,47 @@ from lumigrid.session import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or anomalous."""
+    """Drop documents that are short, repetitive or anomalous.
+
+    Null and empty texts are short. A long text is measured whole, and its length alone is never
+    anomalous. A score that equals a threshold is rejected, and equal texts share their fate.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts are fingerprinted whole, and null and blank ones form one group. Null ids come last, equal
+    ids are ranked by a hash of their text, and one of several equal rows stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, or several, anywhere in however long a text.
+
+    Null and empty texts are clean, evidence that equals a threshold counts, and repeated rows go or
+    stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with markers in place of its secrets."""
+    """Keep every document, with markers in place of its secrets.
+
+    Texts are scanned whole, and null, empty and clean ones stay as they are. Secrets that overlap
+    become one marker, and repeated rows are masked alike.
+    """
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens."""
+    """Give each piece of each document its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token, and a long one is cut without losing any. Pieces of equal
+    length are placed in the order in which they were read, and repeated rows each get a place.
+    """
     return packing_plan(docs)
 
 
