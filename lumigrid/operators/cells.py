@@ -81,7 +81,8 @@ def pivot(
     """
     picks = [f"max(if(`{key}` = {i:d}, `{value}`, NULL)) AS `{name}`" for i, name in names.items()]
     known = rows.where(f"`{value}` IS NOT NULL AND `{key}` IN ({', '.join(map(str, names))})")
-    return known.groupBy(*index).agg(*map(F.expr, picks))
+    wide = known.groupBy(*index).agg(F.expr(f"struct({', '.join(picks)}) AS picks"))
+    return wide.select(*index, "picks.*")
 
 
 def pivot_sensors(

@@ -99,6 +99,7 @@ def publish_psf(production: Production, settings: PsfSettings, path: str) -> Psf
     """
     spark, source = production.tables.spark, origin(production, settings)
     report = VersionedFolder(spark, f"{path}_report").draft()
+    production.prefetch(production.sipms)
     sums, extremes, _ = together(
         spark,
         lambda: ring_sums(production, settings),

@@ -15,7 +15,7 @@ from lumigrid.functions.numeric import per_photon
 from lumigrid.operators import events
 from lumigrid.operators.runs import FileSet, photon_counts
 from lumigrid.operators.sensors import SensorSet, keep_sensors, load_sensors
-from lumigrid.session import materialize
+from lumigrid.session import materialize, together
 from lumigrid.settings import Detector, LightTableSettings, PsfSettings
 from lumigrid.sources.schemas import EVENT
 from lumigrid.sources.tables import Tables
@@ -63,6 +63,10 @@ class Production:
         """The smallest and the greatest photon count: a single number if all runs agree."""
         return set(self.runs.agg(F.min("nphotons"), F.max("nphotons")).first()) - {None}
 
+    def prefetch(self, sensors: SensorSet) -> None:
+        """Read the photon counts and these sensors side by side, ahead of steps that need both."""
+        together(self.tables.spark, lambda: self.runs, lambda: sensors.size)
+
     def skipped_files(self) -> DataFrame:
         """``file_id``, ``file_path`` and ``reason`` of the runs that are not usable."""
         skipped = self.listing.files.join(self.runs, "file_id", "left_anti")
@@ -119,6 +123,7 @@ class Production:
         Readings and points are both reduced per event before they meet, so neither a long
         waveform nor a much repeated particle makes a large group.
         """
+        self.prefetch(self.pmts)
         return self.pmt_light(self.event_cells(grid, accept))
 
     def total_light(self, points: DataFrame) -> DataFrame:

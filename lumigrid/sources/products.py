@@ -1,6 +1,7 @@
 """Published products: a table, its config and further members, replaced together."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -13,6 +14,9 @@ from lumigrid.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+# A table on a grid of up to this many cells is sorted by one task, without sampling for ranges.
+MAX_CELLS_IN_ONE_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Product:
@@ -30,6 +34,13 @@ class Product:
     origin: str | None = None
     axes: Mapping[str, Axis] = field(default_factory=dict)
 
+    def in_order(self, member: str) -> DataFrame:
+        """One of the ``tables``, sorted."""
+        rows, cells = self.tables[member], math.prod(axis.bins for axis in self.axes.values())
+        if self.axes and cells <= MAX_CELLS_IN_ONE_FILE:
+            return rows.coalesce(1).sortWithinPartitions(*self.order)
+        return rows.orderBy(*self.order)
+
 
 def product_config(spark: SparkSession, config: Mapping[str, str]) -> DataFrame:
     """A config as rows of ``parameter`` and ``value``."""
@@ -39,7 +50,7 @@ def product_config(spark: SparkSession, config: Mapping[str, str]) -> DataFrame:
 
 def publish_product(folder: VersionedFolder, product: Product, **notes: Any) -> None:
     """Add a version to a folder. It replaces the previous one only when all members are written."""
-    tables = {member: rows.orderBy(*product.order) for member, rows in product.tables.items()}
+    tables = {member: product.in_order(member) for member in product.tables}
     members = {**tables, **product.reports, "config": product_config(folder.spark, product.config)}
     order = dict.fromkeys(tables, list(product.order))
     axes = {name: asdict(axis) for name, axis in product.axes.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lumigrid import distribution
 from lumigrid.operators import id_ranges, matching, runs, sensors
 from lumigrid.plans import anomalies, intake, psf_studies, reading_audits
-from lumigrid.plans.light_tables import table_statistics
+from lumigrid.plans.light_tables import light_table_s2, table_statistics
 from lumigrid.plans.point_spread import ring_sums
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE_PSF, LARGE_S2
@@ -93,6 +93,14 @@ def test_a_light_table_reads_only_what_it_needs_and_stays_in_the_jvm(spark, tiny
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_a_whole_light_table_product_takes_few_jobs(spark, tiny_dir):
+    context = spark.sparkContext
+    context.setJobGroup("one product", "counted by the test")
+    light_table_s2(spark, tiny_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one product")) <= 19
+
+
 def test_a_psf_shuffles_neither_pairs_nor_readings(spark, tiny_dir, plan_of):
     plan = plan_of(ring_sums(Production.of(Tables(spark, tiny_dir), LARGE_PSF), LARGE_PSF))
     assert not re.search(r"hashpartitioning\(.*sensor_id|SortMergeJoin|Cartesian|NestedLoop", plan)
