@@ -77,7 +77,7 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     listing = materialize(numbered.drop("payload"))
     first = F.min(F.struct("page", "number", "row")).alias("first")
     firsts = listing.groupBy("content").agg(first, F.count("*").alias("pages")).where("pages > 1")
-    later = lookup(listing, firsts, "content", at_most=2 * listing.count())
+    later = lookup(listing, firsts, "content")
     copies = materialize(later.where(F.col("number") != F.col("first.number")))
     response = F.struct(response_id.alias("record_id"), "first.page.url").alias("response")
     revisits = copies.select("page", "sha1", "size", own_id.alias("record_id"), response)
@@ -221,7 +221,7 @@ def describe_pages(records: DataFrame) -> DataFrame:
     responses = read.where(F.col("record_type") == "response").drop("record_type")
     responses = responses.withColumnRenamed("page_id", "holder")
     pages = read.select("page_id", "record_type", "response_id")
-    return lookup(pages, responses, "response_id", "left", at_most=4 * read.count()).select(
+    return lookup(pages, responses, "response_id", "left").select(
         "page_id",
         "payload_bytes",
         _base32(F.col("sha1")).alias("payload_digest"),
