@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
-from lumigrid.llm.corpus import bounded_sample, per_text, read_table
+from lumigrid.distribution import lookup_wide
+from lumigrid.llm.corpus import materialize_narrow, per_text, read_table
 from lumigrid.llm.isolation_forest import IsolationForest
 from lumigrid.llm.words import NEWLINE, Words, binary_array, mix, run_starts
 from lumigrid.session import materialize
@@ -136,11 +137,18 @@ class Screen:
     forest: IsolationForest
     threshold: float = np.inf
 
-    def score(self, stats: Column) -> Column:
-        """How unusual these ``rule_statistics`` are, from 0 to 1."""
+    def score(self, stats: Column, after: Sequence[Screen] = ()) -> Column:
+        """How unusual these ``rule_statistics`` are, from 0 to 1.
+
+        It is null where one of the screens that this one comes ``after`` rejects them. A filter
+        between two scores would cost each task a second Python worker.
+        """
 
         def anomaly_score(rows: pa.Array) -> pa.Array:
-            return pa.array(self.forest.scores(_features(_as_counts(rows), self.aspect)))
+            counts, reached = _as_counts(rows), np.ones(len(rows), bool)
+            for screen in after:
+                reached &= screen.passes(counts)
+            return pa.array(self.forest.scores(_features(counts, self.aspect)), mask=~reached)
 
         return F.arrow_udf(anomaly_score, "double")(stats)
 
@@ -150,7 +158,7 @@ class Screen:
 
 
 def calibrate_threshold(scored: DataFrame, max_good_loss: float) -> float:
-    """The threshold that misjudges the fewest of all rows (``score``, ``good``).
+    """The threshold that misjudges the fewest of all rows that have a ``score`` and ``good``.
 
     It rejects at most the share ``max_good_loss`` of the good rows, and is the middle one of
     equally accurate thresholds. Where rejecting gains nothing, as without bad rows, it is infinite.
@@ -158,7 +166,8 @@ def calibrate_threshold(scored: DataFrame, max_good_loss: float) -> float:
     step = F.floor(F.col("score") * SCORE_STEPS)
     counts = np.zeros((2, SCORE_STEPS + 2))
     for is_good, place, rows in scored.groupBy("good", step).count().collect():
-        counts[int(is_good), place] = rows
+        if place is not None:
+            counts[int(is_good), place] = rows
     bad_rejected, good_rejected = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
     gain = (bad_rejected - good_rejected) * (good_rejected <= max_good_loss * good_rejected[0])
     if gain.max() <= 0 or not good_rejected[0]:
@@ -167,51 +176,78 @@ def calibrate_threshold(scored: DataFrame, max_good_loss: float) -> float:
     return float(best[len(best) // 2] / SCORE_STEPS)
 
 
-def fit_screens(
-    measured: DataFrame,
-    labels: DataFrame,
-    trees: int = 150,
-    rows_per_tree: int = 64,
-    max_good_loss: float = 0.005,
-    seed: int = 0,
-) -> list[Screen]:
-    """Fit a screen per aspect to the rows (``doc_id``, ``stats``) that pass the base rules.
+@dataclass(frozen=True)
+class Training:
+    """The size of the forests, and the share of good rows that each screen may reject.
+
+    Small trees keep a cluster of similar junk from looking normal.
+    """
+
+    trees: int = 150
+    rows_per_tree: int = 64
+    max_good_loss: float = 0.005
+    seed: int = 0
+
+    @property
+    def sample_rows(self) -> int:
+        """The most rows that the forests grow on."""
+        return self.trees * self.rows_per_tree
+
+
+def _marked(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """Each row's label as ``good``, and a ``draw`` if it may be in the forests' sample.
 
-    The forests see no label, and grow on a sample of at most ``trees * rows_per_tree`` rows that
-    does not depend on the partitioning. Small trees keep a cluster of similar junk from looking
-    normal. Each threshold is calibrated on all rows that the screens before it keep and that have
-    a ``quality`` (1 good, 0 bad) in ``labels``. Of several labels for one id, the lowest counts.
+    The draw depends on the row alone. Of several labels for one id, the lowest counts.
     """
+    count, draw = docs.count(), F.xxhash64("doc_id", "text")
+    drawn = F.pmod(draw, F.lit(max(count, 1))) < 2 * training.sample_rows
+    rows = docs.select("doc_id", "text", F.when(drawn, draw).alias("draw"))
+    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
+    return lookup_wide(rows, materialize_narrow(verdicts, count), "doc_id", "left")
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("stats", rule_statistics("text")).drop("text"))
+
+
+def _screens(measured: DataFrame, training: Training) -> list[Screen]:
     stats = F.col("stats")
     eligible = measured.where(~fails_base_rules(stats))
-    sample = bounded_sample(eligible, trees * rows_per_tree).toArrow()
+    drawn = eligible.where(F.col("draw").isNotNull()).select("draw", stats).distinct()
+    sample = drawn.orderBy("draw").limit(training.sample_rows).toArrow()
     sample = _as_counts(sample["stats"].combine_chunks())
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    labelled = lookup(eligible, materialize(verdicts), "doc_id")
 
-    screens = []
+    screens, labelled = [], eligible.where(F.col("good").isNotNull())
     for aspect in ASPECTS:
-        forest = IsolationForest.grow(_features(sample, aspect), trees, rows_per_tree, seed)
-        scored = materialize(labelled.withColumn("score", Screen(aspect, forest).score(stats)))
-        screens.append(Screen(aspect, forest, calibrate_threshold(scored, max_good_loss)))
-        labelled = scored.where(F.col("score") < screens[-1].threshold)
+        points = _features(sample, aspect)
+        forest = IsolationForest.grow(points, training.trees, training.rows_per_tree, training.seed)
+        scored = labelled.withColumn("score", Screen(aspect, forest).score(stats, tuple(screens)))
+        screens.append(Screen(aspect, forest, calibrate_threshold(scored, training.max_good_loss)))
     return screens
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``stats`` of every row, computed once."""
-    return materialize(docs.select("doc_id", rule_statistics("text").alias("stats")))
+def fit_screens(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> list[Screen]:
+    """Fit a screen per aspect to rows that pass the base rules, measuring only those it needs.
+
+    The forests see no label, and grow on a sample that does not depend on the partitioning. Each
+    threshold is calibrated on all rows that the screens before it keep and that have a ``quality``
+    (1 good, 0 bad) in ``labels``.
+    """
+    needed = _marked(docs, labels, training).dropna("all", subset=["draw", "good"])
+    return _screens(_measured(needed), training)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept`` and each aspect's score.
 
     A null or empty text has no words and so fails the base rules. Equal texts get equal verdicts.
     Unless the labels hold both good and bad rows, the base rules alone decide. Other columns are
     ignored, and an empty table gives no rows.
     """
-    measured, stats = measure(docs), F.col("stats")
-    screens = {f"{one.aspect}_anomaly": one for one in fit_screens(measured, labels, **fit_options)}
+    measured, stats = _measured(_marked(docs, labels, training)), F.col("stats")
+    screens = {f"{screen.aspect}_anomaly": screen for screen in _screens(measured, training)}
     scored = measured.withColumns({name: screen.score(stats) for name, screen in screens.items()})
     passes = [F.col(name) < screen.threshold for name, screen in screens.items()]
     failed = fails_base_rules(stats)
@@ -219,9 +255,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFram
     return scored.select("doc_id", "stats.*", failed.alias("base_failed"), kept, *screens)
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, **fit_options) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. No text is shuffled."""
-    screens = fit_screens(measure(docs), labels, **fit_options)
+    screens = fit_screens(docs, labels, training)
 
     def kept(texts: pa.Array) -> pa.Array:
         counts = _count(texts)

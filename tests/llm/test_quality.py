@@ -5,8 +5,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lumigrid.llm.isolation_forest import IsolationForest
-from lumigrid.llm.quality import calibrate_threshold, judge_quality, keep_good_documents
+from lumigrid.llm.corpus import read_table
+from lumigrid.llm.isolation_forest import IsolationForest, mean_path_length
+from lumigrid.llm.quality import (
+    Training,
+    calibrate_threshold,
+    judge_quality,
+    keep_good_documents,
+    quality_rules,
+)
 from tests.llm.helpers import (
     assert_passed_on,
     bag,
@@ -92,3 +99,34 @@ def test_a_forest_scores_an_outlier_highest_and_equal_points_alike():
     assert scores.argmax() == 200 and np.median(scores) < 0.5 < scores[200]
     flat = np.ones((10, 2))
     assert IsolationForest.grow(flat, 5, 64, 0).scores(flat) == pytest.approx(0.5)
+
+
+def test_scores_equal_those_of_walking_each_tree():
+    points = np.random.default_rng(1).integers(0, 9, (40, 3)).astype(float)
+    forest = IsolationForest.grow(points, 7, len(points), 0)
+
+    def path_length(point, tree):
+        node, depth, company = 1, 0, points
+        while depth < forest.depth and (company != company[0]).any():
+            feature, split = forest.features[tree, node], forest.splits[tree, node]
+            right = point[feature] > split
+            company = company[(company[:, feature] > split) == right]
+            node, depth = 2 * node + right, depth + 1
+        return depth + mean_path_length(len(company))
+
+    means = np.array([np.mean([path_length(point, t) for t in range(7)]) for point in points])
+    assert forest.scores(points) == pytest.approx(2 ** (-means / mean_path_length(len(points))))
+
+
+def test_the_filter_fits_on_few_rows_and_still_agrees_with_the_report(spark, small_dir):
+    docs, known = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "labels")
+    few = Training(trees=4, rows_per_tree=32)
+    reported = judge_quality(docs, known, few).where("kept")
+    assert bag(keep_good_documents(docs, known, few), "doc_id") == bag(reported, "doc_id")
+
+
+def test_the_job_judges_every_document(spark, tiny_dir):
+    result = quality_rules(spark, tiny_dir)
+    types = [(name, "bigint") for name in ("doc_id", *BASE[:-1])]
+    assert result.dtypes[:8] == [*types, ("base_failed", "boolean"), ("kept", "boolean")]
+    assert bag(result, "doc_id") == Counter(stored(tiny_dir, "documents", "doc_id"))
