@@ -92,6 +92,11 @@ def _options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
 
 def _tables(args: argparse.Namespace) -> Tables:
     tables = Tables(open_session(), args.input)
+    if args.runs:
+        if not args.archive:
+            raise ValueError("--runs needs the index of an --archive")
+        chosen = tables.spark.createDataFrame([(run,) for run in args.runs], "file_id bigint")
+        return RunArchive(tables.spark, args.archive).as_tables(tables, chosen)
     for option, (store, _) in RUN_STORES.items():
         if path := getattr(args, option):
             return store(tables.spark, path).as_tables(tables)
@@ -307,6 +312,7 @@ def _parser() -> argparse.ArgumentParser:
         stores = added.add_mutually_exclusive_group()
         for option, (_, maker) in RUN_STORES.items():
             stores.add_argument(f"--{option}", help=f"take the runs from this output of {maker}")
+        added.add_argument("--runs", type=int, nargs="+", help="only these runs of the archive")
     for added in (run, follow):
         added.add_argument(
             "--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter"

@@ -35,7 +35,7 @@ _MEMBER_VALUES = {"table": "mean_light", "error": "spread"}
 class RunMoments:
     """The stored partial sums of each run of a production, per PMT and voxel.
 
-    Opening sums that were made on another grid, or with other ``options``, raises ``GridMismatchError``.
+    Opening sums that have another grid or other ``options`` raises ``GridMismatchError``.
     """
 
     _summarise = staticmethod(partial_moments)

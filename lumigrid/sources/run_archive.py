@@ -95,31 +95,32 @@ class RunArchive:
         """The ``row_count`` of each ``file_id`` in each ``part`` file of each ``table_name``."""
         return self._member("index")
 
-    def as_tables(self, tables: Tables) -> Tables:
-        """``tables`` with the archived runs. A job on one production opens no other's files."""
-        return tables.replace(run_files=self.runs(), **{t: self._member(t) for t in RUN_TABLES})
+    def as_tables(self, tables: Tables, only: DataFrame | None = None) -> Tables:
+        """``tables`` with the archived runs. A job on one production opens no other's files.
 
-    def rows_of(self, table: str, runs: DataFrame) -> DataFrame:
-        """A table's rows for the ``file_id`` values in ``runs``, from only the files that have any.
-
-        However scattered the ids are, the index finds those files. Their names are collected, as
-        Spark does for any scan.
+        With ``only``, a table of ``file_id`` values, jobs see just those runs. However scattered
+        the ids are, the index leads them to the files that hold any. The names of those files are
+        collected, as Spark does for any scan.
         """
-        held = self.index().where(F.col("table_name") == table).join(runs, "file_id", "left_semi")
-        parts = [row.part for row in held.select("part").distinct().collect()]
-        if not parts:
-            return empty_table(self._spark, _SCHEMAS[table])
-        rows = self._folder.read_all(table, self._loads()[table]).where(F.expr(_PART).isin(parts))
-        return FileSet(runs.select("file_id").distinct()).keep(rows.drop("version"))
+        if only is None:
+            return tables.replace(run_files=self.runs(), **{t: self._member(t) for t in RUN_TABLES})
+        runs = FileSet(materialize(self.runs().join(only, "file_id", "left_semi")))
+        held = runs.keep(self.index()).select("table_name", "part").distinct().collect()
+
+        def rows(table: str) -> DataFrame:
+            return runs.keep(self._member(table, [part for name, part in held if name == table]))
+
+        return tables.replace(run_files=runs.files, **{table: rows(table) for table in RUN_TABLES})
 
     def _loads(self) -> dict[str, list[int]]:
         """The versions that hold a part of each member."""
         return self._folder.notes().get("loads", {})
 
-    def _member(self, name: str) -> DataFrame:
-        if versions := self._loads().get(name):
-            return self._folder.read_all(name, versions).drop("version")
-        return empty_table(self._spark, _SCHEMAS[name])
+    def _member(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        if not (versions := self._loads().get(name)):
+            return empty_table(self._spark, _SCHEMAS[name])
+        rows = self._folder.read_all(name, versions)
+        return (rows if parts is None else rows.where(F.expr(_PART).isin(parts))).drop("version")
 
     def _require_identity(self, identity: str) -> None:
         if (stored := self._folder.notes().get("identity", identity)) != identity:

@@ -150,6 +150,16 @@ def test_files_loaded_by_path_can_be_bucketed_and_built(spark, data, folders, tm
     assert main(["archive", *tables, "--output", archive]) == 2
 
 
+def test_a_job_can_be_run_on_chosen_runs_of_an_archive(spark, data, tmp_path):
+    data.run(2, "large_s2")
+    data.event(2, 1, (1.0, 1.0, -1.0), [(0, 75)])
+    tables, archive = ["--input", data.write(tmp_path)], str(tmp_path / "archive")
+    assert main(["archive", *tables, "--output", archive]) == 0
+    command = ["run", "light_table_s2", *tables, "--output", str(tmp_path), "--runs", "2"]
+    assert main(command) == 2 and main([*command, "--archive", archive]) == 0
+    assert read_product(spark, str(tmp_path / "light_table_s2")).first().pmt_total == 0.75
+
+
 def test_a_store_is_compacted_by_its_path_alone(folders, tmp_path, capsys):
     assert main(["run", "write_partial_moments", *folders]) == 0
     capsys.readouterr()

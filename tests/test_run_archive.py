@@ -148,6 +148,8 @@ def test_the_index_leads_to_the_files_of_scattered_runs(spark, odd_dir, tmp_path
     needed = {Path(row.part).name for row in index if row.file_id in ends}
     spoil(file for file in tmp_path.glob("sns_response/**/*.parquet") if file.name not in needed)
 
-    found = archive.rows_of("sns_response", frame(spark, file_id=ends)).drop("production")
-    assert_same_rows(found, tables["sns_response"].where(F.col("file_id").isin(ends)))
-    assert len(needed) == 2 and archive.rows_of("hits", frame(spark, file_id=[-99])).isEmpty()
+    found = archive.as_tables(tables, only=frame(spark, file_id=ends))
+    for name in ("sns_response", "particles"):
+        assert_same_rows(found[name], tables[name].where(F.col("file_id").isin(ends)))
+    assert len(needed) == 2
+    assert archive.as_tables(tables, frame(spark, file_id=[-99]))["sns_response"].isEmpty()
