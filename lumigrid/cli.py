@@ -160,8 +160,11 @@ def _ingest(args: argparse.Namespace) -> None:
     """Load new run files into a warehouse of validated tables."""
     tables = Tables(open_session(), args.input)
     warehouse = RunWarehouse(tables.spark, args.output)
-    sources = {table: [f"{root}/{table}" for root in args.sources] for table in RUN_TABLES}
-    warehouse.ingest(tables["run_files"], sources)
+    if args.root:
+        sources, layout = dict.fromkeys(RUN_TABLES, args.sources), RunLayout(args.root)
+    else:
+        sources, layout = {t: [f"{top}/{t}" for top in args.sources] for t in RUN_TABLES}, None
+    warehouse.ingest(tables["run_files"], sources, layout)
     warehouse.report().orderBy("table_name", "status").show(_SHOWN_ROWS)
 
 
@@ -280,6 +283,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = on_tables("ingest", _ingest)
     ingest.add_argument("sources", nargs="+", help="folders with one subfolder per run table")
+    ingest.add_argument("--root", help="take any folders or files below this, as load does")
 
     load = on_tables("load", _load)
     load.add_argument("root", help="the folder from which the listed paths start")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import is_small, lookup, skewed_join
@@ -12,7 +12,13 @@ from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.events import event_presence
 from lumigrid.operators.runs import photon_counts, union_tables
 from lumigrid.session import concurrently, materialize, unless_set
-from lumigrid.sources.run_folders import list_sources, scan_runs
+from lumigrid.sources.run_folders import (
+    RunLayout,
+    find_run_files,
+    list_sources,
+    scan_found_runs,
+    scan_runs,
+)
 from lumigrid.sources.schemas import EVENT, RUN_TABLES
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import UNSORTED_WRITES, VersionedFolder
@@ -20,6 +26,7 @@ from lumigrid.sources.versions import UNSORTED_WRITES, VersionedFolder
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+_SOURCE = ["source_path", "modified_at"]
 
 
 @dataclass(frozen=True)
@@ -50,12 +57,26 @@ class RunWarehouse:
         self._spark = spark
         self._folders = {name: VersionedFolder(spark, f"{path}/{name}") for name in RUN_TABLES}
 
-    def ingest(self, run_files: DataFrame, sources: Mapping[str, Sequence[str]]) -> None:
-        """Load the files not loaded before. ``sources`` gives each table's folders and files."""
+    def ingest(
+        self,
+        run_files: DataFrame,
+        sources: Mapping[str, Sequence[str]],
+        layout: RunLayout | None = None,
+    ) -> None:
+        """Load the files not loaded before. ``sources`` gives each table's folders and files.
+
+        With a ``layout``, the files need no ``file_id``. Their rows get the smallest one that
+        ``run_files`` has for their path, or a hash of the path if that is not listed.
+        """
         if set(sources) != set(RUN_TABLES):
             raise ValueError(f"sources are needed for exactly these tables: {RUN_TABLES}")
-        found = concurrently(self._spark, lambda name: self._new(name, sources[name]), RUN_TABLES)
-        new = dict(zip(RUN_TABLES, found, strict=True))
+
+        def delivery(name: str) -> _Delivery:
+            if layout:
+                return self._new_by_path(name, sources[name], layout, run_files)
+            return self._new(name, sources[name])
+
+        new = dict(zip(RUN_TABLES, concurrently(self._spark, delivery, RUN_TABLES), strict=True))
 
         def so_far(name: str, *columns: str) -> DataFrame:
             """A table's rows of every status: the stored ones and those about to be stored."""
@@ -105,18 +126,32 @@ class RunWarehouse:
             F.sum("count").alias("row_count"), F.count("*").alias("file_count")
         )
 
-    def _new(self, name: str, paths: Sequence[str]) -> _Delivery:
-        folder, sources = self._folders[name], list_sources(self._spark, paths)
-        has_loads = bool(folder.versions())
-        if has_loads:
+    def _unseen(self, name: str, sources: DataFrame) -> tuple[DataFrame, int, Column]:
+        """The sources that no load has had, their number, and a filter that skips older files."""
+        folder = self._folders[name]
+        if folder.versions():
             sources = sources.join(folder.read_all("sources"), "source_path", "left_anti")
         sources = materialize(sources)
         count, oldest = sources.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
+        since = F.timestamp_micros(F.lit(oldest).cast("long"))
+        return sources, count, F.col("modified_at") >= since
+
+    def _new(self, name: str, paths: Sequence[str]) -> _Delivery:
+        sources, count, recent = self._unseen(name, list_sources(self._spark, paths))
         rows = scan_runs(self._spark, paths, name)
-        if has_loads:
-            recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+        if self._folders[name].versions():
             rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=count)
-        return _Delivery(sources, count, rows.drop("source_path", "modified_at"))
+        return _Delivery(sources, count, rows.drop(*_SOURCE))
+
+    def _new_by_path(
+        self, name: str, paths: Sequence[str], layout: RunLayout, run_files: DataFrame
+    ) -> _Delivery:
+        listed = run_files.groupBy("file_path").agg(F.min("file_id").alias("listed_id"))
+        found = find_run_files(self._spark, paths, layout).where(F.col("table_name") == name)
+        found, count, recent = self._unseen(name, found.join(listed, "file_path", "left"))
+        found = found.withColumn("file_id", F.coalesce("listed_id", "file_id"))
+        rows = scan_found_runs(paths, name, found).where(recent)
+        return _Delivery(found.select(_SOURCE), count, rows.drop(*_SOURCE))
 
     def _store(self, name: str, delivery: _Delivery, rows: DataFrame) -> None:
         """Commit rows together with the names of their files, so that none is loaded twice."""

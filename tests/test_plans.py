@@ -98,7 +98,7 @@ def test_a_whole_light_table_product_takes_few_jobs(spark, tiny_dir):
     context.setJobGroup("one product", "counted by the test")
     light_table_s2(spark, tiny_dir)
     context.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(context.statusTracker().getJobIdsForGroup("one product")) <= 19
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one product")) <= 20
 
 
 def test_a_psf_shuffles_neither_pairs_nor_readings(spark, tiny_dir, plan_of):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumigrid.plans import light_tables_sql
+from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import light_table_s2
 from lumigrid.plans.stored_runs import archive_overview
 from lumigrid.sources import run_archive, run_folders
@@ -105,6 +106,21 @@ def test_runs_keep_their_identity_and_no_file_is_loaded_twice(store, tmp_path):
     assert len(list((tmp_path / "archive/_versions").glob("*.json"))) == 3
 
 
+def test_files_without_a_file_id_are_validated_into_a_warehouse(spark, store, tmp_path):
+    warehouse, root = RunWarehouse(spark, str(tmp_path / "warehouse")), str(store.root)
+    listing = store.tables["run_files"].where("file_id != 3")
+    for numbers in ([1], [2, 3]):
+        for number in numbers:
+            store.deliver(number)
+        warehouse.ingest(listing, dict.fromkeys(RUN_TABLES, [root]), RunLayout(root))
+    loaded = warehouse.as_tables(store.tables)
+    charges = loaded["sns_response"].groupBy("file_id").agg(F.sum("charge"))
+    assert sorted(charges.collect()) == [(1, 10), (2, 20)]
+    assert light_table_s2(spark, loaded).first().pmt_0 == pytest.approx(0.15)
+    strays = warehouse.quarantine("particles").select("initial_x", "status")
+    assert strays.collect() == [(3, "unlisted_file")]
+
+
 def test_a_stopped_load_leaves_nothing_and_is_taken_up_again(store):
     store.deliver(1)
     with stop_at_commit(1):
