@@ -76,7 +76,10 @@ def _snapshot_tallies(folder: VersionedFolder, version: int) -> DataFrame:
 def compact_moment_store(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the delivered sums day by day, and show what each weekly snapshot kept and dropped."""
+    """Load the delivered sums day by day, and show what each weekly snapshot kept and dropped.
+
+    Unlike a merge, this report reads every snapshot and load, so it needs the superseded ones too.
+    """
     tables = Tables(spark, data_dir)
     store = batch_store(spark, f"{output_dir or new_folder(spark)}/delivered_batches")
     load_days(store, tables["moment_batches"], tables["moment_rows"])
