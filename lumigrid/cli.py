@@ -12,7 +12,7 @@ from dataclasses import is_dataclass, replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lumigrid import plans
 from lumigrid.configuration import parse_settings, product_settings, read_settings
@@ -90,12 +90,16 @@ def _options(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
+def _run_ids(spark: SparkSession, ids: Sequence[int]) -> DataFrame:
+    return spark.createDataFrame([(run,) for run in ids], "file_id bigint")
+
+
 def _tables(args: argparse.Namespace) -> Tables:
     tables = Tables(open_session(), args.input)
     if args.runs:
         if not args.archive:
             raise ValueError("--runs needs the index of an --archive")
-        chosen = tables.spark.createDataFrame([(run,) for run in args.runs], "file_id bigint")
+        chosen = _run_ids(tables.spark, args.runs)
         return RunArchive(tables.spark, args.archive).as_tables(tables, chosen)
     for option, (store, _) in RUN_STORES.items():
         if path := getattr(args, option):
@@ -179,10 +183,20 @@ def _archive(args: argparse.Namespace) -> None:
     """Add the listed runs of the input tables to an archive."""
     tables = Tables(open_session(), args.input)
     archive = RunArchive(tables.spark, args.output)
-    archive.load_tables(tables)
+    archive.load_tables(tables, _run_ids(tables.spark, args.redo) if args.redo else None)
     archive.runs().groupBy("production").count().orderBy("production").show(_SHOWN_ROWS)
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take runs out of an archive, and keep them out of its later loads."""
+    archive = RunArchive(open_session(), args.archive)
+    runs = archive.runs()
+    named = runs.where(runs.file_path.isin(args.paths))
+    if unknown := set(args.paths) - {run.file_path for run in named.collect()}:
+        raise ValueError(f"{args.archive} holds no runs at {sorted(unknown)}")
+    archive.withdraw(named)
+
+
 def _bucket(args: argparse.Namespace) -> None:
     """Store one production in buckets by event, for jobs that then shuffle no readings."""
     tables = _tables(args)
@@ -196,9 +210,13 @@ def _name_unused(folders: Sequence[str]) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Compact a store of sums per run or task, and list the folders that this supersedes."""
-    store = KeyedStore.open(open_session(), args.store)
-    store.compact()
+    """Compact an archive or a store of sums, and list the folders that this supersedes."""
+    spark = open_session()
+    if (store := RunArchive(spark, args.store)).exists():
+        store.compact(args.everything)
+    else:
+        store = KeyedStore.open(spark, args.store)
+        store.compact()
     _name_unused(store.unused_folders())
 
 
@@ -288,12 +306,18 @@ def _parser() -> argparse.ArgumentParser:
     load = on_tables("load", _load)
     load.add_argument("root", help="the folder from which the listed paths start")
     load.add_argument("paths", nargs="*", help="folders and files below it; default: all")
-    on_tables("archive", _archive)
+    archive = on_tables("archive", _archive)
+    archive.add_argument("--redo", type=int, nargs="+", help="read these runs again")
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("archive", help="the archive's folder")
+    withdraw.add_argument("paths", nargs="+", help="the runs' listed paths")
     bucket = on_tables("bucket", _bucket)
     bucket.add_argument("production")
     bucket.add_argument("--count", type=int, help="default: by the number of readings")
 
-    command("compact", _compact).add_argument("store", help="the store's folder")
+    compact = command("compact", _compact)
+    compact.add_argument("store", help="the folder of the archive or store")
+    compact.add_argument("--everything", action="store_true", help="an archive's large loads too")
     versions, show = command("versions", _versions), command("show", _show)
     retire = command("retire", _retire)
     for added in (versions, show, retire):

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup
+from lumigrid.functions.aggregates import total_charge
+from lumigrid.functions.dates import week_start
 from lumigrid.functions.numeric import per_photon
 from lumigrid.operators.events import charges_at_points
 from lumigrid.operators.runs import FileSet, photon_counts
@@ -70,6 +72,35 @@ def archived_light_table(
     return light_tables.light_table_s1(spark, archive.as_tables(tables), output_dir)
 
 
+def curate_run_archive(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Archive the runs week by week, withdraw those without a photon count, and compact.
+
+    Each listed run is reported with its ``status`` and with what the archive then holds of it.
+    Weeks that brought nothing new are passed over, so a stopped job goes on where it was.
+    """
+    tables, week = Tables(spark, data_dir), week_start(F.col("arrived_at")).alias("week_start")
+    archive = RunArchive(spark, f"{output_dir or new_folder(spark)}/curated_archive")
+    listing = tables["run_files"]
+    for (monday,) in sorted(archive.unseen(listing).select(week).distinct().collect()):
+        archive.load_tables(tables.replace(run_files=listing.where(week == monday)))
+    usable = photon_counts(archive.as_tables(tables)["run_config"])
+    archive.withdraw(archive.runs().join(usable, "file_id", "left_anti"))
+    archive.compact()
+
+    stored, rows = archive.as_tables(tables), F.count("*")
+    held = [
+        archive.withdrawn().withColumn("status", F.lit("withdrawn")),
+        stored["particles"].groupBy("file_id").agg(rows.alias("particle_rows")),
+        stored["sns_response"].groupBy("file_id").agg(rows.alias("reading_rows"), total_charge()),
+    ]
+    report = listing.select("file_id", "production", week)
+    for per_run in held:
+        report = report.join(per_run, "file_id", "left")
+    return report.fillna("archived", ["status"]).fillna(0)
+
+
 def bucketed_light_table(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:

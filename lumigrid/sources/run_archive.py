@@ -3,16 +3,19 @@
     <archive>/<table>/version=<load>/production=<name>/   the rows, clustered by run
     <archive>/runs/version=<load>/                        the listing of the runs that a load added
     <archive>/index/version=<load>/                       which file has how many rows of which run
+    <archive>/cuts/version=<load>/                        the runs whose earlier rows count no more
 
-A load commits all its tables at once, together with the record of what it held.
+A load commits all its tables at once, together with the record of what it held. Redoing or
+withdrawing a run rewrites no file: reads leave its earlier rows out, until a compaction drops them.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumigrid.distribution import lookup
 from lumigrid.operators.runs import FileSet, union_tables
 from lumigrid.session import concurrently, materialize
 from lumigrid.sources.run_folders import RunLayout, find_run_files, run_id, scan_found_runs
@@ -25,12 +28,19 @@ log = logging.getLogger(__name__)
 _SCHEMAS = {name: f"{SCHEMAS[name]}, production string" for name in RUN_TABLES} | {
     "runs": SCHEMAS["run_files"],
     "index": "table_name string, part string, file_id bigint, row_count bigint",
-    "sources": "name string",
+    "sources": "name string, file_id bigint, modified_at timestamp",
+    "cuts": "file_id bigint, withdrawn boolean",
 }
 # A file's load, production and name, which do not change if the archive is moved.
 _PART = "substring_index(_metadata.file_path, '/', -3)"
 
 
+def _cut(runs: DataFrame, withdrawn: bool = False) -> dict[str, DataFrame]:
+    """The member that takes away all earlier rows of these runs, if there are any."""
+    cuts = runs.select("file_id", F.lit(withdrawn).alias("withdrawn"))
+    return {} if cuts.isEmpty() else {"cuts": cuts}
+
+
 class RunArchive:
     """The unchanged rows of listed runs, which are known either all by path or all by id."""
 
@@ -38,21 +48,31 @@ class RunArchive:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether runs were ever archived in this folder."""
+        return bool(self._folder.notes().get("identity"))
+
     def load_files(self, paths: Sequence[str], layout: RunLayout, run_files: DataFrame) -> None:
         """Add the files in these flat or nested folders, or named here, that are not archived yet.
 
         Only its path tells a file's run; ``run_files`` gives that path a detector and a production.
-        A run's tables may come in different loads, but a file must not change once it is there.
-        Files of runs that are not listed yet are left for a later load.
+        A run's tables may come in different loads, and those of unlisted runs wait for a later one.
+        If a file was modified after it was archived, its job was redone: the files found now then
+        replace all of that run, so that its two attempts never mix in the archive.
         """
         self._require_identity("path")
         first = F.min(F.struct(*run_files.columns)).alias("run")
         listed = run_files.groupBy(F.col("file_path").alias("path")).agg(first).select("run.*")
         listed = listed.withColumn("file_id", run_id("file_path"))
+        archived = self._member("sources").selectExpr("name", "modified_at AS archived_at")
+        changed = F.expr("coalesce(archived_at != modified_at, false)")
         found = materialize(
             find_run_files(self._spark, paths, layout)
-            .join(self._member("sources"), "name", "left_anti")
+            .join(archived, "name", "left")
             .join(listed.select("file_path", "production"), "file_path", "left")
+            .join(self._cuts(), "file_id", "left")
+            .withColumn("redone", F.bool_or(changed).over(Window.partitionBy("file_id")))
+            .where("redone OR archived_at IS NULL AND withdrawn IS NOT TRUE")
         )
         if waiting := found.where(F.col("production").isNull()).count():
             log.warning("%d files wait for their runs to be listed", waiting)
@@ -66,26 +86,80 @@ class RunArchive:
             return rows.where(recent).drop("source_path", "modified_at")
 
         if oldest:
+            redone = new.where("redone").select("file_id").distinct()
+            staying = self.runs().join(redone, "file_id", "left_anti")
             runs = listed.join(new, "file_path", "left_semi")
-            runs = materialize(runs.join(self.runs(), "file_path", "left_anti"))
+            runs = materialize(runs.join(staying, "file_path", "left_anti").select(listed.columns))
             self._require_distinct_ids(runs)
+            records = {"runs": runs, "sources": new.select("name", "file_id", "modified_at")}
             rows = {table: scan(table) for table in oldest}
-            self._commit("path", rows, runs=runs.select(listed.columns), sources=new.select("name"))
+            self._commit(rows | records | _cut(redone), identity="path")
 
-    def load_tables(self, tables: Tables) -> None:
+    def load_tables(self, tables: Tables, redo: DataFrame | None = None) -> None:
         """Add the listed runs that are not archived yet, from tables whose rows have a ``file_id``.
 
+        Listed runs whose ``file_id`` is in ``redo`` are read again, and replace their earlier rows.
         Rows are dealt into ranges of production and run, and a very large run into several.
         """
         self._require_identity("id")
-        runs = FileSet(materialize(tables["run_files"].join(self.runs(), "file_id", "left_anti")))
+        listing = tables["run_files"]
+        redone = listing.limit(0) if redo is None else listing.join(redo, "file_id", "left_semi")
+        runs = FileSet(materialize(self.unseen(listing).unionByName(redone).distinct()))
 
         def clustered(name: str) -> DataFrame:
             rows = runs.label(tables[name], "production")
             return rows.repartitionByRange("production", *rows.columns[:2])
 
         if runs.size:
-            self._commit("id", {name: clustered(name) for name in RUN_TABLES}, runs=runs.files)
+            rows = {name: clustered(name) for name in RUN_TABLES}
+            self._commit(rows | {"runs": runs.files} | _cut(redone), identity="id")
+
+    def withdraw(self, runs: DataFrame) -> None:
+        """Take the archived ones of these ``file_id`` values out. Only a redo brings one back."""
+        leaving = materialize(self.runs().join(runs, "file_id", "left_semi"))
+        if not leaving.isEmpty():
+            # Their files stay on record, so that a later load can tell whether they were redone.
+            sources = self._member("sources").join(leaving, "file_id", "left_semi")
+            self._commit({"sources": sources} | _cut(leaving, withdrawn=True))
+
+    def compact(self, everything: bool = False) -> None:
+        """Merge loads into one that has only their current rows, without shuffling a row.
+
+        The oldest loads stay as they are while each has more rows than all later ones together,
+        unless ``everything`` is asked for. So a small load never makes a large one be rewritten,
+        and a read opens at most one load more for each doubling of the archive. A merge is a load
+        like any other: a stop in it changes nothing, and earlier readers are not disturbed.
+        """
+        merged = sorted(set().union(*self._loads().values()))
+        if len(merged) < 2:
+            return
+        if not everything:
+            sizes = dict(self._stored("index").groupBy("version").sum("row_count").collect())
+            while merged and sizes.get(merged[0], 0) > sum(sizes.get(n, 0) for n in merged[1:]):
+                merged = merged[1:]
+            if len(merged) < 2:
+                return
+        held = [name for name, loads in self._loads().items() if set(loads) & set(merged)]
+        members = {name: self._member(name, first=merged[0]) for name in held if name != "cuts"}
+        if "cuts" in held:
+            needed = F.col("withdrawn") | F.lit(self._loads()["index"][0] < merged[0])
+            cuts = self._cuts().where(needed & (F.col("since") >= merged[0]))
+            members["cuts"] = cuts.drop("since")
+        self._commit(members, merged)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that merges have superseded. They can go once older readers have finished."""
+        unused = sorted(set(self._folder.versions()).difference(*self._loads().values()))
+        return [self._folder.location(name, n) for n in unused for name in self._folder.members(n)]
+
+    def unseen(self, run_files: DataFrame) -> DataFrame:
+        """The runs of a listing that are neither archived nor withdrawn."""
+        known = self.runs().select("file_id").union(self.withdrawn())
+        return run_files.join(known, "file_id", "left_anti")
+
+    def withdrawn(self) -> DataFrame:
+        """The ``file_id`` of each run that was withdrawn and not redone since."""
+        return self._cuts().where("withdrawn").select("file_id")
 
     def runs(self) -> DataFrame:
         """The listing of the archived runs."""
@@ -116,11 +190,26 @@ class RunArchive:
         """The versions that hold a part of each member."""
         return self._folder.notes().get("loads", {})
 
-    def _member(self, name: str, parts: list[str] | None = None) -> DataFrame:
-        if not (versions := self._loads().get(name)):
-            return empty_table(self._spark, _SCHEMAS[name])
-        rows = self._folder.read_all(name, versions)
-        return (rows if parts is None else rows.where(F.expr(_PART).isin(parts))).drop("version")
+    def _stored(self, name: str, first: int = 0) -> DataFrame:
+        """A member's rows from the load ``first`` on, current or not, with their ``version``."""
+        if versions := [version for version in self._loads().get(name, []) if version >= first]:
+            return self._folder.read_all(name, versions)
+        return empty_table(self._spark, f"{_SCHEMAS[name]}, version bigint")
+
+    def _cuts(self) -> DataFrame:
+        """Each run that was redone or ``withdrawn``, and the load ``since`` which its rows count."""
+        withdrawn = F.max_by("withdrawn", "version").alias("withdrawn")
+        return self._stored("cuts").groupBy("file_id").agg(withdrawn, F.expr("max(version) since"))
+
+    def _member(self, name: str, parts: list[str] | None = None, first: int = 0) -> DataFrame:
+        """A member's current rows, optionally only in some files or from the load ``first`` on."""
+        loads, rows = self._loads(), self._stored(name, first)
+        if name in loads and parts is not None:
+            rows = rows.where(F.expr(_PART).isin(parts))
+        if name in loads and loads[name][0] < max(loads.get("cuts", [0])):
+            marked = lookup(rows, self._cuts(), "file_id", "left")
+            rows = marked.where("version >= coalesce(since, 0)").select(rows.columns)
+        return rows.drop("version")
 
     def _require_identity(self, identity: str) -> None:
         if (stored := self._folder.notes().get("identity", identity)) != identity:
@@ -132,8 +221,14 @@ class RunArchive:
         if clash := paths.where(F.col("one") != F.col("other")).first():
             raise ValueError(f"{clash.one} and {clash.other} hash to the same id; rename one")
 
-    def _commit(self, identity: str, rows: Mapping[str, DataFrame], **records: DataFrame) -> None:
+    def _commit(
+        self, members: Mapping[str, DataFrame], replacing: Sequence[int] = (), **notes: str
+    ) -> None:
+        """Add run tables and records as one load, with the index of its files."""
+        rows = {name: member for name, member in members.items() if name in RUN_TABLES}
+        records = {name: member for name, member in members.items() if name not in rows}
         draft = self._folder.draft()
+        draft.notes.update(self._folder.notes())
 
         def store(table: str) -> DataFrame:
             ordered = rows[table].sortWithinPartitions("production", "file_id")
@@ -142,9 +237,10 @@ class RunArchive:
             counts = counts.groupBy("part", "file_id").agg(F.count("*").alias("row_count"))
             return counts.select(F.lit(table).alias("table_name"), "*")
 
-        records["index"] = union_tables(concurrently(self._spark, store, rows))
+        if rows:
+            records["index"] = union_tables(concurrently(self._spark, store, rows))
         draft.write_all(records)
-        loads = self._loads()
-        loads |= {member: [*loads.get(member, []), draft.version] for member in (*rows, *records)}
-        draft.commit(identity=identity, loads=loads)
-        log.info("archived %s as load %d", ", ".join(rows), draft.version)
+        kept = {name: sorted(set(loads) - set(replacing)) for name, loads in self._loads().items()}
+        kept |= {name: [*kept.get(name, []), draft.version] for name in (*rows, *records)}
+        draft.commit(loads={name: loads for name, loads in kept.items() if loads}, **notes)
+        log.info("archived %s as load %d", ", ".join(members), draft.version)

@@ -106,9 +106,9 @@ class VersionedFolder:
         version = version or max(self.versions(), default=None)
         return self.markers.read(version)["notes"] if version else {}
 
-    def members(self) -> list[str]:
-        """The members of the latest version."""
-        return list(self.markers.read(self._committed()[-1])["schemas"])
+    def members(self, version: int | None = None) -> list[str]:
+        """The members of a version, by default of the latest."""
+        return list(self.markers.read(version or self._committed()[-1])["schemas"])
 
     def location(self, member: str, version: int) -> str:
         """The Parquet folder of one member of one version."""

@@ -44,6 +44,7 @@ from lumigrid.plans import (
     stored_products,
     stored_products_sql,
     stored_runs,
+    stored_runs_sql,
     table_studies,
     table_studies_sql,
     two_step,
@@ -135,6 +136,7 @@ JOBS_WITH_SQL = [
     (weekly_releases.retire_product_versions, weekly_releases_sql.RELEASES_AFTER_CLEAN_UP),
     (spreads.spread_breakdown, spreads_sql.SPREAD_WITHIN_AND_BETWEEN_RUNS),
     (stored_runs.archived_light_table, light_tables_sql.LARGE_S1_MEANS),
+    (stored_runs.curate_run_archive, stored_runs_sql.ARCHIVED_ROWS_PER_RUN),
     (stored_runs.bucketed_light_table, light_tables_sql.LARGE_S2_MEANS),
 ]
 

@@ -6,6 +6,7 @@ import pytest
 
 from lumigrid.cli import batch_jobs, main
 from lumigrid.sources.products import Product, read_product, write_product
+from lumigrid.sources.run_archive import RunArchive
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.versions import VersionedFolder
 from tests.toy_data import ToyData, write_rows, write_run
@@ -160,6 +161,17 @@ def test_a_job_can_be_run_on_chosen_runs_of_an_archive(spark, data, tmp_path):
     assert read_product(spark, str(tmp_path / "light_table_s2")).first().pmt_total == 0.75
 
 
+def test_archived_runs_are_withdrawn_redone_and_compacted(spark, folders, tmp_path, capsys):
+    path = str(tmp_path / "out")
+    archive, withdraw = RunArchive(spark, path), ["withdraw", path, "store/large_s2_7_1.h5"]
+    assert main(["archive", *folders]) == 0
+    assert main([*withdraw, "another.h5"]) == 2 and archive.withdrawn().isEmpty()
+    assert main(withdraw) == 0 and archive.runs().isEmpty()
+    assert main(["archive", *folders, "--redo", "1"]) == 0
+    assert main(["compact", path, "--everything"]) == 0 and archive.runs().count() == 1
+    assert f"{path}/sns_response/version=1\n" in capsys.readouterr().out
+
+
 def test_a_store_is_compacted_by_its_path_alone(folders, tmp_path, capsys):
     assert main(["run", "write_partial_moments", *folders]) == 0
     capsys.readouterr()

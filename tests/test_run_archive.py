@@ -1,5 +1,6 @@
 """Runs that only their path identifies, and an archive that is laid out by production and run."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -169,3 +170,86 @@ def test_the_index_leads_to_the_files_of_scattered_runs(spark, odd_dir, tmp_path
         assert_same_rows(found[name], tables[name].where(F.col("file_id").isin(ends)))
     assert len(needed) == 2
     assert archive.as_tables(tables, frame(spark, file_id=[-99]))["sns_response"].isEmpty()
+
+
+def simulate_again(store, number, charge):
+    """Overwrite a run's files with those of another attempt, which has a single reading."""
+    readings = store.data.rows["sns_response"]
+    readings[:] = [row for row in readings if row[0] != number] + [(number, 0, 0, 0, charge)]
+    store.deliver(number)
+
+
+def opened_loads(rows):
+    return {int(re.search(r"version=(\d+)", file)[1]) for file in rows.inputFiles()}
+
+
+def test_a_job_that_overwrites_its_files_replaces_its_run(spark, store):
+    for number in (1, 2):
+        store.deliver(number)
+    store.load()
+    ids = store.ids()
+    simulate_again(store, 1, 70)
+    store.load()
+    assert store.overview() == {PATHS[1]: (1, 1, 0.7), PATHS[2]: (2, 1, 0.2)}
+
+    store.archive.withdraw(frame(spark, file_id=[ids[PATHS[2]], 404]))
+    store.archive.compact(everything=True)
+    store.deliver(2, ".part-1.{}.parquet", ["sns_response"])
+    store.load()
+    assert store.overview() == {PATHS[1]: (1, 1, 0.7)}
+
+    simulate_again(store, 2, 30)
+    store.load()
+    assert store.overview() == {PATHS[1]: (1, 1, 0.7), PATHS[2]: (3, 1, 0.5)}
+    assert store.ids() == ids and store.archive.withdrawn().isEmpty()
+
+
+def test_repairs_leave_a_few_loads_and_the_large_one_unwritten(spark, data, tmp_path):
+    data.event(5, 1, None, [(0, 1)] * 200)
+    tables, archive = Tables(spark, data.write(tmp_path / "in")), RunArchive(spark, str(tmp_path))
+    archive.load_tables(tables)
+    earlier_reader = archive.as_tables(tables)["sns_response"]
+
+    def charges(rows):
+        return dict(rows.groupBy("file_id").sum("charge").collect())
+
+    expected = first = charges(earlier_reader)
+    for factor, run in enumerate([1, -2, 1, -3, 2], 2):
+        chosen = frame(spark, file_id=[abs(run)])
+        if run > 0:
+            brighter = tables["sns_response"].withColumn("charge", F.col("charge") * factor)
+            archive.load_tables(tables.replace(sns_response=brighter), redo=chosen)
+            expected = expected | {run: first[run] * factor}
+        else:
+            archive.withdraw(chosen)
+            expected = {other: charge for other, charge in expected.items() if other != -run}
+    with stop_at_commit(1):
+        archive.compact()
+    assert charges(archive.as_tables(tables)["sns_response"]) == expected
+
+    archive.compact()
+    assert charges(earlier_reader) == first
+    spoil(file for folder in archive.unused_folders() for file in Path(folder).rglob("*.parquet"))
+    readings = archive.as_tables(tables)["sns_response"]
+    assert charges(readings) == expected and opened_loads(readings) == {1, 8}
+    chosen = archive.as_tables(tables, only=frame(spark, file_id=[1, 3, 4]))
+    assert charges(chosen["sns_response"]) == {run: expected[run] for run in (1, 4)}
+
+    archive.compact(everything=True)
+    archive.load_tables(tables)
+    readings = archive.as_tables(tables)["sns_response"]
+    assert charges(readings) == expected and opened_loads(readings) == {9}
+    assert charges(spark.read.parquet(f"{tmp_path}/sns_response/version=9")) == expected
+    indexed = archive.index().where("table_name = 'sns_response'").agg(F.sum("row_count"))
+    assert indexed.first()[0] == readings.count()
+    assert archive.withdrawn().collect() == [(3,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 100])
+def test_withdrawn_runs_do_not_open_other_productions(spark, store, monkeypatch, broadcast_rows):
+    store.archive.load_tables(store.tables)
+    store.archive.withdraw(frame(spark, file_id=[1]))
+    spoil(store.root.parent.glob("archive/*/*/production=large_s1/*.parquet"))
+    monkeypatch.setattr("lumigrid.distribution.MAX_BROADCAST_ROWS", broadcast_rows)
+    readings = store.archive.as_tables(store.tables).of_production("large_s2")["sns_response"]
+    assert_same_rows(readings, store.tables["sns_response"].where("file_id IN (2, 3, 4)"))
