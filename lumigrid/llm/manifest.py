@@ -8,14 +8,17 @@ Only digests are shuffled. Proofs are handed down from parent to children, so no
 that more than one parent's children share, however large a source is.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup, skewed_join
 from lumigrid.session import materialize
+from lumigrid.sources.versions import VersionedFolder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Levels shrink fast, and get no more tasks than one for this many parents.
@@ -155,22 +158,67 @@ class Manifest:
     """
 
     def __init__(self, docs: DataFrame, fields: Sequence[str] = FIELDS, fanout: int = 16) -> None:
-        if fanout < 2:
-            raise ValueError("a parent needs room for at least two children")
-        self._fields = fields
         group = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("group")
         leaves = docs.select(group, "doc_id", leaf_digest(fields).alias("digest"))
-        self._sources = _Forest(materialize(leaves), ["doc_id", "digest"], fanout)
+        self._build(materialize(leaves), fields, fanout)
+
+    def _build(self, leaves: DataFrame, fields: Sequence[str], fanout: int) -> None:
+        if fanout < 2:
+            raise ValueError("a parent needs room for at least two children")
+        self._leaves, self._fields, self._fanout = leaves, list(fields), fanout
+        self._sources = _Forest(leaves, ["doc_id", "digest"], fanout)
         subroots = self._sources.roots.selectExpr("'' AS group", "tree AS below", "digest")
         self._top = _Forest(subroots, ["below"], fanout)
         self.root: str | None = next((row.digest for row in self._top.roots.collect()), None)
 
+    def save(self, path: str) -> None:
+        """Store the leaves as a folder's next version. Proofs follow from them and take no room."""
+        folder = VersionedFolder(self._leaves.sparkSession, path)
+        shape = {"fields": self._fields, "fanout": self._fanout}
+        folder.commit({"leaves": self._leaves}, root=self.root, shape=shape)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, root: str | None) -> Manifest:
+        """The manifest that was saved in a folder with this ``root``, without reading any text.
+
+        Only the root has to come from a trusted place. Leaves that do not lead to it are refused.
+        """
+        folder = VersionedFolder(spark, path)
+        saved = (n for n in reversed(folder.versions()) if folder.notes(n)["root"] == root)
+        if (version := next(saved, None)) is None:
+            raise FileNotFoundError(f"{path} holds no manifest with the root {root}")
+        manifest = cls.__new__(cls)
+        manifest._build(folder.read("leaves", version), **folder.notes(version)["shape"])
+        if manifest.root != root:
+            raise ValueError(f"the leaves in {path} were changed: they lead to {manifest.root}")
+        return manifest
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ, with ``n_added``, ``n_removed`` and its ``change``.
+
+        That is ``added``, ``removed``, or ``changed`` if it both gained and lost rows. Repeated
+        rows count one by one, and those without an id together. Only the leaves of sources whose
+        subroots differ are compared.
+        """
+        if self._fields != earlier._fields:
+            raise ValueError(f"leaves of {self._fields} and of {earlier._fields} never agree")
+
+        def surplus(now: DataFrame, before: DataFrame) -> DataFrame:
+            signed = now.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+            return signed.groupBy(now.columns).agg(F.sum("sign").alias("n")).where("n != 0")
+
+        differing = surplus(self._subroots(), earlier._subroots()).select("group").distinct()
+        differing = materialize(differing)
+        leaves = (lookup(side._leaves, differing, "group", "left_semi") for side in (self, earlier))
+        counts = F.expr("sum(greatest(n, 0)) AS n_added"), F.expr("-sum(least(n, 0)) AS n_removed")
+        change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' END"
+        per_id = surplus(*leaves).groupBy("doc_id").agg(*counts)
+        return per_id.withColumn("change", F.coalesce(F.expr(change), F.lit("changed")))
+
     def subroots(self) -> DataFrame:
         """``source``, ``n_rows`` and ``subroot``. Two corpora differ only where these do."""
         source = F.when(F.col("group") != "", F.substr("group", F.lit(2))).alias("source")
-        firsts = self._sources.leaves.where("position = 0").select("tree", source, "width")
-        named = firsts.join(self._sources.roots, "tree")
-        return named.selectExpr("source", "width AS n_rows", "digest AS subroot")
+        return self._subroots().select(source, "n_rows", "subroot")
 
     def proofs(self) -> DataFrame:
         """Per row: ``doc_id``, ``leaf``, ``subroot`` and the ``proof`` that ``fold_proof`` takes.
@@ -201,6 +249,11 @@ class Manifest:
         checked = proved.select("doc_id", "leaf", "subroot", root, "proof", folded)
         return checked.withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
 
+    def _subroots(self) -> DataFrame:
+        firsts = self._sources.leaves.where("position = 0").select("tree", "group", "width")
+        named = firsts.join(self._sources.roots, "tree")
+        return named.selectExpr("group", "width AS n_rows", "digest AS subroot")
+
     def _entries(self) -> DataFrame:
         return self._sources.leaves.selectExpr("doc_id", "digest AS leaf", "tree", "position")
 

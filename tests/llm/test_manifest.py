@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumigrid.llm.corpus import read_table
 from lumigrid.llm.manifest import FIELDS, Manifest, fold_proof, proof_digest
+from lumigrid.sources.versions import VersionedFolder
 from tests.llm.helpers import bag, odd_rows, stored
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -124,3 +125,36 @@ def test_a_single_row_is_its_own_root_and_no_row_has_none(spark):
     assert bag(empty.verify(table(spark, [row])), "verified") == {(False,): 1}
     with pytest.raises(ValueError, match="two children"):
         Manifest(table(spark, []), fanout=1)
+
+
+def test_saved_manifests_are_found_by_their_root_and_tell_what_changed(spark, tmp_path):
+    kept = [(i, f"s{i % 3}" if i % 5 else None, "en", 4, f"text {i}") for i in range(10, 40)]
+    lost = [(1, "s0", "en", 1, "old"), (2, "s1", "en", 1, "moved"), (3, "gone", None, None, None)]
+    gained = [(1, "s0", "en", 1, "new"), (2, None, "en", 1, "moved"), (None, "", "", 0, "")]
+    before, now = kept + lost, kept + gained + [kept[0]] * 2
+    for rows in (before, now):
+        Manifest(table(spark, rows)).save(str(tmp_path))
+    roots = [plain_manifest(rows)[0] for rows in (before, now)]
+    earlier, later = (Manifest.load(spark, str(tmp_path), root) for root in roots)
+
+    assert_like_plain(earlier, before, 16)
+    assert set(bag(later.changes_since(earlier))) == {
+        (1, 1, 1, "changed"),
+        (2, 1, 1, "changed"),
+        (3, 0, 1, "removed"),
+        (10, 2, 0, "added"),
+        (None, 1, 0, "added"),
+    }
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(FileNotFoundError, match="no manifest"):
+        Manifest.load(spark, str(tmp_path), sha256("another corpus"))
+
+
+def test_forged_leaves_are_refused(spark, tmp_path):
+    rows = [(i, "only", "en", 1, "x") for i in range(3)]
+    manifest, folder = Manifest(table(spark, rows)), VersionedFolder(spark, str(tmp_path))
+    manifest.save(folder.path)
+    # A forgery made up for the test: one leaf less, under the true root.
+    folder.commit({"leaves": folder.read("leaves").where("doc_id != 1")}, **folder.notes())
+    with pytest.raises(ValueError, match="were changed"):
+        Manifest.load(spark, folder.path, manifest.root)
