@@ -104,8 +104,8 @@ def curate_run_archive(
 def bucketed_light_table(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the large S2 runs in buckets by event, and publish their table without moving one."""
+    """Add the new large S2 runs to buckets by event, and publish the table without moving one."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
     buckets = EventBuckets(spark, f"{output_dir}/{LARGE_S2.production}_buckets")
-    buckets.write(tables, LARGE_S2.production)
+    buckets.add(tables, LARGE_S2.production, summed=True)
     return light_tables.light_table_s2(spark, buckets.as_tables(tables), output_dir)

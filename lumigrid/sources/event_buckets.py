@@ -2,7 +2,8 @@
 
 Summing an event's charge and joining it to its emission points are the only steps of a light table
 that shuffle a row per event. Bucketing pays for that once. Every later table of the production,
-on whatever grid, then shuffles nothing but its cells.
+on whatever grid, then shuffles nothing but its cells. Runs that arrive later are added to the same
+buckets, so no reading is ever shuffled for a second time.
 
 Spark learns of buckets only through its catalogue. A table is entered there just long enough to
 write or open it, and the bucket count is stored with the files, so no metastore is needed.
@@ -12,12 +13,14 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumigrid.operators.events import integrate_charge
 from lumigrid.operators.runs import FileSet
-from lumigrid.session import concurrently
+from lumigrid.session import concurrently, materialize
 from lumigrid.sources.schemas import EVENT, RUN_TABLES, SCHEMAS
 from lumigrid.sources.tables import Tables
 from lumigrid.sources.versions import COMPRESSION, Draft, VersionedFolder, open_path
@@ -36,19 +39,61 @@ def _catalogue_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _without_time(readings: DataFrame) -> DataFrame:
+    """One reading per event and sensor, with all its charge and no ``time_bin``."""
+    summed = integrate_charge(readings).withColumn("time_bin", F.lit(None).cast("long"))
+    return summed.select(readings.columns)
+
+
 class EventBuckets:
     """A copy of one production's tables, of which the ``BUCKETED`` ones need no shuffle to meet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, open_path(spark, path)[1].toString())
+        if set(self._folder.path) & set("[]{}*?\\"):
+            raise ValueError(f"Spark's catalogue would take {self._folder.path} for a pattern")
+
+    def write(
+        self, tables: Tables, production: str, buckets: int | None = None, summed: bool = False
+    ) -> None:
+        """Replace the copy. A bucket is one task, so by default there is at least one per core.
+
+        A ``summed`` copy adds up each sensor's time bins before anything is shuffled. It gives the
+        same light tables and PSFs, and no event, however many readings it has, can put more rows
+        into its bucket than there are sensors. Jobs that count readings or use their times need
+        a full copy. Writing from this copy's own ``as_tables`` merges its loads into one.
+        """
+        listing = tables["run_files"].where(F.col("production") == production)
+        layout = {"production": production, "buckets": buckets, "summed": summed, "loads": []}
+        self._load(tables, FileSet(listing), layout)
+
+    def add(self, tables: Tables, production: str, **layout: Any) -> None:
+        """Store the runs that the copy lacks, reading no others. Without a copy, ``write`` one.
+
+        ``layout`` takes the options of ``write``. A copy that was made with others is refused.
+        """
+        if not (stored := self._folder.notes()):
+            self.write(tables, production, **layout)
+            return
+        for option, value in (layout | {"production": production}).items():
+            if value is not None and value != stored[option]:
+                raise ValueError(f"{self._folder.path} has {option} {stored[option]}, not {value}")
+        listing = tables["run_files"].where(F.col("production") == production)
+        runs = FileSet(materialize(listing.join(self._read("run_files"), "file_id", "left_anti")))
+        if runs.size:
+            self._load(tables, runs, stored)
+
+    def as_tables(self, tables: Tables) -> Tables:
+        """``tables`` with the stored production in place of its runs."""
+        return tables.replace(**{name: self._read(name) for name in self._folder.members()})
 
-    def write(self, tables: Tables, production: str, buckets: int | None = None) -> None:
-        """Replace the copy. A bucket is one task, so by default there is at least one per core."""
-        tables = tables.of_production(production)
-        runs = FileSet(tables["run_files"].where(F.col("production") == production))
+    def _load(self, tables: Tables, runs: FileSet, layout: dict[str, Any]) -> None:
+        tables = tables.of_production(layout["production"])
         members = {name: runs.keep(tables[name]) for name in RUN_TABLES} | {"run_files": runs.files}
-        buckets = buckets or self._enough_buckets(members["sns_response"].count())
+        buckets = layout["buckets"] or self._enough_buckets(members["sns_response"].count())
+        if layout["summed"]:
+            members["sns_response"] = runs.reduce(tables["sns_response"], _without_time)
         draft = self._folder.draft()
 
         def store(name: str) -> None:
@@ -58,15 +103,8 @@ class EventBuckets:
                 draft.write(name, members[name])
 
         concurrently(self._spark, store, members)
-        draft.commit(buckets=buckets)
-
-    def as_tables(self, tables: Tables) -> Tables:
-        """``tables`` with the stored production in place of its runs."""
-        stored = {
-            name: self._read_buckets(name) if name in BUCKETED else self._folder.read(name)
-            for name in self._folder.members()
-        }
-        return tables.replace(**stored)
+        draft.notes.update(layout)
+        draft.commit(buckets=buckets, loads=[*layout["loads"], draft.version])
 
     def _enough_buckets(self, readings: int) -> int:
         limit = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -81,13 +119,16 @@ class EventBuckets:
             writer.saveAsTable(table, "parquet", path=location, compression=COMPRESSION)
         draft.include(name, rows.schema)
 
-    def _read_buckets(self, name: str) -> DataFrame:
-        version = self._folder.versions()[-1]
+    def _read(self, name: str) -> DataFrame:
+        """A table of all loads. Spark tells a file's bucket by its name, whatever its folder."""
+        layout = self._folder.notes()
+        if name not in BUCKETED:
+            return self._folder.read_all(name, layout["loads"]).drop("version")
         with _catalogue_entry(self._spark) as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({SCHEMAS[name]}) USING parquet LOCATION {{location}}"
                 f" CLUSTERED BY ({', '.join(EVENT)}) INTO {{buckets}} BUCKETS",
-                buckets=self._folder.notes(version)["buckets"],
-                location=self._folder.location(name, version),
+                buckets=layout["buckets"],
+                location=self._folder.pattern(name, layout["loads"]),
             )
             return self._spark.table(table)

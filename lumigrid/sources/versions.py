@@ -114,6 +114,10 @@ class VersionedFolder:
         """The Parquet folder of one member of one version."""
         return f"{self.path}/{member}/version={version}"
 
+    def pattern(self, member: str, versions: Sequence[int]) -> str:
+        """One path pattern that matches a member's folders of exactly these versions."""
+        return f"{_literal(self.path)}/{member}/version={{{','.join(map(str, versions))}}}"
+
     def read(self, member: str, version: int | None = None) -> DataFrame:
         """One member of a committed version, by default of the latest."""
         versions = self._committed()

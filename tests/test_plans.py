@@ -147,8 +147,10 @@ def test_positions_are_audited_before_they_meet_a_long_listing(spark, odd_dir, m
 
 def test_bucketed_runs_reach_their_cells_without_a_shuffle(spark, odd_dir, tmp_path, plan_of):
     tables, path = Tables(spark, odd_dir), str(tmp_path / "run's buckets")
+    early = tables.replace(run_files=tables["run_files"].where("file_id < 25"))
     for buckets in (2, 5):
-        EventBuckets(spark, path).write(tables, LARGE_S2.production, buckets)
+        EventBuckets(spark, path).write(early, LARGE_S2.production, buckets)
+    EventBuckets(spark, path).add(tables, LARGE_S2.production)
     assert spark.catalog.listTables() == []
     statistics = table_statistics(EventBuckets(spark, path).as_tables(tables), LARGE_S2)
     plan = plan_of(statistics)
