@@ -169,6 +169,8 @@ def _ingest(args: argparse.Namespace) -> None:
     else:
         sources, layout = {t: [f"{top}/{t}" for top in args.sources] for t in RUN_TABLES}, None
     warehouse.ingest(tables["run_files"], sources, layout)
+    if args.recheck:
+        warehouse.recheck(tables["run_files"])
     warehouse.report().orderBy("table_name", "status").show(_SHOWN_ROWS)
 
 
@@ -198,9 +200,11 @@ def _withdraw(args: argparse.Namespace) -> None:
 
 
 def _bucket(args: argparse.Namespace) -> None:
-    """Store one production in buckets by event, for jobs that then shuffle no readings."""
+    """Add a production's new runs to buckets by event, for jobs that then shuffle no readings."""
     tables = _tables(args)
-    EventBuckets(tables.spark, args.output).write(tables, args.production, args.count)
+    copy = EventBuckets(tables.spark, args.output)
+    layout = {"buckets": args.count} | ({"summed": True} if args.summed else {})
+    (copy.write if args.replace else copy.add)(tables, args.production, **layout)
 
 
 def _name_unused(folders: Sequence[str]) -> None:
@@ -210,12 +214,13 @@ def _name_unused(folders: Sequence[str]) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Compact an archive or a store of sums, and list the folders that this supersedes."""
+    """Compact an archive, warehouse or store of sums, and list the folders that are superseded."""
     spark = open_session()
     if (store := RunArchive(spark, args.store)).exists():
         store.compact(args.everything)
     else:
-        store = KeyedStore.open(spark, args.store)
+        if not (store := RunWarehouse(spark, args.store)).exists():
+            store = KeyedStore.open(spark, args.store)
         store.compact()
     _name_unused(store.unused_folders())
 
@@ -302,6 +307,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = on_tables("ingest", _ingest)
     ingest.add_argument("sources", nargs="+", help="folders with one subfolder per run table")
     ingest.add_argument("--root", help="take any folders or files below this, as load does")
+    ingest.add_argument("--recheck", action="store_true", help="then judge the quarantine again")
 
     load = on_tables("load", _load)
     load.add_argument("root", help="the folder from which the listed paths start")
@@ -314,9 +320,11 @@ def _parser() -> argparse.ArgumentParser:
     bucket = on_tables("bucket", _bucket)
     bucket.add_argument("production")
     bucket.add_argument("--count", type=int, help="default: by the number of readings")
+    bucket.add_argument("--summed", action="store_true", help="add up each sensor's time bins")
+    bucket.add_argument("--replace", action="store_true", help="store all runs anew")
 
     compact = command("compact", _compact)
-    compact.add_argument("store", help="the folder of the archive or store")
+    compact.add_argument("store", help="the folder of the archive, warehouse or store")
     compact.add_argument("--everything", action="store_true", help="an archive's large loads too")
     versions, show = command("versions", _versions), command("show", _show)
     retire = command("retire", _retire)

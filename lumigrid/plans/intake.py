@@ -1,7 +1,7 @@
 """Loading folders of run files into validated tables, with a quarantine for unusable rows."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lumigrid.distribution import is_small, lookup, skewed_join
 from lumigrid.functions.numeric import is_finite
 from lumigrid.operators.events import event_presence
-from lumigrid.operators.runs import photon_counts, union_tables
+from lumigrid.operators.runs import FileSet, photon_counts, union_tables
 from lumigrid.session import concurrently, materialize, unless_set
 from lumigrid.sources.run_folders import (
     RunLayout,
@@ -49,8 +49,8 @@ class RunWarehouse:
     - ``no_event``: a reading of an event that has no particle at all;
     - ``loaded``.
 
-    Source files must not change once delivered. A run's settings and particles must arrive no
-    later than its other tables, since a row keeps the status it got when it was loaded.
+    Source files must not change once delivered. A row that came before its run's listing, settings
+    or particles stays in quarantine until a ``recheck``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -83,21 +83,62 @@ class RunWarehouse:
             stored = [self.rows(name)] if self._folders[name].versions() else []
             return union_tables(rows.select(*columns) for rows in [new[name].rows, *stored])
 
-        photons = photon_counts(so_far("run_config", "file_id", "param_key", "param_value"))
-        runs = run_files.select("file_id", "production").join(photons, "file_id", "left")
-        runs = materialize(runs)
+        runs = _with_photons(run_files, so_far("run_config", "file_id", "param_key", "param_value"))
         events = so_far("particles", *EVENT)
 
         def store(name: str) -> None:
             if new[name].file_count or not self._folders[name].versions():
-                self._store(name, new[name], with_status(name, new[name].rows, runs, events))
+                rows = with_status(name, new[name].rows, runs, events)
+                self._store(name, rows, new[name].sources)
+                log.info("loaded %d files of %s", new[name].file_count, name)
 
-        with unless_set(self._spark, UNSORTED_WRITES):
-            concurrently(self._spark, store, RUN_TABLES)
+        self._for_all_tables(store)
+
+    def recheck(self, run_files: DataFrame) -> None:
+        """Judge the quarantined rows again by all that has arrived since, and load the usable ones.
+
+        Only the quarantine is rewritten. Each table changes at once; after a stop, call it again.
+        """
+        runs = _with_photons(run_files, self.rows("run_config"))
+        events = self.rows("particles").select(EVENT)
+
+        def store(name: str) -> None:
+            held = self.quarantine(name).drop("status", "production")
+            if not held.isEmpty():
+                own_events = FileSet(materialize(held.select("file_id").distinct())).keep(events)
+                rows = with_status(name, held, runs, own_events)
+                self._store(name, rows, self._sources(name).limit(0), starts="quarantine_from")
+
+        self._for_all_tables(store)
+
+    def compact(self) -> None:
+        """Merge each table's loads into one, without a shuffle and without disturbing readers."""
+
+        def store(name: str) -> None:
+            if len(self._loads(name)) > 1:
+                self._store(name, self.rows(name), self._sources(name), starts="loads_from")
+
+        self._for_all_tables(store)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that merges have superseded. They can go once older readers have finished."""
+        return [
+            folder.location(member, version)
+            for name, folder in self._folders.items()
+            for version in sorted(set(folder.versions()) - set(self._loads(name)))
+            for member in folder.members(version)
+        ]
+
+    def exists(self) -> bool:
+        """Whether every table has been loaded into this folder."""
+        return all(folder.versions() for folder in self._folders.values())
 
     def rows(self, name: str) -> DataFrame:
         """All stored rows of a table, with ``status``, ``zone`` and ``production``."""
-        return self._folders[name].read_all("rows").drop("version")
+        folder = self._folders[name]
+        recent = F.col("version") >= folder.notes().get("quarantine_from", 0)
+        rows = folder.read_all("rows", self._loads(name))
+        return rows.where((F.col("zone") == LOADED) | recent).drop("version")
 
     def quarantine(self, name: str) -> DataFrame:
         """The rows of a table that no product can use, with their ``status``."""
@@ -126,11 +167,22 @@ class RunWarehouse:
             F.sum("count").alias("row_count"), F.count("*").alias("file_count")
         )
 
+    def _for_all_tables(self, store: Callable[[str], None]) -> None:
+        with unless_set(self._spark, UNSORTED_WRITES):
+            concurrently(self._spark, store, RUN_TABLES)
+
+    def _loads(self, name: str) -> list[int]:
+        """The versions that reads still need: the latest merge and all after it."""
+        first = self._folders[name].notes().get("loads_from", 0)
+        return [version for version in self._folders[name].versions() if version >= first]
+
+    def _sources(self, name: str) -> DataFrame:
+        return self._folders[name].read_all("sources", self._loads(name)).drop("version")
+
     def _unseen(self, name: str, sources: DataFrame) -> tuple[DataFrame, int, Column]:
         """The sources that no load has had, their number, and a filter that skips older files."""
-        folder = self._folders[name]
-        if folder.versions():
-            sources = sources.join(folder.read_all("sources"), "source_path", "left_anti")
+        if self._folders[name].versions():
+            sources = sources.join(self._sources(name), "source_path", "left_anti")
         sources = materialize(sources)
         count, oldest = sources.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
         since = F.timestamp_micros(F.lit(oldest).cast("long"))
@@ -153,14 +205,21 @@ class RunWarehouse:
         rows = scan_found_runs(paths, name, found).where(recent)
         return _Delivery(found.select(_SOURCE), count, rows.drop(*_SOURCE))
 
-    def _store(self, name: str, delivery: _Delivery, rows: DataFrame) -> None:
-        """Commit rows together with the names of their files, so that none is loaded twice."""
+    def _store(self, name: str, rows: DataFrame, sources: DataFrame, starts: str = "") -> None:
+        """Commit rows together with the names of their files, so that none is loaded twice.
+
+        ``starts`` names the note by which readers pass over what this version supersedes.
+        """
         zone = F.when(F.col("status") == LOADED, LOADED).otherwise("quarantine")
         draft = self._folders[name].draft()
         draft.write("rows", rows.withColumn("zone", zone), partition_by=["zone", "production"])
-        draft.write("sources", delivery.sources)
-        draft.commit()
-        log.info("loaded %d files of %s", delivery.file_count, name)
+        draft.write("sources", sources)
+        draft.commit(**draft.folder.notes() | ({starts: draft.version} if starts else {}))
+
+
+def _with_photons(run_files: DataFrame, run_config: DataFrame) -> DataFrame:
+    listed = run_files.select("file_id", "production")
+    return materialize(listed.join(photon_counts(run_config), "file_id", "left"))
 
 
 def with_status(name: str, rows: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,13 +1,22 @@
-"""Making a job stop at the worst moment: its tables are written but not yet committed."""
+"""Making a job stop when its tables are written but not committed, and spoiling its files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from lumigrid.sources.versions import Draft
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes, so that a job that opens one fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 @contextmanager
 def stop_at_commit(number: int, after: bool = False, folder: str = "") -> Iterator[None]:
     """Expect a stop just before, or just ``after``, the given commit in folders so named."""

@@ -2,9 +2,11 @@
 
 import os
 import re
+from pathlib import Path
 
 import pytest
 
+from lumigrid.cli import main
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production
@@ -12,7 +14,7 @@ from lumigrid.settings import LARGE_S2
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows
-from tests.faults import stop_at_commit
+from tests.faults import spoil, stop_at_commit
 from tests.toy_data import INF, ToyData, write_rows
 
 
@@ -99,3 +101,28 @@ def test_a_quarantined_second_particle_still_disqualifies_its_event(spark, data,
     warehouse.ingest(tables["run_files"], sources)
     stored, raw = (Production.of(t, LARGE_S2) for t in (warehouse.as_tables(tables), tables))
     assert_same_rows(stored.single_points(), raw.single_points())
+
+
+def test_a_recheck_gives_rows_that_came_early_the_status_of_one_delivery(spark, odd_dir, tmp_path):
+    listing = Tables(spark, odd_dir)["run_files"]
+    sources = {name: [f"{odd_dir}/{name}.parquet"] for name in RUN_TABLES}
+    at_once, piecemeal = (RunWarehouse(spark, str(tmp_path / name)) for name in ("one", "many"))
+    at_once.ingest(listing, sources)
+
+    missing = {name: [str(tmp_path / f"{name}.parquet")] for name in ("run_config", "particles")}
+    for name, (path,) in missing.items():
+        write_rows(Path(path), name, [])
+    piecemeal.ingest(listing.where("file_id < 30"), sources | missing)
+    piecemeal.ingest(listing.where("file_id < 45"), sources)
+    assert piecemeal.rows("sns_response").where("zone = 'loaded'").isEmpty()
+    with stop_at_commit(1, folder="sns_response"):
+        piecemeal.recheck(listing)
+    piecemeal.recheck(listing)
+    assert_same_rows(piecemeal.report(), at_once.report())
+
+    assert main(["compact", str(tmp_path / "many")]) == 0
+    superseded = [f for top in piecemeal.unused_folders() for f in Path(top).rglob("*.parquet")]
+    spoil(superseded)
+    piecemeal.ingest(listing, sources)
+    for name in RUN_TABLES:
+        assert_same_rows(piecemeal.rows(name), at_once.rows(name), 0)

@@ -16,7 +16,7 @@ from lumigrid.sources.run_folders import RunLayout, scan_runs
 from lumigrid.sources.schemas import EVENT, RUN_TABLES
 from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows, frame, run_sql
-from tests.faults import stop_at_commit
+from tests.faults import spoil, stop_at_commit
 from tests.toy_data import ToyData, write_run
 
 # Two submissions with the same job number, and paths that differ only in case or in an escape.
@@ -63,14 +63,6 @@ def store(spark, data, tmp_path):
     return Store(spark, data, tmp_path)
 
 
-def spoil(files):
-    """Overwrite files with made-up bytes, so that a job that opens one fails."""
-    files = list(files)
-    assert files
-    for file in files:
-        file.write_bytes(b"?" * file.stat().st_size)
-
-
 def test_tables_without_a_file_id_join_within_their_own_run(spark, store):
     for number in PATHS:
         store.deliver(number, "/{}.parquet" if number % 2 else ".{}.parquet")
