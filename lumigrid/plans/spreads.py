@@ -1,14 +1,19 @@
-"""Where the spread of a table's entries comes from: the events of a run, or the runs themselves."""
+"""Spreads from stored summaries: as error tables, and split within and between runs."""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
 from lumigrid.operators.moments import mean_light
 from lumigrid.operators.summaries import merge_summaries, percent_spread, summarise
+from lumigrid.plans.light_tables import light_product
 from lumigrid.plans.production import Production
 from lumigrid.plans.two_step import RunMoments
 from lumigrid.session import new_folder
 from lumigrid.settings import LARGE_S2, LightTableSettings
+from lumigrid.sources.products import read_product, write_product
 from lumigrid.sources.tables import Source, Tables
 
 
@@ -20,6 +25,35 @@ class RunSummaries(RunMoments):
     def __init__(self, spark: SparkSession, path: str, settings: LightTableSettings) -> None:
         super().__init__(spark, path, settings, central=True)
 
+    def merged(self, production: Production) -> DataFrame:
+        """The summary of all stored runs for each PMT and cell of the table."""
+        grid = self._settings.table_grid
+        parts = self.read().select("*", grid.cell())
+        return merge_summaries(parts, SENSOR_CELL, grid.size * production.pmts.size)
+
+
+def summarised_error_table(
+    spark: SparkSession,
+    data_dir: Source,
+    output_dir: str | None = None,
+    settings: LightTableSettings = LARGE_S2,
+    redo: Sequence[int] = (),
+) -> DataFrame:
+    """Publish a light and error table from stored summaries, and return the percent spreads.
+
+    The product equals the one built straight from the runs, down to the smallest spread. But only
+    new runs and those in ``redo`` are read, and runs that are no longer listed are taken out.
+    """
+    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
+    settings = replace(settings, with_errors=True)
+    stored = RunSummaries(spark, f"{output_dir}/{settings.production}_summaries", settings)
+    stored.update(tables, redo)
+    production, spread = Production.of(tables, settings), percent_spread(ddof=1).alias("spread")
+    statistics = stored.merged(production).select("*", mean_light(), spread)
+    path = f"{output_dir}/{settings.product}"
+    write_product(spark, path, light_product(statistics, production, settings))
+    return read_product(spark, path, "error")
+
 
 def spread_breakdown(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None
@@ -33,8 +67,7 @@ def spread_breakdown(
     path = f"{output_dir or new_folder(spark)}/{LARGE_S2.production}_summaries"
     stored = RunSummaries(spark, path, LARGE_S2)
     stored.update(tables)
-    entry_count = grid.size * Production.of(tables, LARGE_S2).pmts.size
-    merged = merge_summaries(stored.read().select("*", grid.cell()), SENSOR_CELL, entry_count)
+    merged = stored.merged(Production.of(tables, LARGE_S2))
     spreads = merged.withColumnRenamed("part_count", "run_count").select(
         *SENSOR_CELL,
         "n",

@@ -197,7 +197,7 @@ class RunArchive:
         return empty_table(self._spark, f"{_SCHEMAS[name]}, version bigint")
 
     def _cuts(self) -> DataFrame:
-        """Each run that was redone or ``withdrawn``, and the load ``since`` which its rows count."""
+        """Each redone or ``withdrawn`` run, and the load ``since`` which its rows count."""
         withdrawn = F.max_by("withdrawn", "version").alias("withdrawn")
         return self._stored("cuts").groupBy("file_id").agg(withdrawn, F.expr("max(version) since"))
 

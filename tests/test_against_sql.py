@@ -135,6 +135,7 @@ JOBS_WITH_SQL = [
     (compaction.compact_moment_store, compaction_sql.WEEKLY_SNAPSHOTS),
     (weekly_releases.retire_product_versions, weekly_releases_sql.RELEASES_AFTER_CLEAN_UP),
     (spreads.spread_breakdown, spreads_sql.SPREAD_WITHIN_AND_BETWEEN_RUNS),
+    (spreads.summarised_error_table, light_tables_sql.LARGE_S2_SPREADS),
     (stored_runs.archived_light_table, light_tables_sql.LARGE_S1_MEANS),
     (stored_runs.curate_run_archive, stored_runs_sql.ARCHIVED_ROWS_PER_RUN),
     (stored_runs.bucketed_light_table, light_tables_sql.LARGE_S2_MEANS),

@@ -3,18 +3,19 @@
 import math
 import random
 from fractions import Fraction
-from statistics import mean
+from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
 
 from lumigrid.operators.summaries import merge_summaries, percent_spread, summarise
+from lumigrid.plans import light_tables_sql
 from lumigrid.plans.production import GridMismatchError
-from lumigrid.plans.spreads import spread_breakdown
+from lumigrid.plans.spreads import spread_breakdown, summarised_error_table
 from lumigrid.plans.two_step import RunMoments
-from lumigrid.settings import LARGE_S2
+from lumigrid.settings import LARGE_S1, LARGE_S2, SMALL_S2
 from lumigrid.sources.tables import Tables
-from tests.comparing import frame
+from tests.comparing import assert_same_rows, frame, run_sql
 from tests.toy_data import ToyData
 
 HERE = (5.0, 5.0, 0.0)
@@ -67,6 +68,34 @@ def test_new_runs_are_added_to_the_breakdown_without_reading_the_old(spark, tmp_
         RunMoments(spark, f"{output}/large_s2_summaries", LARGE_S2)
 
 
+def test_a_published_error_keeps_a_tiny_spread_through_repairs(spark, tmp_path):
+    def publish(name, runs, **options):
+        data = ToyData()
+        data.sensor(0)
+        for file_id, charges in runs.items():
+            data.run(file_id, "large_s2", nphotons=3000)
+            for event_id, charge in enumerate(charges):
+                data.event(file_id, event_id, HERE, [(0, charge)])
+        return summarised_error_table(spark, data.write(tmp_path / name), str(tmp_path), **options)
+
+    kept, redone, added = ([10**9 + step * i for i in range(5)] for step in (40, -70, 25))
+    publish("first", {1: kept, 2: [5, 10**12], 3: [7]})
+    error = publish("second", {1: [], 2: redone, 4: added}, redo=[2]).first().pmt_0
+    values = [Fraction(charge, 3000) for charge in (*kept, *redone, *added)]
+    expected = 100 * math.sqrt(variance(values) / mean(values) ** 2)
+    assert expected < 2e-5 and error == pytest.approx(expected, rel=1e-7, abs=0)
+
+
+@pytest.mark.parametrize(
+    ("settings", "sql"),
+    [(LARGE_S1, light_tables_sql.LARGE_S1_SPREADS), (SMALL_S2, light_tables_sql.SMALL_S2_SPREADS)],
+    ids=["voxels", "cut in depth"],
+)
+def test_summaries_give_the_error_tables_of_other_grids(spark, odd_dir, settings, sql):
+    table = summarised_error_table(spark, odd_dir, settings=settings)
+    assert_same_rows(table, run_sql(sql, odd_dir))
+
+
 def test_equal_light_has_no_spread_and_no_light_has_none_defined(spark, tmp_path):
     data = ToyData()
     data.sensor(0)
