@@ -16,6 +16,7 @@ from lumigrid.sources.run_folders import (
     RunLayout,
     find_run_files,
     list_sources,
+    run_id,
     scan_found_runs,
     scan_runs,
 )
@@ -97,16 +98,31 @@ class RunWarehouse:
     def recheck(self, run_files: DataFrame) -> None:
         """Judge the quarantined rows again by all that has arrived since, and load the usable ones.
 
+        Rows that went by the hash of an unlisted path get the id that the listing now has for it.
         Only the quarantine is rewritten. Each table changes at once; after a stop, call it again.
         """
-        runs = _with_photons(run_files, self.rows("run_config"))
-        events = self.rows("particles").select(EVENT)
+        by_hash = run_files.groupBy(run_id("file_path").alias("hash")).agg(F.min("file_id"))
+        by_hash = materialize(by_hash.toDF("file_id", "listed_id"))
+
+        def held_back(name: str) -> DataFrame:
+            rows = self.quarantine(name).drop("status", "production")
+            found = lookup(rows, by_hash, "file_id", "left")
+            listed = found.withColumn("file_id", F.coalesce("listed_id", "file_id"))
+            return listed.select(rows.columns)
+
+        held = {name: held_back(name) for name in RUN_TABLES}
+
+        def so_far(name: str) -> DataFrame:
+            loaded = self.rows(name).where(F.col("zone") == LOADED)
+            return held[name].union(loaded.select(held[name].columns))
+
+        runs = _with_photons(run_files, so_far("run_config"))
+        events = so_far("particles").select(EVENT)
 
         def store(name: str) -> None:
-            held = self.quarantine(name).drop("status", "production")
-            if not held.isEmpty():
-                own_events = FileSet(materialize(held.select("file_id").distinct())).keep(events)
-                rows = with_status(name, held, runs, own_events)
+            own = FileSet(materialize(held[name].select("file_id").distinct()))
+            if own.size:
+                rows = with_status(name, held[name], runs, own.keep(events))
                 self._store(name, rows, self._sources(name).limit(0), starts="quarantine_from")
 
         self._for_all_tables(store)

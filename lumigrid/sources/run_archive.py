@@ -57,8 +57,8 @@ class RunArchive:
 
         Only its path tells a file's run; ``run_files`` gives that path a detector and a production.
         A run's tables may come in different loads, and those of unlisted runs wait for a later one.
-        If a file was modified after it was archived, its job was redone: the files found now then
-        replace all of that run, so that its two attempts never mix in the archive.
+        A file with another modification time than the archived one shows that its job was redone.
+        All archived rows of that run are then replaced by those of its files that ``paths`` holds.
         """
         self._require_identity("path")
         first = F.min(F.struct(*run_files.columns)).alias("run")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lumigrid.cli import main
 from lumigrid.plans import light_tables_sql
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import light_table_s2
@@ -113,6 +114,12 @@ def test_files_without_a_file_id_are_validated_into_a_warehouse(spark, store, tm
     strays = warehouse.quarantine("particles").select("initial_x", "status")
     assert strays.collect() == [(3, "unlisted_file")]
 
+    folders = ["--input", store.tables.folder, "--output", str(tmp_path / "warehouse")]
+    assert main(["ingest", root, "--root", root, *folders, "--recheck"]) == 0
+    charges = warehouse.as_tables(store.tables)["sns_response"].groupBy("file_id").sum("charge")
+    assert sorted(charges.collect()) == [(1, 10), (2, 20), (3, 30)]
+    assert warehouse.quarantine("particles").isEmpty()
+
 
 def test_a_stopped_load_leaves_nothing_and_is_taken_up_again(store):
     store.deliver(1)
