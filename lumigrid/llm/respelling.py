@@ -1,4 +1,8 @@
-"""Rewriting texts so that each group of spelling variants has one spelling: its root."""
+"""Rewriting texts so that each group of spelling variants has one spelling: its root.
+
+Counts alone cannot tell a typo from a right word that is rare and one edit from a common one. Where
+texts must keep their meaning, first take the words of a dictionary out of the variants.
+"""
 
 import re
 from collections.abc import Iterator, Mapping
