@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import is_small, lookup, skewed_join
@@ -28,15 +28,32 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 _SOURCE = ["source_path", "modified_at"]
+_LABELS = ["status", "zone", "production"]
 
 
 @dataclass(frozen=True)
 class _Delivery:
-    """The source files of one table that are not loaded yet, and their rows."""
+    """The source files of one table that are not loaded as they now are, and their rows.
+
+    Both have a ``source``, the hash of the file's location. ``rewritten`` holds that of the files
+    that were loaded before, and is None without any.
+    """
 
     sources: DataFrame
     file_count: int
     rows: DataFrame
+    rewritten: DataFrame | None
+
+    def staying(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that this delivery does not replace."""
+        if self.rewritten is None:
+            return stored
+        return lookup(stored, self.rewritten, "source", "left_anti")
+
+    def redone_runs(self, stored: DataFrame) -> DataFrame:
+        """The ``file_id`` of every row that a rewritten file had or has."""
+        rows = union_tables(side.select("source", "file_id") for side in (stored, self.rows))
+        return lookup(rows, self.rewritten, "source", "left_semi").select("file_id")
 
 
 class RunWarehouse:
@@ -50,13 +67,14 @@ class RunWarehouse:
     - ``no_event``: a reading of an event that has no particle at all;
     - ``loaded``.
 
-    Source files must not change once delivered. A row that came before its run's listing, settings
-    or particles stays in quarantine until a ``recheck``.
+    A row that came before its run's listing, settings or particles stays in quarantine until a
+    ``recheck``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folders = {name: VersionedFolder(spark, f"{path}/{name}") for name in RUN_TABLES}
+        self._journal = VersionedFolder(spark, f"{path}/redone")
 
     def ingest(
         self,
@@ -68,6 +86,11 @@ class RunWarehouse:
 
         With a ``layout``, the files need no ``file_id``. Their rows get the smallest one that
         ``run_files`` has for their path, or a hash of the path if that is not listed.
+
+        A file with another modification time than when it was loaded replaces its earlier rows. The
+        other rows of its runs are then judged again in all tables, since a photon count or a
+        particle may have come or gone; no other run is rewritten. Those runs are noted before any
+        table changes, so after a stop another call brings the remaining tables into line.
         """
         if set(sources) != set(RUN_TABLES):
             raise ValueError(f"sources are needed for exactly these tables: {RUN_TABLES}")
@@ -79,18 +102,30 @@ class RunWarehouse:
 
         new = dict(zip(RUN_TABLES, concurrently(self._spark, delivery, RUN_TABLES), strict=True))
 
+        def stored_rows(name: str) -> DataFrame:
+            exists = self._folders[name].versions()
+            return self._rows(name).drop(*_LABELS) if exists else new[name].rows.limit(0)
+
+        stored = {name: stored_rows(name) for name in RUN_TABLES}
+        if rewritten := [name for name in RUN_TABLES if new[name].rewritten is not None]:
+            redone = union_tables(new[name].redone_runs(stored[name]) for name in rewritten)
+            self._journal.commit({"runs": redone.distinct()})
+        staying = {name: new[name].staying(stored[name]) for name in RUN_TABLES}
+
         def so_far(name: str, *columns: str) -> DataFrame:
             """A table's rows of every status: the stored ones and those about to be stored."""
-            stored = [self.rows(name)] if self._folders[name].versions() else []
-            return union_tables(rows.select(*columns) for rows in [new[name].rows, *stored])
+            return new[name].rows.select(*columns).union(staying[name].select(*columns))
 
         runs = _with_photons(run_files, so_far("run_config", "file_id", "param_key", "param_value"))
         events = so_far("particles", *EVENT)
 
         def store(name: str) -> None:
-            if new[name].file_count or not self._folders[name].versions():
-                rows = with_status(name, new[name].rows, runs, events)
-                self._store(name, rows, new[name].sources)
+            rows, redone = new[name].rows, self._still_to_judge(name)
+            if redone is not None:
+                rows = rows.unionByName(FileSet(redone).keep(staying[name]))
+            if redone is not None or new[name].file_count or not self._folders[name].versions():
+                rows = with_status(name, rows, runs, events)
+                self._store(name, rows, new[name].sources, redone=redone)
                 log.info("loaded %d files of %s", new[name].file_count, name)
 
         self._for_all_tables(store)
@@ -105,7 +140,7 @@ class RunWarehouse:
         by_hash = materialize(by_hash.toDF("file_id", "listed_id"))
 
         def held_back(name: str) -> DataFrame:
-            rows = self.quarantine(name).drop("status", "production")
+            rows = self._rows(name).where(F.col("zone") != LOADED).drop(*_LABELS)
             found = lookup(rows, by_hash, "file_id", "left")
             listed = found.withColumn("file_id", F.coalesce("listed_id", "file_id"))
             return listed.select(rows.columns)
@@ -113,7 +148,7 @@ class RunWarehouse:
         held = {name: held_back(name) for name in RUN_TABLES}
 
         def so_far(name: str) -> DataFrame:
-            loaded = self.rows(name).where(F.col("zone") == LOADED)
+            loaded = self._rows(name).where(F.col("zone") == LOADED)
             return held[name].union(loaded.select(held[name].columns))
 
         runs = _with_photons(run_files, so_far("run_config"))
@@ -128,11 +163,11 @@ class RunWarehouse:
         self._for_all_tables(store)
 
     def compact(self) -> None:
-        """Merge each table's loads into one, without a shuffle and without disturbing readers."""
+        """Merge each table's loads into one of its current rows, without disturbing readers."""
 
         def store(name: str) -> None:
             if len(self._loads(name)) > 1:
-                self._store(name, self.rows(name), self._sources(name), starts="loads_from")
+                self._store(name, self._rows(name), self._sources(name), starts="loads_from")
 
         self._for_all_tables(store)
 
@@ -151,10 +186,7 @@ class RunWarehouse:
 
     def rows(self, name: str) -> DataFrame:
         """All stored rows of a table, with ``status``, ``zone`` and ``production``."""
-        folder = self._folders[name]
-        recent = F.col("version") >= folder.notes().get("quarantine_from", 0)
-        rows = folder.read_all("rows", self._loads(name))
-        return rows.where((F.col("zone") == LOADED) | recent).drop("version")
+        return self._rows(name).drop("source")
 
     def quarantine(self, name: str) -> DataFrame:
         """The rows of a table that no product can use, with their ``status``."""
@@ -192,45 +224,91 @@ class RunWarehouse:
         first = self._folders[name].notes().get("loads_from", 0)
         return [version for version in self._folders[name].versions() if version >= first]
 
-    def _sources(self, name: str) -> DataFrame:
-        return self._folders[name].read_all("sources", self._loads(name)).drop("version")
+    def _member(self, name: str, member: str) -> DataFrame:
+        """A member of the loads. Files that were loaded without a ``source`` are never replaced."""
+        rows = self._folders[name].read_all(member, self._loads(name))
+        return rows if "source" in rows.columns else rows.selectExpr("*", "bigint(null) AS source")
+
+    def _rows(self, name: str) -> DataFrame:
+        folder, notes = self._folders[name], self._folders[name].notes()
+        recent = F.col("version") >= notes.get("quarantine_from", 0)
+        rows = self._member(name, "rows").where((F.col("zone") == LOADED) | recent)
+        if redoing := [n for n in notes.get("redoing", []) if n > notes.get("loads_from", 0)]:
+            runs = folder.read_all("redone", redoing).groupBy("file_id")
+            marked = lookup(rows, runs.agg(F.max("version").alias("since")), "file_id", "left")
+            rows = marked.where("version >= coalesce(since, 0)").select(rows.columns)
+        return rows.drop("version")
 
-    def _unseen(self, name: str, sources: DataFrame) -> tuple[DataFrame, int, Column]:
-        """The sources that no load has had, their number, and a filter that skips older files."""
+    def _sources(self, name: str) -> DataFrame:
+        latest = (F.max_by(column, "version").alias(column) for column in ("modified_at", "source"))
+        return self._member(name, "sources").groupBy("source_path").agg(*latest)
+
+    def _still_to_judge(self, name: str) -> DataFrame | None:
+        """The redone runs that a table has not caught up with, or None."""
+        judged = self._folders[name].notes().get("judged", 0)
+        if not (waiting := [entry for entry in self._journal.versions() if entry > judged]):
+            return None
+        return materialize(self._journal.read_all("runs", waiting).select("file_id").distinct())
+
+    def _delivery(
+        self, name: str, found: DataFrame, scan: Callable[[DataFrame, int], DataFrame]
+    ) -> _Delivery:
+        """The found files that no load has had as they are. ``scan`` reads so many of them."""
+        source, found = F.xxhash64("source_path"), found.withColumn("rewritten", F.lit(False))
         if self._folders[name].versions():
-            sources = sources.join(self._sources(name), "source_path", "left_anti")
-        sources = materialize(sources)
-        count, oldest = sources.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        since = F.timestamp_micros(F.lit(oldest).cast("long"))
-        return sources, count, F.col("modified_at") >= since
+            loaded = self._sources(name).toDF("source_path", "loaded_at", "loaded_as")
+            rewritten = F.expr("loaded_as IS NOT NULL AND loaded_at != modified_at")
+            found = found.join(loaded, "source_path", "left").withColumn("rewritten", rewritten)
+            found = found.where("rewritten OR loaded_at IS NULL")
+        found = materialize(found.withColumn("source", source))
+        measures = F.count("*"), F.count_if("rewritten"), F.unix_micros(F.min("modified_at"))
+        count, rewrites, oldest = found.agg(*measures).first()
+        recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+        rows = scan(found, count).where(recent).withColumn("source", source).drop(*_SOURCE)
+        replacing = found.where("rewritten").select("source") if rewrites else None
+        return _Delivery(found.select(*_SOURCE, "source"), count, rows, replacing)
 
     def _new(self, name: str, paths: Sequence[str]) -> _Delivery:
-        sources, count, recent = self._unseen(name, list_sources(self._spark, paths))
-        rows = scan_runs(self._spark, paths, name)
-        if self._folders[name].versions():
-            rows = lookup(rows.where(recent), sources, "source_path", "left_semi", at_most=count)
-        return _Delivery(sources, count, rows.drop(*_SOURCE))
+        def scan(found: DataFrame, count: int) -> DataFrame:
+            rows = scan_runs(self._spark, paths, name)
+            if not self._folders[name].versions():
+                return rows
+            return lookup(rows, found, "source_path", "left_semi", at_most=count)
+
+        return self._delivery(name, list_sources(self._spark, paths), scan)
 
     def _new_by_path(
         self, name: str, paths: Sequence[str], layout: RunLayout, run_files: DataFrame
     ) -> _Delivery:
         listed = run_files.groupBy("file_path").agg(F.min("file_id").alias("listed_id"))
         found = find_run_files(self._spark, paths, layout).where(F.col("table_name") == name)
-        found, count, recent = self._unseen(name, found.join(listed, "file_path", "left"))
+        found = found.join(listed, "file_path", "left")
         found = found.withColumn("file_id", F.coalesce("listed_id", "file_id"))
-        rows = scan_found_runs(paths, name, found).where(recent)
-        return _Delivery(found.select(_SOURCE), count, rows.drop(*_SOURCE))
+        return self._delivery(name, found, lambda files, _: scan_found_runs(paths, name, files))
 
-    def _store(self, name: str, rows: DataFrame, sources: DataFrame, starts: str = "") -> None:
+    def _store(
+        self,
+        name: str,
+        rows: DataFrame,
+        sources: DataFrame,
+        starts: str = "",
+        redone: DataFrame | None = None,
+    ) -> None:
         """Commit rows together with the names of their files, so that none is loaded twice.
 
-        ``starts`` names the note by which readers pass over what this version supersedes.
+        ``starts`` names the note by which readers pass over what this version supersedes. They also
+        pass over all earlier rows of the ``redone`` runs.
         """
         zone = F.when(F.col("status") == LOADED, LOADED).otherwise("quarantine")
         draft = self._folders[name].draft()
         draft.write("rows", rows.withColumn("zone", zone), partition_by=["zone", "production"])
         draft.write("sources", sources)
-        draft.commit(**draft.folder.notes() | ({starts: draft.version} if starts else {}))
+        notes = draft.folder.notes() | ({starts: draft.version} if starts else {})
+        if redone is not None:
+            draft.write("redone", redone)
+            notes["redoing"] = [*notes.get("redoing", []), draft.version]
+            notes["judged"] = self._journal.versions()[-1]
+        draft.commit(**notes)
 
 
 def _with_photons(run_files: DataFrame, run_config: DataFrame) -> DataFrame:

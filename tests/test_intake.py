@@ -11,11 +11,12 @@ from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production
 from lumigrid.settings import LARGE_S2
+from lumigrid.sources.run_folders import RunLayout
 from lumigrid.sources.schemas import RUN_TABLES
 from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows
 from tests.faults import spoil, stop_at_commit
-from tests.toy_data import INF, ToyData, write_rows
+from tests.toy_data import INF, ToyData, write_rows, write_run
 
 
 @pytest.fixture
@@ -126,3 +127,77 @@ def test_a_recheck_gives_rows_that_came_early_the_status_of_one_delivery(spark,
     piecemeal.ingest(listing, sources)
     for name in RUN_TABLES:
         assert_same_rows(piecemeal.rows(name), at_once.rows(name), 0)
+
+
+def overwrite(path, table, rows):
+    """Stands in for a resubmitted job, whose clock may be behind the first one's."""
+    earlier = path.stat().st_mtime - 60
+    write_rows(path, table, rows)
+    os.utime(path, (earlier, earlier))
+
+
+def assert_same_tables(warehouse, expected):
+    for name in RUN_TABLES:
+        assert_same_rows(warehouse.rows(name), expected.rows(name), 0)
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 100])
+def test_overwritten_files_leave_what_a_first_load_of_them_would(
+    spark, data, tmp_path, monkeypatch, broadcast_rows
+):
+    listing = Tables(spark, data.write(tmp_path / "in"))["run_files"]
+    sources = lay_out(data, runs := tmp_path / "runs")
+    warehouse, fresh = (RunWarehouse(spark, str(tmp_path / name)) for name in ("out", "fresh"))
+    warehouse.ingest(listing, sources)
+    earlier_reader = warehouse.report()
+
+    # Run 2 gains a photon count and loses its particle, and run 1's particles change events.
+    settings = [(*row[:2], "100") for row in data.rows["run_config"] if row[0] < 3]
+    overwrite(runs / "run_config/flat/a.parquet", "run_config", settings)
+    overwrite(runs / "particles/flat/a.parquet", "particles", [(1, 3, 1, "photon", 1.0, 1.0, 0.0)])
+    fresh.ingest(listing, sources)
+    monkeypatch.setattr("lumigrid.distribution.MAX_BROADCAST_ROWS", broadcast_rows)
+    with stop_at_commit(1, folder="sns_response"):
+        warehouse.ingest(listing, sources)
+    warehouse.ingest(listing, sources)
+
+    assert_same_tables(warehouse, fresh)
+    loaded = warehouse.rows("sns_response").where("zone = 'loaded'").collect()
+    assert sorted(row.charge for row in loaded) == [7, 30]
+    rewritten = spark.read.parquet(f"{tmp_path}/out/sns_response/rows/version=3")
+    assert {row.file_id for row in rewritten.collect()} == {1, 2}
+    assert {row[:2]: row[2:] for row in earlier_reader.collect()} == REPORT
+
+
+def test_a_run_known_by_its_path_is_redone_after_a_recheck_and_a_merge(spark, data, tmp_path):
+    listing, root = Tables(spark, data.write(tmp_path / "in"))["run_files"], tmp_path / "runs"
+    warehouse = RunWarehouse(spark, str(tmp_path / "out"))
+    files = {run[0]: f"{root}/{run[1]}.{{}}.parquet" for run in data.rows["run_files"]}
+
+    def ingest(listed):
+        warehouse.ingest(listed, dict.fromkeys(RUN_TABLES, [str(root)]), RunLayout(str(root)))
+
+    def redo(charges, moment):
+        data.rows["sns_response"] = [(4, 1, 0, 0, charge) for charge in charges]
+        write_run(data, 4, files[4], ["sns_response"])
+        os.utime(files[4].format("sns_response"), (moment, moment))
+        ingest(listing)
+
+    def readings():
+        rows = warehouse.rows("sns_response").where("zone = 'loaded'")
+        return dict(rows.groupBy("file_id").sum("charge").collect())
+
+    for file_id, pattern in files.items():
+        write_run(data, file_id, pattern)
+    ingest(listing.where("file_id != 4"))
+    warehouse.recheck(listing)
+    redo([1, 2], moment=10)
+    assert readings() == {1: 16, 4: 3}
+
+    warehouse.compact()
+    spoil(file for top in warehouse.unused_folders() for file in Path(top).rglob("*.parquet"))
+    assert readings() == {1: 16, 4: 3}
+    redo([], moment=20)
+    versions = sorted(tmp_path.glob("out/*/_versions/*"))
+    ingest(listing)
+    assert readings() == {1: 16} and sorted(tmp_path.glob("out/*/_versions/*")) == versions
