@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lumigrid import distribution
 from lumigrid.operators import sensors
 from lumigrid.operators.sensors import SensorSet, event_sensor_pairs, tile_mates
+from lumigrid.plans.efficiency import sipm_efficiency
+from lumigrid.plans.efficiency_sql import EFFICIENCY_PER_SIPM
 from lumigrid.plans.prediction import light_reach, predict_sensor_charges
-from tests.comparing import frame
+from tests.comparing import assert_same_rows, frame, run_sql
 from tests.toy_data import INF, NAN, ToyData
 
 PLANE = [(15.0 * column, 15.0 * row) for column in range(-20, 21) for row in range(-20, 21)]
@@ -27,6 +29,19 @@ def points(spark, rows):
     return frame(spark, **dict(zip(["id", "initial_x", "initial_y", "reach"], zip(*rows))))
 
 
+@pytest.fixture
+def formed(monkeypatch):
+    """The candidate pairs of each search that a job makes."""
+    searches = []
+
+    def counted(*arguments):
+        searches.append(tile_mates(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(sensors, "tile_mates", counted)
+    return searches
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_each_point_gets_exactly_the_sensors_within_its_radius(spark, monkeypatch, broadcasts):
     if not broadcasts:
@@ -63,7 +78,7 @@ def test_the_reach_goes_by_the_greatest_light_beyond_each_ring(spark):
     assert [row[0] for row in reaches] == [None, 1, 2, 31, 31, 91, 91, 91]
 
 
-def test_predicted_charges_are_whole_with_a_noisy_tail(spark, tmp_path, monkeypatch):
+def test_predicted_charges_are_whole_with_a_noisy_tail(spark, tmp_path, formed):
     rng, data = np.random.default_rng(2), ToyData()
     light = 1e-4 / (1 + (np.arange(500) / 6) ** 2) ** 1.5 * rng.lognormal(0, 1, 500)
     light[[180, 420]] = 3e-7, 5e-8
@@ -83,14 +98,38 @@ def test_predicted_charges_are_whole_with_a_noisy_tail(spark, tmp_path, monkeypa
                 if (ring := max(math.ceil(math.dist((x, y), position)) - 1, 0)) < len(light):
                     expected[event_id, 1000 + number] += 5e7 * energy * light[ring]
 
-    formed = []
-
-    def counted(*arguments):
-        formed.append(tile_mates(*arguments))
-        return formed[-1]
-
-    monkeypatch.setattr(sensors, "tile_mates", counted)
     rows = predict_sensor_charges(spark, data.write(tmp_path)).collect()
     found = {(row.event_id, row.sensor_id): row.expected_charge for row in rows}
     assert found == pytest.approx({key: total for key, total in expected.items() if total >= 0.01})
     assert formed[0].count() < 0.1 * len(data.rows["hits"]) * len(PLANE)
+
+
+def test_dead_and_dim_sensors_are_told_from_those_that_got_no_light(spark, tmp_path, formed):
+    rng, data = np.random.default_rng(3), ToyData()
+    light = 1e-4 / (1 + (np.arange(500)[:, None] / np.arange(6, 16)) ** 2) ** 1.5
+    light[150, 9], light[3, 2] = 1e-5, NAN
+    data.add("old_psf", *((float(ring), *values) for ring, values in enumerate(light)))
+    for number, position in enumerate(PLANE):
+        data.sensor(1000 + number, "SIPM", position)
+
+    # The faults are made up for the test.
+    gains = {(0.0, 0.0): 0, (30.0, -15.0): 0.3}
+    for file_id, nphotons in enumerate((10**5, 10**6, 4 * 10**6)):
+        data.run(file_id, "large_s2", nphotons)
+        data.event(file_id, -1, (285.0, 285.0, -0.5))
+        for event_id in range(80):
+            point, depth = rng.uniform(-50, 50, 2), event_id % 9 if event_id else 9
+            rings = np.ceil(np.hypot(*(PLANE - point).T)).astype(int) - 1
+            means = nphotons * np.nan_to_num(light[rings, depth])
+            charges = rng.poisson(means * [gains.get(position, 1) for position in PLANE])
+            readings = [(1000 + number, charges[number]) for number in np.flatnonzero(charges)]
+            data.event(file_id, event_id, (*point, -0.5 - depth), readings)
+
+    folder = data.write(tmp_path)
+    result = sipm_efficiency(spark, folder).toArrow()
+    assert_same_rows(result, run_sql(EFFICIENCY_PER_SIPM, folder))
+    status = {(row["sensor_x"], row["sensor_y"]): row["status"] for row in result.to_pylist()}
+    faulty = {position: found for position, found in status.items() if found in ("dead", "dim")}
+    assert faulty == {(0, 0): "dead", (30, -15): "dim"}
+    assert status[15, 15] == "ok" and status[285, 285] == "unlit"
+    assert formed[0].count() < 0.05 * len(data.rows["particles"]) * len(PLANE)
