@@ -109,9 +109,9 @@ class RunMoments:
         self._put(self._entries(production), with_centres(moments, grid))
         log.info("stored the partial sums of %d runs", production.listing.size)
 
-    def _put(self, entries: DataFrame, rows: DataFrame) -> None:
+    def _put(self, entries: DataFrame, rows: DataFrame, **beside: DataFrame) -> None:
         config = product_config(entries.sparkSession, self._settings.config)
-        self._store.put(entries, rows, {"config": config}, basis=self._basis)
+        self._store.put(entries, rows, {"config": config, **beside}, basis=self._basis)
 
 
 def cell_moments(parts: DataFrame, settings: LightTableSettings) -> DataFrame:
@@ -163,17 +163,24 @@ def _stored_moments(
     return stored
 
 
-def _both_steps(tables: Tables, settings: LightTableSettings, output_dir: str) -> DataFrame:
-    spark, path = tables.spark, f"{output_dir}/{settings.product}"
-    stored = _stored_moments(tables, settings, output_dir)
-    merged = cell_moments(stored.read(), settings)
-    write_product(spark, path, dense_product(merged, settings, {"skipped": stored.skipped_files()}))
+def publish_both_tables(
+    moments: DataFrame, settings: LightTableSettings, path: str, skipped: DataFrame
+) -> DataFrame:
+    """Publish merged sums, and read the light and error tables back, told apart by ``member``."""
+    spark = moments.sparkSession
+    write_product(spark, path, dense_product(moments, settings, {"skipped": skipped}))
     return union_tables(
         read_product(spark, path, member).select(F.lit(label).alias("member"), "*")
         for member, label in (("table", "light"), ("error", "error"))
     )
 
 
+def _both_steps(tables: Tables, settings: LightTableSettings, output_dir: str) -> DataFrame:
+    stored = _stored_moments(tables, settings, output_dir)
+    merged, path = cell_moments(stored.read(), settings), f"{output_dir}/{settings.product}"
+    return publish_both_tables(merged, settings, path, stored.skipped_files())
+
+
 def write_partial_moments(
     spark: SparkSession,
     data_dir: Source,

@@ -3,7 +3,7 @@
 from lumigrid.plans.shared_sql import labels, pmt_columns, samples
 
 _S1 = samples("large_s1", "large", labels((-500, 20, 50), (0, 20, 26)))
-_S2 = samples("large_s2", "large", labels((-500, 20, 50), (-12, 1, 14)))
+S2_SAMPLES = samples("large_s2", "large", labels((-500, 20, 50), (-12, 1, 14)))
 
 _AXES = {"x": "-490, 500, 20", "y": "-490, 500, 20", "z": "10, 520, 20"}
 
@@ -25,14 +25,15 @@ SELECT {index}, {pmt_columns(value, 36, "0")},
 FROM {every_cell(index)} LEFT JOIN entries USING ({index}) GROUP BY {index}"""
 
 
-def _both_tables(views: str, index: str) -> str:
+def both_tables(views: str, index: str, source: str = "samples") -> str:
+    """The dense light and error tables of the samples in the view ``source``."""
     return f"""
 WITH {views},
 entries AS (
     SELECT sensor_id, {index}, avg(light) AS mean,
            100 * stddev_pop(light) / nullif(avg(light), 0) AS raw,
            CASE WHEN raw >= 0.001 THEN raw ELSE 0 END AS spread
-    FROM samples GROUP BY sensor_id, {index}
+    FROM {source} GROUP BY sensor_id, {index}
 )
 SELECT 'light' AS member, * FROM ({dense_table("mean", index)})
 UNION ALL SELECT 'error', * FROM ({dense_table("spread", index)})
@@ -40,11 +41,11 @@ UNION ALL SELECT 'error', * FROM ({dense_table("spread", index)})
 
 
 S2_SUMS_PER_RUN = f"""
-WITH {_S2}
+WITH {S2_SAMPLES}
 SELECT file_id, sensor_id, x, y, z, count(*) AS n, sum(light) AS sum_q,
        sum(light * light) AS sum_q2
 FROM samples GROUP BY ALL
 """
 
-DENSE_S1_TABLES = _both_tables(_S1, "x, y, z")
-DENSE_S2_TABLES = _both_tables(_S2, "x, y")
+DENSE_S1_TABLES = both_tables(_S1, "x, y, z")
+DENSE_S2_TABLES = both_tables(S2_SAMPLES, "x, y")

@@ -15,6 +15,8 @@ from lumigrid.plans import (
     coverage_sql,
     delivered_sums,
     delivered_sums_sql,
+    efficiency,
+    efficiency_sql,
     incremental,
     incremental_sql,
     light_tables,
@@ -39,6 +41,8 @@ from lumigrid.plans import (
     robust_tables_sql,
     run_audits,
     run_audits_sql,
+    running_totals,
+    running_totals_sql,
     spreads,
     spreads_sql,
     stored_products,
@@ -131,6 +135,8 @@ JOBS_WITH_SQL = [
     (psf_studies.psf_containment, psf_studies_sql.CONTAINMENT_RADII),
     (psf_studies.near_sensor_response, psf_studies_sql.NEAR_SENSOR_VALUES),
     (reconstruction.best_matching_cell, reconstruction_sql.MOST_LIKELY_CELLS),
+    (efficiency.sipm_efficiency, efficiency_sql.EFFICIENCY_PER_SIPM),
+    (running_totals.rolling_light_table, running_totals_sql.TABLES_OF_LATEST_SUBMISSIONS),
     (certification.certify_runs, certification_sql.STATUS_PER_RUN),
     (compaction.compact_moment_store, compaction_sql.WEEKLY_SNAPSHOTS),
     (weekly_releases.retire_product_versions, weekly_releases_sql.RELEASES_AFTER_CLEAN_UP),
