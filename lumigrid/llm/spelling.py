@@ -29,9 +29,12 @@ from lumigrid.session import materialize
 LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_LENGTH = 7
 PAIRS_PER_BATCH = 10_000
+# An acceptor may need a state for every letter, so a few very long words crowd a partition too.
+PARTITION_LETTERS = 250_000
 
 # A pair belongs here if its shorter word has ``size`` letters and is edited in [low, high).
 _PARTITION = ["size", "low", "high", "head", "tail"]
+_RANGE = ["partition", "low", "high"]
 _PAIR = ["word", "n", "near", "near_n"]
 
 
@@ -56,20 +59,23 @@ def _with_outside(members: DataFrame) -> DataFrame:
 def _partitions(vocabulary: DataFrame, partition_words: int) -> DataFrame:
     """Each word in the partitions where it can be the shorter and the longer word of a pair.
 
-    A range of one place cannot be halved, but its words differ in two letters at most.
+    A range of one place cannot be halved, but its words differ in two letters at most. A lone word
+    needs no acceptor, however long it is.
     """
     sizes = F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("size")
     members = vocabulary.select("word", "n", sizes).selectExpr("*", "0 AS low", "size + 1 AS high")
     cut = "int((low + high) div 2)"
     halves = f"stack(2, low, {cut}, {cut}, high) AS (low, high)"
+    words, letters = F.col("count"), F.col("count") * (F.col("high") - F.col("low") + 1)
+    is_crowded = (words > partition_words) | ((words > 1) & (letters > PARTITION_LETTERS))
     settled = []
     while True:
         members = _with_outside(members)
-        counts = members.where("high - low > 1").groupBy("partition").count()
-        crowded = materialize(counts.where(F.col("count") > partition_words))
+        counts = members.where("high - low > 1").groupBy(_RANGE).count()
+        crowded = materialize(counts.where(is_crowded))
         if not (count := crowded.count()):
             return reduce(DataFrame.unionByName, settled, members)
-        members = materialize(lookup(members, crowded, "partition", "left", at_most=count))
+        members = materialize(lookup(members, crowded, _RANGE, "left", at_most=count))
         settled.append(members.where("count IS NULL").drop("count"))
         members = members.where("count IS NOT NULL").selectExpr("word", "n", "size", halves)
 
@@ -95,7 +101,8 @@ def near_pairs(vocabulary: DataFrame, partition_words: int = 20_000) -> DataFram
     """Each two of the distinct ``word`` values that one edit turns into each other, once.
 
     An edit inserts, deletes or replaces a code point. A pair is ``word`` and ``near``, with their
-    counts ``n`` and ``near_n``. ``partition_words`` bounds an acceptor, and changes no result.
+    counts ``n`` and ``near_n``. An acceptor has up to ``partition_words`` words and
+    ``PARTITION_LETTERS`` letters, which changes no result.
     """
     members = spread(_partitions(vocabulary, partition_words), "partition")
     rows = members.sortWithinPartitions("partition", *_PARTITION).select("word", "n", *_PARTITION)

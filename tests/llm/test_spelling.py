@@ -84,6 +84,23 @@ def test_no_acceptor_is_large_when_all_words_begin_and_end_alike(spark):
     assert members.groupBy("partition").count().agg(F.max("count")).first()[0] <= 500
 
 
+def test_no_acceptor_is_large_when_words_are_few_but_very_long(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "PARTITION_LETTERS", 1500)
+    rng = random.Random(8)
+    strands = ["".join(rng.choices("acgt", k=1000)) for _ in range(12)]
+    edits = [(at, letter, 1) for at in (0, 249, 250, 499, 500, 999) for letter in ("", "n")]
+    edits += [(at, "n", 0) for at in (0, 500, 1000)]
+    mutants = (s[:at] + letter + s[at + cut :] for s in strands[:2] for at, letter, cut in edits)
+    words = sorted({*strands, *mutants})
+    vocabulary = spark.createDataFrame([(w, 1) for w in words], "word string, n long").coalesce(2)
+
+    members = spelling._partitions(vocabulary, 20_000).groupBy("partition")
+    sizes = members.agg(F.count("*"), F.expr("sum(length(word) - length(head || tail))")).collect()
+    assert max(letters for _, count, letters in sizes if count > 1) <= 1500
+    found = sorted(tuple(sorted((row.word, row.near))) for row in near_pairs(vocabulary).collect())
+    assert found == [pair for pair in combinations(words, 2) if is_near(*pair)]
+
+
 def test_forms_ties_and_chains(spark):
     counts = {
         "necessary": 20_000,
