@@ -56,6 +56,14 @@ def _integers_up_to(bound: float) -> type:
     return next(roomy, object)
 
 
+@dataclass(frozen=True)
+class _Size:
+    """The rows of a table, and its entries with one more for each row. Neither is below 1."""
+
+    rows: int
+    entries: int
+
+
 @dataclass(frozen=True)
 class _Vectors:
     """Sparse rows in order of their ids, as the row, term and weight of each entry."""
@@ -160,8 +168,8 @@ def _search_tile(tile: pa.Table, k: int, skip_own: bool) -> pa.Table:
     )
 
 
-def _keyed(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The rows that take part, each with a ``key`` of its own, and their entries plus rows."""
+def _keyed(vectors: DataFrame) -> tuple[DataFrame, _Size]:
+    """The rows that take part, each with a ``key`` of its own, and their size."""
     rows = vectors.dropna(subset=["vec_id", "vector"]).select(
         F.monotonically_increasing_id().alias("key"),
         F.col("vec_id").cast("long"),
@@ -169,7 +177,15 @@ def _keyed(vectors: DataFrame) -> tuple[DataFrame, int]:
         F.expr("transform(map_values(vector), w -> coalesce(bigint(w), 0L)) AS weights"),
     )
     rows = materialize(rows)
-    return rows, rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
+    counts = rows.agg(F.count("*"), F.sum(F.size("terms") + 1)).first()
+    return rows, _Size(*(count or 1 for count in counts))
+
+
+def _tiling(asked: _Size, stored: _Size, k: int, tile_entries: int, cores: int) -> tuple[int, int]:
+    """The numbers of blocks and shards that bound both what a tile reads and what it finds."""
+    hits = asked.rows * min(k, stored.rows)
+    blocks = min(math.ceil(max(asked.entries, hits) / tile_entries), asked.rows)
+    return blocks, max(math.ceil(stored.entries / tile_entries), math.ceil(cores / blocks))
 
 
 def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
@@ -188,7 +204,8 @@ def top_k_search(
     """Each query's ``k`` best rows, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` that maps integer terms to integer weights. A
-    block of queries and a shard each hold about ``tile_entries`` weights, which changes no result.
+    block of queries and a shard each hold about ``tile_entries`` weights, and their tile finds no
+    more hits than about that. This changes no result.
 
     Ties go to the smaller id. With ``skip_own``, rows that have the query's id are no candidates.
     A query with fewer than ``k`` candidates gets them all. A missing or null weight is 0, so an
@@ -200,8 +217,7 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     (queries, asked), (corpus, stored) = _keyed(queries), _keyed(corpus)
     cores = corpus.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(asked / tile_entries)
-    shards = max(math.ceil(stored / tile_entries), math.ceil(cores / blocks))
+    blocks, shards = _tiling(asked, stored, k, tile_entries, cores)
     queries = _dealt(queries, "block", blocks, "shard", shards).withColumn("is_query", F.lit(True))
     corpus = _dealt(corpus, "shard", shards, "block", blocks).withColumn("is_query", F.lit(False))
 

@@ -76,6 +76,20 @@ def test_scores_are_exact_however_large_the_weights_are(spark, size):
     assert bag(result) == plain_search(rows[-8:], rows, 60, skip_own=False)
 
 
+def test_a_large_k_makes_more_tiles_and_not_larger_ones(spark, monkeypatch):
+    dealt, sides = exact_search._dealt, {}
+
+    def watched(rows, own, *layout):
+        return sides.setdefault(own, dealt(rows, own, *layout))
+
+    monkeypatch.setattr(exact_search, "_dealt", watched)
+    rows = [(i, {0: i % 17 - 8}) for i in range(300)]
+    result = top_k_search(table(spark, rows), table(spark, rows), 100, tile_entries=5000)
+    assert bag(result) == plain_search(rows, rows, 100)
+    fullest = sides["block"].groupBy("block", "shard").count().agg(F.max("count")).first()[0]
+    assert 100 * fullest < 1.5 * 5000
+
+
 def test_odd_embeddings(spark):
     unusable = [None, [0.5, None], [math.nan, 0.5], [math.inf], [0.5, -math.inf]]
     usable = [[], [0.0, -0.0], [-(2**-30), 1 / 64], [0.5], [0.5], [0.25, -3.0, 2.0], [0.125] * 9000]
