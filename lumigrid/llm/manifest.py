@@ -50,6 +50,12 @@ def proof_digest(proof: Column | str) -> Column:
     return F.sha2(F.array_join(siblings, ""), 256)
 
 
+def _leaves_of(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each row's ``digest``, with a ``group`` that is never null and ascends like its source."""
+    group = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("group")
+    return materialize(docs.select(group, "doc_id", leaf_digest(fields).alias("digest")))
+
+
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Row]:
     """Give nodes their ``tree``, one per ``group``, its ``width``, and their ``position`` in it.
 
@@ -158,9 +164,13 @@ class Manifest:
     """
 
     def __init__(self, docs: DataFrame, fields: Sequence[str] = FIELDS, fanout: int = 16) -> None:
-        group = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("group")
-        leaves = docs.select(group, "doc_id", leaf_digest(fields).alias("digest"))
-        self._build(materialize(leaves), fields, fanout)
+        self._build(_leaves_of(docs, fields), fields, fanout)
+
+    @classmethod
+    def _from_leaves(cls, leaves: DataFrame, fields: Sequence[str], fanout: int) -> Manifest:
+        manifest = cls.__new__(cls)
+        manifest._build(leaves, fields, fanout)
+        return manifest
 
     def _build(self, leaves: DataFrame, fields: Sequence[str], fanout: int) -> None:
         if fanout < 2:
@@ -187,12 +197,27 @@ class Manifest:
         saved = (n for n in reversed(folder.versions()) if folder.notes(n)["root"] == root)
         if (version := next(saved, None)) is None:
             raise FileNotFoundError(f"{path} holds no manifest with the root {root}")
-        manifest = cls.__new__(cls)
-        manifest._build(folder.read("leaves", version), **folder.notes(version)["shape"])
+        leaves = folder.read("leaves", version)
+        manifest = cls._from_leaves(leaves, **folder.notes(version)["shape"])
         if manifest.root != root:
             raise ValueError(f"the leaves in {path} were changed: they lead to {manifest.root}")
         return manifest
 
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest of the corpus after a delivery, for which only the delivered rows are read.
+
+        ``docs`` take the place of all rows with their ids, in whatever source. The rows of the
+        other ``doc_id`` values in ``removed`` go. Unknown ids remove nothing, and rows without an
+        id are only ever added. This manifest stays as it is.
+        """
+        delivered = _leaves_of(docs, self._fields)
+        ids = delivered.select("doc_id")
+        if removed is not None:
+            ids = ids.union(removed.select("doc_id"))
+        staying = lookup(self._leaves, materialize(ids.distinct()), "doc_id", "left_anti")
+        leaves = materialize(delivered.unionByName(staying))
+        return self._from_leaves(leaves, self._fields, self._fanout)
+
     def changes_since(self, earlier: Manifest) -> DataFrame:
         """Each ``doc_id`` whose rows differ, with ``n_added``, ``n_removed`` and its ``change``.
 

@@ -150,6 +150,19 @@ def test_saved_manifests_are_found_by_their_root_and_tell_what_changed(spark, tm
         Manifest.load(spark, str(tmp_path), sha256("another corpus"))
 
 
+def test_a_delivery_gives_the_manifest_of_the_whole_new_corpus(spark, monkeypatch):
+    rows = [(i, f"s{i % 3}", "en", 4, f"text {i}") for i in range(40)]
+    rows += [rows[7], (50, "gone", "en", 1, "x"), (None, None, None, None, None)]
+    delivered = [(7, "moved", None, 0, ""), *[(-1, "s0", "en", 1, "new")] * 2, rows[-1]]
+    removed = spark.createDataFrame([(50,), (50,), (7,), (3,), (99,), (None,)], "doc_id long")
+    manifest = Manifest(table(spark, rows))
+    assert manifest.updated(table(spark, [])).root == manifest.root
+
+    monkeypatch.setattr("lumigrid.distribution.MAX_BROADCAST_ROWS", -1)
+    now = [row for row in rows if row[0] not in (3, 7, 50)] + delivered
+    assert_like_plain(manifest.updated(table(spark, delivered), removed), now, 16)
+
+
 def test_forged_leaves_are_refused(spark, tmp_path):
     rows = [(i, "only", "en", 1, "x") for i in range(3)]
     manifest, folder = Manifest(table(spark, rows)), VersionedFolder(spark, str(tmp_path))
