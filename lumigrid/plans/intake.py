@@ -284,7 +284,9 @@ class RunWarehouse:
         found = find_run_files(self._spark, paths, layout).where(F.col("table_name") == name)
         found = found.join(listed, "file_path", "left")
         found = found.withColumn("file_id", F.coalesce("listed_id", "file_id"))
-        return self._delivery(name, found, lambda files, _: scan_found_runs(paths, name, files))
+        return self._delivery(
+            name, found, lambda files, _: scan_found_runs(paths, name, files, *_SOURCE)
+        )
 
     def _store(
         self,

@@ -78,21 +78,14 @@ class RunArchive:
             log.warning("%d files wait for their runs to be listed", waiting)
 
         new = found.where(F.col("production").isNotNull())
-        oldest = dict(new.groupBy("table_name").agg(F.unix_micros(F.min("modified_at"))).collect())
-
-        def scan(table: str) -> DataFrame:
-            rows = scan_found_runs(paths, table, new, "production")
-            recent = F.col("modified_at") >= F.timestamp_micros(F.lit(oldest[table]))
-            return rows.where(recent).drop("source_path", "modified_at")
-
-        if oldest:
+        if tables := [table for (table,) in new.select("table_name").distinct().collect()]:
             redone = new.where("redone").select("file_id").distinct()
             staying = self.runs().join(redone, "file_id", "left_anti")
             runs = listed.join(new, "file_path", "left_semi")
             runs = materialize(runs.join(staying, "file_path", "left_anti").select(listed.columns))
             self._require_distinct_ids(runs)
             records = {"runs": runs, "sources": new.select("name", "file_id", "modified_at")}
-            rows = {table: scan(table) for table in oldest}
+            rows = {table: scan_found_runs(paths, table, new, "production") for table in tables}
             self._commit(rows | records | _cut(redone), identity="path")
 
     def load_tables(self, tables: Tables, redo: DataFrame | None = None) -> None:

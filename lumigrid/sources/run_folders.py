@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumigrid.distribution import lookup, task_count
 from lumigrid.session import materialize, unless_set
+from lumigrid.sources.many_files import list_files, read_files, tasks_can_open
 from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 from lumigrid.sources.versions import open_path
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SOURCE = ("source_path", "modified_at")
 _TABLE_FILE = rf"(?s)\A(.*?)(?:\.part-[0-9]+)?[./]({'|'.join(RUN_TABLES)})\.parquet\z"
 
 
@@ -57,12 +60,16 @@ def find_run_files(spark: SparkSession, paths: Sequence[str], layout: RunLayout)
 
     Each has its ``name`` below the root, its ``table_name``, and its run's ``file_path`` and
     ``file_id``. A file outside the root is refused.
+
+    Tasks list the folders, so no process holds the whole listing. A file system that only Spark's
+    reader reaches is listed by that, which keeps the status of every file in the Spark driver.
     """
     root = open_path(spark, layout.root)[1].toUri().getPath().rstrip("/") + "/"
     encoded = F.regexp_replace("source_path", r"^[\w+.-]+:(//[^/]*)?", "")
     location = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     name = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1)))
-    files = materialize(list_sources(spark, paths).withColumn("name", name))
+    listing = list_files if tasks_can_open(spark, paths) else list_sources
+    files = materialize(listing(spark, paths).withColumn("name", name))
     if stray := files.where(F.col("name").isNull()).agg(F.min("source_path")).first()[0]:
         raise ValueError(f"{stray} is not below {layout.root}, so its run has no path")
     run, table = (F.regexp_extract("name", _TABLE_FILE, group) for group in (1, 2))
@@ -74,14 +81,21 @@ def find_run_files(spark: SparkSession, paths: Sequence[str], layout: RunLayout)
 def scan_found_runs(paths: Sequence[str], table: str, found: DataFrame, *labels: str) -> DataFrame:
     """A table's rows in some of the ``find_run_files``, with their ``file_id`` and ``labels``.
 
-    Paths are parsed once per file. A row costs only a hash of its file's location.
+    The labels are columns of ``found``. Paths are parsed once per file, never per row.
     """
+    spark, own = found.sparkSession, found.where(F.col("table_name") == table)
+    schema = StructType.fromDDL(SCHEMAS[table])
+    stored = StructType([field for field in schema if field.name != "file_id"])
+    if tasks_can_open(spark, paths):
+        return read_files(own, stored, [*labels, "file_id"]).select(*schema.names, *labels)
+
     names = f"{{*.{table},{table}}}.parquet"
-    rows = _read(found.sparkSession, paths, names, format="parquet", schema=SCHEMAS[table])
+    rows = _read(spark, paths, names, format="parquet", schema=SCHEMAS[table])
+    oldest = own.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+    rows = rows.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
     source = F.xxhash64("source_path").alias("source")
-    runs = found.where(F.col("table_name") == table).select(source, "file_id", *labels)
-    labelled = lookup(rows.drop("file_id").select("*", source), runs, "source")
-    return labelled.select(*rows.columns, *labels)
+    runs = own.select(source, "file_id", *labels)
+    return lookup(rows.select(*stored.names, source), runs, "source").select(*schema.names, *labels)
 
 
 def scan_runs(
@@ -90,11 +104,11 @@ def scan_runs(
     """A table's rows from flat folders, nested folders and named files, in a single scan.
 
     Files with other extensions are ignored. Each row also gets the ``source_path`` and
-    ``modified_at`` of its file; a filter on either skips files without opening them.
+    ``modified_at`` of its file. Without a ``layout``, a filter on either skips files unopened.
 
     With a ``layout``, the folders may hold all tables, and ``file_id`` is the ``run_id`` of each
     file's path. Runs then stay apart even if their base names, job numbers and event ids agree.
     """
     if layout:
-        return scan_found_runs(paths, table, find_run_files(spark, paths, layout))
+        return scan_found_runs(paths, table, find_run_files(spark, paths, layout), *_SOURCE)
     return _read(spark, paths, "*.parquet", format="parquet", schema=SCHEMAS[table])

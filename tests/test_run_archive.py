@@ -121,6 +121,22 @@ def test_files_without_a_file_id_are_validated_into_a_warehouse(spark, store, tm
     assert warehouse.quarantine("particles").isEmpty()
 
 
+def test_no_process_lists_all_the_files_of_a_load(store, monkeypatch):
+    monkeypatch.setattr(run_folders, "_read", lambda *_, **__: pytest.fail("listed in one process"))
+    store.deliver(4)
+    store.load()
+    assert store.overview() == {PATHS[4]: (2, 1, 0.4)}
+
+
+def test_a_store_that_only_spark_reaches_gives_the_same_rows(spark, store, monkeypatch):
+    for number in PATHS:
+        store.deliver(number)
+    scan = spark, [str(store.root)], "sns_response", RunLayout(str(store.root))
+    in_tasks = scan_runs(*scan)
+    monkeypatch.setattr(run_folders, "tasks_can_open", lambda *_: False)
+    assert_same_rows(in_tasks, scan_runs(*scan))
+
+
 def test_a_stopped_load_leaves_nothing_and_is_taken_up_again(store):
     store.deliver(1)
     with stop_at_commit(1):
