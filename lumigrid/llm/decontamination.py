@@ -264,7 +264,7 @@ def find_leaks(
     their vectors in blocks of about ``block_bytes`` of text, which changes no result.
 
     The documents are searched in one scan, or one for each ``MAX_BROADCAST_BYTES`` of a larger
-    benchmark. None is shuffled, apart from the sample that ``fit_latent_space`` draws.
+    benchmark, after the scans in which ``fit_latent_space`` reads them all. None is shuffled.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumigrid.llm.corpus import Batches, add_up, text_slices
-from lumigrid.llm.words import Words, offsets_of, ranges, run_starts, slices
+from lumigrid.llm.words import Words, binary_array, offsets_of, ranges, run_starts, slices, utf8
 from lumigrid.session import materialize
 
 # Terms are hashed into this many slots, so that no model grows with the vocabulary.
@@ -24,7 +26,12 @@ BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 # Passages are multiplied this many at a time, so that their vectors stay in the CPU's cache.
 TILE = 512
-DOCS_PER_TASK = 250
+# Each task of a fit hands on a sum as large as the space, so it is given this many passages.
+PASSAGES_PER_TASK = 1_000_000
+# The vectors that belong to one term are added this many at a time.
+_ADDENDS = 16
+# Stored terms are worked on in slices of this size, which bounds a task's memory.
+_PACKED_BYTES = 1 << 19
 
 
 def slots_of(hashes: np.ndarray) -> np.ndarray:
@@ -32,20 +39,30 @@ def slots_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
+def _block_counts(counts: np.ndarray) -> np.ndarray:
+    return np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
+
+
 def _count_texts(batch: pa.RecordBatch) -> np.ndarray:
-    counts = np.zeros(SLOTS + 1)
+    counts = np.zeros(SLOTS + 2)
     for rows in slices(batch["text"]):
         words = Words.terms_of(batch["text"][rows])
         pairs = np.sort(words.owners() << SLOT_BITS | slots_of(words.hashes()))
         counts[:SLOTS] += np.bincount(pairs[run_starts(pairs)] & SLOTS - 1, minlength=SLOTS)
+        counts[SLOTS + 1] += np.maximum(_block_counts(words.counts) - 1, 0).sum()
     counts[SLOTS] = batch.num_rows
     return counts
 
 
+def _census(rows: DataFrame) -> tuple[np.ndarray, int, int]:
+    """The ``document_frequencies``, and how many passages the texts have."""
+    counts = add_up(rows.select("text"), _count_texts, (SLOTS + 2,))
+    return counts[:SLOTS], int(counts[SLOTS]), int(counts[SLOTS + 1])
+
+
 def document_frequencies(rows: DataFrame) -> tuple[np.ndarray, int]:
     """In how many texts each slot occurs, and how many texts there are."""
-    counts = add_up(rows.select("text"), _count_texts, (SLOTS + 1,))
-    return counts[:SLOTS], int(counts[SLOTS])
+    return _census(rows)[:2]
 
 
 def inverse_frequencies(frequencies: np.ndarray, doc_count: int) -> np.ndarray:
@@ -73,7 +90,7 @@ class Passages:
     @classmethod
     def cut(cls, terms: np.ndarray, counts: np.ndarray) -> Passages:
         """Cover texts of ``counts`` terms each. A text without terms has no passage."""
-        per_text = np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
+        per_text = _block_counts(counts)
         starts = offsets_of(per_text)
         blocks = np.zeros(starts[-1] * BLOCK_WORDS, np.int32)
         blocks[ranges(starts[:-1] * BLOCK_WORDS, counts)] = terms
@@ -94,65 +111,147 @@ class Passages:
         return (sums[:-1] + sums[1:])[firsts - firsts[0]]
 
 
+# Some passages, and the factor by which each one's TF-IDF vector is multiplied.
+ScaledPassages = Iterator[tuple[Passages, np.ndarray]]
+
+
 def _sum_rows(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(terms), vectors.shape[1]), np.float32)
-    for column in terms.T:
-        total += vectors.take(column, axis=0)
+    total = np.empty((len(terms), vectors.shape[1]), np.float32)
+    ones, step = np.ones(terms.shape[1], np.float32), TILE // terms.shape[1]
+    for low in range(0, len(terms), step):
+        addends = vectors.take(terms[low : low + step].T, axis=0).reshape(len(ones), -1)
+        np.matmul(ones, addends, out=total[low : low + step].reshape(-1))
     return total
 
 
+def _add_to_terms(total: np.ndarray, blocks: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each block's vector to the row of ``total`` of each of its terms.
+
+    A term's vectors are summed in a tree, all terms at once, which is several times as fast as
+    scattering them. Row 0 of ``vectors`` and of each later level is zero, and pads.
+    """
+    pairs = np.sort(blocks.astype(np.int64) << 32 | np.arange(1, len(blocks) + 1)[:, None], None)
+    starts = np.flatnonzero(run_starts(pairs >> 32))
+    terms, counts = pairs[starts] >> 32, np.diff(starts, append=len(pairs))
+    rows = pairs & 0xFFFFFFFF
+    while len(terms):
+        sums = -(-counts // _ADDENDS)
+        firsts, done = offsets_of(sums)[:-1] + 1, sums == 1
+        addends = np.zeros((sums.sum() + 1) * _ADDENDS, np.intp)
+        addends[ranges(firsts * _ADDENDS, counts)] = rows
+        vectors = _sum_rows(vectors, addends.reshape(-1, _ADDENDS))
+        total[terms[done]] += vectors[firsts[done]]
+        terms, counts, rows = terms[~done], sums[~done], ranges(firsts[~done], sums[~done])
+
+
+def _unit_scale(passages: Passages, idf: np.ndarray) -> np.ndarray:
+    """The factor that gives each passage's TF-IDF vector the length 1."""
+    terms = np.sort(passages.terms(), axis=1)
+    weights = idf**2
+    rows, places = np.nonzero(terms[:, 1:] == terms[:, :-1])
+    # A term's k-th repeat raises the square of its frequency by 2k + 1.
+    order = np.arange(len(rows))
+    begins = run_starts(rows, places - order)
+    repeat = order + 1 - np.maximum.accumulate(order * begins)
+    extra = np.bincount(rows, 2 * repeat * weights[terms[rows, places]], len(terms))
+    return (weights.take(terms).sum(axis=1) + extra) ** -0.5
+
+
 def _weighted_passages(rows: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Each passage's terms, and the factor that gives its TF-IDF vector the length 1."""
+    """Each text's terms, and the factors that give its passages the length ``weight``, as bytes."""
+
+    def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return binary_array(values, offsets_of(counts) * values.itemsize).cast(pa.binary())
 
     def cut(batches: Batches) -> Batches:
         term_of_slot, idf = vocabulary.value
         for batch in text_slices(batches):
             words = Words.terms_of(batch["text"])
-            terms = Passages.cut(term_of_slot[slots_of(words.hashes())], words.counts).terms()
-            frequency = sum(terms == column[:, None] for column in terms.T)
-            scale = (frequency * idf[terms] ** 2).sum(axis=1) ** -0.5
-            lists = pa.FixedSizeListArray.from_arrays(terms.ravel(), PASSAGE_WORDS)
-            yield pa.record_batch({"terms": lists.cast(pa.list_(pa.int32())), "scale": scale})
+            terms = term_of_slot[slots_of(words.hashes())]
+            passages = Passages.cut(terms, words.counts)
+            scale = batch["weight"].to_numpy()[passages.owners] * _unit_scale(passages, idf)
+            counts = np.bincount(passages.owners, minlength=len(batch))
+            columns = packed(terms, words.counts), packed(scale.astype(np.float32), counts)
+            yield pa.record_batch(list(columns), ["terms", "scale"]).filter(counts > 0)
+
+    return rows.mapInArrow(cut, "terms binary, scale binary")
+
+
+def _packed_passages(term_type: np.dtype, batch: pa.RecordBatch) -> ScaledPassages:
+    for rows in slices(batch["terms"], _PACKED_BYTES):
+        (terms, offsets), (scale, _) = utf8(batch["terms"][rows]), utf8(batch["scale"][rows])
+        counts = np.diff(offsets) // term_type.itemsize
+        yield Passages.cut(terms.view(term_type), counts), scale.view(np.float32)
+
 
-    return rows.select("text").mapInArrow(cut, "terms array<int>, scale double")
+def _listed_passages(batch: pa.RecordBatch) -> ScaledPassages:
+    blocks = batch["terms"].flatten().to_numpy().reshape(-1, BLOCK_WORDS)
+    rows = np.arange(batch.num_rows)
+    yield Passages(blocks, 2 * rows, rows, np.zeros_like(rows)), batch["scale"].to_numpy()
 
 
-def _gram_product(idf: np.ndarray, basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _projected(passages: Passages, scale: np.ndarray, weighted: np.ndarray) -> Iterator[tuple]:
+    """For each tile of passages, their first blocks and their scaled vectors."""
+    for low in range(0, len(scale), TILE):
+        tile = slice(low, low + TILE)
+        vectors = passages.vectors(weighted, tile)
+        vectors *= scale[tile, None].astype(np.float32)
+        yield passages.first_blocks[tile], vectors
+
+
+def _gram_product(idf: np.ndarray, basis: np.ndarray, parts: ScaledPassages) -> np.ndarray:
     """These passages' share of A'A times the basis, where A holds their scaled TF-IDF."""
-    terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-    weights = batch["scale"].to_numpy().astype(np.float32) ** 2
-    projected = _sum_rows(idf[:, None] * basis, terms) * weights[:, None]
-    rows, places = np.nonzero(terms)
-    known = terms[rows, places].astype(np.intp)
-    columns = [np.bincount(known, column[rows], len(basis)) for column in projected.T.copy()]
-    return idf[:, None] * np.column_stack(columns).astype(np.float32)
+    weighted, total = idf[:, None] * basis, np.zeros(basis.shape, np.float32)
+    for passages, scale in parts:
+        per_block = np.zeros((len(passages.blocks) + 1, basis.shape[1]), np.float32)
+        for firsts, vectors in _projected(passages, scale**2, weighted):
+            per_block[firsts + 2] = vectors
+            per_block[firsts + 1] += vectors
+        _add_to_terms(total, passages.blocks, per_block)
+    return idf[:, None] * total
+
+
+def _gram_within(idf: np.ndarray, basis: np.ndarray, parts: ScaledPassages) -> np.ndarray:
+    """These passages' share of A'A in the coordinates of the basis."""
+    weighted, total = idf[:, None] * basis, np.zeros((basis.shape[1],) * 2)
+    for passages, scale in parts:
+        for _, vectors in _projected(passages, scale, weighted):
+            total += vectors.T @ vectors
+    return total
 
 
 def randomised_svd(
-    passages: DataFrame, idf: np.ndarray, rank: int, seed: int = 0
+    rows: DataFrame,
+    idf: np.ndarray,
+    rank: int,
+    seed: int = 0,
+    cut: Callable[[pa.RecordBatch], ScaledPassages] = _listed_passages,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of the passages' TF-IDF matrix A.
 
+    Each row is a passage with ``terms`` and ``scale``, unless ``cut`` makes passages of the rows.
+
     A Gaussian sketch of A'A gives a basis, and A'A within that basis is small enough to decompose
     (Halko, Martinsson and Tropp, 2011). Each product is one Spark job, whose last task also
     factorises it.
     """
     idf, shape = idf.astype(np.float32), (len(idf), rank + 10)
 
-    def gram_times(basis: Callable[[], np.ndarray], finish: Callable):
-        return add_up(passages, lambda batch: _gram_product(idf, basis(), batch), shape, finish)
+    def sketched(batch: pa.RecordBatch) -> np.ndarray:
+        sketch = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        return _gram_product(idf, sketch, cut(batch))
 
-    def sketch() -> np.ndarray:
-        return np.random.default_rng(seed).standard_normal(shape, np.float32)
+    def within(batch: pa.RecordBatch) -> np.ndarray:
+        return _gram_within(idf, basis.value, cut(batch))
 
-    def decompose(product: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squares, rotation = np.linalg.eigh(basis.value.T @ product)
+    def decompose(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares, rotation = np.linalg.eigh(gram.astype(np.float32))
         leading = np.flatnonzero(squares > 1e-5 * squares.max())[::-1][:rank]
         return np.sqrt(squares[leading]), basis.value @ rotation[:, leading]
 
-    context = passages.sparkSession.sparkContext
-    basis = context.broadcast(gram_times(sketch, lambda product: np.linalg.qr(product)[0]))
-    found = gram_times(lambda: basis.value, decompose)
+    context = rows.sparkSession.sparkContext
+    basis = context.broadcast(add_up(rows, sketched, shape, lambda total: np.linalg.qr(total)[0]))
+    found = add_up(rows, within, (min(shape),) * 2, decompose)
     basis.destroy()
     return found
 
@@ -171,41 +270,39 @@ def fit_latent_space(
     queries: DataFrame,
     docs: DataFrame,
     rank: int = 128,
-    sample_docs: int = 1_000,
     corpus_terms: int = 4_096,
     shared_terms: int = 1_024,
     corpus_weight: float = 0.25,
 ) -> LatentSpace:
     """A space for the texts of ``queries``, with the IDF of all ``docs``.
 
-    It is fitted to all passages of ``queries``, which it must tell apart, and to those of about
-    ``sample_docs`` documents, which show what terms go together and have ``corpus_weight`` times
-    the queries' total weight. No dimension counts for more than a single passage's would, so
-    function words do not dominate.
+    It is fitted to all passages of ``queries``, which it must tell apart, and to all passages of
+    ``docs``, which show what terms go together and have ``corpus_weight`` times the queries' total
+    weight. No dimension counts for more than a single passage's would, so function words do not
+    dominate. No document is shuffled; their terms are stored once, in about two bytes each.
 
     Every word has a vector. Those of the queries and the ``corpus_terms`` commonest have their own,
     and the others are hashed to ``shared_terms`` more. With ``corpus_terms=SLOTS`` none is shared,
     and the space takes up to ``4 * rank * SLOTS`` bytes.
     """
-    frequencies, doc_count = document_frequencies(docs)
-    in_queries, _ = document_frequencies(queries)
+    frequencies, doc_count, doc_passages = _census(docs)
+    in_queries, _, query_passages = _census(queries)
     term_of_slot = _terms_of_slots(in_queries > 0, frequencies, corpus_terms, shared_terms)
     slot_idf, uses = inverse_frequencies(frequencies, doc_count), frequencies + in_queries
     idf = np.bincount(term_of_slot, uses * slot_idf) / np.bincount(term_of_slot, uses).clip(1)
-    vocabulary = docs.sparkSession.sparkContext.broadcast((term_of_slot, idf))
-
-    drawn = F.pmod(F.xxhash64("text"), F.lit(max(doc_count, 1))) < sample_docs
-    sample = docs.select("text").where(drawn).distinct().coalesce(sample_docs // DOCS_PER_TASK + 1)
-    passages = materialize(
-        _weighted_passages(queries, vocabulary)
-        .withColumn("sampled", F.lit(False))
-        .union(_weighted_passages(sample, vocabulary).withColumn("sampled", F.lit(True)))
-    )
+    context = docs.sparkSession.sparkContext
+    term_type = np.min_scalar_type(len(idf))
+    vocabulary = context.broadcast((term_of_slot.astype(term_type), idf.astype(np.float32)))
+
+    damping = (corpus_weight * query_passages / max(doc_passages, 1)) ** 0.5
+    texts = docs.select("text", F.lit(damping).alias("weight"))
+    texts = texts.union(queries.select("text", F.lit(1.0)))
+    passages = materialize(_weighted_passages(texts, vocabulary))
     vocabulary.destroy()
-    total, sampled = passages.agg(F.count("*"), F.count_if("sampled")).first()
-    damping = (corpus_weight * (total - sampled) / max(sampled, 1)) ** 0.5
-    scale = F.col("scale") * F.when(F.col("sampled"), damping).otherwise(1.0)
 
-    singular_values, directions = randomised_svd(passages.withColumn("scale", scale), idf, rank)
+    cores = context.defaultParallelism
+    tasks = cores * max(math.ceil(doc_passages / PASSAGES_PER_TASK / cores), 1)
+    unpack = partial(_packed_passages, term_type)
+    singular_values, directions = randomised_svd(passages.coalesce(tasks), idf, rank, cut=unpack)
     term_vectors = idf[:, None].astype(np.float32) * directions / np.maximum(singular_values, 1)
     return LatentSpace(slot_idf, term_of_slot, term_vectors)

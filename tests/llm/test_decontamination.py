@@ -18,7 +18,15 @@ from lumigrid.llm.decontamination import (
     flag_contaminated,
     vague_items,
 )
-from lumigrid.llm.latent import PASSAGE_WORDS, SLOTS, randomised_svd
+from lumigrid.llm.latent import (
+    PASSAGE_WORDS,
+    SLOTS,
+    Passages,
+    fit_latent_space,
+    randomised_svd,
+    slots_of,
+)
+from lumigrid.llm.words import Words
 from tests.llm.helpers import assert_passed_on, bag, documents, odd_rows, prose, stored
 
 
@@ -73,6 +81,27 @@ def test_the_randomised_svd_finds_the_leading_singular_values(spark):
     assert np.abs(exact_directions[:5] @ directions) == pytest.approx(np.eye(5), abs=1e-2)
 
 
+def test_the_space_is_the_exact_one_of_all_documents(spark):
+    rng, vocabulary = random.Random(0), [f"w{number}" for number in range(30)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 70))) for _ in range(4000)]
+    texts += [f"only{number}" for number in range(20)]
+    item = " ".join(vocabulary[:20])
+    docs = documents(spark, list(enumerate(texts)))
+    space = fit_latent_space(benchmark(spark, [(1, item, None)]), docs, corpus_weight=500.0)
+
+    words = Words.terms_of(pa.array([item, *texts]))
+    slots = slots_of(words.hashes())
+    used, terms = np.unique(slots, return_inverse=True)
+    passages, idf = Passages.cut(terms + 1, words.counts).terms(), space.idf[used]
+    dense = np.array([np.bincount(row, minlength=len(used) + 1)[1:] for row in passages]) * idf
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    dense[1:] *= (500 / (len(dense) - 1)) ** 0.5
+    _, values, directions = np.linalg.svd(dense, full_matrices=False)
+    exact = directions.T / np.maximum(values, 1)
+    found = space.term_vectors[space.term_of_slot[used]] / idf[:, None]
+    assert found @ found.T == pytest.approx(exact @ exact.T, abs=1e-3)
+
+
 def test_the_job_finds_exactly_the_items_that_documents_hold(spark, small_dir):
     docs = stored(small_dir, "documents", "doc_id", "text")
     expected = set(aligned_pairs(docs, stored(small_dir, "benchmark", "item_id", "text")))
