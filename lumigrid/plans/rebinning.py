@@ -2,19 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup, skewed_join
 from lumigrid.functions.binning import Axis, Grid
+from lumigrid.functions.numeric import per_photon
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
+from lumigrid.operators.events import charge_vectors, repeat_for_points
+from lumigrid.operators.runs import union_tables
 from lumigrid.plans.delivered_sums import current_rows
 from lumigrid.plans.light_tables import table_statistics
 from lumigrid.plans.production import Production, count_copies
 from lumigrid.plans.two_step import cell_moments
 from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S1, LARGE_S2, TWO_STEP_S1
-from lumigrid.sources.tables import Source, Tables
+from lumigrid.sources.tables import Source, Tables, empty_table
+
+# The charges of this many PMTs travel in one row. A larger family is scored in several parts.
+PMTS_PER_ROW = 40
+_ENTRY = ["cell_width", "cell"]
+_MISSES = "cell_width int, n bigint, uncovered_n bigint, miss double"
 
 
 def regrid(sums: DataFrame, source: Grid, target: Grid, amounts: Sequence[str]) -> DataFrame:
@@ -41,15 +49,64 @@ def regrid_archive_s1(spark: SparkSession, data_dir: Source) -> DataFrame:
     return with_centres(both.withColumn("ratio", F.try_divide("new_light", "old_light")), grid)
 
 
-def _with_others_mean(samples: DataFrame, keys: list[str], groups: int, name: str) -> DataFrame:
-    """Add the mean light of the other files' samples with the same keys; null if there are none."""
-    own = samples.groupBy("file_id", *keys).agg(
-        F.sum("copies").alias("own_n"), F.sum(F.col("copies") * F.col("light")).alias("own_sum")
+def _per_pmt(term: str, size: int, name: str) -> Column:
+    """An array of each PMT's sum over the rows in which it responded; ``{}`` is its charge."""
+    charges = (f"charges[{place}]" for place in range(size))
+    sums = (f"sum({term.format(c)}) FILTER (WHERE {c} IS NOT NULL)" for c in charges)
+    return F.expr(f"array({', '.join(sums)}) AS {name}")
+
+
+def _own_sums(size: int) -> list[Column]:
+    return [_per_pmt("copies", size, "own_n"), _per_pmt("double(copies) * {}", size, "own_charge")]
+
+
+def _all_sums(size: int) -> list[Column]:
+    light = "double(copies) * {} / nphotons"
+    return [_per_pmt("copies", size, "all_n"), _per_pmt(light, size, "all_light")]
+
+
+def _others_mean(own_n: str, own_charge: str) -> Column:
+    """The mean light of the other files in the PMT at ``place``; null if they have no sample."""
+    light = f"all_light[place] - {own_charge} / nphotons"
+    return F.expr(f"try_divide({light}, all_n[place] - {own_n})")
+
+
+def _misses(events: DataFrame, size: int, cell_count: int) -> DataFrame:
+    """Partial ``n``, ``uncovered_n`` and summed ``miss`` of each width, over ``size`` PMTs.
+
+    An event crosses each shuffle as one row of ``charges``. It becomes a row per PMT only after
+    its cell's sums have joined it, and those rows are summed where they arise.
+    """
+    placed, keys = events.select("*", F.inline("cells")).drop("cells"), ["file_id", *_ENTRY]
+    totals = materialize(placed.groupBy(_ENTRY).agg(*_all_sums(size)))
+    # An event that is its file's only one in a cell already holds that file's sums.
+    own = placed.groupBy(keys).agg(F.count("*").alias("events"), *_own_sums(size))
+    placed = skewed_join(placed, own.where("events > 1"), keys, "left")
+    placed = lookup(placed, totals, _ENTRY, at_most=cell_count)
+    samples = placed.select("*", F.posexplode("charges").alias("place", "charge"))
+    local = _others_mean(
+        "coalesce(own_n[place], copies)", "coalesce(own_charge[place], double(copies) * charge)"
+    )
+    samples = samples.where("charge IS NOT NULL").withColumns(
+        {"light": per_photon("charge"), "local": local}
+    )
+    # Only uncovered samples stay apart, and each PMT and cell has those of at most one file.
+    uncovered = F.col("local").isNull()
+    apart = [F.when(uncovered, F.col(name)).alias(name) for name in ("file_id", "place", "light")]
+    sums = samples.groupBy("cell_width", *apart).agg(
+        F.sum("copies").alias("n"), F.expr("sum(copies * abs(light - local)) AS miss")
+    )
+
+    files = events.groupBy("file_id", "nphotons").agg(*_own_sums(size))
+    sums = skewed_join(sums, files, ["file_id"], "left")
+    sums = sums.crossJoin(F.broadcast(events.agg(*_all_sums(size))))
+    overall = F.coalesce(_others_mean("own_n[place]", "own_charge[place]"), F.lit(0.0))
+    return sums.select(
+        "cell_width",
+        "n",
+        F.when(F.col("miss").isNull(), F.col("n")).alias("uncovered_n"),
+        F.coalesce("miss", F.col("n") * F.abs(F.col("light") - overall)).alias("miss"),
     )
-    totals = own.groupBy(keys).agg(F.sum("own_n").alias("all_n"), F.sum("own_sum").alias("all_sum"))
-    mean = F.expr(f"try_divide(all_sum - own_sum, all_n - own_n) AS {name}")
-    means = lookup(own, totals, keys, at_most=groups).select("file_id", *keys, mean)
-    return skewed_join(samples, means, ["file_id", *keys])
 
 
 def choose_cell_width(
@@ -64,20 +121,21 @@ def choose_cell_width(
     grids = {width: Grid.square(Axis.covering(across.low, across.high, width)) for width in widths}
     cells = [F.struct(F.lit(w).alias("cell_width"), g.cell("initial_")) for w, g in grids.items()]
     points = production.points().where(LARGE_S2.grid.contains("initial_"))
-    samples = production.pmt_light(count_copies(points, F.array(*cells).alias("cells")))
-    samples = materialize(samples.select("file_id", "sensor_id", "cells", "copies", "light"))
-
-    pmt_count = production.pmts.size
-    samples = _with_others_mean(samples, ["sensor_id"], pmt_count, "overall")
-    samples = samples.select("*", F.inline("cells")).drop("cells")
-    entry_count = pmt_count * sum(grid.size for grid in grids.values())
-    samples = _with_others_mean(samples, ["cell_width", *SENSOR_CELL], entry_count, "local")
-
-    copies, miss = F.col("copies"), F.expr("abs(light - coalesce(local, overall, 0d))")
-    scores = samples.groupBy("cell_width").agg(
-        F.sum(copies).alias("n"),
-        F.sum(F.when(F.col("local").isNull(), copies)).alias("uncovered_n"),
-        (F.sum(copies * miss) / F.sum(copies)).alias("mean_miss"),
+    points = count_copies(points, F.array(*cells).alias("cells"))
+    cell_count = sum(grid.size for grid in grids.values())
+
+    def misses(ids: list[int]) -> DataFrame:
+        readings = production.scan("sns_response").where(F.col("sensor_id").isin(ids))
+        events = repeat_for_points(charge_vectors(readings, ids), points).drop("event_id")
+        return _misses(materialize(events), len(ids), cell_count)
+
+    ids = production.pmts.ids
+    parts = [misses(ids[low : low + PMTS_PER_ROW]) for low in range(0, len(ids), PMTS_PER_ROW)]
+    sums = union_tables(parts) if parts else empty_table(spark, _MISSES)
+    scores = sums.groupBy("cell_width").agg(
+        F.sum("n").alias("n"),
+        F.sum("uncovered_n").alias("uncovered_n"),
+        (F.sum("miss") / F.sum("n")).alias("mean_miss"),
     )
     every_width = spark.tvf.explode(F.lit(list(grids))).toDF("cell_width")
     return every_width.join(scores, "cell_width", "left").fillna(0, ["n", "uncovered_n"])
