@@ -83,8 +83,7 @@ def curate_run_archive(
     tables, week = Tables(spark, data_dir), week_start(F.col("arrived_at")).alias("week_start")
     archive = RunArchive(spark, f"{output_dir or new_folder(spark)}/curated_archive")
     listing = tables["run_files"]
-    for (monday,) in sorted(archive.unseen(listing).select(week).distinct().collect()):
-        archive.load_tables(tables.replace(run_files=listing.where(week == monday)))
+    archive.load_tables(tables, per=week)
     usable = photon_counts(archive.as_tables(tables)["run_config"])
     archive.withdraw(archive.runs().join(usable, "file_id", "left_anti"))
     archive.compact()

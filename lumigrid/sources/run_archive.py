@@ -10,18 +10,18 @@ withdrawing a run rewrites no file: reads leave its earlier rows out, until a co
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup
+from lumigrid.distribution import lookup, task_count
 from lumigrid.operators.runs import FileSet, union_tables
-from lumigrid.session import concurrently, materialize
+from lumigrid.session import concurrently, materialize, unless_set
 from lumigrid.sources.run_folders import RunLayout, find_run_files, run_id, scan_found_runs
 from lumigrid.sources.schemas import RUN_TABLES, SCHEMAS
 from lumigrid.sources.tables import Tables, empty_table
-from lumigrid.sources.versions import VersionedFolder
+from lumigrid.sources.versions import UNSORTED_WRITES, Draft, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,40 @@ def _cut(runs: DataFrame, withdrawn: bool = False) -> dict[str, DataFrame]:
     return {} if cuts.isEmpty() else {"cuts": cuts}
 
 
+def _shelving(runs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that clusters these runs' rows, and adds their ``version`` and ``production``.
+
+    A shelf is a range of the runs of one load and production. Its bounds come from the listing, so
+    rows are read only once. The shelves of 64 neighbouring ids are looked up as one row, with a bit
+    for each id that is among the runs, so that millions of runs can still be broadcast.
+    """
+    labels = ["version", "production"]
+    once = runs.groupBy("file_id").agg(F.min(F.struct(*labels)).alias("run"))
+    ranged = once.select("file_id", "run.*").repartitionByRange(
+        task_count(runs.sparkSession), *labels, "file_id"
+    )
+    shelf = F.min("file_id").over(Window.partitionBy("range", *labels))
+    ranged = ranged.withColumn("range", F.spark_partition_id())
+    placed = materialize(ranged.withColumn("shelf", shelf))
+    shelves = materialize(placed.where("file_id = shelf").select("shelf", *labels).coalesce(1))
+
+    block = F.shiftright("file_id", 6).alias("block")
+    bit = F.expr("shiftleft(1L, int(file_id & 63))")
+    in_order = F.sort_array(F.collect_list(F.struct("file_id", "shelf")))["shelf"].alias("shelves")
+    blocks = materialize(placed.groupBy(block).agg(F.bit_or(bit).alias("listed"), in_order))
+    place = F.expr("bit_count(listed & ~shiftleft(-1L, int(file_id & 63)))")
+    files = FileSet(placed)
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        near = lookup(files.nearby(rows).select("*", block), blocks, "block")
+        own = near.where(F.col("listed").bitwiseAND(bit) != 0)
+        dealt = own.select(*rows.columns, F.get("shelves", place).alias("shelf"))
+        labelled = dealt.hint("rebalance", "shelf").join(F.broadcast(shelves), "shelf", "left")
+        return labelled.select(*rows.columns, *labels).sortWithinPartitions("file_id")
+
+    return clustered
+
+
 class RunArchive:
     """The unchanged rows of listed runs, which are known either all by path or all by id."""
 
@@ -88,24 +122,47 @@ class RunArchive:
             rows = {table: scan_found_runs(paths, table, new, "production") for table in tables}
             self._commit(rows | records | _cut(redone), identity="path")
 
-    def load_tables(self, tables: Tables, redo: DataFrame | None = None) -> None:
+    def load_tables(
+        self, tables: Tables, redo: DataFrame | None = None, per: Column | None = None
+    ) -> None:
         """Add the listed runs that are not archived yet, from tables whose rows have a ``file_id``.
 
         Listed runs whose ``file_id`` is in ``redo`` are read again, and replace their earlier rows.
-        Rows are dealt into ranges of production and run, and a very large run into several.
+        Rows are dealt into ranges of production and run, and a very large range into several.
+
+        With ``per``, an expression on the listing such as the week of arrival, the runs of each
+        value form a load of their own. These are committed one by one in ascending order, after
+        their rows were written side by side: a table is scanned once, however many loads there are.
         """
         self._require_identity("id")
         listing = tables["run_files"]
         redone = listing.limit(0) if redo is None else listing.join(redo, "file_id", "left_semi")
-        runs = FileSet(materialize(self.unseen(listing).unionByName(redone).distinct()))
-
-        def clustered(name: str) -> DataFrame:
-            rows = runs.label(tables[name], "production")
-            return rows.repartitionByRange("production", *rows.columns[:2])
+        new = self.unseen(listing).unionByName(redone).distinct()
+        new = materialize(new.withColumn("load", F.lit(0) if per is None else per))
+        loads = [load for (load,) in new.select("load").distinct().orderBy("load").collect()]
+        if not loads:
+            return
+        drafts = [self._folder.draft() for _ in loads]
+        versions = (F.when(new["load"].eqNullSafe(n), d.version) for n, d in zip(loads, drafts))
+        runs = new.withColumn("version", F.coalesce(*versions)).drop("load")
+        clustered = _shelving(runs)
 
-        if runs.size:
-            rows = {name: clustered(name) for name in RUN_TABLES}
-            self._commit(rows | {"runs": runs.files} | _cut(redone), identity="id")
+        def store(table: str) -> DataFrame:
+            rows = clustered(tables[table])
+            stored = self._folder.write_drafts(drafts, table, rows, ["production"])
+            return self._index_of(table, stored, drafts)
+
+        with unless_set(self._spark, UNSORTED_WRITES):
+            index = union_tables(concurrently(self._spark, store, RUN_TABLES))
+        version = F.regexp_extract("part", "^version=([0-9]+)/", 1)
+        records = {"runs": runs, "index": index.withColumn("version", version)}
+        for name, rows in records.items():
+            self._folder.write_drafts(drafts, name, rows.hint("rebalance", "version"), [])
+        for draft in drafts:
+            own = runs.where(F.col("version") == draft.version)
+            cuts = {} if redo is None else _cut(own.join(redo, "file_id", "left_semi"))
+            draft.write_all(cuts)
+            self._publish(draft, [*RUN_TABLES, *records, *cuts], identity="id")
 
     def withdraw(self, runs: DataFrame) -> None:
         """Take the archived ones of these ``file_id`` values out. Only a redo brings one back."""
@@ -217,23 +274,37 @@ class RunArchive:
     def _commit(
         self, members: Mapping[str, DataFrame], replacing: Sequence[int] = (), **notes: str
     ) -> None:
-        """Add run tables and records as one load, with the index of its files."""
+        """Add run tables, already clustered by run, and records as one load, with its index."""
         rows = {name: member for name, member in members.items() if name in RUN_TABLES}
         records = {name: member for name, member in members.items() if name not in rows}
         draft = self._folder.draft()
-        draft.notes.update(self._folder.notes())
 
         def store(table: str) -> DataFrame:
-            ordered = rows[table].sortWithinPartitions("production", "file_id")
-            draft.write(table, ordered, partition_by=["production"])
-            counts = draft.read(table).select(F.expr(_PART).alias("part"), "file_id")
-            counts = counts.groupBy("part", "file_id").agg(F.count("*").alias("row_count"))
-            return counts.select(F.lit(table).alias("table_name"), "*")
+            draft.write(table, rows[table], partition_by=["production"])
+            return self._index_of(table, draft.read(table), [draft])
 
         if rows:
-            records["index"] = union_tables(concurrently(self._spark, store, rows))
+            with unless_set(self._spark, UNSORTED_WRITES):
+                records["index"] = union_tables(concurrently(self._spark, store, rows))
         draft.write_all(records)
+        self._publish(draft, [*rows, *records], replacing, **notes)
+
+    def _index_of(self, table: str, stored: DataFrame, drafts: Sequence[Draft]) -> DataFrame:
+        """The index of a table in some drafts. A row costs only a hash of its file's path."""
+        source = F.xxhash64("_metadata.file_path").alias("source")
+        counts = stored.groupBy(source, "file_id").agg(F.count("*").alias("row_count"))
+        folders = self._folder.pattern(table, [draft.version for draft in drafts])
+        files = self._spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        parts = files.select(source, F.expr(_PART).alias("part"))
+        named = counts.join(F.broadcast(parts), "source")
+        return named.select(F.lit(table).alias("table_name"), "part", "file_id", "row_count")
+
+    def _publish(
+        self, draft: Draft, members: Sequence[str], replacing: Sequence[int] = (), **notes: str
+    ) -> None:
+        """Commit a draft as the latest load of these members, in place of those ``replacing``."""
+        draft.notes.update(self._folder.notes())
         kept = {name: sorted(set(loads) - set(replacing)) for name, loads in self._loads().items()}
-        kept |= {name: [*kept.get(name, []), draft.version] for name in (*rows, *records)}
+        kept |= {name: [*kept.get(name, []), draft.version] for name in members}
         draft.commit(loads={name: loads for name, loads in kept.items() if loads}, **notes)
         log.info("archived %s as load %d", ", ".join(members), draft.version)

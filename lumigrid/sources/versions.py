@@ -130,9 +130,7 @@ class VersionedFolder:
     def read_all(self, member: str, versions: Sequence[int] = ()) -> DataFrame:
         """One member of some committed versions, by default of all, with a ``version`` column."""
         versions = versions or self._committed()
-        reader = self.spark.read.schema(self._schema(member, versions[-1]).add("version", "long"))
-        locations = [_literal(self.location(member, version)) for version in versions]
-        return reader.option("basePath", f"{self.path}/{member}").parquet(*locations)
+        return self._read_versions(member, versions, self._schema(member, versions[-1]))
 
     def with_latest(self, member: str, rows: DataFrame) -> DataFrame:
         """``rows`` followed by the same columns of the latest version, if there is one."""
@@ -146,12 +144,30 @@ class VersionedFolder:
         """Start a version whose members are written one after another."""
         return Draft(self, self.markers.reserve())
 
+    def write_drafts(
+        self, drafts: Sequence[Draft], member: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> DataFrame:
+        """Write one member of several drafts in one job, by the rows' ``version``, and open it."""
+        writer = rows.write.option("compression", COMPRESSION).mode("append")
+        writer.partitionBy("version", *partition_by).parquet(f"{self.path}/{member}")
+        schema = rows.drop("version").schema
+        for draft in drafts:
+            files, folder = open_path(self.spark, self.location(member, draft.version))
+            files.mkdirs(folder)
+            draft.include(member, schema)
+        return self._read_versions(member, [draft.version for draft in drafts], schema)
+
     def commit(self, members: Mapping[str, DataFrame], **notes: Any) -> None:
         """Write a whole version."""
         draft = self.draft()
         draft.write_all(members)
         draft.commit(**notes)
 
+    def _read_versions(self, member: str, versions: Sequence[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add("version", "long"))
+        locations = [_literal(self.location(member, version)) for version in versions]
+        return reader.option("basePath", f"{self.path}/{member}").parquet(*locations)
+
     def _committed(self) -> list[int]:
         versions = self.versions()
         if not versions:

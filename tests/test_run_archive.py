@@ -1,16 +1,17 @@
 """Runs that only their path identifies, and an archive that is laid out by production and run."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lumigrid.cli import main
-from lumigrid.plans import light_tables_sql
+from lumigrid.plans import light_tables_sql, stored_runs_sql
 from lumigrid.plans.intake import RunWarehouse
 from lumigrid.plans.light_tables import light_table_s2
-from lumigrid.plans.stored_runs import archive_overview
+from lumigrid.plans.stored_runs import archive_overview, curate_run_archive
 from lumigrid.sources import run_archive, run_folders
 from lumigrid.sources.run_archive import RunArchive
 from lumigrid.sources.run_folders import RunLayout, scan_runs
@@ -18,7 +19,7 @@ from lumigrid.sources.schemas import EVENT, RUN_TABLES
 from lumigrid.sources.tables import Tables
 from tests.comparing import assert_same_rows, frame, run_sql
 from tests.faults import spoil, stop_at_commit
-from tests.toy_data import ToyData, write_run
+from tests.toy_data import MONDAY, ToyData, write_run
 
 # Two submissions with the same job number, and paths that differ only in case or in an escape.
 PATHS = {1: "march/job_7.h5", 2: "april/job_7.h5", 3: "April/job_7.h5", 4: "a b+/7", 5: "a%20b+/7"}
@@ -268,3 +269,46 @@ def test_withdrawn_runs_do_not_open_other_productions(spark, store, monkeypatch,
     monkeypatch.setattr("lumigrid.distribution.MAX_BROADCAST_ROWS", broadcast_rows)
     readings = store.archive.as_tables(store.tables).of_production("large_s2")["sns_response"]
     assert_same_rows(readings, store.tables["sns_response"].where("file_id IN (2, 3, 4)"))
+
+
+@pytest.fixture
+def weekly_dir(tmp_path):
+    """Three weeks whose ids interleave, at both ends of blocks of 64, and two unlisted runs."""
+    data = ToyData()
+    for place, file_id in enumerate([-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 127, 2**63 - 1]):
+        arrived = MONDAY + timedelta(weeks=place % 3)
+        data.run(file_id, f"large_s{1 + place % 2}", 100 if file_id else None, arrived=arrived)
+        data.event(file_id, 0, (1.0, 1.0, 0.0), [(0, place), (1, 2)])
+    for unlisted in (62, 500):
+        data.event(unlisted, 0, None, [(0, 9)])
+    return data.write(tmp_path / "tables")
+
+
+def test_weekly_loads_read_each_row_once(spark, weekly_dir, tmp_path):
+    tables, read = Tables(spark, weekly_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    readings = tables["sns_response"]
+    watched = tables.replace(sns_response=readings.mapInArrow(counted, readings.schema))
+    report = curate_run_archive(spark, watched, str(tmp_path))
+    assert_same_rows(report, run_sql(stored_runs_sql.ARCHIVED_ROWS_PER_RUN, weekly_dir))
+    assert read.value == readings.count()
+
+
+def test_each_week_is_a_load_that_outlasts_a_stop(spark, weekly_dir, tmp_path):
+    tables, archive = Tables(spark, weekly_dir), RunArchive(spark, f"{tmp_path}/curated_archive")
+    with stop_at_commit(2):
+        curate_run_archive(spark, tables, str(tmp_path))
+    listing = tables["run_files"]
+    assert_same_rows(archive.runs(), listing.where(F.col("arrived_at") == MONDAY))
+
+    archive.load_tables(tables, per=F.col("arrived_at"))
+    readings = archive.as_tables(tables)["sns_response"]
+    assert_same_rows(readings, tables["sns_response"].join(listing, "file_id", "left_semi"))
+    assert len(opened_loads(readings)) == 3 and 1 in opened_loads(readings)
+    indexed = archive.index().where("table_name = 'sns_response'").select("file_id", "row_count")
+    assert sorted(indexed.collect()) == sorted(readings.groupBy("file_id").count().collect())
