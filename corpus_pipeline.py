@@ -8,7 +8,7 @@ same fate until deduplication leaves one, and an empty table passes through ever
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumigrid.llm.corpus import read_table
+from lumigrid.llm.corpus import read_table, small_batches
 from lumigrid.llm.credentials import redact_secrets
 from lumigrid.llm.decontamination import drop_contaminated
 from lumigrid.llm.packing import packing_plan
@@ -80,6 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -1,8 +1,11 @@
 """What the operators share: the corpus tables, row identity, and running kernels over texts."""
 
+import ctypes
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any
 
 import numpy as np
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.llm.words import SLICE_BYTES, slices
-from lumigrid.session import materialize
+from lumigrid.session import materialize, unless_set
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -19,6 +22,10 @@ Batches = Iterator[pa.RecordBatch]
 FAN_IN = 64
 NARROW_ROWS_PER_TASK = 250_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends just past this size and Arrow's buffers double, so it is not a power of two.
+BATCH_BYTES = 6 * SLICE_BYTES
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or dataset ``<name>.parquet`` in ``folder``."""
@@ -74,6 +81,30 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return likely.distinct().orderBy(draw).limit(size)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand rows to Python about ``BATCH_BYTES`` at a time.
+
+    Spark's usual batch holds tens of MB of texts or arrays, which every running task keeps several
+    times over outside the heap. A limit that the session has set itself is kept.
+    """
+    return unless_set(spark, {BATCH_SETTING: str(BATCH_BYTES)})
+
+
+def releasing_memory(kernel: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The same kernel, after which the memory that it freed goes back to the system.
+
+    Spark reuses Python workers, whose allocators would hold on to it through all later jobs.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
+
+    return run
+
+
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     """The same rows in batches that hold about ``size`` bytes of ``text``."""
     for batch in batches:
@@ -117,5 +148,6 @@ def add_up(
     sums, tasks = summed(rows, term), rows.rdd.getNumPartitions()
     while (tasks := math.ceil(tasks / FAN_IN)) > 1:
         sums = summed(sums.repartition(tasks), decoded)
-    found = summed(sums.repartition(1), decoded, finish).collect()
+    with small_batches(rows.sparkSession):
+        found = summed(sums.repartition(1), decoded, finish).collect()
     return pickle.loads(found[0].total) if found else finish(np.zeros(shape))

@@ -26,6 +26,7 @@ from lumigrid.llm.corpus import (
     per_text,
     read_table,
     row_key,
+    small_batches,
     text_slices,
     unused_name,
     whole_text,
@@ -245,7 +246,8 @@ def _search(
                     keys = {"row": batch["row"].take(rows), "item_id": index.item_ids.take(numbers)}
                     yield pa.record_batch(keys | dict(zip(_EVIDENCE, zip(*found.values()))))
 
-    leaks = materialize(docs.select(row_key().alias("row"), "text").mapInArrow(search, _LEAKS))
+    with small_batches(docs.sparkSession):
+        leaks = materialize(docs.select(row_key().alias("row"), "text").mapInArrow(search, _LEAKS))
     shared.destroy()
     return leaks
 

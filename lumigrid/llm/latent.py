@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumigrid.llm.corpus import Batches, add_up, text_slices
+from lumigrid.llm.corpus import Batches, add_up, small_batches, text_slices
 from lumigrid.llm.words import Words, binary_array, offsets_of, ranges, run_starts, slices, utf8
 from lumigrid.session import materialize
 
@@ -297,7 +297,8 @@ def fit_latent_space(
     damping = (corpus_weight * query_passages / max(doc_passages, 1)) ** 0.5
     texts = docs.select("text", F.lit(damping).alias("weight"))
     texts = texts.union(queries.select("text", F.lit(1.0)))
-    passages = materialize(_weighted_passages(texts, vocabulary))
+    with small_batches(docs.sparkSession):
+        passages = materialize(_weighted_passages(texts, vocabulary))
     vocabulary.destroy()
 
     cores = context.defaultParallelism

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import spread
-from lumigrid.llm.corpus import read_table, unused_name
+from lumigrid.llm.corpus import read_table, small_batches, unused_name
 from lumigrid.llm.tokens import token_pieces
 from lumigrid.llm.words import offsets_of, run_starts
 from lumigrid.session import materialize
@@ -121,7 +121,8 @@ def pack(
     is null or not from 1 to ``capacity`` raises ``ValueError``.
     """
     key, length = unused_name(pieces, "item"), F.col("length").cast("long")
-    numbered = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        numbered = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
     count, valid = numbered.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
     if valid < count:
         raise ValueError(f"{count - valid} rows have no length from 1 to {capacity}")

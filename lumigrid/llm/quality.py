@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumigrid.distribution import lookup_wide
-from lumigrid.llm.corpus import materialize_narrow, per_text, read_table
+from lumigrid.llm.corpus import materialize_narrow, per_text, read_table, small_batches
 from lumigrid.llm.isolation_forest import IsolationForest
 from lumigrid.llm.words import NEWLINE, Words, binary_array, mix, run_starts
 from lumigrid.session import materialize
@@ -207,7 +207,8 @@ def _marked(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _measured(rows: DataFrame) -> DataFrame:
-    return materialize(rows.withColumn("stats", rule_statistics("text")).drop("text"))
+    with small_batches(rows.sparkSession):
+        return materialize(rows.withColumn("stats", rule_statistics("text")).drop("text"))
 
 
 def _screens(measured: DataFrame, training: Training) -> list[Screen]:

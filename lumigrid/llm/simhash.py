@@ -34,6 +34,7 @@ from lumigrid.llm.corpus import (
     per_text,
     read_table,
     row_key,
+    small_batches,
     unused_name,
 )
 from lumigrid.llm.words import Words, ranges, run_starts
@@ -207,7 +208,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int, *columns: Column) -> tup
     """``doc_id``, ``fingerprint`` and these columns of every row, and the number of rows."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     count = docs.count()
-    return materialize_narrow(docs.select("doc_id", fingerprint, *columns), count), count
+    with small_batches(docs.sparkSession):
+        return materialize_narrow(docs.select("doc_id", fingerprint, *columns), count), count
 
 
 def _classes(rows: DataFrame, count: int, max_distance: int, rank: Column | str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lumigrid.llm.corpus import Batches, text_slices
+from lumigrid.llm.corpus import Batches, releasing_memory, text_slices
 from lumigrid.llm.words import NEWLINE, SPACE, binary_array, offsets_of, ranges, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -70,6 +70,9 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's own cache of words outlives it, so a worker would keep one for each task it ran.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, chunk: bytes) -> bytes:
@@ -149,4 +152,5 @@ def token_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_into_pieces, PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(releasing_memory(cut_into_pieces), PIECES)
