@@ -365,9 +365,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("lumigrid").setLevel(logging.INFO)
+    log = logging.getLogger("lumigrid")
+    level = log.level
+    log.setLevel(logging.INFO)
     try:
         return args.action(args) or 0
     except (AnalysisException, FileNotFoundError, ImportError, ValueError) as error:
         print(f"lumigrid: {error}", file=sys.stderr)
         return 2
+    finally:
+        log.setLevel(level)

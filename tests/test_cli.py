@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import logging
 
 import pytest
 
@@ -35,6 +36,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "light_table_s1" in batch_jobs()
 
 
+def test_a_command_leaves_the_log_level_as_it_was(caplog):
+    caplog.set_level(logging.ERROR, "lumigrid")
+    assert main(["jobs"]) == 0
+    assert logging.getLogger("lumigrid").level == logging.ERROR
+
+
 def test_a_report_is_stored_when_an_output_is_given(spark, folders, tmp_path):
     assert main(["run", "run_params", *folders]) == 0
     stored = VersionedFolder(spark, str(tmp_path / "out/run_params")).read("table")
