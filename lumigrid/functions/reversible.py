@@ -5,7 +5,7 @@ float becomes a fixed-point number in the *band* of its magnitude, and each band
 own. Those sums are exact, so they do not depend on order or grouping, and a term cancels itself.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A band spans a factor of 2^20. That leaves 17 decimals, and room for 10^14 terms in a sum.
@@ -25,10 +25,19 @@ def to_units(value: Column, band: Column) -> Column:
     return (value / F.pow(2.0, band * _BAND_BITS)).cast(UNITS)
 
 
-def sum_of_bands(units: str, band: str = "band") -> Column:
-    """An aggregate that turns a group's one sum per band back into a float, smallest band first."""
+def sum_of_bands(units: str, band: str = "band", over: WindowSpec | None = None) -> Column:
+    """An aggregate that turns a group's one sum per band back into a float, smallest band first.
+
+    With ``over``, the groups are that window's partitions, and each of their rows gets the float.
+    """
+
+    def as_float(amount: Column, its_band: Column) -> Column:
+        return amount.cast("double") * F.pow(2.0, its_band * _BAND_BITS)
 
     def add(total: Column, part: Column) -> Column:
-        return total + part[units].cast("double") * F.pow(2.0, part[band] * _BAND_BITS)
+        return total + as_float(part[units], part[band])
 
+    if over is not None:
+        group = over.orderBy(band).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(as_float(F.col(units), F.col(band))).over(group)
     return F.aggregate(F.sort_array(F.collect_list(F.struct(band, units))), F.lit(0.0), add)

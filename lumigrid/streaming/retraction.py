@@ -12,7 +12,7 @@ state store, that is RocksDB, which keeps it on disk.
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -26,11 +26,13 @@ from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import fold
 
 # A batch's rows are held under this many keys, so that no task has to hold a large batch alone.
-# Saved progress depends on it.
+# The rows of a voxel share a key, and so compress well. Saved progress depends on the number.
 LANES = 16
 
-_ENTRY = ["signal_type", "sensor_id", "x", "y", "z"]
+_VOXEL = ["x", "y", "z"]
+_ENTRY = ["signal_type", "sensor_id", *_VOXEL]
 _SUMS = ["sum_q", "sum_q2"]
+_AMOUNTS = ["n", *_SUMS, "replaced_n"]
 _CURRENT_BATCH = "written long, batch_id long, signal_type string"
 _CHANGE = "batch_id long, signal_type string, counted int, replaced int"
 _ON_DISK_STATE = {
@@ -71,20 +73,60 @@ def batch_changes(batches: DataFrame) -> DataFrame:
 
 
 def _signed_terms(rows: DataFrame) -> DataFrame:
-    """A row for each sum of each change, in its ``band``. The counts go with the first sum."""
+    """What changes add to each entry: a row per sum and ``band``. The counts go with the first sum.
+
+    The two sums are added up in one row and parted only then, so half as many rows are shuffled.
+    """
+    bands = {name: f"{name}_band" for name in _SUMS}
+    rows = rows.withColumns({band: band_of(finite_or_zero(name)) for name, band in bands.items()})
+
+    def signed(name: str) -> Column:
+        return to_units(F.col("counted") * finite_or_zero(name), F.col(bands[name]))
+
+    added = rows.groupBy(*_ENTRY, *bands.values()).agg(
+        F.sum(F.col("n") * F.col("counted")).alias("n"),
+        *(F.sum(signed(name)).alias(name) for name in _SUMS),
+        F.sum(F.col("n") * F.col("replaced")).alias("replaced_n"),
+    )
 
     def term(name: str) -> Column:
-        value = F.col("counted") * finite_or_zero(name)
-        band, n = band_of(value), F.col("n") * int(name == _SUMS[0])
-        units = dict.fromkeys(_SUMS, F.lit(0).cast(UNITS)) | {name: to_units(value, band)}
+        first = int(name == _SUMS[0])
+        units = dict.fromkeys(_SUMS, F.lit(0).cast(UNITS)) | {name: F.col(name)}
         return F.struct(
-            band.alias("band"),
-            (n * F.col("counted")).alias("n"),
+            F.col(bands[name]).alias("band"),
+            (F.col("n") * first).alias("n"),
             *(column.alias(summed) for summed, column in units.items()),
-            (n * F.col("replaced")).alias("replaced_n"),
+            (F.col("replaced_n") * first).alias("replaced_n"),
         )
 
-    return rows.select(*_ENTRY, F.inline(F.array(*map(term, _SUMS))))
+    return added.select(*_ENTRY, F.inline(F.array(*map(term, _SUMS))))
+
+
+def _merge_bands(terms: DataFrame) -> DataFrame:
+    """One row per entry and ``band``. An entry's lowest band also holds the entry's ``totals``.
+
+    One shuffle and one sort serve both sums. The terms must be added up already, so that an entry
+    has only a few. Sending a voxel's entries to the same task makes them compress well.
+    """
+    # A band can come both from the store and from the delivery, hence twice the usual tasks.
+    tasks = 2 * task_count(terms.sparkSession)
+    terms = terms.withColumn("voxel", F.hash(*_VOXEL)).repartition(tasks, "voxel")
+    entry = Window.partitionBy("voxel", *_ENTRY)
+    in_order = entry.orderBy("band")
+    same_band = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    bands = terms.withColumns(
+        {name: F.sum(name).over(same_band) for name in _AMOUNTS}
+        | {"band_before": F.lag("band").over(in_order)}
+    ).where("band_before IS DISTINCT FROM band")
+
+    all_bands = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = F.struct(
+        F.sum("n").over(all_bands).alias("n"),
+        *(sum_of_bands(name, over=entry).alias(name) for name in _SUMS),
+        F.sum("replaced_n").over(all_bands).alias("replaced_n"),
+    )
+    is_lowest = F.col("band_before").isNull()
+    return bands.select(*_ENTRY, "band", *_AMOUNTS, F.when(is_lowest, totals).alias("totals"))
 
 
 def follow_redone_tasks(
@@ -99,14 +141,11 @@ def follow_redone_tasks(
     spark, folder = tables.spark, VersionedFolder(tables.spark, path)
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
     changes = batch_changes(moment_batches).withColumn("lane", lanes)
-    rows = moment_rows.withColumn("lane", F.pmod(F.hash(*_ENTRY[1:]), F.lit(LANES)))
+    rows = moment_rows.withColumn("lane", F.pmod(F.hash(*_VOXEL), F.lit(LANES)))
 
     def write(delivery: DataFrame, draft: Draft) -> None:
-        terms = folder.with_latest("bands", _signed_terms(delivery))
-        n, *sums, replaced = (F.sum(name).alias(name) for name in ("n", *_SUMS, "replaced_n"))
-        draft.write("bands", terms.groupBy(*_ENTRY, "band").agg(n, *sums, replaced))
-        floats = (sum_of_bands(name).alias(name) for name in _SUMS)
-        totals = draft.read("bands").groupBy(_ENTRY).agg(n, *floats, replaced)
+        draft.write("bands", _merge_bands(folder.with_latest("bands", _signed_terms(delivery))))
+        totals = draft.read("bands").where("totals IS NOT NULL").select(*_ENTRY, "totals.*")
         draft.write("table", totals.select("*", mean_light()))
 
     with unless_set(spark, {**_ON_DISK_STATE, SHUFFLE_PARTITIONS: str(task_count(spark))}):

@@ -4,19 +4,21 @@ import math
 import random
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lumigrid.cli import main
 from lumigrid.functions.reversible import band_of, sum_of_bands, to_units
 from lumigrid.sources.tables import Tables
-from lumigrid.sources.versions import VersionedFolder
+from lumigrid.sources.versions import Draft, VersionedFolder
 from lumigrid.streaming.deliveries import read_deliveries
 from lumigrid.streaming.retraction import follow_redone_tasks
 from tests.comparing import assert_same_rows, frame
 from tests.faults import stop_at_commit
-from tests.toy_data import MONDAY, odd_data, write_rows
+from tests.toy_data import INF, MONDAY, NAN, odd_data, write_rows
 
 STREAMS = ("moment_batches", "moment_rows")
 
@@ -88,3 +90,34 @@ def test_banded_sums_keep_floats_of_every_size(spark):
     units = units.withColumn("units", to_units(value, band))
     restored = dict(units.groupBy(value).agg(sum_of_bands("units")).collect())
     assert restored == pytest.approx(dict(zip(values, values)), rel=3e-16, abs=0)
+
+
+def test_odd_rows_are_merged_and_the_table_takes_no_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = {}, Draft.write
+
+    def noting_the_plan(draft, member, rows):
+        plans[member] = rows._jdf.queryExecution().executedPlan().toString()
+        write(draft, member, rows)
+
+    monkeypatch.setattr(Draft, "write", noting_the_plan)
+    big = 2.0**60
+    first = [(1, 0, 0.0, NAN, 0.0, 1, big, 1.0), (1, None, None, 0.0, 0.0, None, None, INF)]
+    first += [(2, 0, -0.0, NAN, 0.0, 5, 3.0, big)] * 2
+    deliver(tmp_path, 0, [(1, "S2", 1, None, MONDAY), (2, "S2", 2, None, MONDAY)], first)
+    follow(spark, tmp_path)
+    later = [(3, 0, 0.0, NAN, 0.0, 1, -big, 0.5), (3, 0, 0.0, NAN, 0.0, 2, 0.25, 0.25)]
+    deliver(tmp_path, 1, [(3, "S2", 2, None, MONDAY)], later)
+    totals = follow(spark, tmp_path).drop("signal_type", "y", "z").orderBy("sensor_id").collect()
+    assert totals == [(None, None, None, 0.0, 0.0, None, None), (0, 0.0, 4, 0.25, 1.75, 10, 0.0625)]
+    assert "Exchange" not in plans["table"]
+    assert plans["bands"].count("Exchange") == 2
+
+
+def test_banded_sums_over_a_window_equal_those_of_a_group_to_the_last_bit(spark):
+    rng, value = random.Random(0), F.col("value")
+    values = [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-20, 20) for _ in range(500)]
+    rows = frame(spark, key=[number % 50 for number in range(500)], value=values)
+    units = F.sum(to_units(value, band_of(value))).alias("units")
+    bands = rows.groupBy("key", band_of(value).alias("band")).agg(units)
+    windowed = bands.select("key", sum_of_bands("units", over=Window.partitionBy("key")))
+    assert set(windowed.collect()) == set(bands.groupBy("key").agg(sum_of_bands("units")).collect())
