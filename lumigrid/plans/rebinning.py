choose_cell_width: score each file within one task

Symptom: Scoring 60 MB of runs shuffled 238 MB.
Evidence: To leave its own file out, each event was shuffled twice for each of the five widths (151 MB): once to sum its file's cells and once to join those sums back. The fallback for uncovered samples took 16 MB more.
Fix: Shuffle each event once, by file, and take the file's own sums from windows in that task. The number of tasks follows the number of events. Files with over 5,000 events keep the joins, so a hot file is still shared among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1323 -> 721 s, shuffle 2.36 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 289 -> 174 MB; at 6 GB of input CPU 4084 -> 2235 s, shuffle 14.10 -> 4.17 GB, spill 1.19 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 906 -> 185 MB; with hot keys, at 1 GB of input CPU 812 -> 656 s, shuffle 1.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 213 -> 141 MB.

@@ -1,11 +1,11 @@
 """Choosing a table's cell size, and moving sums from one grid to another."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumigrid.distribution import lookup, skewed_join
+from lumigrid.distribution import lookup, skewed_join, task_count
 from lumigrid.functions.binning import Axis, Grid
 from lumigrid.functions.numeric import per_photon
 from lumigrid.operators.cells import SENSOR_CELL, with_centres
@@ -19,8 +19,12 @@ from lumigrid.session import materialize
 from lumigrid.settings import LARGE_S1, LARGE_S2, TWO_STEP_S1
 from lumigrid.sources.tables import Source, Tables, empty_table
 
+Step = Callable[[DataFrame], DataFrame]
+
 # The charges of this many PMTs travel in one row. A larger family is scored in several parts.
 PMTS_PER_ROW = 40
+# A task scores about this many events. A file with more than a quarter of that is not kept whole.
+EVENTS_PER_TASK = 20_000
 _ENTRY = ["cell_width", "cell"]
 _MISSES = "cell_width int, n bigint, uncovered_n bigint, miss double"
 
@@ -49,15 +53,20 @@ def regrid_archive_s1(spark: SparkSession, data_dir: Source) -> DataFrame:
     return with_centres(both.withColumn("ratio", F.try_divide("new_light", "old_light")), grid)
 
 
-def _per_pmt(term: str, size: int, name: str) -> Column:
+def _per_pmt(term: str, size: int, name: str, over: str = "") -> Column:
     """An array of each PMT's sum over the rows in which it responded; ``{}`` is its charge."""
     charges = (f"charges[{place}]" for place in range(size))
-    sums = (f"sum({term.format(c)}) FILTER (WHERE {c} IS NOT NULL)" for c in charges)
+    sums = (f"sum(if({c} IS NULL, NULL, {term.format(c)})) {over}" for c in charges)
     return F.expr(f"array({', '.join(sums)}) AS {name}")
 
 
-def _own_sums(size: int) -> list[Column]:
-    return [_per_pmt("copies", size, "own_n"), _per_pmt("double(copies) * {}", size, "own_charge")]
+def _own_sums(size: int, prefix: str, window: Sequence[str] = ()) -> list[Column]:
+    """Each PMT's samples and charge in a group, or among the rows that agree in ``window``."""
+    over = f"OVER (PARTITION BY {', '.join(window)})" if window else ""
+    return [
+        _per_pmt("copies", size, f"{prefix}_n", over),
+        _per_pmt("double(copies) * {}", size, f"{prefix}_charge", over),
+    ]
 
 
 def _all_sums(size: int) -> list[Column]:
@@ -71,18 +80,12 @@ def _others_mean(own_n: str, own_charge: str) -> Column:
     return F.expr(f"try_divide({light}, all_n[place] - {own_n})")
 
 
-def _misses(events: DataFrame, size: int, cell_count: int) -> DataFrame:
-    """Partial ``n``, ``uncovered_n`` and summed ``miss`` of each width, over ``size`` PMTs.
+def _in_cells(events: DataFrame) -> DataFrame:
+    return events.select("*", F.inline("cells")).drop("cells")
 
-    An event crosses each shuffle as one row of ``charges``. It becomes a row per PMT only after
-    its cell's sums have joined it, and those rows are summed where they arise.
-    """
-    placed, keys = events.select("*", F.inline("cells")).drop("cells"), ["file_id", *_ENTRY]
-    totals = materialize(placed.groupBy(_ENTRY).agg(*_all_sums(size)))
-    # An event that is its file's only one in a cell already holds that file's sums.
-    own = placed.groupBy(keys).agg(F.count("*").alias("events"), *_own_sums(size))
-    placed = skewed_join(placed, own.where("events > 1"), keys, "left")
-    placed = lookup(placed, totals, _ENTRY, at_most=cell_count)
+
+def _samples(placed: DataFrame) -> DataFrame:
+    """A row per responding PMT, with its ``light`` and the other files' ``local`` mean."""
     samples = placed.select("*", F.posexplode("charges").alias("place", "charge"))
     local = _others_mean(
         "coalesce(own_n[place], copies)", "coalesce(own_charge[place], double(copies) * charge)"
@@ -90,23 +93,64 @@ def _misses(events: DataFrame, size: int, cell_count: int) -> DataFrame:
     samples = samples.where("charge IS NOT NULL").withColumns(
         {"light": per_photon("charge"), "local": local}
     )
+    return samples.drop("all_n", "all_light")
+
+
+def _score_whole_files(events: DataFrame, size: int, tasks: int, with_totals: Step) -> DataFrame:
+    """Score each file within one task, where its own sums need no further shuffle."""
+    placed = _in_cells(events.repartition(tasks, "file_id"))
+    placed = placed.select("*", *_own_sums(size, "own", ["file_id", *_ENTRY]))
+    placed = placed.select("*", *_own_sums(size, "file", ["file_id", "cell_width"]))
+    miss = F.expr("copies * abs(light - local)")
+    return _samples(with_totals(placed)).withColumns({"n": F.col("copies"), "miss": miss})
+
+
+def _score_large_files(events: DataFrame, size: int, with_totals: Step) -> DataFrame:
+    """Score files of any size, by joining their own sums back. This shuffles a row per width."""
+    placed, keys = _in_cells(events), ["file_id", *_ENTRY]
+    # An event that is its file's only one in a cell already holds that file's sums.
+    own = placed.groupBy(keys).agg(F.count("*").alias("events"), *_own_sums(size, "own"))
+    samples = _samples(with_totals(skewed_join(placed, own.where("events > 1"), keys, "left")))
     # Only uncovered samples stay apart, and each PMT and cell has those of at most one file.
     uncovered = F.col("local").isNull()
     apart = [F.when(uncovered, F.col(name)).alias(name) for name in ("file_id", "place", "light")]
     sums = samples.groupBy("cell_width", *apart).agg(
         F.sum("copies").alias("n"), F.expr("sum(copies * abs(light - local)) AS miss")
     )
+    files = events.groupBy("file_id", "nphotons").agg(*_own_sums(size, "file"))
+    return skewed_join(sums, files, ["file_id"], "left")
 
-    files = events.groupBy("file_id", "nphotons").agg(*_own_sums(size))
-    sums = skewed_join(sums, files, ["file_id"], "left")
-    sums = sums.crossJoin(F.broadcast(events.agg(*_all_sums(size))))
-    overall = F.coalesce(_others_mean("own_n[place]", "own_charge[place]"), F.lit(0.0))
-    return sums.select(
-        "cell_width",
-        "n",
-        F.when(F.col("miss").isNull(), F.col("n")).alias("uncovered_n"),
-        F.coalesce("miss", F.col("n") * F.abs(F.col("light") - overall)).alias("miss"),
-    )
+
+def _misses(events: DataFrame, size: int, cell_count: int) -> DataFrame:
+    """Partial ``n``, ``uncovered_n`` and summed ``miss`` of each width, over ``size`` PMTs.
+
+    An event crosses each shuffle as one row of ``charges``. It becomes a row per PMT only after
+    its cell's sums have joined it, and those rows are summed where they arise.
+    """
+    totals = materialize(_in_cells(events).groupBy(_ENTRY).agg(*_all_sums(size)))
+    everywhere = F.broadcast(events.agg(*_all_sums(size)))
+
+    def with_totals(placed: DataFrame) -> DataFrame:
+        return lookup(placed, totals, _ENTRY, at_most=cell_count)
+
+    def with_uncovered(scored: DataFrame) -> DataFrame:
+        overall = F.coalesce(_others_mean("file_n[place]", "file_charge[place]"), F.lit(0.0))
+        return scored.crossJoin(everywhere).select(
+            "cell_width",
+            "n",
+            F.when(F.col("miss").isNull(), F.col("n")).alias("uncovered_n"),
+            F.coalesce("miss", F.col("n") * F.abs(F.col("light") - overall)).alias("miss"),
+        )
+
+    files, is_large = events.groupBy("file_id").count(), F.col("count") > EVENTS_PER_TASK // 4
+    event_count, any_large = files.agg(F.sum("count"), F.bool_or(is_large)).first()
+    tasks = max(task_count(events.sparkSession), (event_count or 0) // EVENTS_PER_TASK + 1)
+    if not any_large:
+        return with_uncovered(_score_whole_files(events, size, tasks, with_totals))
+    large = materialize(files.where(is_large))
+    whole, split = (lookup(events, large, "file_id", how) for how in ("left_anti", "left_semi"))
+    whole = _score_whole_files(whole, size, tasks, with_totals)
+    return with_uncovered(whole).union(with_uncovered(_score_large_files(split, size, with_totals)))
 
 
 def choose_cell_width(
